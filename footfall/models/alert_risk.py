@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,11 +49,11 @@ def checks(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def _features() -> Column:
+def _signals() -> list[Column]:
     """How much room is left, in itself and measured against the recent inflow."""
     capacity = F.col("warning_threshold") + 1.0
     room = capacity - F.col("balance")
-    signals = F.array(
+    return [
         F.log(room),
         F.log(capacity),
         F.col("current_visitors") / capacity,
@@ -62,21 +62,21 @@ def _features() -> Column:
         F.log1p("hour_entries"),
         F.asinh(F.col("net_change") / room),
         F.log1p(F.col("entries") / room),
-    )
-    return array_to_vector(signals)
+    ]
 
 
 def predict_risk(events: DataFrame, thresholds: DataFrame, start: datetime) -> DataFrame:
     """The `risk` at each check from `start` on, by logistic regression on checks whose outcome was known by then."""
-    examples = materialize(checks(events, thresholds)).withColumn("features", _features())
-    known = examples.where(F.col("check_time") <= moment(start - CHECKS_AHEAD * CHECK_EVERY))
-    known = known.withColumn("label", F.col("exceeded").cast("double"))
-    coming = examples.where(F.col("check_time") >= moment(start))
-
-    base_rate = known.agg(F.avg("label")).first()[0] or 0.0
+    examples = materialize(checks(events, thresholds))
+    known = examples.where(F.col("check_time") <= moment(start - CHECKS_AHEAD * CHECK_EVERY)).select(
+        array_to_vector(F.array(*_signals())).alias("features"), F.col("exceeded").cast("double").alias("label")
+    )
+    base_rate = known.agg(F.avg("label")).collect()[0][0] or 0.0
     if 0 < base_rate < 1:
         model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(known)
-        scored = model.transform(coming).withColumn("risk", vector_to_array("probability")[1])
+        log_odds = sum(float(weight) * signal for weight, signal in zip(model.coefficients, _signals())) + model.intercept
+        risk = 1 / (1 + F.exp(-log_odds))
     else:
-        scored = coming.withColumn("risk", F.lit(base_rate))
-    return scored.select("area_id", "check_time", "current_visitors", "exceeded", "risk")
+        risk = F.lit(base_rate)
+    coming = examples.where(F.col("check_time") >= moment(start))
+    return coming.select("area_id", "check_time", "current_visitors", "exceeded", risk.alias("risk"))

@@ -5,8 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -60,10 +59,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_counted(rows: DataFrame, matching: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and count the rows (or those `matching` a condition) in the same job."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, F.count_if(F.lit(True) if matching is None else matching).alias("rows")))
-    return stored, seen.get["rows"]
+    """Like `materialize`, with the number of rows, or of those `matching` a condition."""
+    stored = materialize(rows)
+    return stored, (stored if matching is None else stored.where(matching)).count()
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """The life cycle that all streaming jobs share: start, catch up, stop, resume and finish."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,6 +24,9 @@ SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # In update mode a batch without data emits nothing, and the next batch evicts old state anyway.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
+# Jobs may be started from several threads, but must not see each other's settings.
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -76,7 +80,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.workspace.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _settings(stream.sparkSession, self.settings):
+        with _STARTING, _settings(stream.sparkSession, self.settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -99,8 +103,10 @@ class AggregationJob(StreamJob):
         """Store the rows that the aggregation has emitted."""
 
     def write(self, batch: DataFrame, label: str) -> None:
+        # Spark 4.1 cannot cache a micro-batch that claims a sort order; `coalesce` drops the claim.
+        rows = batch.coalesce(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         # Spark saves the state only when the batch is computed in full, which a table
         # that has seen the label would skip; and each further use would compute it again.
-        with cached(batch):
-            if batch.count():
-                self.publish(batch, label)
+        with cached(rows):
+            if rows.count():
+                self.publish(rows, label)

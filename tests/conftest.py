@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from footfall.operators.timeline import BLOCK_ROWS_SETTING
 from footfall.session import build_session
 from footfall.sinks.parquet import ParquetStore
+from tests.odd_tables import odd_events, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,17 @@ def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_events())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """All tables, but without a single scan."""
+    return write_tables(tmp_path_factory.mktemp("empty"), [])
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> ParquetStore:
     return ParquetStore(spark, str(tmp_path / "store"))

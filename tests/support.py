@@ -54,11 +54,13 @@ def _sort_key(row: Sequence) -> list:
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """All rows as sorted tuples, of the named columns or all."""
-    if isinstance(result, DataFrame):
-        result = result.toArrow()
-    table = result.select(columns) if columns else result
+    table = _fetched(result).select(columns) if columns else _fetched(result)
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
@@ -84,9 +86,9 @@ def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path | str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: Path | str, sql: str) -> None:
     """Names, order and types of the columns must agree, and so must the rows."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual, expected = _fetched(result), run_sql(data_dir, sql)
     assert actual.column_names == expected.column_names
     for found, wanted in zip(actual.schema, expected.schema):
         if pa.types.is_list(wanted.type):
