@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import os
+import uuid
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from importlib import import_module
@@ -106,3 +108,9 @@ def cross_checks() -> dict[str, str]:
             constants = vars(import_module(name))
             found |= {query: constants[query.upper()] for query in plans.queries_of(topic) if query.upper() in constants}
     return found
+
+
+def in_memory_database(spark: SparkSession) -> str:
+    """The JDBC URL of a new database that lives inside the session's JVM: no server, no port, no files."""
+    spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
