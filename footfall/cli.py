@@ -14,6 +14,15 @@ from footfall.jobs import dashboard, logs, setup, summaries, traffic
 from footfall.schemas import AREA_THRESHOLDS, CHECKED_THRESHOLDS, THRESHOLD_CHANGES, Layout
 from footfall.session import build_session
 
+OUTPUT_HELP = "new folder for the result; without it the first rows are printed"
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
 
 def _read_file(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     reader = spark.read.schema(layout.ddl)
@@ -32,11 +41,14 @@ def list_queries(arguments: argparse.Namespace) -> None:
 
 def run_query(arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = plans.catalogue()[arguments.name](build_session(), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _deliver(plans.catalogue()[arguments.name](build_session(), arguments.data), arguments.output)
+
+
+def run_sql(arguments: argparse.Namespace) -> None:
+    """Query the result tables, the event archive and the quarantine by name."""
+    spark = build_session()
+    Deployment(spark, arguments.settings).create_views()
+    _deliver(spark.sql(arguments.statement), arguments.output)
 
 
 def set_up(arguments: argparse.Namespace) -> None:
@@ -76,7 +88,9 @@ def nightly(arguments: argparse.Namespace) -> None:
     traffic.load_traffic(events, reports.table(traffic.LOADED_TRAFFIC), arguments.through)
     logs.close_stays(events, reports, arguments.through)
     finished_days = events.where(F.col("event_date") <= arguments.through)
-    summaries.write_daily_report(finished_days, reports.table(summaries.DAILY_REPORT))
+    summaries.write_daily_report(finished_days, reports.table(summaries.DAILY_REPORT), arguments.since)
+    if arguments.since:
+        finished_days = finished_days.where(F.col("event_date") >= arguments.since)
     summaries.store_visitor_sketches(finished_days, reports.table(summaries.VISITOR_SKETCHES))
 
 
@@ -102,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", run_query, deployed=False)
     query.add_argument("name", choices=plans.catalogue(), metavar="name", help="see `list`")
     query.add_argument("--data", required=True, help="folder with visitor_events.parquet and the other tables")
-    query.add_argument("--output", help="new folder for the result; without it the first rows are printed")
+    query.add_argument("--output", help=OUTPUT_HELP)
     preparation = command("setup", set_up)
     preparation.add_argument("--thresholds", help="CSV or Parquet rows to load")
     preparation.add_argument("--changes", help="CSV or Parquet edits to merge")
@@ -110,8 +124,13 @@ def _parser() -> argparse.ArgumentParser:
         "--finish", action="store_true", help="process what is waiting, fold in late events and exit"
     )
     command("dashboard", refresh_dashboard)
-    command("nightly", nightly).add_argument("--through", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    night = command("nightly", nightly)
+    night.add_argument("--through", required=True, type=date.fromisoformat, help="the last date, as YYYY-MM-DD")
+    night.add_argument("--since", type=date.fromisoformat, help="keep the reports and sketches of earlier dates")
     command("backfill", backfill)
+    statement = command("sql", run_sql)
+    statement.add_argument("statement", help="a Spark SQL query")
+    statement.add_argument("--output", help=OUTPUT_HELP)
     return parser
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.jobs.setup import RESULT_TABLES
 from footfall.operators.lateness import ALLOWED_DISORDER
 from footfall.schemas import MESSAGES
 from footfall.sinks.jdbc import JdbcStore
@@ -25,7 +26,7 @@ class Deployment:
         settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
         self._source, self._monitor = settings.get("source", {}), settings.get("monitor", {})
         self.workspace = ParquetStore(spark, settings["workspace"])
-        self.reports = ParquetStore(spark, settings["reports"]) if "reports" in settings else self.workspace.part("reports")
+        self.reports = ParquetStore(spark, settings.get("reports", self.workspace.part("reports").path))
         self.results = self._store(settings["results"])
         self.every = self._duration("every_seconds", timedelta(seconds=10))
 
@@ -44,6 +45,12 @@ class Deployment:
         """The event archive that the application has written."""
         return IngestJob(self.workspace.part("ingest")).archive.read()
 
+    def create_views(self) -> None:
+        """Make the result tables, `visitor_events` and `quarantine` available to Spark SQL, as they are now."""
+        ingest = IngestJob(self.workspace.part("ingest"))
+        for table in (ingest.archive, ingest.quarantine, *map(self.results.table, RESULT_TABLES)):
+            table.read().createOrReplaceTempView(table.layout.name)
+
     def _store(self, results: dict) -> Store:
         if "jdbc_url" in results:
             return JdbcStore(self._spark, results["jdbc_url"], results.get("options"))

@@ -11,11 +11,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_class(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(self._root, name)
+        return self._path_class(self._root, name)
 
     def create(self) -> None:
         self._fs.mkdirs(self._root)

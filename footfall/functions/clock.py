@@ -1,6 +1,6 @@
 """Arithmetic on zone-less UTC times. No result depends on the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def midnight(day: Column | str) -> Column:
     return date_of(day).cast("timestamp_ntz")
 
 
+def on_or_after(time: Column | str, day: date) -> Column:
+    """Whether `time` falls on `day` or later, as a filter that reaches files and databases."""
+    return _column(time) >= midnight(F.lit(day.isoformat()))
+
+
 def whole_units(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """How many complete `unit`s fit between two times."""
     return F.call_function("div", _column(end) - _column(start), F.lit(unit))

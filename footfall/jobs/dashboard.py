@@ -85,10 +85,11 @@ def overview(table: Table) -> DataFrame:
     """One row per area: its gauge, its headcount at the start of the trend, and the park's total."""
     panels = read_panels(table)
     trend_start = F.col("shown_time") == F.col("as_of") - F.lit(TREND_MINUTES * MINUTE)
-    hour_ago = panels["trend"].where(trend_start).select("area_id", F.col("current_visitors").alias("hour_ago_visitors"))
-    total = panels["park_total"].select("current_visitors").scalar()
+    earlier = F.col("current_visitors").alias("hour_ago_visitors")
+    hour_ago = panels["trend"].where(trend_start).select("area_id", earlier)
+    total = panels["park_total"].select("current_visitors").scalar().alias("park_visitors")
     return (
         panels["gauges"]
         .join(hour_ago, "area_id")
-        .select("area_id", "current_visitors", "level", "percent", "hour_ago_visitors", total.alias("park_visitors"), "as_of")
+        .select("area_id", "current_visitors", "level", "percent", "hour_ago_visitors", total, "as_of")
     )

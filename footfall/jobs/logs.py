@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import date_of, minutes_between
 from footfall.functions.scans import EVENT_ORDER, identified, is_entry
-from footfall.operators.orderings import by_visitor_in_area
-from footfall.operators.ranking import last_rows
+from footfall.operators.orderings import by_visitor_in_area, scan_after, scan_before
 from footfall.operators.routes import find_moves
-from footfall.operators.stays import completed_stays, ends_a_stay, find_stays, with_scan_before
-from footfall.schemas import EVENT_COLUMNS, ROUTES, STAYS, Layout
+from footfall.operators.stays import completed_stays, ends_a_stay, find_stays
+from footfall.schemas import ROUTES, SCAN_COLUMNS, STAYS, Layout
 from footfall.session import cached
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Store
 
-OPEN_ENTRIES = Layout("open_entries", EVENT_COLUMNS)
+OPEN_ENTRIES = Layout("open_entries", SCAN_COLUMNS)
 STAY_BALANCES = Layout(
     "daily_stay_balance",
     {
@@ -64,24 +63,24 @@ def _close_dates(events: DataFrame, store: ParquetStore, done: date, through: da
     new = OPEN_ENTRIES.conform(identified(events)).where(date_of("event_time").between(first, last))
     scans = new.unionByName(open_entries.read())
     note = {"through": through.isoformat()}
-    with cached(with_scan_before(scans, by_visitor_in_area(new))) as paired:
+    neighbours = {**scan_before("action", *EVENT_ORDER), **scan_after("event_time")}
+    with cached(by_visitor_in_area(new).scan(scans, **neighbours).select(*SCAN_COLUMNS, *neighbours)) as paired:
         store.table(STAY_BALANCES).append(_daily_balance(paired).where(F.col("event_date") >= first), label, note)
         store.table(STAYS).append(completed_stays(paired), label)
-        still_open = last_rows(OPEN_ENTRIES.conform(paired), ["user_id", "area_id"], EVENT_ORDER).where(is_entry())
-        open_entries.replace(still_open, label, note)
+        open_entries.replace(paired.where(is_entry() & F.col("next_event_time").isNull()), label, note=note)
 
 
 def _daily_balance(paired: DataFrame) -> DataFrame:
     """Each scan opens or closes at most one stay, so the open ones are a running sum over dates."""
-    closes = ends_a_stay()
+    closes, entered = ends_a_stay(), F.col("previous_event_time")
     so_far = Window.partitionBy("area_id").orderBy("event_date")
     return (
         paired.groupBy("area_id", date_of("event_time").alias("event_date"))
         .agg(
             F.count_if(closes).alias("stays_closed"),
-            F.count_if(closes & (date_of("before.event_time") < date_of("event_time"))).alias("closed_from_earlier"),
-            F.sum(F.when(closes, minutes_between("before.event_time", "event_time")).otherwise(0)).alias("total_minutes"),
-            (F.count_if(is_entry()) - F.count_if(is_entry("before.action"))).alias("opened"),
+            F.count_if(closes & (date_of(entered) < date_of("event_time"))).alias("closed_from_earlier"),
+            F.sum(F.when(closes, minutes_between(entered, "event_time")).otherwise(0)).alias("total_minutes"),
+            (F.count_if(is_entry()) - F.count_if(is_entry("previous_action"))).alias("opened"),
         )
         .withColumn("open_at_end", F.sum("opened").over(so_far))
     )

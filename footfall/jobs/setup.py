@@ -47,4 +47,5 @@ def apply_threshold_changes(store: Store, changes: DataFrame) -> None:
 def edited_thresholds(store: Store) -> DataFrame:
     """The stored thresholds with `changed_at`, the time of the edit that set them; null if never edited."""
     edits = store.table(LATEST_EDITS).read().select("area_id", "changed_at")
-    return store.table(CHECKED_THRESHOLDS).read().join(edits, "area_id", "left").select("area_id", *LIMIT_COLUMNS, "changed_at")
+    thresholds = store.table(CHECKED_THRESHOLDS).read()
+    return thresholds.join(edits, "area_id", "left").select("area_id", *LIMIT_COLUMNS, "changed_at")

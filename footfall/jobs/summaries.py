@@ -1,7 +1,11 @@
 """Stored daily summaries: the managers' report and the visitor sketches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY, on_or_after
 from footfall.operators.sketches import daily_visitor_sketches
 from footfall.operators.visitors import daily_report
 from footfall.schemas import Layout
@@ -29,10 +33,16 @@ VISITOR_SKETCHES = Layout(
 )
 
 
-def write_daily_report(events: DataFrame, table: Table) -> None:
-    """Replace the report of every date that `events` cover. Other dates stay as they are."""
-    report = materialize(daily_report(events))
-    replace_matching(table, report, report.select("event_date"))
+def write_daily_report(events: DataFrame, table: Table, since: date | None = None) -> None:
+    """Replace the report of every date that `events` cover, or of those from `since` on. Other dates are kept."""
+    if since:
+        # The week before is read only for comparison.
+        report = daily_report(events.where(on_or_after("event_time", since - 7 * DAY)))
+        report = report.where(F.col("event_date") >= since.isoformat())
+    else:
+        report = daily_report(events)
+    report = materialize(report)
+    replace_matching(table, report, report.select("event_date"), since)
 
 
 def store_visitor_sketches(events: DataFrame, table: Table) -> None:

@@ -2,17 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import MINUTE, date_of
+from footfall.functions.clock import DAY, MINUTE, date_of, on_or_after
 from footfall.functions.scans import located, passage_counts
-from footfall.operators.traffic import as_periods, per_period, roll_up, summed_counts
+from footfall.operators.traffic import as_periods, per_period, roll_up
 from footfall.schemas import TIME, TRAFFIC, Layout
 from footfall.session import materialize
-from footfall.sinks.table import Table, accumulate
+from footfall.sinks.table import Table
 
-LOADED_TRAFFIC = Layout("loaded_traffic", {**TRAFFIC.columns, "loads": "bigint", "last_load": "date"}, keys=TRAFFIC.keys)
+LOADED_TRAFFIC = Layout(
+    "loaded_traffic", {**TRAFFIC.columns, "loads": "bigint", "last_load": "date"}, keys=TRAFFIC.keys
+)
 TRAFFIC_HISTORY = Layout(
     "traffic_history",
     {
@@ -31,20 +33,31 @@ def load_traffic(events: DataFrame, table: Table, through: date | None = None) -
     """Merge each arrival date not yet loaded into a `LOADED_TRAFFIC` table, oldest first, up to `through`.
 
     Late rows add to minutes that are already stored. The table itself shows the last date loaded, so a
-    repeated run changes nothing and a stopped one goes on with the next date. The events are read
-    once, however many dates are due. Load a date only when it is over.
+    repeated run changes nothing and a stopped one goes on with the next date. The events and the
+    table are read once, however many dates are due. Load a date only when it is over.
     """
-    arrivals = located(events).withColumn("last_load", date_of("arrived_at"))
-    loaded = table.read().agg(F.max("last_load")).collect()[0][0]
-    if loaded:
-        arrivals = arrivals.where(F.col("last_load") > loaded)
+    stored, arrivals = table.read(), located(events)
+    if loaded := stored.agg(F.max("last_load")).collect()[0][0]:
+        arrivals = arrivals.where(on_or_after("arrived_at", loaded + DAY))
     if through:
-        arrivals = arrivals.where(F.col("last_load") <= through)
-    minutes = materialize(per_period(arrivals, ["last_load", "area_id"], MINUTE, *passage_counts()).withColumn("loads", F.lit(1)))
+        arrivals = arrivals.where(~on_or_after("arrived_at", through + DAY))
+    totals = materialize(_totals_after_each_load(arrivals, stored).sortWithinPartitions("last_load"))
+    for (load_date,) in sorted(totals.select("last_load").distinct().collect()):
+        table.upsert(totals.where(F.col("last_load") == load_date), f"load-{load_date}")
+
 
-    merged = (*summed_counts(), F.sum("loads").alias("loads"), F.max("last_load").alias("last_load"))
-    for (load_date,) in sorted(minutes.select("last_load").distinct().collect()):
-        accumulate(table, minutes.where(F.col("last_load") == load_date), f"load-{load_date}", *merged)
+def _totals_after_each_load(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each minute and each arrival date that adds to it, the row that the table must hold after that load."""
+    keys = list(TRAFFIC.keys)
+    dated = arrivals.withColumn("last_load", date_of("arrived_at"))
+    added = per_period(dated, ["last_load", "area_id"], MINUTE, *passage_counts())
+    added = added.withColumns({"loads": F.lit(1), "is_new": F.lit(True)})
+    so_far = Window.partitionBy(*keys).orderBy("last_load")
+    return (
+        added.unionByName(stored.join(added, keys, "left_semi"), allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in ("in_count", "out_count", "loads")})
+        .where("is_new")
+    )
 
 
 def store_minutes(traffic: DataFrame, history: Table) -> None:

@@ -74,7 +74,8 @@ def predict_risk(events: DataFrame, thresholds: DataFrame, start: datetime) -> D
     base_rate = known.agg(F.avg("label")).collect()[0][0] or 0.0
     if 0 < base_rate < 1:
         model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(known)
-        log_odds = sum(float(weight) * signal for weight, signal in zip(model.coefficients, _signals())) + model.intercept
+        weighted = (float(weight) * signal for weight, signal in zip(model.coefficients, _signals()))
+        log_odds = sum(weighted) + model.intercept
         risk = 1 / (1 + F.exp(-log_odds))
     else:
         risk = F.lit(base_rate)

@@ -16,10 +16,8 @@ from footfall.session import materialize
 
 def _next_entries(events: DataFrame) -> DataFrame:
     entered = dated_entries(events)
-    scanned = Timeline(entered, VISIT, EVENT_ORDER).scan(entered, after=following("area_id"))
-    return scanned.where(F.col("after").isNotNull()).select(
-        "event_id", "area_id", F.col("after.area_id").alias("actual_area")
-    )
+    scanned = Timeline(entered, VISIT, EVENT_ORDER).scan(entered, actual_area=following("area_id"))
+    return scanned.where(F.col("actual_area").isNotNull()).select("event_id", "area_id", "actual_area")
 
 
 def predict_next_area(events: DataFrame, start: datetime) -> DataFrame:
@@ -34,10 +32,11 @@ def predict_next_area(events: DataFrame, start: datetime) -> DataFrame:
     per_area = materialize(first_rows(ranked, ["area_id"], ["rarity", "likeliest"]))
     overall = ranked.groupBy("likeliest").agg(F.sum("rarity").alias("rarity"))
     fallback = overall.agg(F.min(F.struct("rarity", "likeliest"))["likeliest"]).scalar()
+    predicted = F.coalesce("likeliest", fallback, "area_id")
     return (
         _next_entries(events.where(~is_history))
         .join(per_area, "area_id", "left")
-        .select("event_id", "area_id", "actual_area", F.coalesce("likeliest", fallback, "area_id").alias("predicted_area"))
+        .select("event_id", "area_id", "actual_area", predicted.alias("predicted_area"))
     )
 
 
@@ -48,7 +47,8 @@ def predict_stay_length(events: DataFrame, start: datetime) -> DataFrame:
     the absolute error. Areas without history get the mean of those medians, weighted by stays.
     """
     is_history = F.col("event_time") < moment(start)
-    medians = materialize(values_at_ranks(find_stays(events.where(is_history)), ["area_id"], "duration_minutes", usual=lower_middle))
+    history = find_stays(events.where(is_history))
+    medians = materialize(values_at_ranks(history, ["area_id"], "duration_minutes", usual=lower_middle))
     fallback = medians.agg(F.sum(F.col("usual") * F.col("size")) / F.sum("size")).scalar()
     return (
         find_stays(events.where(~is_history))

@@ -21,7 +21,8 @@ def forecast_entries(events: DataFrame, start: datetime, hours_ahead: int = 168)
     history = hours.where(hour_start() < moment(start))
 
     days = history.groupBy("event_date").agg(F.sum("entries").alias("park_entries"))
-    days = days.select("event_date", (F.col("park_entries") / days.agg(F.avg("park_entries")).scalar()).alias("busyness"))
+    average_day = days.agg(F.avg("park_entries")).scalar()
+    days = days.select("event_date", (F.col("park_entries") / average_day).alias("busyness"))
     weekdays = days.groupBy(F.weekday("event_date").alias("weekday")).agg(F.avg("busyness").alias("busyness"))
     usual = (
         on_every_date(history)
@@ -43,5 +44,6 @@ def forecast_entries(events: DataFrame, start: datetime, hours_ahead: int = 168)
         .join(usual, ["area_id", "hour_of_day"], "left")
         .join(weekdays, "weekday", "left")
         .fillna({"entries": 0, "usual": 0.0, "busyness": 1.0})
-        .select("area_id", hour_start(), F.col("entries").alias("actual"), (F.col("usual") * F.col("busyness")).alias("predicted"))
+        .withColumn("predicted", F.col("usual") * F.col("busyness"))
+        .select("area_id", hour_start(), F.col("entries").alias("actual"), "predicted")
     )

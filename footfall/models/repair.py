@@ -4,16 +4,18 @@ A plain headcount never recovers from a lost scan. Here every entry is given an
 an entry, unless the visitor may well still be inside, so errors end with the visit they belong to.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import MICROSECOND, date_of, micros_between
 from footfall.functions.names import comparable_name
 from footfall.functions.scans import ENTRY, EXIT, floored, having, is_entry, is_exit, located, passages, step
-from footfall.operators.orderings import by_visitor_in_area
+from footfall.operators.orderings import by_visitor_in_area, scan_after, scan_before
 from footfall.operators.quality import first_copies
-from footfall.operators.ranking import last_rows
+from footfall.operators.sketches import QUANTILE_ACCURACY
+from footfall.operators.stays import ends_a_stay
 from footfall.operators.timeline import Timeline, following, previous
+from footfall.schemas import SCAN_COLUMNS
 from footfall.session import materialize
 
 # What readers send for an entry or an exit, once trimmed and in lower case.
@@ -25,9 +27,9 @@ LONGEST_PLAUSIBLE_STAY = 0.99
 
 def with_usual_spelling(events: DataFrame) -> DataFrame:
     """Replace each area id by the most frequent one that differs only in spaces, case or accent encoding."""
-    names = materialize(having(events, "area_id").groupBy("area_id").count()).withColumn("spelling", comparable_name("area_id"))
-    usual = last_rows(names, ["spelling"], ["count", "area_id"]).select("spelling", F.col("area_id").alias("usual_id"))
-    renaming = materialize(names.join(usual, "spelling").select("area_id", "usual_id"))
+    names = having(events, "area_id").groupBy("area_id").count().withColumn("spelling", comparable_name("area_id"))
+    usual = F.max_by("area_id", F.struct("count", "area_id")).over(Window.partitionBy("spelling"))
+    renaming = materialize(names.select("area_id", usual.alias("usual_id")))
     return events.join(renaming, "area_id").withColumn("area_id", F.col("usual_id")).select(*events.columns)
 
 
@@ -47,37 +49,42 @@ def missed_scans(clean: DataFrame) -> DataFrame:
     clean = clean.withColumn("step", step())
     # Within an instant, leaving one area comes before entering the next.
     anywhere = Timeline(clean, ["user_id"], ["event_time", "step", "event_id"])
-    scanned = anywhere.scan(clean, seen_before=previous("event_time"), seen_after=following("event_time"))
-    scanned = materialize(
-        by_visitor_in_area(clean).scan(scanned, before=previous("action"), after=following("action", "event_time"))
-    )
-
-    lengths = F.percentile_approx(micros_between("event_time", "after.event_time"), [0.5, LONGEST_PLAUSIBLE_STAY])
-    stays = scanned.where(is_entry() & is_exit("after.action"))
-    per_area = materialize(stays.groupBy("area_id").agg(lengths.alias("lengths")))
-    known_lengths = F.coalesce("lengths", stays.agg(lengths).scalar(), F.lit([0, 0]).cast("array<bigint>"))
-    usual, longest = (F.lit(MICROSECOND) * F.col("lengths")[index] for index in (0, 1))
-
-    time, end_of_data = F.col("event_time"), F.col("end_of_data")
+    seen = {"seen_before": previous("event_time"), "seen_after": following("event_time")}
+    here = {**scan_before("action"), **scan_after("action", "event_time")}
+    in_area = by_visitor_in_area(clean)
+    scanned = in_area.scan(in_area.prepared(anywhere.scan(clean, **seen), "action", *seen), **here)
+    length = F.when(is_entry() & is_exit("next_action"), micros_between("event_time", "next_event_time"))
+    # What is left are the entries, with the length of their stay if they have one, and the exits without an entry.
+    judged = materialize(scanned.where(~ends_a_stay()).select(*SCAN_COLUMNS, *seen, length.alias("length")))
+
+    quantiles = F.percentile_approx("length", [0.5, LONGEST_PLAUSIBLE_STAY], QUANTILE_ACCURACY)
+    last_scan = F.max("event_time").alias("last_scan")
+    areas = materialize(judged.groupBy("area_id").agg(quantiles.alias("lengths"), last_scan))
+    usual, longest = (_stay_length(areas, index) for index in (0, 1))
+    time, end_of_data = F.col("event_time"), areas.agg(F.max("last_scan")).scalar()
     has_left = F.col("seen_after").isNotNull() | (time + longest < end_of_data)
-    lacks_exit, lacks_entry = is_entry() & ~is_exit("after.action"), is_exit() & ~is_entry("before.action")
     return (
-        scanned.where(lacks_exit | lacks_entry)
-        .join(per_area, "area_id", "left")
-        .withColumns({"lengths": known_lengths, "end_of_data": clean.agg(F.max("event_time")).scalar()})
-        .where(lacks_entry | has_left)
+        judged.where(F.col("length").isNull())
+        .join(areas, "area_id")
+        .where(is_exit() | has_left)
         .select(
             "user_id",
             "area_id",
-            F.when(lacks_exit, EXIT).otherwise(ENTRY).alias("action"),
-            F.when(lacks_exit, F.least(time + usual, "seen_after.event_time", end_of_data))
-            .otherwise(F.greatest(time - usual, "seen_before.event_time"))
+            F.when(is_entry(), EXIT).otherwise(ENTRY).alias("action"),
+            F.when(is_entry(), F.least(time + usual, "seen_after", end_of_data))
+            .otherwise(F.greatest(time - usual, "seen_before"))
             .alias("event_time"),
             F.col("event_id").alias("evidence_id"),
         )
     )
 
 
+def _stay_length(areas: DataFrame, index: int) -> Column:
+    """One of the area's `lengths` as a duration. An area without any stay takes the median of the others."""
+    own = F.col("lengths")[index]
+    return F.lit(MICROSECOND) * F.coalesce(own, areas.agg(F.percentile_approx(own, 0.5)).scalar(), F.lit(0))
+
+
 def infer_scans(events: DataFrame) -> DataFrame:
     """`missed_scans` straight from raw events."""
     return missed_scans(materialize(clean_passages(with_usual_spelling(events))))

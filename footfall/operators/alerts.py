@@ -8,7 +8,7 @@ from footfall.functions.clock import DAY, as_seconds, date_of, micros_between, m
 from footfall.functions.levels import NORMAL, RED, YELLOW, level_of
 from footfall.functions.scans import EVENT_ORDER, located
 from footfall.operators.headcount import headcount_per_scan, park_headcount
-from footfall.operators.orderings import by_area
+from footfall.operators.orderings import by_area, scan_before
 from footfall.operators.thresholds import with_thresholds, with_thresholds_at_the_time
 from footfall.operators.timeline import Timeline, following, previous, row_number, running_sum
 
@@ -121,9 +121,10 @@ def steady_changes(counted: DataFrame, thresholds: DataFrame, timeline: Timeline
         .withColumns({"raised": zone("current_visitors"), "opened_raised": _opening_level(counted) == RAISED})
         .where(F.col("raised").isNotNull() & entering)
     )
+    decisive = timeline.prepared(decisive, "current_visitors", "raised", "opened_raised")
     return (
-        timeline.scan(decisive, before=previous("raised"))
-        .where(F.col("raised") != F.coalesce("before.raised", "opened_raised"))
+        timeline.scan(decisive, was_raised=previous("raised"))
+        .where(F.col("raised") != F.coalesce("was_raised", "opened_raised"))
         .select("event_id", "area_id", "event_time", "current_visitors", "raised")
     )
 
@@ -131,12 +132,13 @@ def steady_changes(counted: DataFrame, thresholds: DataFrame, timeline: Timeline
 def log_under_changing_thresholds(events: DataFrame, thresholds: DataFrame, changes: DataFrame) -> DataFrame:
     """The alert log with every scan judged by the thresholds in force at its time."""
     events = located(events)
-    timeline = by_area(events)
-    judged = with_thresholds_at_the_time(headcount_per_scan(events, timeline), thresholds, changes)
-    judged = judged.withColumn("alert_level", level_of("current_visitors"))
+    limited = with_thresholds_at_the_time(events, thresholds, changes)
+    limits_before = scan_before("warning_threshold", "alert_threshold")
+    level_before = F.when(F.col("place") == 1, NORMAL).otherwise(level_of("previous_visitors", *limits_before))
     return (
-        timeline.scan(judged, before=previous("alert_level"))
-        .where(F.col("alert_level") != F.coalesce("before.alert_level", F.lit(NORMAL)))
+        headcount_per_scan(limited, by_area(events), **limits_before)
+        .withColumn("alert_level", level_of("current_visitors"))
+        .where(F.col("alert_level") != level_before)
         .select(
             "event_id",
             F.col("event_time").alias("alert_time"),
@@ -155,6 +157,7 @@ def episodes(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     timeline = by_area(events)
     alerting, was_alerting = F.col("level") != NORMAL, F.col("previous_level") != NORMAL
     involved = with_levels(headcount_per_scan(events, timeline), thresholds).where(alerting | was_alerting)
+    involved = timeline.prepared(involved, "current_visitors", "level", "previous_level")
     return (
         timeline.scan(involved, episode=running_sum((~was_alerting).cast("int")))
         .groupBy("area_id", "episode")
@@ -173,8 +176,8 @@ def seconds_per_level(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     timeline = by_area(events)
     changes = level_changes(with_levels(headcount_per_scan(events, timeline), thresholds))
     periods = (
-        timeline.scan(changes, after=following("event_time"))
-        .withColumn("until", F.coalesce("after.event_time", events.agg(F.max("event_time")).scalar()))
+        timeline.scan(timeline.prepared(changes, "level"), next_change=following("event_time"))
+        .withColumn("until", F.coalesce("next_change", events.agg(F.max("event_time")).scalar()))
         .where(F.col("level") != NORMAL)
         .withColumn("alert_date", F.explode(F.sequence(date_of("event_time"), date_of("until"))))
     )
@@ -196,7 +199,8 @@ def park_log(events: DataFrame, plans: DataFrame) -> DataFrame:
     events = located(events)
     shift = F.col("current_visitors") - F.col("previous_visitors")
     shifts = headcount_per_scan(events).select(*EVENT_ORDER, shift.alias("shift"))
-    totals = Timeline(events, [], EVENT_ORDER).scan(shifts, total=running_sum(F.col("shift")), place=row_number())
+    park = Timeline(events, [], EVENT_ORDER)
+    totals = park.scan(park.prepared(shifts, "shift"), total=running_sum(F.col("shift")), place=row_number())
     totals = totals.withColumn("previous_total", F.col("total") - F.col("shift"))
 
     # The very first scan meets every plan, through a limit that no threshold can have.
@@ -205,7 +209,8 @@ def park_log(events: DataFrame, plans: DataFrame) -> DataFrame:
     crossings = totals.where(is_first | (F.col("shift") != 0)).withColumn(
         "limit", F.when(is_first, opening).otherwise(F.least("total", "previous_total"))
     )
-    limits = plans.withColumn("limit", F.explode(F.array_distinct(F.array(opening, levels.warning_limit(), levels.alert_limit()))))
+    watched = F.array_distinct(F.array(opening, levels.warning_limit(), levels.alert_limit()))
+    limits = plans.withColumn("limit", F.explode(watched))
     level = level_of("total")
     return (
         crossings.join(limits, "limit")

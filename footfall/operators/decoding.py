@@ -1,4 +1,9 @@
-"""Turn topic messages into events, and say why the others cannot become one."""
+"""The wire format: turn topic messages into events, and say why the others cannot become one.
+
+Nearly all senders write the same four fields in the same order. Such a payload is recognised by
+one pattern and cut at its quotes; only the others go through the JSON parser, which costs several
+times as much. Both ways give the same event.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,32 +15,54 @@ NO_EVENT_TIME = "no_event_time"
 BAD_EVENT_TIME = "bad_event_time"
 NO_AREA_ID = "no_area_id"
 
-# Every field is read as text; the time is checked and converted afterwards.
-_ENVELOPE = (
-    "items array<struct<event_time string, area_id string, action string, user_id string>>, unreadable string"
-)
+# The declared schema. Every field is read as text; the time is checked and converted afterwards.
+FIELDS = ("event_time", "area_id", "action", "user_id")
+PAYLOAD_SCHEMA = "struct<event_time string, area_id string, action string, user_id string>"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_SECOND = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 # ISO 8601 in UTC. The first group ends after the milliseconds.
-_TIME = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,3})?)(?:(?<=\.\d{3})\d+)?Z?\z"
+_TIME = rf"\A({_SECOND}(?:\.\d{{1,3}})?)(?:(?<=\.\d{{3}})\d+)?Z?\z"
 _NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
+_USUAL_FORM = (
+    rf'\A\{{"event_time":"{_SECOND}\.\d{{3}}","area_id":"{_UNESCAPED}",'
+    rf'"action":"{_UNESCAPED}","user_id":"{_UNESCAPED}"\}}\z'
+)
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add `columns` through a generator, below which Spark pushes no filter that would compute them again."""
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
 def _with_fields(messages: DataFrame) -> DataFrame:
-    """Add `fields`, a struct that is null unless the payload is exactly one strict JSON object.
+    """Add `pieces` for a payload of the usual form, and `fields` for any other that is one strict JSON object.
 
     Spark's parser ignores whatever follows the first value. The payload is therefore parsed as the
     first item of a list whose second item is the payload's own hash: trailing text displaces it.
     """
     seal = F.xxhash64("payload").cast("string")
     envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"action":"'), seal, F.lit('"}]}'))
-    # A generator keeps later filters from being pushed below the parser, which would run it again.
-    parsed = messages.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
-    sealed = F.col("unreadable").isNull() & (F.size("items") == 2) & (F.get("items", 1)["action"] == seal)
-    return parsed.select(*messages.columns, F.when(sealed, F.get("items", 0)).alias("fields"))
+    parse = F.from_json(envelope, f"items array<{PAYLOAD_SCHEMA}>, unreadable string", _STRICT_JSON)
+    is_usual = F.col("is_usual")
+    read = _computed_once(
+        messages.withColumn("is_usual", F.col("payload").rlike(_USUAL_FORM)),
+        pieces=F.when(is_usual, F.split("payload", '"')),
+        parsed=F.when(~is_usual, parse),
+    )
+    items = F.col("parsed.items")
+    sealed = F.col("parsed.unreadable").isNull() & (F.size(items) == 2) & (F.get(items, 1)["action"] == seal)
+    return read.withColumn("fields", F.when(~is_usual & sealed, F.get(items, 0)))
+
+
+def _field(name: str, parsed: Column) -> Column:
+    """A field from whichever way the payload was read. In the usual form, each takes up four quotes."""
+    return F.coalesce(F.get("pieces", 4 * FIELDS.index(name) + 3), parsed)
 
 
 def _text(name: str) -> Column:
@@ -44,24 +71,24 @@ def _text(name: str) -> Column:
     written = F.regexp_extract("payload", rf'"{name}"\s*:\s*({_NUMBER})', 1)
     respelled = parsed.rlike(rf"\A{_NUMBER}\z") & (written.try_cast("double") == parsed.try_cast("double"))
     is_quoted = F.col("payload").rlike(rf'"{name}"\s*:\s*"')
-    return F.when(respelled & ~is_quoted, written).otherwise(parsed).alias(name)
+    return _field(name, F.when(respelled & ~is_quoted, written).otherwise(parsed))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the event fields to each message, and a `reason` that is null if it is acceptable."""
-    written_time = F.col("fields.event_time")
-    timed = _with_fields(messages).withColumn(
-        "event_time", F.regexp_extract(written_time, _TIME, 1).try_cast("timestamp_ntz")
+    written_time = _field("event_time", F.regexp_extract("fields.event_time", _TIME, 1))
+    read = _computed_once(
+        _with_fields(messages).withColumn("written_time", written_time),
+        event_time=F.col("written_time").try_cast("timestamp_ntz"),
+        **{name: _text(name) for name in FIELDS[1:]},
     )
     reason = (
-        F.when(F.col("fields").isNull(), NOT_JSON_OBJECT)
-        .when(written_time.isNull(), NO_EVENT_TIME)
+        F.when(F.col("pieces").isNull() & F.col("fields").isNull(), NOT_JSON_OBJECT)
+        .when(F.col("written_time").isNull(), NO_EVENT_TIME)
         .when(F.col("event_time").isNull(), BAD_EVENT_TIME)
-        .when(F.col("fields.area_id").isNull(), NO_AREA_ID)
-    )
-    return timed.select(
-        *MESSAGES.columns, "event_time", _text("area_id"), _text("action"), _text("user_id"), reason.alias("reason")
+        .when(F.col("area_id").isNull(), NO_AREA_ID)
     )
+    return read.select(*MESSAGES.columns, *FIELDS, reason.alias("reason"))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -72,3 +99,12 @@ def accepted(decoded: DataFrame) -> DataFrame:
 def rejected(decoded: DataFrame) -> DataFrame:
     """The other messages, unchanged, with their `reason`."""
     return QUARANTINE.conform(decoded.where(F.col("reason").isNotNull()))
+
+
+def payload() -> Column:
+    """A scan as readers send it, for publishing archived scans to a topic again. Null fields are left out."""
+    # Formatting functions would pass the time through the session's zone; its plain text does not.
+    text = F.col("event_time").cast("string")
+    millis = F.rpad(F.substring(text, 21, 3), 3, "0")
+    time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis)
+    return F.to_json(F.struct(time.alias("event_time"), *FIELDS[1:]), {"ignoreNullFields": "true"})

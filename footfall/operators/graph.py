@@ -3,6 +3,8 @@
 Every step is written to the shared folder, which keeps plans short and survives the loss of executors.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,6 +14,10 @@ from footfall.session import materialize, materialize_counted
 
 # Up to this many unknowns, a linear system (32 MB) is solved directly rather than by iteration.
 MAX_DIRECT_UNKNOWNS = 2_000
+# Up to this many links, another distributed step would cost more than a task needs for them all.
+MAX_TASK_LINKS = 500_000
+
+_ENDS = ("source", "target")
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -19,38 +25,60 @@ def both_ways(links: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct("source", "target"), F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
     )
-    return links.select(F.inline(ends), *(name for name in links.columns if name not in ("source", "target")))
+    return links.select(F.inline(ends), *(name for name in links.columns if name not in _ENDS))
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
     """(node, component) for every node that is linked to another. Components are named by one of their nodes.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): each node joins the neighbour, or
     stays with itself, whichever has the least hash. The graph shrinks by a constant factor per step,
-    so long chains take logarithmically many steps, and a hub costs one partial aggregation.
+    so long chains take logarithmically many steps, and a hub costs one partial aggregation. Once
+    what is left has been counted at `max_task_links` or fewer, one task finishes it.
     """
 
-    def between_different_nodes(rows: DataFrame) -> tuple[DataFrame, int]:
-        return materialize_counted(rows.where(F.col("source") != F.col("target")).distinct())
+    def between_different_nodes(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("source") != F.col("target")).select("source", "target").distinct()
 
-    links, remaining = between_different_nodes(both_ways(links.select("source", "target")))
-    steps = []
-    while remaining or not steps:
-        ranked = (F.struct(F.xxhash64(end, F.lit(len(steps))), F.col(end).alias("node")) for end in ("source", "target"))
+    links = both_ways(materialize(between_different_nodes(links)))
+    steps, remaining = [], math.inf
+    while remaining > max_task_links:
+        ranked = (F.struct(F.xxhash64(end, F.lit(len(steps))), F.col(end).alias("node")) for end in _ENDS)
         chosen = F.min(F.least(*ranked))["node"].alias("component")
         merged = materialize(links.groupBy(F.col("source").alias("node")).agg(chosen))
         steps.append(merged)
-        for end in ("source", "target"):
+        for end in _ENDS:
             links = links.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-        links, remaining = between_different_nodes(links)
+        links, remaining = materialize_counted(between_different_nodes(links))
 
-    final = steps.pop()
+    final = _small_components(links)
     for merged in reversed(steps):
-        later = final.toDF("component", "final")
-        final = merged.join(later, "component", "left").select("node", F.coalesce("final", "component").alias("component"))
+        joined = merged.join(final.toDF("component", "final"), "component", "left")
+        final = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
     return final
 
 
+def _small_components(links: DataFrame) -> DataFrame:
+    """Union-find over links that fit one task."""
+
+    def label(batches):
+        parent = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = node = parent[parent[node]]
+            return node
+
+        for batch in batches:
+            for source, target in zip(*batch.to_pydict().values()):
+                parent[root(source)] = root(target)
+        if parent:
+            columns = [list(parent), [root(node) for node in parent]]
+            yield pa.record_batch(columns, schema=batch.schema).rename_columns(["node", "component"])
+
+    return links.coalesce(1).mapInArrow(label, links.toDF("node", "component").schema)
+
+
 def cheapest_paths(links: DataFrame) -> DataFrame:
     """(source, target, cost, hops) for all connected pairs: the least total `cost`, by the fewest links.
 
@@ -92,7 +120,8 @@ def _solve_directly(constants: DataFrame, links: DataFrame) -> DataFrame:
     known, weights = constants.toArrow(), links.toArrow().to_pydict()
     index = {node: position for position, node in enumerate(known["node"].to_pylist())}
     system = np.eye(len(index))
-    system[[index[node] for node in weights["source"]], [index[node] for node in weights["target"]]] -= weights["weight"]
+    sources, targets = ([index[node] for node in weights[end]] for end in _ENDS)
+    system[sources, targets] -= weights["weight"]
     values = np.linalg.solve(system, known["constant"].to_numpy())
     solution = pa.table({"node": known["node"], "value": values})
     return constants.sparkSession.createDataFrame(solution, constants.toDF("node", "value").schema)
@@ -113,5 +142,6 @@ def _solve_by_iteration(constants: DataFrame, links: DataFrame, tolerance: float
             (F.col("constant") + F.coalesce("pulled", F.lit(0.0))).alias("value"),
             F.col("value").alias("before"),
         )
-        values, unsettled = materialize_counted(updated, F.abs(F.col("value") - F.col("before")) > tolerance * F.abs("value"))
+        still_moves = F.abs(F.col("value") - F.col("before")) > tolerance * F.abs("value")
+        values, unsettled = materialize_counted(updated, still_moves)
     return values.select("node", "value")

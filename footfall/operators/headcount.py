@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import date_of
 from footfall.functions.scans import floored, located, passage_counts, step
 from footfall.operators.orderings import by_area
-from footfall.operators.timeline import Timeline, row_number, running_sum
+from footfall.operators.timeline import Measure, Timeline, row_number, running_sum
 from footfall.operators.traffic import net_change
 
 
@@ -43,14 +43,17 @@ def headcount_per_minute(events: DataFrame) -> DataFrame:
     return net_change(events).select("area_id", "window_end", headcount.alias("current_visitors"))
 
 
-def headcount_per_scan(events: DataFrame, timeline: Timeline | None = None, opening: DataFrame | None = None) -> DataFrame:
+def headcount_per_scan(
+    events: DataFrame, timeline: Timeline | None = None, opening: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
     """Add the area's headcount before and after each located scan, and the scan's `place` in its area.
 
     `timeline` orders the scans of an area, by event time unless given. `opening` continues an
     earlier run: its `opening_balance` per `area_id` is added, and its other columns are attached.
+    Further `measures` are taken in the same pass.
     """
     events = located(events)
-    counted = (timeline or by_area(events)).scan(events, balance=running_sum(step()), place=row_number())
+    counted = (timeline or by_area(events)).scan(events, balance=running_sum(step()), place=row_number(), **measures)
     if opening is not None:
         counted = counted.join(opening, "area_id", "left")
         counted = counted.withColumn("balance", F.col("balance") + F.coalesce("opening_balance", F.lit(0)))

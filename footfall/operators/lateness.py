@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import as_seconds, micros_between, minute_end, moment
+from footfall.functions.clock import SECOND, as_seconds, micros_between, minute_end, moment
 from footfall.functions.scans import having, located
 from footfall.operators.orderings import by_arrival
 from footfall.operators.timeline import earlier_max
@@ -21,7 +21,7 @@ TRIAL_DELAYS = (0, 1, 5, 30, 60, 300, 3600)
 
 def with_newest_before(events: DataFrame, already_seen: datetime | None = None) -> DataFrame:
     """Add `newest_before`, the greatest event time among earlier arrivals and `already_seen`."""
-    scanned = by_arrival(events).scan(events, newest_before=earlier_max(F.col("event_time")))
+    scanned = by_arrival(events).scan(events, newest_before=earlier_max("event_time"))
     return scanned.withColumn("newest_before", F.greatest("newest_before", moment(already_seen)))
 
 
@@ -57,15 +57,13 @@ def late_events(events: DataFrame, delay: timedelta = ALLOWED_DISORDER) -> DataF
 
 def losses_by_delay(events: DataFrame, delays: Sequence[int] = TRIAL_DELAYS) -> DataFrame:
     """Rows and minutes that per-minute traffic would lose under each watermark delay, given in seconds."""
+    overdue = F.col("newest_before") - F.col("window_end")
+    losses = (F.count_if(overdue >= F.lit(delay * SECOND)).alias(f"lost_{delay}") for delay in delays)
     minutes = (
         with_newest_before(located(events))
         .withColumn("window_end", minute_end("event_time"))
-        .withColumn("overdue", F.col("newest_before") - F.col("window_end"))
         .groupBy("area_id", "window_end")
-        .agg(
-            F.count("*").alias("scans"),
-            *(F.count_if(F.col("overdue") >= F.lit(timedelta(seconds=delay))).alias(f"lost_{delay}") for delay in delays),
-        )
+        .agg(F.count("*").alias("scans"), *losses)
     )
     outcomes = (
         F.struct(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from footfall.functions.scans import ARRIVAL_ORDER, EVENT_ORDER
-from footfall.operators.timeline import Timeline
+from footfall.operators.timeline import Measure, Timeline, following, previous
 
 
 def by_area(events: DataFrame) -> Timeline:
@@ -20,3 +20,13 @@ def by_visitor_in_area(events: DataFrame) -> Timeline:
 
 def by_arrival(events: DataFrame) -> Timeline:
     return Timeline(events, [], ARRIVAL_ORDER)
+
+
+def scan_before(*columns: str) -> dict[str, Measure]:
+    """Measures that fetch `columns` from the row before, as `previous_<column>`."""
+    return {f"previous_{name}": previous(name) for name in columns}
+
+
+def scan_after(*columns: str) -> dict[str, Measure]:
+    """Measures that fetch `columns` from the row after, as `next_<column>`."""
+    return {f"next_{name}": following(name) for name in columns}

@@ -2,15 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import date_of, duration_text, minutes_between
+from footfall.functions.clock import HOUR, MINUTE, date_of, floor_time, minutes_between
 from footfall.functions.names import comparable_name
 from footfall.functions.scans import ARRIVAL_ORDER, SCAN_IDENTITY, having, is_entry, is_exit, located
 from footfall.operators.ranking import first_rows
 from footfall.operators.thresholds import MAX_ID_LENGTH
-from footfall.operators.timeline import Timeline, previous, running_sum
+from footfall.operators.timeline import Timeline, previous
 from footfall.session import materialize
 
 
@@ -45,52 +45,83 @@ def daily_faults(events: DataFrame) -> DataFrame:
     return faults.join(originals, "arrival_date", "left").select(*faults.columns, resends.alias("resends"))
 
 
+def _offset_words(messages: DataFrame) -> DataFrame:
+    """One row per topic partition and 64 offsets, so that neighbouring messages are folded before the shuffle.
+
+    `landed` shows the offsets from `last` down to `first`, as 1 if there is a message and 0 if not.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("topic_offset", 64).cast("int"))
+    words = messages.groupBy("topic_partition", F.shiftright("topic_offset", 6).alias("word")).agg(
+        F.count("*").alias("rows"), F.bit_or(bit).alias("bits")
+    )
+    digits = F.bin("bits")
+    landed, last = F.rtrim(digits, F.lit("0")), F.col("word") * 64 + (F.length(digits) - 1)
+    return words.withColumns({"landed": landed, "last": last, "first": last - (F.length(landed) - 1)})
+
+
 def offset_coverage(messages: DataFrame) -> DataFrame:
     """Per topic partition: the range of offsets landed, the rows landed twice, and the gaps."""
-    position = ["topic_partition", "topic_offset"]
-    landed = messages.groupBy(*position).agg(F.count("*").alias("copies"))
-    timeline = Timeline(messages, ["topic_partition"], ["topic_offset"])
-    skipped = F.coalesce(F.col("topic_offset") - F.col("before.topic_offset") - 1, F.lit(0))
+    words = materialize(_offset_words(messages))
+    gap_before = F.col("first") - F.col("previous_last") - 1
+    gaps_within = F.transform(F.split("landed", "1+"), lambda zeros: F.length(zeros).cast("bigint"))
+    offsets = F.sum(F.bit_count("bits"))
     return (
-        timeline.scan(landed, before=previous("topic_offset"))
+        Timeline(words, ["topic_partition"], ["word"])
+        .scan(words, previous_last=previous("last"))
+        .withColumn("gaps", F.filter(F.array_append(gaps_within, gap_before), lambda length: length > 0))
         .groupBy("topic_partition")
         .agg(
-            F.min("topic_offset").alias("first_offset"),
-            F.max("topic_offset").alias("last_offset"),
-            F.count("*").alias("offsets"),
-            F.sum(F.col("copies") - 1).alias("repeated_rows"),
-            F.count_if(skipped > 0).alias("gaps"),
-            F.sum(skipped).alias("missing_offsets"),
-            F.max(skipped).alias("longest_gap"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            offsets.alias("offsets"),
+            (F.sum("rows") - offsets).alias("repeated_rows"),
+            F.sum(F.size("gaps")).alias("gaps"),
+            (F.max("last") - F.min("first") - offsets + 1).alias("missing_offsets"),
+            F.coalesce(F.max(F.array_max("gaps")), F.lit(0)).alias("longest_gap"),
         )
     )
 
 
-def _silences(events: DataFrame, at_least: timedelta) -> DataFrame:
-    """Gaps of `at_least` within a date. No such gap fits into a period of that length, so its ends suffice."""
-    periods = events.groupBy("area_id", date_of("event_time").alias("day"), F.window("event_time", duration_text(at_least))).agg(
-        F.min("event_time").alias("gap_end"), F.max("event_time").alias("last_scan")
-    )
-    gap_start = F.lag("last_scan").over(Window.partitionBy("area_id", "day").orderBy("gap_end"))
-    return periods.select("area_id", gap_start.alias("gap_start"), "gap_end").where(
-        F.col("gap_end") - F.col("gap_start") >= F.lit(at_least)
-    )
+def _silences(minutes: DataFrame, at_least: timedelta) -> DataFrame:
+    """Gaps of `at_least` within a date, from the first and last scan of each area and minute."""
+    gap_start = F.lag("last_scan").over(Window.partitionBy("area_id", date_of("minute")).orderBy("minute"))
+    gaps = minutes.select("area_id", gap_start.alias("gap_start"), F.col("first_scan").alias("gap_end"))
+    return gaps.where(F.col("gap_end") - F.col("gap_start") >= F.lit(at_least))
 
 
-def silent_gaps(events: DataFrame, at_least: timedelta = timedelta(hours=1)) -> DataFrame:
-    """Times when an area sent nothing although others did, with the number of scans elsewhere.
+def silent_gaps(events: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
+    """Times of `at_least` (a minute or more) when an area sent nothing although others did, with their scans.
 
-    That number is the difference of a park-wide running count between the gap's two ends.
+    That number is the difference of a park-wide running count between the gap's two ends. The count
+    runs over whole minutes; only a minute in which a gap begins or ends is resolved to its instants.
     """
-    events = located(events)
-    instants = events.groupBy("event_time").agg(F.count("*").alias("scans"))
-    counted = Timeline(events, [], ["event_time"]).scan(instants, so_far=running_sum(F.col("scans")))
+    events = located(events).withColumn("minute", floor_time("event_time", MINUTE))
+    scans = F.count("*").alias("scans")
+    extremes = F.min("event_time").alias("first_scan"), F.max("event_time").alias("last_scan")
+    minutes = materialize(events.groupBy("area_id", "minute").agg(scans, *extremes))
     gap = ["area_id", "gap_start", "gap_end"]
-    ends = materialize(_silences(events, at_least)).withColumn("event_time", F.explode(F.array("gap_start", "gap_end")))
+    ends = (
+        materialize(_silences(minutes, at_least))
+        .withColumn("event_time", F.explode(F.array("gap_start", "gap_end")))
+        .withColumn("minute", floor_time("event_time", MINUTE))
+    )
+
+    def scans_before(group: Column | str, time: str) -> Column:
+        return F.sum("scans").over(Window.partitionBy(group).orderBy(time)) - F.col("scans")
+
+    park_minutes = minutes.groupBy("minute").agg(F.sum("scans").alias("scans"))
+    opening = park_minutes.select("minute", scans_before(date_of("minute"), "minute").alias("opening"))
+    instants = (
+        events.join(ends.select("minute").distinct(), "minute", "left_semi")
+        .groupBy("minute", "event_time")
+        .agg(scans)
+        .join(opening, "minute")
+        .withColumn("before", F.col("opening") + scans_before("minute", "event_time"))
+    )
     is_start = F.col("event_time") == F.col("gap_start")
-    between = F.sum(F.when(is_start, -F.col("so_far")).otherwise(F.col("so_far") - F.col("scans")))
+    between = F.sum(F.when(is_start, -F.col("before") - F.col("scans")).otherwise(F.col("before")))
     return (
-        counted.join(ends, "event_time")
+        instants.join(ends, ["minute", "event_time"])
         .groupBy(*gap)
         .agg(between.alias("park_rows"))
         .where(F.col("park_rows") > 0)
@@ -110,7 +141,8 @@ def unknown_areas(events: DataFrame, thresholds: DataFrame) -> DataFrame:
         )
     )
     spelling = comparable_name("area_id")
-    known = thresholds.withColumn("spelling", spelling).groupBy("spelling").agg(F.min("area_id").alias("suggested_area"))
+    suggestion = F.min("area_id").alias("suggested_area")
+    known = thresholds.withColumn("spelling", spelling).groupBy("spelling").agg(suggestion)
     # Both sides are reduced to distinct ids first, so the Python step sees few rows.
     unknown = materialize(seen.join(thresholds, "area_id", "left_anti"))
     return unknown.withColumn("spelling", spelling).join(known, "spelling", "left").drop("spelling")

@@ -11,7 +11,8 @@ from footfall.session import materialize
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(choose(F.struct(*order, *rest)).alias("picked"))
+    # Spark sorts for this aggregate, and a leading hash spares it most comparisons of similar ids.
+    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(choose(F.struct(*order, *rest)).alias("picked"))
     return picked.select(*keys, "picked.*").select(*rows.columns)
 
 

@@ -5,28 +5,35 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import SECOND, as_seconds, micros_between, minutes_between, whole_units
 from footfall.functions.scans import is_entry, is_exit, tracked
-from footfall.operators.orderings import by_visitor
+from footfall.operators.orderings import by_visitor, scan_before
 from footfall.operators.ranking import lower_middle, upper_middle, values_at_ranks
-from footfall.operators.timeline import Timeline, previous
 from footfall.session import materialize
 
 ROUTE = ("from_area", "to_area")
 
 
-def find_moves(events: DataFrame, timeline: Timeline | None = None) -> DataFrame:
+def find_moves(events: DataFrame) -> DataFrame:
     """One row per move: `left_at` and `route_time` are the times of the exit and of the entry.
 
     A scan without an area, or with another action, is part of no move but does break one.
     """
     events = tracked(events)
-    paired = (timeline or by_visitor(events)).scan(events, exit=previous("action", "area_id", "event_time"))
-    return paired.where(is_exit("exit.action") & is_entry() & (F.col("exit.area_id") != F.col("area_id"))).select(
+    return completed_moves(by_visitor(events).scan(events, **scan_before("action", "area_id", "event_time")))
+
+
+def ends_a_move() -> Column:
+    return is_exit("previous_action") & is_entry() & (F.col("previous_area_id") != F.col("area_id"))
+
+
+def completed_moves(paired: DataFrame) -> DataFrame:
+    """The moves among scans that have the action, area and time of their pass's `scan_before`."""
+    return paired.where(ends_a_move()).select(
         "user_id",
-        F.col("exit.area_id").alias("from_area"),
+        F.col("previous_area_id").alias("from_area"),
         F.col("area_id").alias("to_area"),
         F.col("event_time").alias("route_time"),
-        minutes_between("exit.event_time", "event_time").alias("travel_time_minutes"),
-        F.col("exit.event_time").alias("left_at"),
+        minutes_between("previous_event_time", "event_time").alias("travel_time_minutes"),
+        F.col("previous_event_time").alias("left_at"),
     )
 
 

@@ -10,38 +10,37 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import minutes_between
 from footfall.functions.scans import EVENT_ORDER, identified, is_entry, is_exit, step
-from footfall.operators.orderings import by_visitor_in_area
-from footfall.operators.timeline import Timeline, following, previous, running_sum
+from footfall.operators.orderings import by_visitor_in_area, scan_after, scan_before
+from footfall.operators.timeline import Timeline, running_sum
 
 
 def find_stays(events: DataFrame, timeline: Timeline | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One row per stay, with the times and event ids of both scans and the length in whole minutes.
 
+    If `events` are costly to compute, pass a `timeline` that was planned on the table they come from.
     Each column named in `keep` is taken from both scans, as `entry_<name>` and `exit_<name>`.
     """
-    return completed_stays(with_scan_before(events, timeline, keep), keep)
-
-
-def with_scan_before(events: DataFrame, timeline: Timeline | None = None, keep: Sequence[str] = ()) -> DataFrame:
-    """Add `before`, the same pass's previous scan in the same area, to each identified scan."""
-    events = identified(events)
-    return (timeline or by_visitor_in_area(events)).scan(events, before=previous("action", *EVENT_ORDER, *keep))
+    scans = identified(events)
+    if timeline:
+        scans = timeline.prepared(scans, "action", *keep)
+    paired = (timeline or by_visitor_in_area(scans)).scan(scans, **scan_before("action", *EVENT_ORDER, *keep))
+    return completed_stays(paired, keep)
 
 
 def ends_a_stay() -> Column:
-    return is_entry("before.action") & is_exit()
+    return is_entry("previous_action") & is_exit()
 
 
 def completed_stays(paired: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The stays in the result of `with_scan_before`."""
+    """The stays among scans that have the action, time and id of the `scan_before`, of their pass in their area."""
     kept = ["event_id", *keep]
     return paired.where(ends_a_stay()).select(
         "user_id",
         "area_id",
-        F.col("before.event_time").alias("entry_time"),
+        F.col("previous_event_time").alias("entry_time"),
         F.col("event_time").alias("exit_time"),
-        minutes_between("before.event_time", "event_time").alias("duration_minutes"),
-        *(F.col(f"before.{name}").alias(f"entry_{name}") for name in kept),
+        minutes_between("previous_event_time", "event_time").alias("duration_minutes"),
+        *(F.col(f"previous_{name}").alias(f"entry_{name}") for name in kept),
         *(F.col(name).alias(f"exit_{name}") for name in kept),
     )
 
@@ -65,16 +64,18 @@ def length_histogram(stays: DataFrame, width: int = 5, last_bucket: int = 120) -
 def unpaired(events: DataFrame) -> DataFrame:
     """Entries and exits that belong to no stay, with the `fault` that their neighbour shows."""
     events = identified(events)
-    scanned = by_visitor_in_area(events).scan(events, before=previous("action"), after=following("action"))
+    scanned = by_visitor_in_area(events).scan(
+        events, **scan_before("action", "event_id"), **scan_after("action", "event_id")
+    )
     entry_fault = (
-        F.when(F.col("after").isNull(), "still_open")
-        .when(is_entry("after.action"), "double_entry")
-        .when(~is_exit("after.action"), "interrupted")
+        F.when(F.col("next_event_id").isNull(), "still_open")
+        .when(is_entry("next_action"), "double_entry")
+        .when(~is_exit("next_action"), "interrupted")
     )
     exit_fault = (
-        F.when(F.col("before").isNull(), "no_entry")
-        .when(is_exit("before.action"), "double_exit")
-        .when(~is_entry("before.action"), "interrupted")
+        F.when(F.col("previous_event_id").isNull(), "no_entry")
+        .when(is_exit("previous_action"), "double_exit")
+        .when(~is_entry("previous_action"), "interrupted")
     )
     fault = F.when(is_entry(), entry_fault).when(is_exit(), exit_fault)
     return scanned.where(fault.isNotNull()).select("event_id", "user_id", "area_id", "event_time", fault.alias("fault"))
@@ -98,7 +99,8 @@ def shared_passes(events: DataFrame) -> DataFrame:
         )
     )
     sweep = Timeline(events.withColumn("step", step()), ["user_id"], ["event_time", "step", "event_id"])
-    swept = sweep.scan(find_stays(events).select("user_id", F.inline(ends)), open=running_sum(F.col("step")))
+    steps = sweep.prepared(find_stays(events).select("user_id", F.inline(ends)))
+    swept = sweep.scan(steps, open=running_sum(F.col("step")))
     highest_then_earliest = F.struct((-F.col("open")).alias("depth"), "event_time")
     return (
         swept.where(F.col("step") == 1)

@@ -79,5 +79,6 @@ def recommend(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         proposed_alert=rank_at_percent(99),
     )
     over_warning = (F.col("current_visitors") > F.col("warning_threshold")).cast("int")
-    present = with_thresholds(readings, thresholds).groupBy("area_id").agg(F.avg(over_warning).alias("share_over_warning"))
+    share = F.avg(over_warning).alias("share_over_warning")
+    present = with_thresholds(readings, thresholds).groupBy("area_id").agg(share)
     return proposals.withColumnRenamed("size", "readings").join(present, "area_id")

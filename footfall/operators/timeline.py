@@ -3,43 +3,50 @@
 `Window.partitionBy(key)` sorts all rows of a key in one task. A park has few areas, and a shared
 pass can be as busy as an area, so that task would decide the run time. A `Timeline` samples its
 input and cuts the history of every oversized key into blocks. Each block is sorted and scanned by
-itself; a one-row summary per block then tells it what the other blocks contribute.
+itself; a one-row summary per block tells it what the other blocks contribute.
 
 Cuts fall on the full sort order, tiebreak included, so even a flood of rows in one instant is
 divided. The sample only steers the balance: results are exact wherever the cuts fall. When no key
 is oversized, the plan is a single ordinary window.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Fixes the rows per block. Unset, the size follows from the data and the shuffle partitions.
+from footfall.session import materialize
+
+# Fixes the rows per block. Unset, the size follows from the data and the cluster.
 BLOCK_ROWS_SETTING = "spark.footfall.timeline.blockRows"
 
-MIN_BLOCK_ROWS = 10_000
-BLOCKS_PER_PARTITION = 4
-SAMPLES_PER_BLOCK = 64
+# A key is oversized if it exceeds one core's share of the rows. That share is kept within these limits.
+MIN_KEY_LIMIT = 10_000
+MAX_KEY_LIMIT = 5_000_000
+MIN_CORES = 8
+BLOCKS_PER_SHARE = 8
+SAMPLES_PER_BLOCK = 32
 # Bounds the two tables that are broadcast: the cuts and the block summaries.
 MAX_CUTS = 200_000
 
 _SAMPLE_SEED = 7
+# A block's number is that of its key, followed by this many bits for its place in the key.
+_PLACE_BITS = 32
 
 
 @dataclass(frozen=True)
 class Measure:
     """An ordered calculation, stated so that it can be assembled from blocks."""
 
-    within: Callable[[WindowSpec], Column]
-    """Its value from the rows of one block."""
     summary: Callable[[Column], Column]
     """An aggregate that stands for a whole block, given the rows' positions."""
     across: Callable[[Column, WindowSpec], Column]
     """What the other blocks contribute, from their summaries."""
-    combine: Callable[[Column, Column], Column]
-    """The result, from `within` and `across`."""
+    within: Callable[[WindowSpec, Column], Column]
+    """The result, from the rows of one block and that contribution, which is null if there is none."""
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -53,10 +60,9 @@ def _before(window: WindowSpec) -> WindowSpec:
 def running_sum(value: Column) -> Measure:
     """The sum of a non-null `value` up to and including the row."""
     return Measure(
-        within=lambda window: F.sum(value).over(_so_far(window)),
         summary=lambda position: F.sum(value),
         across=lambda summary, window: F.sum(summary).over(_before(window)),
-        combine=lambda own, other: own + F.coalesce(other, F.lit(0)),
+        within=lambda window, other: F.sum(value).over(_so_far(window)) + F.coalesce(other, F.lit(0)),
     )
 
 
@@ -65,35 +71,30 @@ def row_number() -> Measure:
     return running_sum(F.lit(1))
 
 
-def earlier_max(value: Column) -> Measure:
-    """The greatest `value` before the row; null for the first."""
+def earlier_max(column: str) -> Measure:
+    """The greatest value of `column` before the row; null for the first."""
     return Measure(
-        within=lambda window: F.max(value).over(_before(window)),
-        summary=lambda position: F.max(value),
+        summary=lambda position: F.max(column),
         across=lambda summary, window: F.max(summary).over(_before(window)),
-        combine=F.greatest,
+        within=lambda window, other: F.greatest(F.max(column).over(_before(window)), other),
     )
 
 
-def previous(*columns: str) -> Measure:
-    """A struct of `columns` from the row before; null for the first."""
-    row = F.struct(*columns)
+def previous(column: str) -> Measure:
+    """The value of `column` in the row before; null for the first."""
     return Measure(
-        within=lambda window: F.lag(row).over(window),
-        summary=lambda position: F.max_by(row, position),
+        summary=lambda position: F.max_by(column, position),
         across=lambda summary, window: F.lag(summary).over(window),
-        combine=F.coalesce,
+        within=lambda window, other: F.call_function("lag", column, F.lit(1), other).over(window),
     )
 
 
-def following(*columns: str) -> Measure:
-    """A struct of `columns` from the row after; null for the last."""
-    row = F.struct(*columns)
+def following(column: str) -> Measure:
+    """The value of `column` in the row after; null for the last."""
     return Measure(
-        within=lambda window: F.lead(row).over(window),
-        summary=lambda position: F.min_by(row, position),
+        summary=lambda position: F.min_by(column, position),
         across=lambda summary, window: F.lead(summary).over(window),
-        combine=F.coalesce,
+        within=lambda window, other: F.call_function("lead", column, F.lit(1), other).over(window),
     )
 
 
@@ -102,105 +103,136 @@ class Timeline:
 
     `order` must be free of nulls and tell the rows of a key apart. Planning reads the key columns
     of `rows`, so plan on a cheap input such as a table; `scan` accepts any frame that has the key
-    and order columns, including ones derived from that input.
+    and order columns. A caller that knows `rows` to be `at_most` so many can spare small ones that read.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts, self._most_cuts = self._choose_cuts(rows)
+        tag = uuid.uuid4().hex[:8]
+        self._block, self._number = f"_block_{tag}", f"_number_{tag}"
+        block_rows = self._block_rows(rows, at_most)
+        self._cuts, self._most_cuts = self._choose_cuts(rows, block_rows) if block_rows else (None, 0)
 
     @property
     def is_divided(self) -> bool:
         return self._most_cuts > 0
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure to `rows`."""
+        """Add one column per measure to `rows`.
+
+        The result also has helper columns for each row's block. As long as they are kept, further
+        scans on this timeline find the rows in place, and neither shuffle nor sort them again.
+        """
+        in_place = self._block in rows.columns
+        numbered = rows if in_place else self._with_block(rows)
+        placed = rows if in_place else numbered.repartition(self._block)
+        # With the block's number in front, most comparisons of the sort need not look at the keys.
+        window = Window.partitionBy(self._block, *self.keys).orderBy(*self.order)
         if not self.is_divided:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: measure.within(window) for name, measure in measures.items()})
+            return placed.withColumns({name: measure.within(window, F.lit(None)) for name, measure in measures.items()})
 
-        with_cuts = self._with_cuts(rows)
-        window = Window.partitionBy(*self.keys, "_block").orderBy(*self.order)
-        scanned = self._with_block(with_cuts).withColumns(
-            {name: measure.within(window) for name, measure in measures.items()}
-        )
-        carried = self._carried_between_blocks(self._with_block(with_cuts.where("_cuts IS NOT NULL")), measures)
-        same_block = [F.col(name).eqNullSafe(F.col(f"_carried_{name}")) for name in [*self.keys, "_block"]]
-        combined = (
-            measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()
+        others = {f"_other_{name}": measure for name, measure in measures.items()}
+        return (
+            placed.join(F.broadcast(self._between_blocks(numbered, others)), self._block, "left")
+            .withColumns({name: measures[name].within(window, F.col(other)) for name, other in zip(measures, others)})
+            .drop(*others)
         )
-        kept = (name for name in rows.columns if name not in measures)
-        return scanned.join(F.broadcast(carried), same_block, "left").select(*kept, *combined)
+
+    def prepared(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Make costly `rows` ready for a scan that needs these `columns` besides the keys and the order.
+
+        A divided scan reads its input twice, so in that case they are stored first.
+        """
+        return materialize(rows.select(*self.keys, *self.order, *columns)) if self.is_divided else rows
 
     def lists(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """One row per key, with all its `value`s in order as the array `name`. Blocks are sorted separately."""
-        ordered = F.sort_array(F.collect_list(F.struct(*self.order, value)))[value].alias(name)
+        numbered = rows if self._block in rows.columns else self._with_block(rows).repartition(self._block)
+        ordered = F.sort_array(F.collect_list(F.struct(*self.order, value)))[value]
+        pieces = numbered.groupBy(self._block, *self.keys).agg(ordered.alias(name))
         if not self.is_divided:
-            return rows.groupBy(*self.keys).agg(ordered)
-        pieces = self._with_block(self._with_cuts(rows)).groupBy(*self.keys, "_block").agg(ordered)
-        joined = F.flatten(F.sort_array(F.collect_list(F.struct("_block", name)))[name])
+            return pieces.drop(self._block)
+        joined = F.flatten(F.sort_array(F.collect_list(F.struct(self._block, name)))[name])
         return pieces.groupBy(*self.keys).agg(joined.alias(name))
 
-    def _with_cuts(self, rows: DataFrame) -> DataFrame:
-        """Add `_cuts`, the cut positions of the row's key; null if it is not divided."""
-        if not self.keys:
-            return rows.withColumn("_cuts", self._cuts.select("_cuts").scalar())
-        return rows.withColumn("_key", self._key_hash()).join(F.broadcast(self._cuts), "_key", "left").drop("_key")
+    def _key(self) -> Column:
+        """The keys as one value, which is never null and exists even without keys."""
+        return F.struct(F.lit(0), *self.keys)
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.lit(0), *self.keys)
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
-        """Replace `_cuts` by `_block`, the number of cuts before the row: an unrolled binary search."""
-        rows = rows.withColumn("_block", F.lit(0))
+        """Add each row's block, and the number of its key if that is divided. Other keys get a negative hash."""
+        whole = -1 - F.shiftrightunsigned(self._key_hash(), 1)
+        if not self.is_divided:
+            return rows.withColumn(self._block, whole)
+
+        if self.keys:
+            with_cuts = rows.withColumn("_key", self._key()).join(F.broadcast(self._cuts), "_key", "left")
+        else:
+            with_cuts = rows.withColumns({self._number: F.lit(0), "_cuts": self._cuts.select("_cuts").scalar()})
+        block = F.shiftleft(F.col(self._number).cast("bigint"), _PLACE_BITS) + F.col("_place")
+        return self._with_place(with_cuts).select(
+            *rows.columns, self._number, F.coalesce(block, whole).alias(self._block)
+        )
+
+    def _with_place(self, rows: DataFrame) -> DataFrame:
+        """Add `_place`, the number of `_cuts` before the row.
+
+        The binary search is unrolled so that it is compiled; as a lambda it is ten times slower.
+        Never filter on its result: pushing that filter down would double its size at each step.
+        """
+        place = F.col("_place")
+        rows = rows.withColumns({"_position": F.struct(*self.order), "_place": F.lit(0)})
         for power in reversed(range(self._most_cuts.bit_length())):
-            block, jump = F.col("_block"), 2**power
-            passed = F.get("_cuts", block + (jump - 1)) < F.struct(*self.order)
-            rows = rows.withColumn("_block", block + F.when(passed, jump).otherwise(0))
-        return rows.drop("_cuts")
+            passed = F.get("_cuts", place + (2**power - 1)) < F.col("_position")
+            rows = rows.withColumn("_place", place + F.when(passed, 2**power).otherwise(0))
+        return rows
 
-    def _carried_between_blocks(self, blocks: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _between_blocks(self, numbered: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        """For each block of a divided key, what the key's other blocks contribute to each measure."""
         position = F.struct(*self.order)
-        summaries = blocks.groupBy(*self.keys, "_block").agg(
-            *(measure.summary(position).alias(name) for name, measure in measures.items())
+        summaries = (
+            numbered.where(F.col(self._number).isNotNull())
+            .groupBy(self._block, self._number)
+            .agg(*(measure.summary(position).alias(name) for name, measure in measures.items()))
         )
-        window = Window.partitionBy(*self.keys).orderBy("_block")
+        window = Window.partitionBy(self._number).orderBy(self._block)
         return summaries.select(
-            *(F.col(name).alias(f"_carried_{name}") for name in [*self.keys, "_block"]),
-            *(measure.across(F.col(name), window).alias(f"_carried_{name}") for name, measure in measures.items()),
+            self._block, *(measure.across(F.col(name), window).alias(name) for name, measure in measures.items())
         )
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self.keys)
+    def _block_rows(self, rows: DataFrame, at_most: int | None) -> float | None:
+        """The rows per block, or None if no key is oversized."""
+        spark = rows.sparkSession
+        fixed_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
+        least_limit = fixed_rows or MIN_KEY_LIMIT
+        if at_most is not None and at_most <= least_limit:
+            return None
+        fraction = min(1.0, SAMPLES_PER_BLOCK / least_limit)
+        sizes = rows.select(self._key_hash().alias("key")).sample(fraction, _SAMPLE_SEED).groupBy("key").count()
+        total, largest = ((count or 0) / fraction for count in sizes.agg(F.sum("count"), F.max("count")).collect()[0])
 
-    def _choose_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cut positions of each oversized key, and the most that any key has."""
-        block_rows = self._block_rows(rows)
-        if block_rows is None:
-            return None, 0
+        share = total / max(MIN_CORES, spark.sparkContext.defaultParallelism)
+        limit = fixed_rows or min(max(share, MIN_KEY_LIMIT), MAX_KEY_LIMIT)
+        return max(fixed_rows or limit / BLOCKS_PER_SHARE, total / MAX_CUTS) if largest > limit else None
+
+    def _choose_cuts(self, rows: DataFrame, block_rows: float) -> tuple[DataFrame, int]:
+        """The sorted cut positions of each key that exceeds a block, and the most that any key has."""
         fraction = min(1.0, SAMPLES_PER_BLOCK / block_rows)
-        stride = max(1, round(block_rows * fraction))
-        sample = rows.select(self._key_hash().alias("_key"), F.struct(*self.order).alias("position"))
         cuts = (
-            sample.sample(fraction, _SAMPLE_SEED)
+            rows.select(*self.keys, *self.order)
+            .sample(fraction, _SAMPLE_SEED)
+            .select(self._key().alias("_key"), F.struct(*self.order).alias("position"))
             .withColumn("place", F.row_number().over(Window.partitionBy("_key").orderBy("position")))
-            .where(F.col("place") % stride == 0)
+            .where(F.col("place") % max(1, round(block_rows * fraction)) == 0)
             .groupBy("_key")
             .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
         )
         # Fetched once, so that retried tasks and every branch of the plan see the same cuts.
-        fixed = cuts.toArrow()
-        most_cuts = max((len(positions) for positions in fixed["_cuts"]), default=0)
-        return (rows.sparkSession.createDataFrame(fixed, cuts.schema) if most_cuts else None), most_cuts
-
-    def _block_rows(self, rows: DataFrame) -> float | None:
-        """The rows per block, or None if every key fits a shuffle partition as it is."""
-        settings = rows.sparkSession.conf
-        fixed_rows = int(settings.get(BLOCK_ROWS_SETTING, "0"))
-        fraction = min(1.0, SAMPLES_PER_BLOCK / (fixed_rows or MIN_BLOCK_ROWS))
-        sizes = rows.select(self._key_hash().alias("_key")).sample(fraction, _SAMPLE_SEED).groupBy("_key").count()
-        sampled = sizes.agg(F.sum("count"), F.max("count")).collect()[0]
-        total, largest = ((count or 0) / fraction for count in sampled)
-
-        partition_rows = total / int(settings.get("spark.sql.shuffle.partitions"))
-        if largest <= (fixed_rows or max(MIN_BLOCK_ROWS, partition_rows)):
-            return None
-        return max(fixed_rows or max(MIN_BLOCK_ROWS, partition_rows / BLOCKS_PER_PARTITION), total / MAX_CUTS)
+        fetched = cuts.toArrow()
+        numbered = fetched.append_column(self._number, pa.array(range(fetched.num_rows), pa.int32()))
+        fixed = rows.sparkSession.createDataFrame(numbered, cuts.withColumn(self._number, F.lit(0)).schema)
+        return fixed, max(map(len, fetched["_cuts"]), default=0)

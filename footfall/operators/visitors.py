@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, date_of, floor_time, minutes_between, moment
-from footfall.functions.scans import EVENT_ORDER, entries, is_entry, is_exit, located, passages
+from footfall.functions.scans import EVENT_ORDER, entries, identified, is_entry, is_exit, located, passages
+from footfall.operators.orderings import by_visitor_in_area, scan_after
 from footfall.operators.ranking import last_rows
-from footfall.operators.stays import find_stays
+from footfall.operators.timeline import earlier_max
 
 CROWDED_PARK = 150
 
@@ -63,7 +64,8 @@ def admissions_per_hour(events: DataFrame) -> DataFrame:
         .groupBy("user_id", date_of("event_time"))
         .agg(F.min(F.when(is_entry(), scan)).alias("first"), F.max(scan).alias("last"))
     )
-    gate_scans = visits.select(F.inline(F.array_compact(F.array("first", F.when(is_exit("last.action"), F.col("last"))))))
+    departure = F.when(is_exit("last.action"), F.col("last"))
+    gate_scans = visits.select(F.inline(F.array("first", departure))).dropna(subset="action")
     that_day = Window.partitionBy("area_id", date_of("hour_start")).orderBy("hour_start")
     return (
         gate_scans.groupBy("area_id", floor_time("event_time", HOUR).alias("hour_start"))
@@ -86,23 +88,28 @@ def return_cohorts(events: DataFrame) -> DataFrame:
 def daily_report(events: DataFrame) -> DataFrame:
     """Per area and date: entries, distinct visitors, stays begun, rank among the areas, and change over a week."""
     keys = ["area_id", "event_date"]
-    days = (
-        located(events)
-        .groupBy("area_id", date_of("event_time").alias("event_date"))
-        .agg(
-            F.count_if(is_entry()).alias("entries"),
-            F.count_distinct(F.when(is_entry(), F.col("user_id"))).alias("visitors"),
-        )
+    events = events.withColumn("event_date", date_of("event_time"))
+    days = located(events).groupBy(*keys).agg(F.count_if(is_entry()).alias("entries"))
+
+    # One ordered pass gives the stays and the distinct visitors: each has one first entry per area and date.
+    known = identified(events).withColumn("entry_date", F.when(is_entry(), F.col("event_date")))
+    scanned = by_visitor_in_area(known).scan(
+        known, entered_before=earlier_max("entry_date"), **scan_after("action", "event_time")
     )
+    length = F.when(is_exit("next_action"), minutes_between("event_time", "next_event_time"))
     stays = (
-        find_stays(events)
-        .groupBy("area_id", date_of("entry_time").alias("event_date"))
-        .agg(F.count("*").alias("stays"), F.avg("duration_minutes").alias("avg_minutes"))
+        scanned.where(is_entry())
+        .groupBy(*keys)
+        .agg(
+            F.count_if(~F.col("entered_before").eqNullSafe(F.col("event_date"))).alias("visitors"),
+            F.count(length).alias("stays"),
+            F.avg(length).alias("avg_minutes"),
+        )
     )
     a_week_ago = Window.partitionBy("area_id").orderBy(F.unix_date("event_date")).rangeBetween(-7, -7)
     return (
         days.join(stays, keys, "left")
-        .fillna(0, "stays")
+        .fillna(0, ["visitors", "stays"])
         .withColumn("entries_rank", F.rank().over(Window.partitionBy("event_date").orderBy(F.desc("entries"))))
         .withColumn("week_change", F.try_divide("entries", F.max("entries").over(a_week_ago)) - 1)
     )

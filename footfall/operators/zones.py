@@ -22,7 +22,8 @@ MIN_GAIN = 1e-9
 def find_zones(trips: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
     """(area_id, moves, zone_id) from (from_area, to_area, trips). A zone is named by its least area."""
     directed = trips.select(F.col("from_area").alias("source"), F.col("to_area").alias("target"), "trips")
-    links, size = materialize_counted(both_ways(directed).groupBy("source", "target").agg(F.sum("trips").alias("weight")))
+    undirected = both_ways(directed).groupBy("source", "target").agg(F.sum("trips").alias("weight"))
+    links, size = materialize_counted(undirected)
     areas = links.groupBy(F.col("source").alias("area_id")).agg(F.sum("weight").alias("moves"))
     zones = _search_locally(links) if size <= max_local_links else _search_in_cluster(links, areas)
     names = zones.groupBy("zone").agg(F.min("area_id").alias("zone_id"))
@@ -93,7 +94,8 @@ def _search_locally(links: DataFrame) -> DataFrame:
     grouping = _Grouping(neighbours)
     while sum(grouping.shift(area) for area in neighbours) or grouping.merge():
         pass
-    found = pa.table({"area_id": pa.array(grouping.zone, pa.string()), "zone": pa.array(grouping.zone.values(), pa.int64())})
+    schema = pa.schema({"area_id": pa.string(), "zone": pa.int64()})
+    found = pa.table([list(grouping.zone), list(grouping.zone.values())], schema=schema)
     return links.sparkSession.createDataFrame(found)
 
 
@@ -104,10 +106,10 @@ def _search_in_cluster(links: DataFrame, areas: DataFrame) -> DataFrame:
     while True:
         proposals = materialize(_proposals(links, zones, all_moves))
         change = F.struct(*proposals.columns).alias("change")
-        favourites = proposals.select(change, F.explode(F.array("zone", "new_zone")).alias("touched")).groupBy("touched").agg(
-            F.max("change").alias("change")
-        )
-        agreed, changes = materialize_counted(favourites.groupBy("change").count().where(F.col("count") == 2).select("change.*"))
+        touching = proposals.select(change, F.explode(F.array("zone", "new_zone")).alias("touched"))
+        favourites = touching.groupBy("touched").agg(F.max("change").alias("change"))
+        best_for_both = favourites.groupBy("change").count().where(F.col("count") == 2)
+        agreed, changes = materialize_counted(best_for_both.select("change.*"))
         if not changes:
             return zones.select("area_id", "zone")
         affected = F.col("only_area").isNull() | (F.col("only_area") == F.col("area_id"))
@@ -127,7 +129,7 @@ def _proposals(links: DataFrame, zones: DataFrame, all_moves: float) -> DataFram
     totals = zones.groupBy("zone").agg(F.sum("moves").alias("zone_moves"))
     placed = zones.join(totals, "zone")
     ties = (
-        links.join(placed.select(F.col("area_id").alias("target"), F.col("zone").alias("new_zone"), F.col("zone_moves").alias("new_moves")), "target")
+        links.join(placed.select("area_id", "zone", "zone_moves").toDF("target", "new_zone", "new_moves"), "target")
         .groupBy(F.col("source").alias("area_id"), "new_zone", "new_moves")
         .agg(F.sum("weight").alias("tie"))
     )
@@ -145,4 +147,5 @@ def _proposals(links: DataFrame, zones: DataFrame, all_moves: float) -> DataFram
         .agg(F.sum("tie").alias("tie"))
         .select(pull("tie", "zone_moves", "new_moves"), "zone", "new_zone", F.lit(None))
     )
-    return shifts.union(departures).union(merges).toDF("gain", "zone", "new_zone", "only_area").where(F.col("gain") > MIN_GAIN)
+    proposals = shifts.union(departures).union(merges).toDF("gain", "zone", "new_zone", "only_area")
+    return proposals.where(F.col("gain") > MIN_GAIN)

@@ -8,16 +8,21 @@ SELECT area_id, (SELECT max(event_time) FROM located) AS last_alert_time, curren
        {sql.LABEL} AS alert_level, {sql.MESSAGE} AS alert_message
 FROM present WHERE level <> 'normal'"""
 
-ALERT_LOG = f"WITH {sql.ARCHIVE}, {sql.LEVELS} SELECT event_id, {sql.ALERT_LOG_COLUMNS} FROM levels WHERE level <> previous_level"
+ALERT_LOG = f"""
+WITH {sql.ARCHIVE}, {sql.LEVELS} SELECT event_id, {sql.ALERT_LOG_COLUMNS} FROM levels WHERE level <> previous_level"""
 
 ALERT_LOG_CHANGING_THRESHOLDS = f"""
 WITH {sql.ARCHIVE}, {sql.RUNNING},
 edits AS (
-    SELECT * FROM threshold_changes QUALIFY row_number() OVER (PARTITION BY area_id, changed_at ORDER BY change_id DESC) = 1
+    SELECT * FROM threshold_changes
+    QUALIFY row_number() OVER (PARTITION BY area_id, changed_at ORDER BY change_id DESC) = 1
 ),
 in_force AS (
-    SELECT r.*, CASE WHEN e.change_id IS NULL THEN t.warning_threshold WHEN NOT is_delete THEN e.warning_threshold END AS warning_threshold,
-           CASE WHEN e.change_id IS NULL THEN t.alert_threshold WHEN NOT is_delete THEN e.alert_threshold END AS alert_threshold
+    SELECT r.*,
+           CASE WHEN e.change_id IS NULL THEN t.warning_threshold
+               WHEN NOT is_delete THEN e.warning_threshold END AS warning_threshold,
+           CASE WHEN e.change_id IS NULL THEN t.alert_threshold
+               WHEN NOT is_delete THEN e.alert_threshold END AS alert_threshold
     FROM running r ASOF LEFT JOIN edits e ON e.area_id = r.area_id AND r.event_time >= e.changed_at
     LEFT JOIN area_thresholds t ON t.area_id = r.area_id
 ),
@@ -29,7 +34,8 @@ FROM judged QUALIFY level <> lag(level, 1, 'normal') OVER (PARTITION BY area_id
 ALERT_EPISODES = f"""
 WITH {sql.ARCHIVE}, {sql.LEVELS},
 numbered AS (
-    SELECT *, count(*) FILTER (previous_level = 'normal') OVER (PARTITION BY area_id ORDER BY event_time, event_id) AS episode
+    SELECT *, count(*) FILTER (previous_level = 'normal')
+        OVER (PARTITION BY area_id ORDER BY event_time, event_id) AS episode
     FROM levels WHERE level <> 'normal'
 )
 SELECT area_id, episode, min(event_time) AS start_time, last(next_time ORDER BY event_time, event_id) AS end_time,
@@ -38,9 +44,13 @@ FROM numbered GROUP BY ALL"""
 
 TIME_IN_ALERT_LEVEL = f"""
 WITH {sql.ARCHIVE}, {sql.LEVELS},
-periods AS (SELECT *, coalesce(next_time, (SELECT max(event_time) FROM located)) AS until FROM levels WHERE level <> 'normal'),
+periods AS (
+    SELECT *, coalesce(next_time, (SELECT max(event_time) FROM located)) AS until FROM levels WHERE level <> 'normal'
+),
 days AS (SELECT *, unnest(generate_series(event_date, until::DATE, INTERVAL 1 DAY)) AS day FROM periods),
-pieces AS (SELECT *, date_sub('microsecond', greatest(event_time, day), least(until, day + INTERVAL 1 DAY)) AS micros FROM days)
+pieces AS (
+    SELECT *, date_sub('microsecond', greatest(event_time, day), least(until, day + INTERVAL 1 DAY)) AS micros FROM days
+)
 SELECT area_id, day::DATE AS alert_date, coalesce(sum(micros) FILTER (level = 'yellow'), 0) / 1e6 AS yellow_seconds,
        coalesce(sum(micros) FILTER (level = 'red'), 0) / 1e6 AS red_seconds
 FROM pieces WHERE micros > 0 GROUP BY ALL"""
@@ -48,7 +58,8 @@ FROM pieces WHERE micros > 0 GROUP BY ALL"""
 PARK_ALERT_LOG = f"""
 WITH {sql.ARCHIVE}, {sql.RUNNING},
 shifts AS (
-    SELECT *, current_visitors - lag(current_visitors, 1, 0) OVER (PARTITION BY area_id ORDER BY event_time, event_id) AS shift
+    SELECT *, current_visitors - lag(current_visitors, 1, 0)
+        OVER (PARTITION BY area_id ORDER BY event_time, event_id) AS shift
     FROM running
 ),
 totals AS (
@@ -75,15 +86,19 @@ VISITOR_RED_EXPOSURE = f"""
 WITH {sql.ARCHIVE}, {sql.LEVELS}, {sql.STAYS},
 turns AS (
     SELECT area_id, level, event_time AS since,
-           lead(event_time, 1, TIMESTAMP '9999-01-01') OVER (PARTITION BY area_id ORDER BY event_time, event_id) AS until
+           lead(event_time, 1, TIMESTAMP '9999-01-01')
+               OVER (PARTITION BY area_id ORDER BY event_time, event_id) AS until
     FROM levels WHERE level <> previous_level
 ),
 exposures AS (
-    SELECT user_id, entry_event_id, sum(date_sub('microsecond', greatest(since, entry_time), least(until, exit_time))) AS micros
-    FROM stays JOIN turns ON turns.area_id = stays.area_id AND level = 'red' AND since < exit_time AND until > entry_time
+    SELECT user_id, entry_event_id,
+           sum(date_sub('microsecond', greatest(since, entry_time), least(until, exit_time))) AS micros
+    FROM stays JOIN turns ON turns.area_id = stays.area_id AND level = 'red' AND since < exit_time
+        AND until > entry_time
     GROUP BY ALL
 )
-SELECT user_id, count(*) AS exposed_stays, sum(micros) / 1e6 AS red_seconds FROM exposures WHERE micros > 0 GROUP BY ALL"""
+SELECT user_id, count(*) AS exposed_stays, sum(micros) / 1e6 AS red_seconds
+FROM exposures WHERE micros > 0 GROUP BY ALL"""
 
 STAY_BY_CROWDING_LEVEL = f"""
 WITH {sql.ARCHIVE}, {sql.LEVELS}, {sql.STAYS}

@@ -1,6 +1,7 @@
 """The streaming jobs on decoded scans, each run over the event archive to its end."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,8 @@ def park_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the park's total, the sum of the areas' headcounts, up to date."""
     store = ParquetStore.scratch(spark, "park-occupancy")
     occupancy, total = store.table(OCCUPANCY), store.table(counts.PARK_TOTAL)
-    _run(data_dir, counts.HeadcountJob(store, counts.occupancy_view(occupancy), counts.park_total_view(total, occupancy)))
+    views = counts.occupancy_view(occupancy), counts.park_total_view(total, occupancy)
+    _run(data_dir, counts.HeadcountJob(store, *views))
     return total.read()
 
 
@@ -54,7 +56,9 @@ def park_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return total.read()
 
 
-def occupancy_from_start_position(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 9, 27, 5)) -> DataFrame:
+def occupancy_from_start_position(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 9, 27, 5)
+) -> DataFrame:
     """Count from `start` on, as a job without history does, and show its error against a full replay."""
     store = ParquetStore.scratch(spark, "late-start")
     balances = store.table(counts.BALANCES)
@@ -83,7 +87,8 @@ def park_traffic_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inflow_surge_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn when an area gains more people in five minutes than it holds comfortably."""
-    return _written_by(spark, data_dir, windows.SurgeJob, windows.SURGES, thresholds=lambda: read_area_thresholds(spark, data_dir))
+    thresholds = partial(read_area_thresholds, spark, data_dir)
+    return _written_by(spark, data_dir, windows.SurgeJob, windows.SURGES, thresholds=thresholds)
 
 
 def visit_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from footfall.plans import shared_sql as sql
 
 PARK_OCCUPANCY = f"""
-WITH {sql.ARCHIVE}, {sql.HEADCOUNTS} SELECT coalesce(sum(current_visitors), 0)::BIGINT AS current_visitors FROM headcounts"""
+WITH {sql.ARCHIVE}, {sql.HEADCOUNTS}
+SELECT coalesce(sum(current_visitors), 0)::BIGINT AS current_visitors FROM headcounts"""
 
 PARK_ACTIVE_VISITORS = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
@@ -28,7 +29,8 @@ SELECT window_end, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count FROM
 INFLOW_SURGE_STREAM = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 windows AS (
-    SELECT area_id, window_end + to_minutes(later) AS window_end, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count
+    SELECT area_id, window_end + to_minutes(later) AS window_end, {sql.IN_COUNT} AS in_count,
+           {sql.OUT_COUNT} AS out_count
     FROM (SELECT *, unnest(range(5)) AS later FROM located) GROUP BY 1, 2
 )
 SELECT windows.*, comfort_threshold FROM windows JOIN area_thresholds USING (area_id)
@@ -37,13 +39,18 @@ WHERE in_count > 0 AND in_count - out_count > comfort_threshold"""
 VISIT_SESSIONS_STREAM = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time, event_id) + INTERVAL 2 HOUR AS is_new
+    SELECT *, event_time > lag(event_time)
+        OVER (PARTITION BY user_id ORDER BY event_time, event_id) + INTERVAL 2 HOUR AS is_new
     FROM located WHERE user_id IS NOT NULL
 ),
-numbered AS (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS visit FROM marked)
+numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY user_id ORDER BY event_time, event_id) AS visit FROM marked
+)
 SELECT user_id, min(event_time) AS visit_start, max(event_time) AS visit_end,
-       date_sub('minute', visit_start, visit_end) AS duration_minutes, count(*) AS scans, count(DISTINCT area_id) AS areas,
-       first(area_id ORDER BY event_time, event_id) AS first_area, last(area_id ORDER BY event_time, event_id) AS last_area
+       date_sub('minute', visit_start, visit_end) AS duration_minutes, count(*) AS scans,
+       count(DISTINCT area_id) AS areas,
+       first(area_id ORDER BY event_time, event_id) AS first_area,
+       last(area_id ORDER BY event_time, event_id) AS last_area
 FROM numbered GROUP BY user_id, visit"""
 
 TRAFFIC_LATE_DROP_STREAM = f"""
@@ -68,7 +75,8 @@ QUALIFY row_number() OVER (PARTITION BY event_time, area_id, action, user_id ORD
 CURRENT_ALERT_CHANGELOG = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 running AS (
-    SELECT *, greatest(0, sum(step) OVER (PARTITION BY area_id ORDER BY arrived_at, event_id))::BIGINT AS current_visitors
+    SELECT *, greatest(0, sum(step)
+        OVER (PARTITION BY area_id ORDER BY arrived_at, event_id))::BIGINT AS current_visitors
     FROM located
 ),
 judged AS (SELECT *, {sql.LEVEL} AS level FROM running LEFT JOIN area_thresholds USING (area_id)),
@@ -77,7 +85,8 @@ compared AS (
     FROM judged WINDOW area AS (PARTITION BY area_id ORDER BY arrived_at, event_id)
 )
 SELECT event_id, area_id,
-       CASE WHEN was = 'normal' AND level <> 'normal' THEN 'insert' WHEN was <> 'normal' AND level = 'normal' THEN 'delete'
+       CASE WHEN was = 'normal' AND level <> 'normal' THEN 'insert' WHEN was <> 'normal' AND level
+           = 'normal' THEN 'delete'
             WHEN level <> 'normal' AND current_visitors <> previous_visitors THEN 'update' END AS op,
        current_visitors, level AS alert_level
 FROM compared WHERE op IS NOT NULL"""
@@ -90,7 +99,8 @@ zones AS (
     FROM running LEFT JOIN area_thresholds USING (area_id)
 ),
 states AS (
-    SELECT *, coalesce(last_value(verdict IGNORE NULLS) OVER (PARTITION BY area_id ORDER BY event_time, event_id), false) AS raised
+    SELECT *, coalesce(last_value(verdict IGNORE NULLS)
+        OVER (PARTITION BY area_id ORDER BY event_time, event_id), false) AS raised
     FROM zones
 )
 SELECT event_id, area_id, event_time, current_visitors, raised FROM states
@@ -108,7 +118,9 @@ WHERE action = 'in' AND (next_time IS NULL OR next_time > deadline) AND deadline
 
 TRENDING_ROUTES_STREAM = f"""
 WITH {sql.ARCHIVE}, {sql.MOVES},
-hourly AS (SELECT date_trunc('hour', route_time) AS hour_start, from_area, to_area, count(*) AS trips FROM moves GROUP BY ALL)
+hourly AS (
+    SELECT date_trunc('hour', route_time) AS hour_start, from_area, to_area, count(*) AS trips FROM moves GROUP BY ALL
+)
 SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY trips DESC, from_area, to_area)::INT AS position,
        from_area, to_area, trips
 FROM hourly QUALIFY position <= 3"""

@@ -12,20 +12,24 @@ FROM area_thresholds"""
 
 THRESHOLD_CHANGES_MERGE = """
 WITH deciding AS (
-    SELECT * FROM threshold_changes QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY changed_at DESC, change_id DESC) = 1
+    SELECT * FROM threshold_changes
+    QUALIFY row_number() OVER (PARTITION BY area_id ORDER BY changed_at DESC, change_id DESC) = 1
 )
 SELECT area_id, comfort_threshold, warning_threshold, alert_threshold, changed_at FROM deciding WHERE NOT is_delete
 UNION ALL
-SELECT area_id, comfort_threshold, warning_threshold, alert_threshold, NULL FROM area_thresholds ANTI JOIN deciding USING (area_id)"""
+SELECT area_id, comfort_threshold, warning_threshold, alert_threshold, NULL
+FROM area_thresholds ANTI JOIN deciding USING (area_id)"""
 
 DASHBOARD_REFRESH = f"""
 WITH {sql.ARCHIVE}, {sql.PRESENT_LEVELS},
 aged AS (SELECT *, max(event_time) OVER () AS as_of FROM located),
 earlier AS (
-    SELECT area_id, as_of, greatest(0, sum(step) FILTER (event_time <= as_of - INTERVAL 1 HOUR))::BIGINT AS hour_ago_visitors
+    SELECT area_id, as_of,
+           greatest(0, sum(step) FILTER (event_time <= as_of - INTERVAL 1 HOUR))::BIGINT AS hour_ago_visitors
     FROM aged GROUP BY ALL
 )
-SELECT area_id, current_visitors, level, CASE WHEN alert_threshold > 0 THEN 100 * current_visitors / alert_threshold END AS percent,
+SELECT area_id, current_visitors, level,
+       CASE WHEN alert_threshold > 0 THEN 100 * current_visitors / alert_threshold END AS percent,
        hour_ago_visitors, sum(current_visitors) OVER ()::BIGINT AS park_visitors, as_of
 FROM present JOIN earlier USING (area_id)"""
 
@@ -41,11 +45,14 @@ closed AS (
            count(*) FILTER (entry_time::DATE < exit_time::DATE) AS from_earlier, sum(duration_minutes) AS minutes
     FROM stays GROUP BY 1, 2
 ),
-overnight AS (SELECT * FROM neighbours WHERE action = 'in' AND (next_time IS NULL OR next_time::DATE > event_time::DATE))
+overnight AS (
+    SELECT * FROM neighbours WHERE action = 'in' AND (next_time IS NULL OR next_time::DATE > event_time::DATE)
+)
 SELECT area_id, event_date, coalesce(stays_closed, 0) AS stays_closed, coalesce(from_earlier, 0) AS closed_from_earlier,
        coalesce(minutes, 0)::BIGINT AS total_minutes,
        (SELECT count(*) FROM overnight o WHERE o.area_id = days.area_id AND o.event_time::DATE <= days.event_date
-                                           AND (o.next_time IS NULL OR o.next_time::DATE > days.event_date)) AS open_at_end
+                                           AND (o.next_time IS NULL
+                                               OR o.next_time::DATE > days.event_date)) AS open_at_end
 FROM days LEFT JOIN closed USING (area_id, event_date)"""
 
 TRAFFIC_INCREMENTAL_LOADS = f"""
@@ -57,11 +64,13 @@ FROM located GROUP BY ALL"""
 TRAFFIC_RETENTION_ROLLUP = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 aged AS (
-    SELECT *, max(event_date) OVER () - event_date AS age, {sql.IN_COUNT} OVER (PARTITION BY area_id, window_end) AS minute_in
+    SELECT *, max(event_date) OVER () - event_date AS age,
+           {sql.IN_COUNT} OVER (PARTITION BY area_id, window_end) AS minute_in
     FROM located
 ),
 grained AS (SELECT *, CASE WHEN age <= 1 THEN 'minute' WHEN age <= 7 THEN 'hour' ELSE 'day' END AS grain FROM aged)
-SELECT area_id, date_trunc(grain, event_time) AS period_start, grain, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count,
+SELECT area_id, date_trunc(grain, event_time) AS period_start, grain, {sql.IN_COUNT} AS in_count,
+       {sql.OUT_COUNT} AS out_count,
        max(minute_in) AS peak_minute_in
 FROM grained GROUP BY ALL"""
 
@@ -71,7 +80,10 @@ days AS (
     SELECT area_id, event_date, {sql.IN_COUNT} AS entries, count(DISTINCT user_id) FILTER (action = 'in') AS visitors
     FROM located GROUP BY ALL
 ),
-begun AS (SELECT area_id, entry_time::DATE AS event_date, count(*) AS stays, avg(duration_minutes) AS avg_minutes FROM stays GROUP BY ALL)
+begun AS (
+    SELECT area_id, entry_time::DATE AS event_date, count(*) AS stays, avg(duration_minutes) AS avg_minutes
+    FROM stays GROUP BY ALL
+)
 SELECT d.*, coalesce(stays, 0) AS stays, avg_minutes,
        rank() OVER (PARTITION BY d.event_date ORDER BY d.entries DESC)::INT AS entries_rank,
        d.entries / nullif(earlier.entries, 0) - 1 AS week_change

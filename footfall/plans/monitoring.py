@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.jobs.setup import load_thresholds
-from footfall.operators.decoding import decode, rejected
+from footfall.operators.decoding import FIELDS, decode, rejected
 from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, MESSAGES, OCCUPANCY, QUARANTINE, ROUTES, STAYS, TRAFFIC, Layout
 from footfall.sinks.archive import Archive
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Table
-from footfall.sources.tables import read_area_thresholds, read_export, read_messages, stream_files, stream_table
+from footfall.sinks.topic import as_topic
+from footfall.sources.tables import (
+    read_area_thresholds,
+    read_events,
+    read_export,
+    read_messages,
+    stream_files,
+    stream_table,
+)
 from footfall.streaming import app, counts
 from footfall.streaming.ingest import IngestJob
 from footfall.streaming.job import StreamJob
@@ -42,7 +50,7 @@ def ingest_visitor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each acceptable message once, by event date, and quarantine the others."""
     job = IngestJob(ParquetStore.scratch(spark, "ingest"))
     job.catch_up(stream_table(spark, data_dir, MESSAGES))
-    return job.archive.read().select(F.col("event_id").alias("message_id"), "event_time", "area_id", "action", "user_id")
+    return job.archive.read().select(F.col("event_id").alias("message_id"), *FIELDS)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +60,11 @@ def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("message_id", "topic_partition", "topic_offset", "reason", "payload")
 
 
+def replay_events_as_messages(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+    """Turn the event archive back into topic messages, so that the live jobs can be rehearsed on real days."""
+    return as_topic(read_events(spark, data_dir), partitions)
+
+
 def occupancy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each area's live headcount into the occupancy table."""
     store = ParquetStore.scratch(spark, "occupancy")

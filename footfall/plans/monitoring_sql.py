@@ -2,7 +2,8 @@
 
 from footfall.plans import shared_sql as sql
 
-INGEST_VISITOR_EVENTS = f"WITH {sql.TOPIC} SELECT event_id AS message_id, event_time, area_id, action, user_id FROM scans"
+INGEST_VISITOR_EVENTS = f"""
+WITH {sql.TOPIC} SELECT event_id AS message_id, event_time, area_id, action, user_id FROM scans"""
 
 REJECTED_MESSAGES = f"""
 WITH {sql.DECODED}
@@ -26,19 +27,24 @@ SELECT *, greatest(0, opening + net_change) AS current_visitors FROM resumed"""
 # Without `last_alert_time`, which is the time of writing.
 CURRENT_ALERTS_WITHOUT_TIME = f"""
 WITH {sql.TOPIC}, {sql.PRESENT_LEVELS}
-SELECT area_id, current_visitors, {sql.LABEL} AS alert_level, {sql.MESSAGE} AS alert_message FROM present WHERE level <> 'normal'
+SELECT area_id, current_visitors, {sql.LABEL} AS alert_level, {sql.MESSAGE} AS alert_message
+FROM present WHERE level <> 'normal'
 UNION ALL
 SELECT area_id, current_visitors, alert_level, alert_message FROM prior_alerts ANTI JOIN headcounts USING (area_id)"""
 
 TRAFFIC_PER_MINUTE_JOB = f"""
 WITH {sql.TOPIC}, {sql.LOCATED},
-minutes AS (SELECT area_id, window_end, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count FROM located GROUP BY ALL)
+minutes AS (
+    SELECT area_id, window_end, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count FROM located GROUP BY ALL
+)
 SELECT * FROM minutes
-UNION ALL SELECT area_id, window_end, in_count, out_count FROM prior_traffic ANTI JOIN minutes USING (area_id, window_end)"""
+UNION ALL SELECT area_id, window_end, in_count, out_count
+FROM prior_traffic ANTI JOIN minutes USING (area_id, window_end)"""
 
 NET_FLOW_10S_JOB = f"""
 WITH {sql.TOPIC}, {sql.LOCATED}
-SELECT area_id, time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end, sum(step)::BIGINT AS net_change
+SELECT area_id, time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end,
+       sum(step)::BIGINT AS net_change
 FROM located GROUP BY 1, 2"""
 
 STAY_DURATION_JOB = f"WITH {sql.TOPIC}, {sql.STAYS} SELECT {sql.STAY_COLUMNS} FROM stays"
@@ -52,7 +58,8 @@ SELECT event_id AS message_id, {sql.ALERT_LOG_COLUMNS} FROM levels WHERE level <
 MONITORING_APP = f"""
 WITH {sql.TOPIC}, {sql.PRESENT_LEVELS}, {sql.STAYS}, {sql.MOVES},
 traffic AS (
-    SELECT area_id, count(DISTINCT window_end) AS traffic_minutes, {sql.IN_COUNT} AS in_total, {sql.OUT_COUNT} AS out_total
+    SELECT area_id, count(DISTINCT window_end) AS traffic_minutes, {sql.IN_COUNT} AS in_total,
+           {sql.OUT_COUNT} AS out_total
     FROM located GROUP BY area_id
 )
 SELECT area_id, current_visitors, {sql.LABEL} AS alert_level, traffic_minutes, in_total, out_total,

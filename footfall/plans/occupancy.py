@@ -14,7 +14,8 @@ def area_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's signed balance at the end of the archive."""
-    return headcount.area_balances(read_events(spark, data_dir)).select("area_id", F.col("balance").alias("current_visitors"))
+    balances = headcount.area_balances(read_events(spark, data_dir))
+    return balances.select("area_id", F.col("balance").alias("current_visitors"))
 
 
 def area_saturation(spark: SparkSession, data_dir: str) -> DataFrame:

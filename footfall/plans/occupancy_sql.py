@@ -8,23 +8,29 @@ AREA_NET_FLOW = f"WITH {sql.ARCHIVE}, {sql.HEADCOUNTS} SELECT area_id, balance A
 
 AREA_SATURATION = f"""
 WITH {sql.ARCHIVE}, {sql.PRESENT_LEVELS}
-SELECT area_id, current_visitors, {sql.WARNING} AS warning_threshold, {sql.ALERT} AS alert_threshold, {sql.LABEL} AS alert_level
+SELECT area_id, current_visitors, {sql.WARNING} AS warning_threshold, {sql.ALERT} AS alert_threshold,
+       {sql.LABEL} AS alert_level
 FROM present"""
 
 AREA_GAUGE = f"""
 WITH {sql.ARCHIVE}, {sql.PRESENT_LEVELS}
-SELECT area_id, current_visitors, CASE WHEN alert_threshold > 0 THEN 100 * current_visitors / alert_threshold END AS percent,
+SELECT area_id, current_visitors,
+       CASE WHEN alert_threshold > 0 THEN 100 * current_visitors / alert_threshold END AS percent,
        replace(level, 'normal', 'green') AS colour, current_visitors <= comfort_threshold AS within_comfort
 FROM present"""
 
 PARK_SATURATION = f"""
 WITH {sql.ARCHIVE}, {sql.HEADCOUNTS},
-plans AS (SELECT *, (SELECT coalesce(sum(current_visitors), 0) FROM headcounts)::BIGINT AS current_visitors FROM park_thresholds)
+plans AS (
+    SELECT *, (SELECT coalesce(sum(current_visitors), 0) FROM headcounts)::BIGINT AS current_visitors
+    FROM park_thresholds
+)
 SELECT plan_id, current_visitors, replace({sql.LEVEL}, 'normal', 'green') AS colour FROM plans"""
 
 AREA_OCCUPANCY_TREND = f"""
 WITH {sql.ARCHIVE}, {sql.RUNNING}
-SELECT area_id, window_end, last(current_visitors ORDER BY event_time, event_id) AS current_visitors FROM running GROUP BY 1, 2"""
+SELECT area_id, window_end, last(current_visitors ORDER BY event_time, event_id) AS current_visitors
+FROM running GROUP BY 1, 2"""
 
 DAILY_PEAK_OCCUPANCY = f"""
 WITH {sql.ARCHIVE}, {sql.RUNNING}
@@ -40,7 +46,8 @@ days AS (
            count(*) - in_count - out_count AS other_count, in_count - out_count - other_count AS day_net
     FROM located GROUP BY 1, 2
 )
-SELECT *, sum(day_net) OVER so_far::BIGINT AS counter_balance, sum(in_count - out_count) OVER so_far::BIGINT AS traffic_balance
+SELECT *, sum(day_net) OVER so_far::BIGINT AS counter_balance,
+       sum(in_count - out_count) OVER so_far::BIGINT AS traffic_balance
 FROM days WINDOW so_far AS (PARTITION BY area_id ORDER BY event_date)"""
 
 THRESHOLD_RECOMMENDATION = f"""

@@ -5,7 +5,8 @@ from footfall.plans import shared_sql as sql
 TOPIC_OFFSET_AUDIT = """
 WITH landed AS (
     SELECT topic_partition, topic_offset, count(*) AS copies,
-           coalesce(topic_offset - lag(topic_offset) OVER (PARTITION BY topic_partition ORDER BY topic_offset) - 1, 0) AS skipped
+           coalesce(topic_offset - lag(topic_offset)
+               OVER (PARTITION BY topic_partition ORDER BY topic_offset) - 1, 0) AS skipped
     FROM visitor_messages GROUP BY 1, 2
 )
 SELECT topic_partition, min(topic_offset) AS first_offset, max(topic_offset) AS last_offset, count(*) AS offsets,
@@ -15,7 +16,8 @@ FROM landed GROUP BY topic_partition"""
 
 EVENT_QUALITY_REPORT = """
 WITH numbered AS (
-    SELECT *, row_number() OVER (PARTITION BY event_time, area_id, action, user_id ORDER BY arrived_at, event_id) AS copy
+    SELECT *, row_number()
+        OVER (PARTITION BY event_time, area_id, action, user_id ORDER BY arrived_at, event_id) AS copy
     FROM visitor_events
 )
 SELECT arrived_at::DATE AS arrival_date, count(*) AS total_rows, count(*) - count(event_time) AS null_time,
@@ -27,7 +29,8 @@ SELECT arrived_at::DATE AS arrival_date, count(*) AS total_rows, count(*) - coun
 FROM numbered GROUP BY 1"""
 
 LATE_EVENT_AUDIT = f"""
-WITH marked AS (SELECT *, {sql.NEWEST_BEFORE} - INTERVAL 5 SECOND AS watermark FROM visitor_events WHERE event_time IS NOT NULL)
+WITH marked AS (SELECT *, {sql.NEWEST_BEFORE} - INTERVAL 5 SECOND AS watermark
+    FROM visitor_events WHERE event_time IS NOT NULL)
 SELECT event_id, area_id, event_time, watermark, date_sub('microsecond', event_time, watermark) / 1e6 AS seconds_behind,
        date_trunc('minute', event_time) + INTERVAL 1 MINUTE <= watermark AS minute_closed
 FROM marked WHERE event_time <= watermark"""
@@ -36,30 +39,37 @@ WATERMARK_DELAY_TUNING = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 marked AS (SELECT *, {sql.NEWEST_BEFORE} AS newest_before FROM located),
 delays AS (SELECT unnest([0, 1, 5, 30, 60, 300, 3600]) AS delay_seconds)
-SELECT delay_seconds, count(event_id) AS dropped_rows, dropped_rows / nullif((SELECT count(*) FROM located), 0) AS dropped_share,
+SELECT delay_seconds, count(event_id) AS dropped_rows,
+       dropped_rows / nullif((SELECT count(*) FROM located), 0) AS dropped_share,
        count(DISTINCT (area_id, window_end)) FILTER (event_id IS NOT NULL) AS minutes_affected
 FROM delays LEFT JOIN marked ON newest_before - window_end >= to_seconds(delay_seconds) GROUP BY delay_seconds"""
 
 UNPAIRED_SCANS = f"""
 WITH {sql.ARCHIVE}, {sql.STAYS}
 SELECT event_id, user_id, area_id, event_time,
-       CASE WHEN action = 'in' AND next_id IS NULL THEN 'still_open' WHEN action = 'in' AND next_action = 'in' THEN 'double_entry'
+       CASE WHEN action = 'in' AND next_id IS NULL THEN 'still_open' WHEN action = 'in' AND next_action
+           = 'in' THEN 'double_entry'
             WHEN action = 'out' AND previous_id IS NULL THEN 'no_entry'
             WHEN action = 'out' AND previous_action = 'out' THEN 'double_exit' ELSE 'interrupted' END AS fault
 FROM neighbours
-WHERE (action = 'in' AND next_action IS DISTINCT FROM 'out') OR (action = 'out' AND previous_action IS DISTINCT FROM 'in')"""
+WHERE (action = 'in' AND next_action IS DISTINCT FROM 'out')
+    OR (action = 'out' AND previous_action IS DISTINCT FROM 'in')"""
 
 SHARED_PASS_DETECTION = f"""
 WITH {sql.ARCHIVE}, {sql.STAYS},
-ends AS (SELECT user_id, entry_time AS instant, 1 AS change FROM stays UNION ALL SELECT user_id, exit_time, -1 FROM stays),
+ends AS (
+    SELECT user_id, entry_time AS instant, 1 AS change FROM stays UNION ALL SELECT user_id, exit_time, -1 FROM stays
+),
 swept AS (SELECT *, sum(change) OVER (PARTITION BY user_id ORDER BY instant)::BIGINT AS open_stays FROM ends)
-SELECT user_id, count(*) // 2 AS stays, max(open_stays) AS peak_open, first(instant ORDER BY open_stays DESC, instant) AS peak_time
+SELECT user_id, count(*) // 2 AS stays, max(open_stays) AS peak_open,
+       first(instant ORDER BY open_stays DESC, instant) AS peak_time
 FROM swept GROUP BY user_id HAVING peak_open >= 2"""
 
 SILENT_AREA_GAPS = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 gaps AS (
-    SELECT area_id, lag(event_time) OVER (PARTITION BY area_id, event_date ORDER BY event_time) AS gap_start, event_time AS gap_end
+    SELECT area_id, lag(event_time) OVER (PARTITION BY area_id, event_date ORDER BY event_time) AS gap_start,
+           event_time AS gap_end
     FROM located QUALIFY gap_end >= gap_start + INTERVAL 60 MINUTE
 )
 SELECT gaps.*, date_sub('minute', gap_start, gap_end) AS gap_minutes, count(*) AS park_rows
@@ -71,5 +81,6 @@ WITH unknown AS (
     FROM visitor_events ANTI JOIN area_thresholds USING (area_id) WHERE area_id IS NOT NULL GROUP BY area_id
 )
 SELECT *, (SELECT min(known.area_id) FROM area_thresholds known
-           WHERE nfc_normalize(lower(trim(known.area_id, ' '))) = nfc_normalize(lower(trim(unknown.area_id, ' ')))) AS suggested_area
+           WHERE nfc_normalize(lower(trim(known.area_id, ' ')))
+               = nfc_normalize(lower(trim(unknown.area_id, ' ')))) AS suggested_area
 FROM unknown"""

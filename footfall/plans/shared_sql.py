@@ -25,7 +25,8 @@ decoded AS (
 )"""
 
 TOPIC = f"""{DECODED},
-scans AS (SELECT message_id AS event_id, event_time, area_id, action, user_id, arrived_at FROM decoded WHERE reason IS NULL)"""
+scans AS (SELECT message_id AS event_id, event_time, area_id, action, user_id, arrived_at
+    FROM decoded WHERE reason IS NULL)"""
 
 LOCATED = """
 located AS (
@@ -55,7 +56,8 @@ present AS (SELECT *, {LEVEL} AS level FROM headcounts LEFT JOIN area_thresholds
 
 RUNNING = f"""{LOCATED},
 running AS (
-    SELECT *, greatest(0, sum(step) OVER (PARTITION BY area_id ORDER BY event_time, event_id))::BIGINT AS current_visitors
+    SELECT *, greatest(0, sum(step)
+        OVER (PARTITION BY area_id ORDER BY event_time, event_id))::BIGINT AS current_visitors
     FROM located
 )"""
 
@@ -69,7 +71,8 @@ levels AS (
 STAYS = """
 neighbours AS (
     SELECT *, lead(action) OVER pair AS next_action, lead(event_time) OVER pair AS next_time,
-           lead(event_id) OVER pair AS next_id, lag(action) OVER pair AS previous_action, lag(event_id) OVER pair AS previous_id
+           lead(event_id) OVER pair AS next_id, lag(action) OVER pair AS previous_action,
+           lag(event_id) OVER pair AS previous_id
     FROM scans WHERE user_id IS NOT NULL AND area_id IS NOT NULL AND event_time IS NOT NULL
     WINDOW pair AS (PARTITION BY user_id, area_id ORDER BY event_time, event_id)
 ),
@@ -82,9 +85,11 @@ stays AS (
 MOVES = """
 moves AS (
     SELECT user_id, from_area, area_id AS to_area, event_time AS route_time,
-           date_sub('minute', left_at, event_time) AS travel_time_minutes, date_sub('microsecond', left_at, event_time) AS micros
+           date_sub('minute', left_at, event_time) AS travel_time_minutes,
+           date_sub('microsecond', left_at, event_time) AS micros
     FROM (
-        SELECT *, lag(action) OVER pass AS previous_action, lag(area_id) OVER pass AS from_area, lag(event_time) OVER pass AS left_at
+        SELECT *, lag(action) OVER pass AS previous_action, lag(area_id) OVER pass AS from_area,
+               lag(event_time) OVER pass AS left_at
         FROM scans WHERE user_id IS NOT NULL AND event_time IS NOT NULL
         WINDOW pass AS (PARTITION BY user_id ORDER BY event_time, event_id)
     )

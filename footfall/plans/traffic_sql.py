@@ -8,18 +8,21 @@ SELECT area_id, window_end, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_c
 
 AREA_NET_FLOW_10S = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED}
-SELECT area_id, time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end, sum(step)::BIGINT AS net_change
+SELECT area_id, time_bucket(INTERVAL 10 SECOND, event_time) + INTERVAL 10 SECOND AS window_end,
+       sum(step)::BIGINT AS net_change
 FROM located GROUP BY 1, 2"""
 
 TRAFFIC_AREA_AND_PARK = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED}
-SELECT area_id, window_end, 0 AS is_park, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count FROM located GROUP BY 1, 2
+SELECT area_id, window_end, 0 AS is_park, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count
+FROM located GROUP BY 1, 2
 UNION ALL SELECT NULL, window_end, 1, {sql.IN_COUNT}, {sql.OUT_COUNT} FROM located GROUP BY window_end"""
 
 WEEKLY_TRAFFIC_PROFILE = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
 hours AS (
-    SELECT area_id, event_date, isodow(event_date)::INT AS weekday, hour(event_time)::INT AS hour_of_day, count(*) AS hourly
+    SELECT area_id, event_date, isodow(event_date)::INT AS weekday, hour(event_time)::INT AS hour_of_day,
+           count(*) AS hourly
     FROM located WHERE action = 'in' GROUP BY ALL
 ),
 open_dates AS (SELECT isodow(event_date) AS weekday, count(DISTINCT event_date) AS dates FROM located GROUP BY ALL)
@@ -29,15 +32,24 @@ FROM hours JOIN open_dates USING (weekday) GROUP BY 1, 2, 3"""
 
 TRAFFIC_ANOMALIES = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED},
-hours AS (SELECT DISTINCT event_date + to_hours(hour_of_day) AS hour_start FROM (SELECT DISTINCT event_date, unnest(range(24)) AS hour_of_day FROM located)),
-slots AS (SELECT area_id, unnest((SELECT list(hour_start) FROM hours)) AS hour_start FROM (SELECT DISTINCT area_id FROM located)),
-counted AS (SELECT area_id, date_trunc('hour', event_time) AS hour_start, {sql.IN_COUNT} AS counted FROM located GROUP BY ALL),
+hours AS (
+    SELECT DISTINCT event_date + to_hours(hour_of_day) AS hour_start
+    FROM (SELECT DISTINCT event_date, unnest(range(24)) AS hour_of_day FROM located)
+),
+slots AS (
+    SELECT area_id, unnest((SELECT list(hour_start) FROM hours)) AS hour_start
+    FROM (SELECT DISTINCT area_id FROM located)
+),
+counted AS (
+    SELECT area_id, date_trunc('hour', event_time) AS hour_start, {sql.IN_COUNT} AS counted FROM located GROUP BY ALL
+),
 centred AS (
     SELECT area_id, hour_start, coalesce(counted, 0) AS entries,
            median(coalesce(counted, 0)) OVER (PARTITION BY area_id, hour(hour_start)) AS usual
     FROM slots LEFT JOIN counted USING (area_id, hour_start)
 )
-SELECT *, (entries - usual) / greatest(1, median(abs(entries - usual)) OVER (PARTITION BY area_id, hour(hour_start))) AS score
+SELECT *, (entries - usual) / greatest(1, median(abs(entries - usual))
+    OVER (PARTITION BY area_id, hour(hour_start))) AS score
 FROM centred QUALIFY abs(score) >= 5"""
 
 PARK_ADMISSIONS = f"""
@@ -50,7 +62,9 @@ marked AS (
     WINDOW visit AS (PARTITION BY user_id, event_date ORDER BY event_time, event_id)
 ),
 hours AS (
-    SELECT area_id, hour_start, count(*) FILTER (is_admission) AS admissions, count(*) FILTER (is_departure) AS departures
+    SELECT area_id, hour_start, count(*) FILTER (is_admission) AS admissions,
+           count(*) FILTER (is_departure) AS departures
     FROM marked WHERE is_admission OR is_departure GROUP BY ALL
 )
-SELECT *, sum(admissions) OVER (PARTITION BY area_id, hour_start::DATE ORDER BY hour_start)::BIGINT AS admitted_so_far FROM hours"""
+SELECT *, sum(admissions) OVER (PARTITION BY area_id, hour_start::DATE ORDER BY hour_start)::BIGINT AS admitted_so_far
+FROM hours"""

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 TIME = "timestamp_ntz"
 
@@ -25,32 +24,36 @@ class Layout:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
-    def with_folder_column(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """`rows` ready for a partitioned write, and the columns to partition by."""
-        if self.split_by is None:
-            return rows, []
-        if self.columns[self.split_by] != TIME:
-            return rows, [self.split_by]
-        name = self.split_by.rsplit("_", 1)[0] + "_date"
-        return rows.withColumn(name, F.col(self.split_by).cast("date")), [name]
+    @property
+    def folder_column(self) -> str | None:
+        """The name under which `split_by` appears in folder names."""
+        if self.split_by and self.columns[self.split_by] == TIME:
+            return self.split_by.rsplit("_", 1)[0] + "_date"
+        return self.split_by
+
+    @property
+    def stored_ddl(self) -> str:
+        """The columns, followed by the folder column if that is derived."""
+        return self.ddl if self.folder_column == self.split_by else f"{self.ddl}, {self.folder_column} date"
 
-    def conform(self, rows: DataFrame, *extra) -> DataFrame:
-        """Select this table's columns, in order and with its types, followed by `extra`."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()), *extra)
+    def with_folder_column(self, rows: DataFrame) -> DataFrame:
+        """`rows` ready for a write that is partitioned by `folder_column`."""
+        if self.folder_column == self.split_by:
+            return rows
+        return rows.selectExpr("*", f"CAST({self.split_by} AS date) AS {self.folder_column}")
+
+    def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Select this table's columns, in order and with its types, followed by the `extra` ones."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()), *extra)
 
     def empty(self, spark: SparkSession) -> DataFrame:
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in self.columns.items())
-        return spark.range(0, numPartitions=1).select(*nulls).limit(0)
+        """No rows, in a form that the optimiser knows to be empty."""
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-EVENT_COLUMNS = {
-    "event_id": "bigint",
-    "event_time": TIME,
-    "area_id": "string",
-    "action": "string",
-    "user_id": "string",
-    "arrived_at": TIME,
-}
+SCAN_COLUMNS = {"event_id": "bigint", "event_time": TIME, "area_id": "string", "action": "string", "user_id": "string"}
+EVENT_COLUMNS = {**SCAN_COLUMNS, "arrived_at": TIME}
 MESSAGE_COLUMNS = {
     "message_id": "bigint",
     "topic_partition": "bigint",

@@ -35,23 +35,23 @@ class Archive:
 
     def add(self, rows: DataFrame) -> None:
         """Store those of `rows` that are new. `rows` must hold no copies among themselves."""
-        rows, (date_column,) = self.layout.with_folder_column(self.layout.conform(rows))
+        rows = self.layout.with_folder_column(self.layout.conform(rows))
         # Dynamic mode stages each job apart, so files of a crashed job are never committed by a later
         # one. Under a fresh `load_id` there is nothing to overwrite.
         (
-            self._not_yet_stored(rows, date_column)
+            self._not_yet_stored(rows)
             .withColumn("load_id", F.lit(uuid.uuid4().hex))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(date_column, "load_id")
+            .partitionBy(self.layout.folder_column, "load_id")
             .parquet(self._folder.path)
         )
 
-    def _not_yet_stored(self, rows: DataFrame, date_column: str) -> DataFrame:
+    def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
         stored_dates = self._folder.names()
         if not stored_dates:
             return rows
-        leading = self._identity[0]
+        leading, date_column = self._identity[0], self.layout.folder_column
         dates = F.collect_set(F.col(date_column).cast("string"))
         touched, least, greatest = rows.agg(dates, F.min(leading), F.max(leading)).collect()[0]
         names = {f"{date_column}={date}" for date in touched}.intersection(stored_dates)
@@ -62,6 +62,5 @@ class Archive:
         return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        dated, _ = self.layout.with_folder_column(self.layout.empty(self._spark))
-        schema = dated.withColumn("load_id", F.lit("")).schema
-        return self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*folders)
+        reader = self._spark.read.schema(f"{self.layout.stored_ddl}, load_id string")
+        return reader.option("basePath", self._folder.path).parquet(*folders)

@@ -7,11 +7,15 @@ transaction of plain SQL then applies it and records the write's label.
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import on_or_after
 from footfall.schemas import TIME, Layout
+from footfall.session import cached
 from footfall.sinks.table import DELETED, as_changes
 
 LABELS = Layout("footfall_writes", {"write_name": "string"}, keys=("write_name",))
@@ -20,6 +24,9 @@ LABELS = Layout("footfall_writes", {"write_name": "string"}, keys=("write_name",
 KEY_WIDTH = 700
 TEXT_WIDTH = 2000
 
+READ_TASKS = 32
+STAGING_ATTEMPTS = 3
+
 _STANDARD_TYPES = {
     "string": "VARCHAR({width})",
     "int": "INTEGER",
@@ -66,6 +73,13 @@ class JdbcStore:
                 raise
             connection.commit()
 
+    def value(self, sql: str, *texts: str) -> str | None:
+        """The single value that a query returns, as text."""
+        with self.transaction() as connection, _prepare(connection, sql, *texts) as statement:
+            result = statement.executeQuery()
+            result.next()
+            return result.getString(1)
+
     def create(self, layout: Layout) -> None:
         """Create a table with its primary key, unless it exists."""
         utilities = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
@@ -111,27 +125,48 @@ class JdbcTable:
         self._store.create(self.layout)
 
     def has(self, label: str) -> bool:
-        sql = f"SELECT 1 FROM {LABELS.name} WHERE {self._store.quoted('write_name')} = ?"
-        with self._store.transaction() as connection, _prepare(connection, sql, self._write_name(label)) as statement:
-            return statement.executeQuery().next()
+        sql = f"SELECT COUNT(*) FROM {LABELS.name} WHERE {self._store.quoted('write_name')} = ?"
+        return int(self._store.value(sql, self._write_name(label))) > 0
 
-    def read(self) -> DataFrame:
-        reader = self._store.spark.read.format("jdbc").options(**self._store.options, dbtable=self.layout.name)
-        return self.layout.conform(reader.load())
+    def read(self, since: date | None = None) -> DataFrame:
+        options = self._store.options
+        reader = self._store.spark.read
+        rows = reader.jdbc(options["url"], self.layout.name, predicates=self._date_ranges(), properties=options)
+        return self.layout.conform(rows.where(on_or_after(self.layout.split_by, since)) if since else rows)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._apply(as_changes(self.layout, rows, None), label, remove_where=None)
 
     def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None) -> None:
-        same_key = " AND ".join(f"s.{key} = {self.layout.name}.{key}" for key in map(self._store.quoted, self.layout.keys))
-        self._apply(as_changes(self.layout, rows, delete), label, f"EXISTS (SELECT 1 FROM {{staging}} s WHERE {same_key})")
+        keys = map(self._store.quoted, self.layout.keys)
+        same_key = " AND ".join(f"s.{key} = {self.layout.name}.{key}" for key in keys)
+        is_staged = f"EXISTS (SELECT 1 FROM {{staging}} s WHERE {same_key})"
+        self._apply(as_changes(self.layout, rows, delete), label, remove_where=is_staged)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._apply(as_changes(self.layout, rows, None), label, remove_where="1 = 1")
+    def replace(self, rows: DataFrame, label: str | None = None, since: date | None = None) -> None:
+        self._apply(as_changes(self.layout, rows, None), label, remove_where=self._from(since) if since else "1 = 1")
 
     def _write_name(self, label: str) -> str:
         return f"{self.layout.name}/{label}"
 
+    def _from(self, day: date) -> str:
+        """SQL for the rows of `day` and later."""
+        time = " 00:00:00" if self.layout.columns[self.layout.split_by] == TIME else ""
+        return f"{self._store.quoted(self.layout.split_by)} >= '{day}{time}'"
+
+    def _date_ranges(self) -> list[str] | None:
+        """Conditions that share out a log among several tasks. Other tables are small enough for one."""
+        if self.layout.columns.get(self.layout.split_by) != TIME:
+            return None
+        time = self._store.quoted(self.layout.split_by)
+        ends = [self._store.value(f"SELECT {end}({time}) FROM {self.layout.name}") for end in ("MIN", "MAX")]
+        if not all(ends):
+            return None
+        first, last = (date.fromisoformat(end[:10]) for end in ends)
+        starts = sorted({first + (last - first) * part // READ_TASKS for part in range(1, READ_TASKS + 1)})
+        ranges = [f"{self._from(start)} AND NOT ({self._from(end)})" for start, end in pairwise(starts)]
+        return [f"{time} IS NULL OR NOT ({self._from(starts[0])})", *ranges, self._from(last)]
+
     def _apply(self, changes: DataFrame, label: str | None, remove_where: str | None) -> None:
         if label and self.has(label):
             return
@@ -146,16 +181,28 @@ class JdbcTable:
 
     @contextmanager
     def _staged(self, changes: DataFrame) -> Iterator[str]:
-        """Load `changes` into a new table, which is dropped afterwards."""
-        staging = f"footfall_staging_{uuid.uuid4().hex}"
-        rows = changes.withColumn(DELETED, F.col(DELETED).cast("int"))
+        """A new table that holds exactly `changes`, and is dropped afterwards.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice.
+        The count shows that, and the load then starts over in another table.
+        """
+        with cached(changes.withColumn(DELETED, F.col(DELETED).cast("int"))) as rows:
+            expected = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                staging = f"footfall_staging_{uuid.uuid4().hex}"
+                self._load(rows, staging)
+                try:
+                    if int(self._store.value(f"SELECT COUNT(*) FROM {staging}")) == expected:
+                        yield staging
+                        return
+                finally:
+                    with self._store.transaction() as connection:
+                        _execute(connection, f"DROP TABLE {staging}")
+        raise OSError(f"could not stage the rows for {self.layout.name} without repeats")
+
+    def _load(self, rows: DataFrame, staging: str) -> None:
         writer = rows.write.format("jdbc").options(**self._store.options, dbtable=staging)
         text_keys = [f"{key} VARCHAR({KEY_WIDTH})" for key in self.layout.keys if self.layout.columns[key] == "string"]
         if text_keys:
             writer = writer.option("createTableColumnTypes", ", ".join(text_keys))
-        writer.save()
-        try:
-            yield staging
-        finally:
-            with self._store.transaction() as connection:
-                _execute(connection, f"DROP TABLE {staging}")
+        writer.save(mode="append")

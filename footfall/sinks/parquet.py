@@ -7,6 +7,7 @@ overwritten in place.
 
 import json
 import uuid
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ _WHOLE, _PART = "whole", "part"
 class _Commit(NamedTuple):
     write_id: str
     extent: str
+    """What the write replaces: the whole table, no part of it, or all dates from this one on."""
     label: str
 
     @property
@@ -62,27 +64,33 @@ class ParquetTable:
         commits = self._commits()
         return json.loads(self._log.read_text(commits[-1].name)) if commits else {}
 
-    def read(self) -> DataFrame:
+    def read(self, since: date | None = None) -> DataFrame:
         live = self._live_commits()
         if not live:
             return self.layout.empty(self._spark)
-        if not self.layout.keys or len(live) == 1:
-            return self._scan(live).select(*self.layout.columns)
-        changes = last_rows(self._scan(live[1:]), self.layout.keys, ["write_id"])
-        return self._merged(self._scan(live[:1]), changes)
+        if self.layout.keys and len(live) > 1:
+            changes = self._scan(live[1:])
+            latest = last_rows(changes, self.layout.keys, ["write_id"]) if len(live) > 2 else changes
+            return self._merged(self._scan(live[:1]), latest)
+        rows = self._scan(live)
+        if since:
+            rows = rows.where(F.col(self.layout.folder_column) >= since.isoformat())
+        return self._without_replaced_dates(rows, live).select(*self.layout.columns)
 
     def append(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
         self._write(self.layout.conform(rows), _PART, label, note)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None, note: dict | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None) -> None:
         changes = as_changes(self.layout, rows, delete)
         if 0 < len(self._live_commits()) <= MAX_UPSERTS:
-            self._write(changes, _PART, label, note)
+            self._write(changes, _PART, label, None)
         else:
-            self.replace(self._merged(self.read(), changes), label, note)
+            self.replace(self._merged(self.read(), changes), label)
 
-    def replace(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
-        self._write(self.layout.conform(rows), _WHOLE, label, note)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, since: date | None = None, note: dict | None = None
+    ) -> None:
+        self._write(self.layout.conform(rows), since.isoformat() if since else _WHOLE, label, note)
         self._remove_own_replaced_writes()
 
     def _commits(self) -> list[_Commit]:
@@ -94,10 +102,19 @@ class ParquetTable:
         return commits[max((index for index, commit in enumerate(commits) if commit.extent == _WHOLE), default=0) :]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self.layout.ddl}, {DELETED} boolean, write_id string")
+        reader = self._spark.read.schema(f"{self.layout.stored_ddl}, {DELETED} boolean, write_id string")
         folders = (f"{self._root.path}/{commit.folder}" for commit in commits)
         return reader.option("basePath", self._root.path).parquet(*folders)
 
+    def _without_replaced_dates(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
+        """Skip the date folders that a later write has replaced. Their files are not opened."""
+        replaced = [
+            (F.col("write_id") < commit.write_id) & (F.col(self.layout.folder_column) >= commit.extent)
+            for commit in commits
+            if commit.extent not in (_WHOLE, _PART)
+        ]
+        return rows.where(~F.array_contains(F.array(*replaced), True)) if replaced else rows
+
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = stored.join(changes, list(self.layout.keys), "left_anti")
         columns = list(self.layout.columns)
@@ -110,8 +127,8 @@ class ParquetTable:
         number = int(commits[-1].write_id.partition("-")[0]) + 1 if commits else 0
         # The random part keeps a retry clear of whatever a failed attempt left behind.
         commit = _Commit(f"{number:010}-{uuid.uuid4().hex[:8]}", extent, label or "unlabelled")
-        rows, partition_columns = self.layout.with_folder_column(rows)
-        rows.write.partitionBy(*partition_columns).parquet(f"{self._root.path}/{commit.folder}")
+        writer = self.layout.with_folder_column(rows).write
+        writer.parquet(f"{self._root.path}/{commit.folder}", partitionBy=self.layout.folder_column)
         self._log.publish_text(commit.name, json.dumps(note or {}))
         self._written_here.add(commit)
 

@@ -1,10 +1,12 @@
 """What jobs need from a result table, wherever it is kept."""
 
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import on_or_after
 from footfall.schemas import Layout
 
 DELETED = "is_deleted"
@@ -25,8 +27,8 @@ class Table(Protocol):
     def has(self, label: str) -> bool:
         """Whether a write with this label has been applied."""
 
-    def read(self) -> DataFrame:
-        """The present rows."""
+    def read(self, since: date | None = None) -> DataFrame:
+        """The present rows. Of a log that is split by date, those from `since` on can be read alone."""
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to a table without a key."""
@@ -34,8 +36,8 @@ class Table(Protocol):
     def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None) -> None:
         """Insert or replace rows by key, one row per key. Where `delete` holds, remove the key instead."""
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the whole content."""
+    def replace(self, rows: DataFrame, label: str | None = None, since: date | None = None) -> None:
+        """Make `rows` the whole content or, in a log that is split by date, the content from `since` on."""
 
 
 class Store(Protocol):
@@ -47,7 +49,8 @@ class Store(Protocol):
 
 def as_changes(layout: Layout, rows: DataFrame, delete: Column | None) -> DataFrame:
     """The layout's columns, followed by the flag that marks a deletion."""
-    return layout.conform(rows, (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias(DELETED))
+    flag = F.lit(False) if delete is None else delete.eqNullSafe(True)
+    return layout.conform(rows.withColumn(DELETED, flag), DELETED)
 
 
 def accumulate(table: Table, increments: DataFrame, label: str, *aggregates: Column) -> None:
@@ -57,7 +60,13 @@ def accumulate(table: Table, increments: DataFrame, label: str, *aggregates: Col
     table.upsert(stored.unionByName(increments).groupBy(*keys).agg(*aggregates), label)
 
 
-def replace_matching(table: Table, rows: DataFrame, scope: DataFrame) -> None:
-    """Replace by `rows` all stored rows that equal a row of `scope` in its columns."""
-    kept = table.read().join(scope, scope.columns, "left_anti")
-    table.replace(kept.unionByName(table.layout.conform(rows)))
+def replace_matching(table: Table, rows: DataFrame, scope: DataFrame, since: date | None = None) -> None:
+    """Replace by `rows` all stored rows that equal a row of `scope` in its columns.
+
+    If rows before `since` are known not to change, a log that is split by date leaves those dates untouched.
+    """
+    since = since if table.layout.split_by else None
+    rows = table.layout.conform(rows)
+    if since:
+        rows = rows.where(on_or_after(table.layout.split_by, since))
+    table.replace(table.read(since).join(scope, scope.columns, "left_anti").unionByName(rows), since=since)

@@ -107,16 +107,15 @@ def monitoring_app(
 
 def area_summary(results: Store) -> DataFrame:
     """One row per area of the occupancy table, with what the other four result tables hold about it."""
-    alerts = results.table(CURRENT_ALERTS).read().select("area_id", "alert_level")
-    traffic = (
-        results.table(TRAFFIC)
-        .read()
-        .groupBy("area_id")
-        .agg(F.count("*").alias("traffic_minutes"), F.sum("in_count").alias("in_total"), F.sum("out_count").alias("out_total"))
+    summary, alerts, traffic, stays, routes = (
+        results.table(layout).read() for layout in (OCCUPANCY, CURRENT_ALERTS, TRAFFIC, STAYS, ROUTES)
     )
-    stays = results.table(STAYS).read().groupBy("area_id").agg(F.count("*").alias("stays"))
-    arrivals = results.table(ROUTES).read().groupBy(F.col("to_area").alias("area_id")).agg(F.count("*").alias("arrivals"))
-    summary = results.table(OCCUPANCY).read()
-    for part in (alerts, traffic, stays, arrivals):
+    totals = F.sum("in_count").alias("in_total"), F.sum("out_count").alias("out_total")
+    for part in (
+        alerts.select("area_id", "alert_level"),
+        traffic.groupBy("area_id").agg(F.count("*").alias("traffic_minutes"), *totals),
+        stays.groupBy("area_id").agg(F.count("*").alias("stays")),
+        routes.groupBy(F.col("to_area").alias("area_id")).agg(F.count("*").alias("arrivals")),
+    ):
         summary = summary.join(part, "area_id", "left")
     return summary.fillna(0, ["traffic_minutes", "in_total", "out_total", "stays", "arrivals"])

@@ -23,7 +23,9 @@ RESUMED_COUNTS = Layout(
     keys=("area_id",),
 )
 PASSES_INSIDE = Layout(
-    "passes_inside", {"user_id": "string", "area_id": "string", "event_time": TIME, "action": "string"}, keys=("user_id",)
+    "passes_inside",
+    {"user_id": "string", "area_id": "string", "event_time": TIME, "action": "string"},
+    keys=("user_id",),
 )
 ACTIVE_TOTAL = Layout("park_active_visitors", {"active_visitors": "bigint", "over_threshold": "boolean"})
 
@@ -91,7 +93,7 @@ def resumed_view(occupancy: Table, ledger: Table) -> View:
         return filled.withColumn("current_visitors", floored(F.col("opening") + F.col("net_change")))
 
     if ledger.read().isEmpty():
-        stored = occupancy.read().select("area_id", F.col("current_visitors").alias("opening"), F.lit(0).alias("net_change"))
+        stored = occupancy.read().withColumns({"opening": F.col("current_visitors"), "net_change": F.lit(0)})
         ledger.replace(counts(stored))
 
     def update(balances: DataFrame, label: str) -> None:

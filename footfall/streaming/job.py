@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.clock import duration_text
-from footfall.session import cached
+from footfall.session import cached, is_local
 from footfall.sinks.parquet import ParquetStore
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # For state that grows with the number of visitors and must not live on the heap.
 LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# State per area is small and arrives pre-aggregated; more partitions would only add commit files.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+# For one row of state per area, which arrives pre-aggregated; more partitions would only add commit files.
+SMALL_STATE = {_PARTITIONS: "4"}
 # In update mode a batch without data emits nothing, and the next batch evicts old state anyway.
 NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -44,6 +45,13 @@ def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+def _machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark does not coalesce partitions that hold state, and one machine gains nothing from more than its cores."""
+    if not is_local(spark):
+        return {}
+    return {_PARTITIONS: str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))}
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and working tables in `workspace`.
 
@@ -80,7 +88,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.workspace.path}/checkpoint")
             .trigger(**trigger)
         )
-        with _STARTING, _settings(stream.sparkSession, self.settings):
+        spark = stream.sparkSession
+        with _STARTING, _settings(spark, {**_machine_settings(spark), **self.settings}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -104,7 +113,7 @@ class AggregationJob(StreamJob):
 
     def write(self, batch: DataFrame, label: str) -> None:
         # Spark 4.1 cannot cache a micro-batch that claims a sort order; `coalesce` drops the claim.
-        rows = batch.coalesce(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        rows = batch.coalesce(int(batch.sparkSession.conf.get(_PARTITIONS)))
         # Spark saves the state only when the batch is computed in full, which a table
         # that has seen the label would skip; and each further use would compute it again.
         with cached(rows):

@@ -6,9 +6,10 @@ keys, and keep the little that must outlast a batch in tables.
 """
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.clock import MICROSECOND, moment
 from footfall.operators.lateness import ALLOWED_DISORDER
 from footfall.schemas import EVENT_COLUMNS, Layout
-from footfall.session import cached
+from footfall.session import cached, materialize
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Table, replace_matching
 from footfall.streaming.job import StreamJob
@@ -26,6 +27,17 @@ WAITING = Layout("waiting_events", EVENT_COLUMNS)
 LATE = replace(WAITING, name="late_events")
 
 
+class Outcome(NamedTuple):
+    """What a `Rule` makes of some events."""
+
+    found: DataFrame
+    """The rows for the log."""
+    carry: DataFrame
+    """The carry rows that change. Those with `done` are forgotten."""
+    shared: DataFrame | None = None
+    """A frame from which both are derived, if one is worth caching."""
+
+
 class Rule(ABC):
     """What an `OrderedJob` looks for."""
 
@@ -35,17 +47,16 @@ class Rule(ABC):
     """A column of the events, the findings and the carry whose values do not affect each other."""
     clock = "event_time"
     """The column that puts events in order."""
-    carry_uses_findings = False
 
     @abstractmethod
     def usable(self, events: DataFrame) -> DataFrame:
         """The events that count."""
 
     @abstractmethod
-    def advance(self, carried: DataFrame, events: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
-        """The findings in `events`, and the carry rows that change; those with `done` are forgotten.
+    def advance(self, carried: DataFrame, events: DataFrame, now: datetime, at_most: int | None = None) -> Outcome:
+        """Go through `events`, which are `at_most` so many if that is known.
 
-        `events` come after all that `carried` sums up, and no event before `now` is outstanding.
+        They come after all that `carried` sums up, and no event before `now` is outstanding.
         """
 
 
@@ -79,19 +90,21 @@ class OrderedJob(StreamJob):
         watermark, newest, _ = self._position()
         clock = F.col(self._rule.clock)
         is_late = F.coalesce(clock < moment(watermark), F.lit(False))
-        latest, late_rows = batch.agg(F.max(clock), F.count_if(is_late)).collect()[0]
+        marked = batch.withColumn("is_late", is_late).union(self._waiting.read().withColumn("is_late", F.lit(False)))
+        latest, late_rows, all_rows = marked.agg(F.max(clock), F.count_if("is_late"), F.count("*")).collect()[0]
         if latest is None:
             return
         if late_rows:
             self.late.append(batch.where(is_late), label)
         newest = max(latest, newest or latest)
         watermark = max(newest - self._lateness, watermark or datetime.min)
-        self._step(self._waiting.read().unionByName(batch.where(~is_late)), watermark, newest, label)
+        self._step(marked.where(~F.col("is_late")).drop("is_late"), watermark, newest, label, all_rows)
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:
         self.release_waiting()
-        if not self.late.read().isEmpty():
-            self._fold_in_late(history)
+        late = self.late.read()
+        if not late.isEmpty():
+            self._fold_in_late(history, late.agg(F.min("event_time")).collect()[0][0])
 
     def release_waiting(self) -> None:
         """Treat the input as complete up to its newest event."""
@@ -111,21 +124,28 @@ class OrderedJob(StreamJob):
             return None, None, None
         return datetime.fromisoformat(note["watermark"]), datetime.fromisoformat(note["newest"]), note["label"]
 
-    def _step(self, events: DataFrame, watermark: datetime, newest: datetime, label: str) -> None:
+    def _step(
+        self, events: DataFrame, watermark: datetime, newest: datetime, label: str, at_most: int | None = None
+    ) -> None:
         is_due = F.col(self._rule.clock) < moment(watermark)
-        found, changes = self._rule.advance(self._carried.read(), events.where(is_due), min(watermark, newest))
-        with cached(found) if self._rule.carry_uses_findings else nullcontext():
-            self._log.append(found, label)
-            self._carried.upsert(changes, label, delete=F.col("done"))
+        outcome = self._rule.advance(self._carried.read(), events.where(is_due), min(watermark, newest), at_most)
+        with _sharing(outcome):
+            self._log.append(outcome.found, label)
+            self._carried.upsert(outcome.carry, label, delete=F.col("done"))
         position = {"watermark": watermark.isoformat(), "newest": newest.isoformat(), "label": label}
-        self._waiting.replace(events.where(~is_due), label, position)
+        self._waiting.replace(events.where(~is_due), label, note=position)
 
-    def _fold_in_late(self, history: DataFrame) -> None:
-        """Work out anew, from their whole history, the visitors or areas that had late events."""
+    def _fold_in_late(self, history: DataFrame, earliest: datetime) -> None:
+        """Work out anew the visitors or areas that had late events, and correct the log from the `earliest` on."""
         spark = self.workspace.spark
-        affected = self.late.read().select(self._rule.subject).distinct()
-        with cached(self.plan(history).join(affected, self._rule.subject, "left_semi")) as events:
-            found, carry = self._rule.advance(self._rule.carry.empty(spark), events, self._position()[1])
-            replace_matching(self._log, found, affected)
-            replace_matching(self._carried, carry.where(~F.col("done")), affected)
+        affected = materialize(self.late.read().select(self._rule.subject).distinct())
+        events = materialize(self.plan(history).join(affected, self._rule.subject, "left_semi"))
+        outcome = self._rule.advance(self._rule.carry.empty(spark), events, self._position()[1])
+        with _sharing(outcome):
+            replace_matching(self._log, outcome.found, affected, since=earliest.date())
+            replace_matching(self._carried, outcome.carry.where(~F.col("done")), affected)
         self.late.replace(LATE.empty(spark))
+
+
+def _sharing(outcome: Outcome) -> AbstractContextManager:
+    return nullcontext() if outcome.shared is None else cached(outcome.shared)

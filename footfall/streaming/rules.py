@@ -12,13 +12,14 @@ from footfall.functions.levels import NORMAL, level_of
 from footfall.functions.scans import ENTRY, EVENT_ORDER, EXIT, floored, identified, is_entry, located, tracked
 from footfall.operators import alerts
 from footfall.operators.headcount import area_balances, headcount_per_scan
+from footfall.operators.orderings import scan_after, scan_before
 from footfall.operators.ranking import last_rows
-from footfall.operators.routes import find_moves
-from footfall.operators.stays import find_stays
+from footfall.operators.routes import completed_moves, ends_a_move
+from footfall.operators.stays import completed_stays, ends_a_stay
 from footfall.operators.thresholds import with_thresholds
-from footfall.operators.timeline import Timeline, following
-from footfall.schemas import EVENT_COLUMNS, TIME, Layout
-from footfall.streaming.ordered import Rule
+from footfall.operators.timeline import Timeline
+from footfall.schemas import SCAN_COLUMNS, TIME, Layout
+from footfall.streaming.ordered import Outcome, Rule
 
 OVERSTAYS = Layout(
     "overstay_alerts",
@@ -42,59 +43,86 @@ class LastScanRule(Rule):
 
     subject = "user_id"
     opening: str
+    looks_back_at: tuple[str, ...] = ()
+    """The columns that the rule needs from the scan before. It is always given `next_event_time`."""
 
     def __init__(self, patience: timedelta | None = None):
         self.patience = patience
 
     @abstractmethod
-    def find(self, events: DataFrame, timeline: Timeline, now: datetime) -> DataFrame:
-        """The findings among `events`, which begin with the carried scans."""
+    def matches(self, now: datetime) -> Column:
+        """Whether a scan, with its neighbours, is a finding."""
 
-    def advance(self, carried: DataFrame, events: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    @abstractmethod
+    def describe(self, matched: DataFrame) -> DataFrame:
+        """The log rows for scans that match."""
+
+    def advance(self, carried: DataFrame, events: DataFrame, now: datetime, at_most: int | None = None) -> Outcome:
         keys = list(self.carry.keys)
         given_up = self._too_long(F.col("event_time"), moment(now))
-        # The rest of the carry is only scanned: neither shuffled with the batch nor written again.
+        # The rest of the carry is only scanned: neither sorted with the batch nor written again.
         active = events.select(*keys).distinct().withColumn("is_active", F.lit(True))
-        involved = carried.join(active, keys, "left").where(F.col("is_active") | given_up).drop("is_active")
-        scans = events.unionByName(involved)
+        involved = carried.join(active, keys, "left").where(F.col("is_active") | given_up)
+        scans = self.carry.conform(events).union(self.carry.conform(involved))
+
+        # One ordered pass yields both the findings and each key's last scan.
+        before = scan_before(*self.looks_back_at)
+        scanned = Timeline(events, keys, EVENT_ORDER, at_most).scan(scans, **before, **scan_after("event_time"))
+        notable = scanned.select(
+            *self.carry.columns,
+            *before,
+            self.matches(now).alias("is_match"),
+            F.col("next_event_time").isNull().alias("is_last"),
+        ).where("is_match OR is_last")
         done = ~F.col("action").eqNullSafe(self.opening) | given_up
-        found = self.find(scans, Timeline(events, keys, EVENT_ORDER), now)
-        return found, last_rows(scans, keys, EVENT_ORDER).withColumn("done", done)
+        last_scans = notable.where("is_last").withColumn("done", done)
+        return Outcome(self.describe(notable.where("is_match")), last_scans, shared=notable)
 
     def _too_long(self, start: Column, end: Column) -> Column:
         return F.lit(False) if self.patience is None else start + F.lit(self.patience) < end
 
+    def _follows_in_time(self) -> Column:
+        return ~self._too_long(F.col("previous_event_time"), F.col("event_time"))
+
 
 class StayRule(LastScanRule):
     """Completed stays; with `patience`, only those that last no longer."""
 
-    carry = Layout("open_stays", EVENT_COLUMNS, keys=("user_id", "area_id"))
+    carry = Layout("open_stays", SCAN_COLUMNS, keys=("user_id", "area_id"))
     opening = ENTRY
+    looks_back_at = ("action", *EVENT_ORDER)
 
     def usable(self, events: DataFrame) -> DataFrame:
         return identified(events)
 
-    def find(self, events: DataFrame, timeline: Timeline, now: datetime) -> DataFrame:
-        return find_stays(events, timeline).where(~self._too_long(F.col("entry_time"), F.col("exit_time")))
+    def matches(self, now: datetime) -> Column:
+        return ends_a_stay() & self._follows_in_time()
+
+    def describe(self, matched: DataFrame) -> DataFrame:
+        return completed_stays(matched)
 
 
 class RouteRule(LastScanRule):
     """Moves between areas; with `patience`, only those that take no longer."""
 
-    carry = Layout("open_moves", EVENT_COLUMNS, keys=("user_id",))
+    carry = Layout("open_moves", SCAN_COLUMNS, keys=("user_id",))
     opening = EXIT
+    looks_back_at = ("action", "area_id", "event_time")
 
     def usable(self, events: DataFrame) -> DataFrame:
         return tracked(events)
 
-    def find(self, events: DataFrame, timeline: Timeline, now: datetime) -> DataFrame:
-        return find_moves(events, timeline).where(~self._too_long(F.col("left_at"), F.col("route_time")))
+    def matches(self, now: datetime) -> Column:
+        return ends_a_move() & self._follows_in_time()
+
+    def describe(self, matched: DataFrame) -> DataFrame:
+        return completed_moves(matched)
 
 
 class OverstayRule(LastScanRule):
     """Entries after which the pass is not seen for `patience`, reported as soon as the stream passes the deadline."""
 
-    carry = Layout("pending_deadlines", EVENT_COLUMNS, keys=("user_id",))
+    carry = Layout("pending_deadlines", SCAN_COLUMNS, keys=("user_id",))
     opening = ENTRY
 
     def __init__(self, patience: timedelta = 3 * HOUR):
@@ -103,13 +131,12 @@ class OverstayRule(LastScanRule):
     def usable(self, events: DataFrame) -> DataFrame:
         return identified(events)
 
-    def find(self, events: DataFrame, timeline: Timeline, now: datetime) -> DataFrame:
+    def matches(self, now: datetime) -> Column:
+        return is_entry() & self._too_long(F.col("event_time"), F.coalesce("next_event_time", moment(now)))
+
+    def describe(self, matched: DataFrame) -> DataFrame:
         entered = F.col("event_time")
-        return (
-            timeline.scan(events, after=following("event_time"))
-            .where(is_entry() & self._too_long(entered, F.coalesce("after.event_time", moment(now))))
-            .withColumns({"entry_time": entered, "deadline": entered + F.lit(self.patience)})
-        )
+        return matched.withColumns({"entry_time": entered, "deadline": entered + F.lit(self.patience)})
 
 
 class HeadcountRule(Rule):
@@ -119,6 +146,7 @@ class HeadcountRule(Rule):
     carry = Layout(
         "area_states", {"area_id": "string", "opening_balance": "bigint", "opening_level": "string"}, keys=("area_id",)
     )
+    carry_uses_findings = False
 
     def __init__(self, thresholds: Callable[[], DataFrame]):
         """`thresholds` is called for each batch, so edits take effect while the job runs."""
@@ -135,9 +163,9 @@ class HeadcountRule(Rule):
     def usable(self, events: DataFrame) -> DataFrame:
         return located(events)
 
-    def advance(self, carried: DataFrame, events: DataFrame, now: datetime) -> tuple[DataFrame, DataFrame]:
+    def advance(self, carried: DataFrame, events: DataFrame, now: datetime, at_most: int | None = None) -> Outcome:
         thresholds = self._thresholds()
-        timeline = Timeline(events, ["area_id"], [self.clock, "event_id"])
+        timeline = Timeline(events, ["area_id"], [self.clock, "event_id"], at_most)
         found = self.find(headcount_per_scan(events, timeline, opening=carried), thresholds, timeline)
         balance = F.col("balance") + F.coalesce("opening_balance", F.lit(0))
         closing = (
@@ -145,7 +173,8 @@ class HeadcountRule(Rule):
             .join(carried, "area_id", "left")
             .withColumns({"opening_balance": balance, "current_visitors": floored(balance), "done": F.lit(False)})
         )
-        return found, self.with_closing_level(closing, thresholds, found)
+        carry = self.with_closing_level(closing, thresholds, found)
+        return Outcome(found, carry, shared=found if self.carry_uses_findings else None)
 
 
 class AlertLogRule(HeadcountRule):

@@ -54,7 +54,8 @@ class StrictJob(StreamJob):
                 return
             self.consume(judged, label)
             # Written last, because its note moves the watermark for the next batch.
-            self.dropped.append(judged.where("is_dropped"), label, {"newest": max(latest, newest or latest).isoformat()})
+            position = {"newest": max(latest, newest or latest).isoformat()}
+            self.dropped.append(judged.where("is_dropped"), label, note=position)
 
 
 class StrictTrafficJob(StrictJob):
@@ -67,7 +68,8 @@ class StrictTrafficJob(StrictJob):
     def consume(self, judged: DataFrame, label: str) -> None:
         dropped = F.col("is_dropped")
         counted = {"in_count": is_entry() & ~dropped, "out_count": is_exit() & ~dropped, "dropped_rows": dropped}
-        minutes = per_period(judged, ["area_id"], MINUTE, *(F.count_if(rows).alias(name) for name, rows in counted.items()))
+        counts = (F.count_if(rows).alias(name) for name, rows in counted.items())
+        minutes = per_period(judged, ["area_id"], MINUTE, *counts)
         accumulate(self._table, minutes, label, *(F.sum(name).alias(name) for name in counted))
 
 

@@ -1,9 +1,11 @@
 """The busiest routes of every hour, kept up to date as moves are logged."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, floor_time
+from footfall.functions.clock import HOUR, floor_time, on_or_after
 from footfall.operators.routes import ROUTE, busiest_first
 from footfall.schemas import ROUTES, TIME, Layout
 from footfall.session import cached
@@ -40,18 +42,21 @@ class RankedRouteLog:
     def has(self, label: str) -> bool:
         return self._log.has(label)
 
-    def read(self) -> DataFrame:
-        return self._log.read()
+    def read(self, since: date | None = None) -> DataFrame:
+        return self._log.read(since)
 
     def append(self, rows: DataFrame, label: str) -> None:
-        with cached(ROUTES.conform(rows)) as moves, cached(_hourly_trips(moves)) as new_trips:
-            self._log.append(moves, label)
+        self._log.append(rows, label)
+        with cached(_hourly_trips(rows)) as new_trips:
             accumulate(self._trips, new_trips, label, F.sum("trips").alias("trips"))
             self.ranking.upsert(self._ranked(self._trips.read().join(new_trips, "hour_start", "left_semi")), label)
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        self._log.replace(rows, label)
-        self._trips.replace(_hourly_trips(self._log.read()), label)
+    def replace(self, rows: DataFrame, label: str | None = None, since: date | None = None) -> None:
+        self._log.replace(rows, label, since)
+        trips = _hourly_trips(self._log.read(since))
+        if since:
+            trips = trips.unionByName(self._trips.read().where(~on_or_after("hour_start", since)))
+        self._trips.replace(trips, label)
         self.ranking.replace(self._ranked(self._trips.read()), label)
 
     def _ranked(self, trips: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from footfall.schemas import TIME, Layout
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Table
 from footfall.sources.tables import stream_files
-from footfall.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, SMALL_STATE, AggregationJob
+from footfall.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, AggregationJob
 
 PARK_TRAFFIC = Layout(
     "park_traffic_per_minute", {"window_end": TIME, "in_count": "bigint", "out_count": "bigint"}, keys=("window_end",)
@@ -64,7 +64,7 @@ class TrafficJob(AggregationJob):
     """
 
     output_mode = "update"
-    settings = {**SMALL_STATE, **NO_IDLE_BATCHES}
+    settings = NO_IDLE_BATCHES
 
     def __init__(self, workspace: ParquetStore, table: Table, lateness: timedelta | None = ALLOWED_DISORDER):
         super().__init__(workspace)
@@ -114,7 +114,8 @@ class ClosingWindowJob(AggregationJob):
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:
         beyond = F.max("event_time") + F.lit(self._reach + self._lateness + SECOND)
-        self.usable(history).agg(beyond.alias("event_time")).dropna().write.mode("append").parquet(self._heartbeats.path)
+        heartbeat = self.usable(history).agg(beyond.alias("event_time")).dropna()
+        heartbeat.write.mode("append").parquet(self._heartbeats.path)
         self.catch_up(stream)
 
 
@@ -122,9 +123,14 @@ class NetChangeJob(ClosingWindowJob):
     """Logs how far each area's balance moved in each short period, as a check on a live feed."""
 
     key = "area_id"
-    settings = SMALL_STATE
 
-    def __init__(self, workspace: ParquetStore, log: Table, period: timedelta = 10 * SECOND, lateness: timedelta = ALLOWED_DISORDER):
+    def __init__(
+        self,
+        workspace: ParquetStore,
+        log: Table,
+        period: timedelta = 10 * SECOND,
+        lateness: timedelta = ALLOWED_DISORDER,
+    ):
         super().__init__(workspace, log, period, lateness)
 
     def usable(self, events: DataFrame) -> DataFrame:
@@ -142,7 +148,6 @@ class SurgeJob(ClosingWindowJob):
     """
 
     key = "area_id"
-    settings = SMALL_STATE
 
     def __init__(
         self,
@@ -161,8 +166,9 @@ class SurgeJob(ClosingWindowJob):
     def windows(self, events: DataFrame) -> DataFrame:
         minute = duration_text(MINUTE)
         minutes = events.groupBy(self.key, F.window("instant", minute)).agg(*passage_counts())
-        sliding = minutes.groupBy(self.key, F.window("window", duration_text(self._reach), minute)).agg(*summed_counts())
-        return sliding.select(self.key, from_instant("window.end").alias("window_end"), "in_count", "out_count")
+        sliding = F.window("window", duration_text(self._reach), minute)
+        summed = minutes.groupBy(self.key, sliding).agg(*summed_counts())
+        return summed.select(self.key, from_instant("window.end").alias("window_end"), "in_count", "out_count")
 
     def publish(self, rows: DataFrame, label: str) -> None:
         entered, left = F.col("in_count"), F.col("out_count")
@@ -177,7 +183,9 @@ class VisitJob(ClosingWindowJob):
     # Sessions are merged before the shuffle, so a shared pass sends few rows to its task.
     settings = {**LARGE_STATE, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
-    def __init__(self, workspace: ParquetStore, log: Table, gap: timedelta = 2 * HOUR, lateness: timedelta = ALLOWED_DISORDER):
+    def __init__(
+        self, workspace: ParquetStore, log: Table, gap: timedelta = 2 * HOUR, lateness: timedelta = ALLOWED_DISORDER
+    ):
         super().__init__(workspace, log, gap, lateness)
 
     def usable(self, events: DataFrame) -> DataFrame:

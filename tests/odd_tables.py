@@ -18,7 +18,10 @@ AREAS = ["square", "square", "square", "gate", "Café", "湖", "🎡", "maze", "
 STRAY_AREAS = [" gate", "CAFÉ", "", "x" * 300, None]
 ODD_ACTIONS = ["IN", "in ", "exit", "ping", "", None]
 # The first falls into an hour that the clocks skip in the tests' session time zone.
-DAY_STARTS = [datetime(2025, 3, 9, 2), *(datetime(2025, 9, day, hour) for day, hour in ((13, 4), (19, 22), (20, 4), (21, 4), (26, 23), (27, 4)))]
+DAY_STARTS = [
+    datetime(2025, 3, 9, 2),
+    *(datetime(2025, 9, day, hour) for day, hour in ((13, 4), (19, 22), (20, 4), (21, 4), (26, 23), (27, 4))),
+]
 PAUSES = [0, 0, 1, 5, 55, 60, 60, 300, 900, 900, 3600, 7200, 10800]
 DELAYS = [0] * 12 + [1, 5, 5, 60, 65, 4000, 200_000, -90]
 
@@ -32,7 +35,13 @@ AREA_THRESHOLDS = [
     ("retired", 1, 2, 3),
     ("y" * 256, 1, 2, 3),
 ]
-PARK_THRESHOLDS = [("regular", 5, 10, 20), ("storm", 1, 3, 3), ("upside_down", 1, 12, 4), ("closed", None, -1, 8), ("draft", None, None, None)]
+PARK_THRESHOLDS = [
+    ("regular", 5, 10, 20),
+    ("storm", 1, 3, 3),
+    ("upside_down", 1, 12, 4),
+    ("closed", None, -1, 8),
+    ("draft", None, None, None),
+]
 THRESHOLD_CHANGES = [
     (5, "square", datetime(2025, 9, 20, 4, 30), False, 1, 2, 3),
     (5, "square", datetime(2025, 9, 20, 4, 30), False, 1, 2, 3),
@@ -50,7 +59,9 @@ def _journey(chance: random.Random, user: str, start: datetime) -> list[tuple]:
         area = chance.choice(AREAS)
         for action in ("in", "out"):
             scans.append((time, area, action, user))
-            time += timedelta(seconds=chance.choice(PAUSES[: chance.choice((9, 10, 13))]), milliseconds=chance.choice((0, 0, 0, 999)))
+            time += timedelta(
+                seconds=chance.choice(PAUSES[: chance.choice((9, 10, 13))]), milliseconds=chance.choice((0, 0, 0, 999))
+            )
     return scans
 
 
@@ -81,14 +92,22 @@ def odd_events(seed: int = 1, journeys_per_day: int = 18) -> list[tuple]:
                 journey += [(*scan[:3], companion) for scan in journey]
             scans += [(scan[0], received) for scan in journey for received in _damaged(chance, scan)]
     ids = chance.sample(range(-100, 10 * len(scans)), len(scans))
-    return [(number, *scan, sent + timedelta(seconds=chance.choice(DELAYS))) for number, (sent, scan) in zip(ids, scans)]
+    return [
+        (number, *scan, sent + timedelta(seconds=chance.choice(DELAYS))) for number, (sent, scan) in zip(ids, scans)
+    ]
 
 
 def as_messages(events: list[tuple]) -> list[tuple]:
     """The events as topic messages, with some offsets skipped and some messages landed twice."""
     messages = []
-    for position, (number, time, area, action, user, arrived) in enumerate(sorted(events, key=lambda row: (row[5], row[0]))):
-        fields = {"event_time": time and time.isoformat(timespec="milliseconds"), "area_id": area, "action": action, "user_id": user}
+    as_they_arrived = sorted(events, key=lambda row: (row[5], row[0]))
+    for position, (number, time, area, action, user, arrived) in enumerate(as_they_arrived):
+        fields = {
+            "event_time": time and time.isoformat(timespec="milliseconds"),
+            "area_id": area,
+            "action": action,
+            "user_id": user,
+        }
         payload = json.dumps(fields, ensure_ascii=position % 2 == 0)
         if position % 97 == 0:
             payload = payload[:30] if position else None
@@ -105,8 +124,14 @@ def write_tables(folder: Path, events: list[tuple]) -> Path:
         "park_thresholds": (schemas.PARK_THRESHOLDS, PARK_THRESHOLDS),
         "threshold_changes": (schemas.THRESHOLD_CHANGES, THRESHOLD_CHANGES),
         "prior_occupancy": (schemas.OCCUPANCY, [("square", -4), ("gate", None), ("retired", -3), ("closed", None)]),
-        "prior_traffic": (schemas.TRAFFIC, [("square", minute + timedelta(minutes=step), 99, None) for step in range(30)]),
-        "prior_alerts": (schemas.CURRENT_ALERTS, [(area, None, 7, "red", "old") for area in ("square", "tower", "retired")]),
+        "prior_traffic": (
+            schemas.TRAFFIC,
+            [("square", minute + timedelta(minutes=step), 99, None) for step in range(30)],
+        ),
+        "prior_alerts": (
+            schemas.CURRENT_ALERTS,
+            [(area, None, 7, "red", "old") for area in ("square", "tower", "retired")],
+        ),
     }
     for name, (layout, rows) in tables.items():
         pq.write_table(arrow_table(layout, rows), folder / f"{name}.parquet")

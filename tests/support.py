@@ -106,7 +106,9 @@ def cross_checks() -> dict[str, str]:
     for topic in plans.TOPICS:
         if find_spec(name := f"{plans.__name__}.{topic}_sql"):
             constants = vars(import_module(name))
-            found |= {query: constants[query.upper()] for query in plans.queries_of(topic) if query.upper() in constants}
+            found |= {
+                query: constants[query.upper()] for query in plans.queries_of(topic) if query.upper() in constants
+            }
     return found
 
 

@@ -42,16 +42,21 @@ def test_a_deployment(spark, odd_data, tmp_path: Path):
         """
     )
     lines = (",".join("" if value is None else str(value) for value in row) for row in AREA_THRESHOLDS)
-    limits.write_text("\n".join(("area_id,comfort_threshold,warning_threshold,alert_threshold", *lines)), encoding="utf-8")
+    limits.write_text(
+        "\n".join(("area_id,comfort_threshold,warning_threshold,alert_threshold", *lines)), encoding="utf-8"
+    )
     results, reports = (ParquetStore(spark, str(tmp_path / name)) for name in ("results", "reports"))
 
     cli.main(["setup", str(settings), "--thresholds", str(limits)])
     cli.main(["monitor", str(settings), "--finish"])
     assert_matches_sql(area_summary(results), odd_data, monitoring_sql.MONITORING_APP)
 
+    cli.main(["sql", str(settings), "SELECT * FROM visitor_route_log", "--output", str(tmp_path / "routes")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "routes")), odd_data, monitoring_sql.ROUTE_LOG_JOB)
+
     cli.main(["backfill", str(settings)])
     cli.main(["dashboard", str(settings)])
-    cli.main(["nightly", str(settings), "--through", "2025-09-30"])
+    cli.main(["nightly", str(settings), "--through", "2025-09-30", "--since", "2025-09-20"])
     for store in (results, reports):
         assert_matches_sql(store.table(STAYS).read(), odd_data, monitoring_sql.STAY_DURATION_JOB)
     assert not dashboard.overview(results.table(dashboard.DASHBOARD)).isEmpty()

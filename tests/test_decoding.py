@@ -5,8 +5,11 @@ from datetime import UTC, datetime
 
 import pytest
 
-from footfall.operators.decoding import decode
+from footfall.functions.scans import located
+from footfall.operators.decoding import accepted, decode
 from footfall.schemas import MESSAGES
+from footfall.sinks.topic import as_topic
+from footfall.sources.tables import read_events
 from footfall.sources.topic import as_messages
 from tests.support import at, frame, rows_of
 
@@ -25,7 +28,12 @@ ACCEPTED = {
     ' \n{ "user_id" : "u",\n"area_id":" A ", "event_time": "2025-03-09T02:30:15.123"}\n': (TIME, " A ", None, "u"),
     HEAD + r',"area_id":"湖 \"x\" 🎡\n"}': (TIME, '湖 "x" 🎡\n', None, None),
     HEAD + ',"area_id":"","action":null}': (TIME, "", None, None),
-    HEAD + ',"area_id":7,"action":true,"user_id":123456789012345678901234}': (TIME, "7", "true", "123456789012345678901234"),
+    HEAD + ',"area_id":7,"action":true,"user_id":123456789012345678901234}': (
+        TIME,
+        "7",
+        "true",
+        "123456789012345678901234",
+    ),
     HEAD + ',"area_id":1.50,"action":-0,"user_id": 1e3}': (TIME, "1.50", "-0", "1e3"),
     HEAD + ',"area_id":"1.5","reader":{"area_id":1.50,"user_id":"other"}}': (TIME, "1.5", None, None),
     HEAD + ',"area_id":"a","unreadable":"x","items":[1],"trace":"' + "f" * 50_000 + '"}': (TIME, "a", None, None),
@@ -70,7 +78,10 @@ REJECTED = {
     "bad_event_time": [
         '{"event_time":"soon"}',
         *map(timed, (1759112712500, True, "", {"at": 1}, "2025-03-09", "2025-03-09T02:30", "2025-03-09 02:30:15")),
-        *map(timed, ("2025-03-09T02:30:15+08:00", "2025-03-09T02:30:15.", "2025-03-09T02:30:15z", "2025-03-09T02:30:15\n")),
+        *map(
+            timed,
+            ("2025-03-09T02:30:15+08:00", "2025-03-09T02:30:15.", "2025-03-09T02:30:15z", "2025-03-09T02:30:15\n"),
+        ),
         *map(timed, ("2025-02-29T02:30:15", "2025-13-01T02:30:15", "2025-03-09T24:00:00", "2025-03-09T23:59:60")),
         *map(timed, (" 2025-03-09T02:30:15", "2025-3-9T02:30:15", "0000-01-01T00:00:00", "2025-03-09T02:30:151")),
     ],
@@ -79,9 +90,13 @@ REJECTED = {
 REASONS = {payload: reason for reason, payloads in REJECTED.items() for payload in payloads}
 
 
+def messages_of(spark, payloads):
+    return frame(spark, MESSAGES, [(number, 0, number, at(0), payload) for number, payload in enumerate(payloads)])
+
+
 @pytest.fixture(scope="module")
 def decoded(spark) -> dict:
-    messages = frame(spark, MESSAGES, [(number, 0, number, at(0), payload) for number, payload in enumerate([*ACCEPTED, *REASONS])])
+    messages = messages_of(spark, [*ACCEPTED, *REASONS])
     rows = rows_of(decode(messages), "payload", "reason", "event_time", "area_id", "action", "user_id")
     return {row[0]: row[1:] for row in rows}
 
@@ -96,6 +111,26 @@ def test_other_payloads_get_the_first_reason_that_applies(decoded, payload):
     assert decoded[payload][0] == REASONS[payload]
 
 
+def test_the_usual_form_is_read_as_the_parser_reads_it(spark):
+    """Each payload has one character of the usual form changed. A space in front forces it through the parser."""
+    usual = HEAD + ',"area_id":"湖","action":"in","user_id":"7"}'
+    payloads = [usual[:index] + odd + usual[index + 1 :] for index in range(len(usual)) for odd in '"\\\n\x7f}09 🎡']
+    as_written, parsed = (
+        rows_of(decode(messages_of(spark, (prefix + payload for payload in payloads))).drop("payload"))
+        for prefix in ("", " ")
+    )
+    assert as_written == parsed
+    assert {row[-1] for row in parsed} == {None, *REJECTED}
+
+
+def test_published_scans_are_decoded_as_they_were(spark, odd_data, tiny_blocks):
+    events = read_events(spark, str(odd_data))
+    messages = as_topic(events, partitions=3)
+    assert rows_of(accepted(decode(messages))) == rows_of(located(events))
+    positions = [row[2:] for row in rows_of(messages, "arrived_at", "message_id", "topic_offset", "topic_partition")]
+    assert positions == [divmod(sent, 3) for sent in range(events.count())]
+
+
 def test_kafka_records_become_messages_with_distinct_numbers(spark):
     received = datetime(2025, 9, 29, 4, tzinfo=UTC)
     records = spark.createDataFrame(

@@ -4,7 +4,8 @@ from datetime import timedelta
 
 from footfall.functions.clock import moment
 from footfall.operators import alerts, crowding, headcount, lateness, quality, routes, stays, traffic, visitors
-from tests.support import at, events_of, rows_of, thresholds_of
+from footfall.schemas import MESSAGES
+from tests.support import at, events_of, frame, rows_of, thresholds_of
 
 
 def entering(area: str, people: int) -> list[tuple]:
@@ -24,7 +25,9 @@ def test_odd_actions_lower_the_balance_but_are_no_traffic(spark):
 
 
 def test_a_minute_includes_its_start_but_not_its_end(spark):
-    events = events_of(spark, (59.999, "a", "in", "u"), (60, "a", "out", "u"), (None, "a", "in", "u"), (1, None, "in", "u"))
+    events = events_of(
+        spark, (59.999, "a", "in", "u"), (60, "a", "out", "u"), (None, "a", "in", "u"), (1, None, "in", "u")
+    )
     assert rows_of(traffic.area_traffic(events)) == [("a", at(60), 1, 0), ("a", at(120), 0, 1)]
 
 
@@ -92,26 +95,62 @@ def test_stays_that_only_touch_do_not_overlap(spark):
 def test_an_alert_from_start_to_end(spark):
     events = events_of(
         spark,
-        *[(0, "a", "in", "u"), (10, "a", "in", "v"), (20, "a", "in", "w"), (50, "a", "out", "w"), (90, "a", "out", "v")],
+        *[
+            (0, "a", "in", "u"),
+            (10, "a", "in", "v"),
+            (20, "a", "in", "w"),
+            (50, "a", "out", "w"),
+            (90, "a", "out", "v"),
+        ],
         *[(100, "a", "in", "v"), (130, "b", "in", "x")],
     )
     limits = thresholds_of(spark, a=(0, 1, 2))
-    assert rows_of(alerts.episodes(events, limits)) == [("a", 1, at(10), at(90), 3, at(20)), ("a", 2, at(100), None, 2, None)]
+    assert rows_of(alerts.episodes(events, limits)) == [
+        ("a", 1, at(10), at(90), 3, at(20)),
+        ("a", 2, at(100), None, 2, None),
+    ]
     assert rows_of(alerts.seconds_per_level(events, limits)) == [("a", at(0).date(), 80.0, 30.0)]
     assert rows_of(crowding.red_exposure(events, limits)) == [("v", 1, 30.0), ("w", 1, 30.0)]
 
 
 def test_lateness_is_judged_against_all_earlier_arrivals(spark):
-    events = events_of(spark, (65, "a", "in", "u"), (60.001, "b", "in", "u"), (60, "b", "in", "u"), (59, None, "in", "u"))
-    assert rows_of(lateness.late_events(events), "event_id", "seconds_behind", "minute_closed") == [(3, 0.0, False), (4, 1.0, True)]
+    events = events_of(
+        spark, (65, "a", "in", "u"), (60.001, "b", "in", "u"), (60, "b", "in", "u"), (59, None, "in", "u")
+    )
+    assert rows_of(lateness.late_events(events), "event_id", "seconds_behind", "minute_closed") == [
+        (3, 0.0, False),
+        (4, 1.0, True),
+    ]
 
 
 def test_a_silence_counts_the_scans_strictly_inside_it(spark):
-    events = events_of(spark, (0, "a", "in", "u"), (3600, "a", "out", "u"), *[(second, "b", "in", "u") for second in (0, 1, 1, 3599, 3600)])
+    events = events_of(
+        spark,
+        (0, "a", "in", "u"),
+        (3600, "a", "out", "u"),
+        *[(second, "b", "in", "u") for second in (0, 1, 1, 3599, 3600)],
+    )
     assert rows_of(quality.silent_gaps(events)) == [("a", at(0), at(3600), 60, 3)]
 
 
+def test_offset_gaps_within_and_across_runs_of_64(spark):
+    landed = {0: [-65, -1, 0, 0, 62, 63, 64, 127, 2**62], 1: [63], 2: range(200)}
+    rows = [(0, partition, offset, at(0), None) for partition, offsets in landed.items() for offset in offsets]
+    assert rows_of(quality.offset_coverage(frame(spark, MESSAGES, rows))) == [
+        (0, -65, 2**62, 8, 1, 4, 2**62 + 58, 2**62 - 128),
+        (1, 63, 63, 1, 0, 0, 0, 0),
+        (2, 0, 199, 200, 0, 0, 0, 0),
+    ]
+
+
 def test_the_roster_uses_the_last_passage_up_to_the_moment(spark):
-    events = events_of(spark, (0, "a", "in", "u"), (60, "a", "ping", "u"), (999, "a", "out", "u"), (0, "a", "in", "v"), (120, "a", "out", "v"))
+    events = events_of(
+        spark,
+        (0, "a", "in", "u"),
+        (60, "a", "ping", "u"),
+        (999, "a", "out", "u"),
+        (0, "a", "in", "v"),
+        (120, "a", "out", "v"),
+    )
     assert rows_of(visitors.roster(events, at(120))) == [("u", "a", at(0), 2, True)]
     assert rows_of(visitors.roster(events, at(0) - timedelta(seconds=1))) == []

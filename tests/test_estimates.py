@@ -67,7 +67,9 @@ def test_a_full_sketch_stays_small_accurate_and_blind_to_repeats(spark):
 
 def test_stay_percentiles(spark, data):
     lengths = defaultdict(list)
-    for area, entered, left in rows_of(run_sql(data, f"WITH {sql.ARCHIVE}, {sql.STAYS} SELECT area_id, entry_time, exit_time FROM stays")):
+    for area, entered, left in rows_of(
+        run_sql(data, f"WITH {sql.ARCHIVE}, {sql.STAYS} SELECT area_id, entry_time, exit_time FROM stays")
+    ):
         lengths[area, entered.date()].append((left - entered).total_seconds())
     found = rows_of(estimates.approx_stay_percentiles(spark, data))
     assert [row[:2] for row in found] == sorted(lengths)
@@ -83,16 +85,22 @@ def assert_heavy_passes(found: list[tuple], exact: dict[str, int]) -> None:
     total = sum(exact.values())
     assert {user for user, scans in exact.items() if scans >= 0.002 * total} <= {row[0] for row in found}
     for user, scans, total_scans in found:
-        assert exact[user] >= 0.001 * total and abs(scans - exact[user]) <= math.ceil(0.0005 * total) and total_scans == total
+        assert exact[user] >= 0.001 * total and abs(
+            scans - exact[user]
+        ) <= math.ceil(0.0005 * total) and total_scans == total
 
 
 def test_heavy_passes(spark, data):
-    exact = dict(rows_of(run_sql(data, "SELECT user_id, count(*) FROM visitor_events WHERE user_id IS NOT NULL GROUP BY 1")))
+    exact = dict(
+        rows_of(run_sql(data, "SELECT user_id, count(*) FROM visitor_events WHERE user_id IS NOT NULL GROUP BY 1"))
+    )
     assert_heavy_passes(rows_of(estimates.approx_heavy_passes(spark, data)), exact)
 
 
 def test_heavy_passes_among_more_visitors_than_the_summary_holds(spark):
     number = F.col("id")
     user = F.when(number % 3 == 0, "").when(number % 499 == 1, "heavy").when(number % 1009 == 2, "light")
-    events = spark.range(600_000).select(F.coalesce(user, F.when(number % 1009 < 3, "borderline"), number.cast("string")).alias("user_id"))
+    events = spark.range(600_000).select(
+        F.coalesce(user, F.when(number % 1009 < 3, "borderline"), number.cast("string")).alias("user_id")
+    )
     assert_heavy_passes(rows_of(sketches.heavy_passes(events)), dict(rows_of(events.groupBy("user_id").count())))

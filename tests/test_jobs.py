@@ -76,15 +76,30 @@ def test_retention_run_as_days_pass_equals_one_run_at_the_end(store, events, odd
 
 def test_the_report_replaces_only_the_dates_it_covers(spark, store):
     table = store.table(summaries.DAILY_REPORT)
-    summaries.write_daily_report(events_of(spark, (0, "a", "in", "u"), (90_000, "a", "in", "u"), (90_000, "b", "in", "u")), table)
+    summaries.write_daily_report(
+        events_of(spark, (0, "a", "in", "u"), (90_000, "a", "in", "u"), (90_000, "b", "in", "u")), table
+    )
     summaries.write_daily_report(events_of(spark, (90_000, "a", "in", "u"), (90_001, "a", "in", "v")), table)
-    assert rows_of(table.read(), "event_date", "area_id", "entries") == [(date(2025, 9, 20), "a", 1), (date(2025, 9, 21), "a", 2)]
+    assert rows_of(table.read(), "event_date", "area_id", "entries") == [
+        (date(2025, 9, 20), "a", 1),
+        (date(2025, 9, 21), "a", 2),
+    ]
+
+
+def test_a_report_of_the_latest_dates_completes_an_earlier_one(store, events, odd_data):
+    table = store.table(summaries.DAILY_REPORT)
+    summaries.write_daily_report(events, table)
+    table.replace(table.read().where("event_date < '2025-09-26'"))
+    summaries.write_daily_report(events, table, since=date(2025, 9, 21))
+    assert_matches_sql(table.read(), odd_data, sql.DAILY_AREA_REPORT)
 
 
 def test_a_refresh_replaces_all_four_panels(spark, store):
     table, limits = store.table(dashboard.DASHBOARD), thresholds_of(spark, a=(0, 1, 4), old=(0, 0, 0))
     dashboard.refresh(events_of(spark, (0, "old", "in", "u")), limits, table)
-    dashboard.refresh(events_of(spark, (0, "a", "in", "u"), (3540, "a", "in", "v"), (3600, "b", "in", "w")), limits, table)
+    dashboard.refresh(
+        events_of(spark, (0, "a", "in", "u"), (3540, "a", "in", "v"), (3600, "b", "in", "w")), limits, table
+    )
     panels, now = dashboard.read_panels(table), at(3600)
     assert rows_of(panels["park_total"]) == [(now, 3)]
     assert rows_of(panels["gauges"]) == [(now, "a", 2, "yellow", 50.0), (now, "b", 1, "normal", None)]

@@ -18,7 +18,8 @@ from tests.support import assert_same_rows, at, events_of, rows_of, run_sql
 
 NEXT_ENTRIES = f"""
 WITH {sql.ARCHIVE}, {sql.ENTRIES}
-SELECT event_id, area_id, lead(area_id) OVER (PARTITION BY user_id, event_date ORDER BY event_time, event_id) AS actual_area, event_time
+SELECT event_id, area_id,
+       lead(area_id) OVER (PARTITION BY user_id, event_date ORDER BY event_time, event_id) AS actual_area, event_time
 FROM entries QUALIFY actual_area IS NOT NULL"""
 CHECKS = f"""
 WITH {sql.ARCHIVE}, {sql.RUNNING},
@@ -31,7 +32,8 @@ SELECT marks.*, EXISTS (
     SELECT 1 FROM running r WHERE r.area_id = marks.area_id AND r.current_visitors > warning_threshold
                               AND r.event_time >= check_time AND r.event_time < check_time + INTERVAL 30 MINUTE
 ) AS exceeded
-FROM marks JOIN area_thresholds USING (area_id) WHERE current_visitors <= warning_threshold AND check_time >= '{START}'"""
+FROM marks JOIN area_thresholds USING (area_id)
+WHERE current_visitors <= warning_threshold AND check_time >= '{START}'"""
 
 
 @pytest.fixture(params=["odd", "supplied"])
@@ -50,7 +52,9 @@ def fetched(result) -> pd.DataFrame:
 
 
 def test_entry_forecast(spark, data, is_realistic):
-    entries = run_sql(data, f"WITH {sql.ARCHIVE}, {sql.LOCATED} SELECT area_id, event_time FROM located WHERE action = 'in'").to_pandas()
+    entries = run_sql(
+        data, f"WITH {sql.ARCHIVE}, {sql.LOCATED} SELECT area_id, event_time FROM located WHERE action = 'in'"
+    ).to_pandas()
     history = entries[entries.event_time < START]
     actual = Counter(zip(entries.area_id, entries.event_time.dt.floor("h")))
     found = fetched(predictions.entry_forecast(spark, data))
@@ -79,17 +83,22 @@ def test_next_area(spark, data, is_realistic):
     examples = run_sql(data, NEXT_ENTRIES).to_pandas()
     history, held_out = examples[examples.event_time < START], examples[examples.event_time >= START]
     found = fetched(predictions.next_area_prediction(spark, data))
-    assert sorted(zip(found.event_id, found.area_id, found.actual_area)) == sorted(zip(held_out.event_id, held_out.area_id, held_out.actual_area))
+    assert sorted(zip(found.event_id, found.area_id, found.actual_area)) == sorted(
+        zip(held_out.event_id, held_out.area_id, held_out.actual_area)
+    )
     assert found.predicted_area.isin(history.actual_area).all()
     if is_realistic:
-        assert (found.predicted_area == found.actual_area).mean() >= 2 * (found.actual_area == history.actual_area.mode()[0]).mean()
+        flat_accuracy = (found.actual_area == history.actual_area.mode()[0]).mean()
+        assert (found.predicted_area == found.actual_area).mean() >= 2 * flat_accuracy
 
 
 def test_stay_length(spark, data, is_realistic):
     stays = run_sql(data, f"WITH {sql.ARCHIVE}, {sql.STAYS} SELECT * FROM stays").to_pandas()
     history, held_out = stays[stays.exit_time < START], stays[stays.entry_time >= START]
     found = fetched(predictions.stay_length_prediction(spark, data))
-    assert sorted(zip(found.event_id, found.actual_minutes)) == sorted(zip(held_out.entry_event_id, held_out.duration_minutes))
+    assert sorted(zip(found.event_id, found.actual_minutes)) == sorted(
+        zip(held_out.entry_event_id, held_out.duration_minutes)
+    )
     assert (found.predicted_minutes >= 0).all()
     if is_realistic:
         flat_error = (found.actual_minutes - history.duration_minutes.median()).abs().mean()
@@ -100,9 +109,15 @@ def test_later_scans_change_no_prediction(spark, odd_data):
     events, thresholds = read_events(spark, str(odd_data)), read_area_thresholds(spark, str(odd_data))
     cut = moment(START + 5 * HOUR)
     shortened = events.where(F.col("event_time") < cut)
-    forecasts = (rows_of(forecast.forecast_entries(rows, START).drop("actual")) for rows in (events, events.where(F.col("event_time") < moment(START))))
+    forecasts = (
+        rows_of(forecast.forecast_entries(rows, START).drop("actual"))
+        for rows in (events, events.where(F.col("event_time") < moment(START)))
+    )
     assert_same_rows(*forecasts)
-    risks = (alert_risk.predict_risk(rows, thresholds, START).where(F.col("check_time") <= cut).drop("exceeded") for rows in (events, shortened))
+    risks = (
+        alert_risk.predict_risk(rows, thresholds, START).where(F.col("check_time") <= cut).drop("exceeded")
+        for rows in (events, shortened)
+    )
     assert_same_rows(*map(rows_of, risks))
     for predict in (behaviour.predict_next_area, behaviour.predict_stay_length):
         assert set(rows_of(predict(shortened, START))) < set(rows_of(predict(events, START)))
@@ -121,7 +136,9 @@ def test_segments(spark, data, is_realistic):
     assert (found.entries == counts.sum(axis=1)).all() and set(found.segment) == {0, 1, 2, 3}
     shares = counts.div(found.entries, axis=0)
     assert found.groupby(shares.apply(tuple, axis=1)).segment.nunique().max() == 1
-    distances = np.stack([((shares - centre) ** 2).sum(axis=1) for _, centre in shares.groupby(found.segment).mean().iterrows()], axis=1)
+    distances = np.stack(
+        [((shares - centre) ** 2).sum(axis=1) for _, centre in shares.groupby(found.segment).mean().iterrows()], axis=1
+    )
     own = distances[np.arange(len(found)), found.segment]
     assert (own <= distances.min(axis=1) + 1e-12).mean() >= 0.98
     if is_realistic:
@@ -130,11 +147,15 @@ def test_segments(spark, data, is_realistic):
 
 @pytest.mark.parametrize("areas", ["ab", "abcd", "abcde"])
 def test_few_profiles_fill_as_many_segments_as_they_can(spark, areas):
-    known = segments.profiles(events_of(spark, *((0, area, "in", f"{area}-{copy}") for area in areas for copy in range(3))))
+    known = segments.profiles(
+        events_of(spark, *((0, area, "in", f"{area}-{copy}") for area in areas for copy in range(3)))
+    )
     centres = segments.fit_centres(known)
     assigned = {user: segment for user, _, segment in rows_of(segments.assign(known, centres))}
     assert set(assigned.values()) == set(range(min(4, len(areas))))
-    newcomer = segments.profiles(events_of(spark, (0, "a", "in", "new"), (1, "a", "in", "new"), (2, "unseen", "in", "new")))
+    newcomer = segments.profiles(
+        events_of(spark, (0, "a", "in", "new"), (1, "a", "in", "new"), (2, "unseen", "in", "new"))
+    )
     assert rows_of(segments.assign(newcomer, centres)) == [("new", 3, assigned["a-0"])]
 
 
@@ -143,12 +164,17 @@ def test_repair_puts_back_the_scans_that_were_taken_out(spark, tiny_blocks):
     for visitor in range(120):
         time = 86_400 * (visitor % 3) + chance.randrange(3600)
         for area in chance.sample(["gate", "lake", "maze", "tower"], 3):
-            stay = [(time, area, "in", f"user-{visitor}"), (time := time + chance.randint(500, 700), area, "out", f"user-{visitor}")]
+            stay = [
+                (time, area, "in", f"user-{visitor}"),
+                (time := time + chance.randint(500, 700), area, "out", f"user-{visitor}"),
+            ]
             if chance.random() < 0.2:
                 lost.append(stay.pop(chance.choice((0, 1, 1, 1))))
             kept += stay
             time += 60
-    misspelt = [(time, area.upper(), {"in": "IN ", "out": "exit"}[action], user) for time, area, action, user in kept[:9]]
+    misspelt = [
+        (time, area.upper(), {"in": "IN ", "out": "exit"}[action], user) for time, area, action, user in kept[:9]
+    ]
     still_inside = (86_400 * 2 + 9000, "gate", "in", "latecomer")
     events = events_of(spark, *misspelt, *kept[9:], *kept[-9:], (5, "gate", "ping", "user-1"), still_inside)
 

@@ -28,7 +28,9 @@ def moves_in(data: str) -> list[tuple]:
 
 
 def entries_in(data: str) -> list[tuple]:
-    return rows_of(run_sql(data, f"WITH {sql.ARCHIVE}, {sql.ENTRIES} SELECT user_id, event_time, event_id, area_id FROM entries"))
+    return rows_of(
+        run_sql(data, f"WITH {sql.ARCHIVE}, {sql.ENTRIES} SELECT user_id, event_time, event_id, area_id FROM entries")
+    )
 
 
 def day_paths(data: str) -> list[list[str]]:
@@ -72,7 +74,11 @@ def test_fastest_paths(spark, data):
     for origin, destination, micros in moves:
         walks[origin, destination].append(micros // 10**6)
     leaving = Counter(move[0] for move in moves)
-    best = {route: (sorted(times)[(len(times) - 1) // 2], 1) for route, times in walks.items() if len(times) * 50 >= leaving[route[0]]}
+    best = {
+        route: (sorted(times)[(len(times) - 1) // 2], 1)
+        for route, times in walks.items()
+        if len(times) * 50 >= leaving[route[0]]
+    }
     areas = {area for route in best for area in route}
     for via, origin, destination in product(areas, repeat=3):
         if origin != destination and (origin, via) in best and (via, destination) in best:
@@ -102,7 +108,14 @@ def test_frequent_patterns(spark, data):
 def test_shortening_long_visits_loses_no_pattern(spark, tiny_blocks):
     chance = random.Random(5)
     walks = [chance.choices("abcdefg", weights=(30, 30, 30, 2, 2, 1, 1), k=length) for length in (150, 90, 40, 3)]
-    events = events_of(spark, *((second, area, "in", f"user-{number}") for number, walk in enumerate(walks) for second, area in enumerate(walk)))
+    events = events_of(
+        spark,
+        *(
+            (second, area, "in", f"user-{number}")
+            for number, walk in enumerate(walks)
+            for second, area in enumerate(walk)
+        ),
+    )
     paths = [[area for area, _ in groupby(walk)] for walk in walks]
     assert_same_rows(rows_of(itineraries.frequent_patterns(events, long_visit=10)), patterns_in(paths, percent=1))
 
@@ -123,21 +136,27 @@ def test_parties(spark, data):
     assert expected and rows_of(network.travel_parties(spark, data)) == sorted(expected)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("max_task_links", [0, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, max_task_links):
     chain = list(pairwise(f"chain-{number:03}" for number in range(150)))
     links = [*chain, *(("hub", f"leaf-{number}") for number in range(50)), ("", "x"), ("x", ""), ("alone", "alone")]
     members = defaultdict(set)
-    for node, component in rows_of(graph.connected_components(frame(spark, LINKS, links))):
+    for node, component in rows_of(graph.connected_components(frame(spark, LINKS, links), max_task_links)):
         members[component].add(node)
     assert set(map(frozenset, members.values())) == groups_of(links)
 
 
 def test_iteration_agrees_with_the_direct_solution(spark):
     constants = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 0.0)], "node string, constant double")
-    links = spark.createDataFrame([("a", "b", 0.1), ("b", "a", 0.02), ("c", "a", 1.0)], "source string, target string, weight double")
+    links = spark.createDataFrame(
+        [("a", "b", 0.1), ("b", "a", 0.02), ("c", "a", 1.0)], "source string, target string, weight double"
+    )
     a = 1.2 / 0.998
     for max_direct in (0, 10):
-        assert_same_rows(rows_of(graph.fixed_point(constants, links, max_direct=max_direct)), [("a", a), ("b", 2 + 0.02 * a), ("c", a)])
+        assert_same_rows(
+            rows_of(graph.fixed_point(constants, links, max_direct=max_direct)),
+            [("a", a), ("b", 2 + 0.02 * a), ("c", a)],
+        )
 
 
 def assert_no_change_helps(found: list[tuple], trips: Counter) -> None:
@@ -167,7 +186,20 @@ def test_zones(spark, data):
 
 @pytest.mark.parametrize("max_local_links", [0, 100])
 def test_both_searches_separate_two_triangles(spark, max_local_links):
-    trips = Counter({("a", "b"): 9, ("b", "c"): 8, ("c", "a"): 7, ("x", "y"): 9, ("y", "z"): 6, ("z", "x"): 7, ("c", "x"): 2, ("b", "a"): 1})
-    found = rows_of(zones.find_zones(frame(spark, TRIPS, [(*route, count) for route, count in trips.items()]), max_local_links))
+    trips = Counter(
+        {
+            ("a", "b"): 9,
+            ("b", "c"): 8,
+            ("c", "a"): 7,
+            ("x", "y"): 9,
+            ("y", "z"): 6,
+            ("z", "x"): 7,
+            ("c", "x"): 2,
+            ("b", "a"): 1,
+        }
+    )
+    found = rows_of(
+        zones.find_zones(frame(spark, TRIPS, [(*route, count) for route, count in trips.items()]), max_local_links)
+    )
     assert [row[2] for row in found] == list("aaaxxx")
     assert_no_change_helps(found, trips)

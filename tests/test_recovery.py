@@ -56,18 +56,22 @@ SCENARIOS = {
     "occupancy": Scenario(headcounts, counts.PARK_TOTAL, live_sql.PARK_OCCUPANCY),
     "resumed": Scenario(resumed, OCCUPANCY, occupancy_sql.AREA_OCCUPANCY),
     "current alerts": Scenario(
-        lambda store, thresholds: counts.HeadcountJob(store, counts.alert_view(store.table(CURRENT_ALERTS), thresholds)),
+        lambda store,
+        thresholds: counts.HeadcountJob(store, counts.alert_view(store.table(CURRENT_ALERTS), thresholds)),
         CURRENT_ALERTS,
         f"SELECT * EXCLUDE (last_alert_time) FROM ({alerts_sql.AREA_CURRENT_ALERT})",
     ),
     "active visitors": Scenario(
-        lambda store, _: counts.ActiveVisitorsJob(store, store.table(counts.PASSES_INSIDE), store.table(counts.ACTIVE_TOTAL)),
+        lambda store,
+        _: counts.ActiveVisitorsJob(store, store.table(counts.PASSES_INSIDE), store.table(counts.ACTIVE_TOTAL)),
         counts.ACTIVE_TOTAL,
         live_sql.PARK_ACTIVE_VISITORS,
     ),
     "traffic": writing(windows.TrafficJob, TRAFFIC, traffic_sql.AREA_TRAFFIC_PER_MINUTE, drops_late_events=True),
     "traffic without closing": writing(windows.TrafficJob, TRAFFIC, traffic_sql.AREA_TRAFFIC_PER_MINUTE, lateness=None),
-    "net change": writing(windows.NetChangeJob, windows.NET_CHANGES, traffic_sql.AREA_NET_FLOW_10S, drops_late_events=True),
+    "net change": writing(
+        windows.NetChangeJob, windows.NET_CHANGES, traffic_sql.AREA_NET_FLOW_10S, drops_late_events=True
+    ),
     "visits": writing(windows.VisitJob, windows.VISITS, live_sql.VISIT_SESSIONS_STREAM, drops_late_events=True),
     "surges": Scenario(
         lambda store, thresholds: windows.SurgeJob(store, store.table(windows.SURGES), thresholds),
@@ -108,7 +112,9 @@ def outcomes(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[str, F
         (landing := folder / "landing").mkdir()
 
         def job(store_class: type[ParquetStore]) -> StreamJob:
-            return scenario.build(store_class(session, str(folder / "store")), lambda: read_area_thresholds(session, str(odd_data)))
+            return scenario.build(
+                store_class(session, str(folder / "store")), lambda: read_area_thresholds(session, str(odd_data))
+            )
 
         stream = stream_files(session, str(landing), EVENTS)
         for number, delivery in enumerate(deliveries(scenario)):
@@ -118,7 +124,9 @@ def outcomes(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[str, F
             else:
                 job(ParquetStore).catch_up(stream)
         job(ParquetStore).finish(stream, session.read.parquet(str(landing)))
-        return ParquetStore(session, str(folder / "store")).table(scenario.output).read().drop("last_alert_time").toArrow()
+        return ParquetStore(
+            session, str(folder / "store")
+        ).table(scenario.output).read().drop("last_alert_time").toArrow()
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

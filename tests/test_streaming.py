@@ -131,6 +131,16 @@ def test_stays_wait_five_seconds_and_later_scans_are_folded_in_at_the_end(store,
     assert rows_of(job.late.read()) == []
 
 
+def test_folding_in_a_late_scan_rewrites_only_the_dates_from_its_own(store, feed):
+    log, day = store.table(STAYS), 86_400
+    job = OrderedJob(store, rules.StayRule(), log)
+    feed.run(job, (0, "a", "in", "u"), (60, "a", "out", "u"), (70, "a", "in", "u"), (day + 99, "a", "in", "v"))
+    feed.run(job, (day, "a", "out", "u"))
+    feed.finish(job)
+    assert rows_of(log.read(), "entry_time", "exit_time") == [(at(0), at(60)), (at(70), at(day))]
+    assert len(list(Path(store.path).rglob("exit_date=2025-09-20"))) == 1
+
+
 def test_a_finish_that_crashes_logs_nothing_twice(spark, store, feed):
     def job(on) -> OrderedJob:
         return OrderedJob(on, rules.StayRule(), on.table(STAYS))
@@ -153,9 +163,18 @@ def test_patience_bounds_the_carry(store, feed):
 
 def test_an_overstay_is_reported_without_another_scan_of_that_pass(store, feed):
     log, three_hours = store.table(rules.OVERSTAYS), 3 * 3600
-    feed.run(OrderedJob(store, rules.OverstayRule(), log), (0, "a", "in", "lost"), (0, "a", "in", "just in time"), (99, "a", "out", "x"))
+    feed.run(
+        OrderedJob(store, rules.OverstayRule(), log),
+        (0, "a", "in", "lost"),
+        (0, "a", "in", "just in time"),
+        (99, "a", "out", "x"),
+    )
     assert rows_of(log.read()) == []
-    feed.run(OrderedJob(store, rules.OverstayRule(), log), (three_hours, "b", "ping", "just in time"), (three_hours + 6, "b", "out", "x"))
+    feed.run(
+        OrderedJob(store, rules.OverstayRule(), log),
+        (three_hours, "b", "ping", "just in time"),
+        (three_hours + 6, "b", "out", "x"),
+    )
     assert rows_of(log.read(), "user_id", "deadline") == [("lost", at(three_hours))]
 
 
@@ -168,7 +187,13 @@ def test_dropped_rows_go_to_the_side_table(store, feed):
 
 def test_resends_are_recognised_across_restarts(store, feed):
     feed.run(ResendFilterJob(store), (0, "a", None, None), (0, "a", None, None), (0, "a", "in", "u"))
-    feed.run(ResendFilterJob(store), (900_000, "a", "in", "u"), (0, "a", None, None), (0, "A", "in", "u"), (0, "a", "in", "u"))
+    feed.run(
+        ResendFilterJob(store),
+        (900_000, "a", "in", "u"),
+        (0, "a", None, None),
+        (0, "A", "in", "u"),
+        (0, "a", "in", "u"),
+    )
     assert rows_of(ResendFilterJob(store).cleaned.read(), "event_id") == [(1,), (3,), (4,), (6,)]
 
 

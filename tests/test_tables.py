@@ -9,7 +9,7 @@ from footfall.schemas import CURRENT_ALERTS, EVENTS, OCCUPANCY, STAYS, TRAFFIC
 from footfall.sinks import parquet
 from footfall.sinks.archive import Archive
 from footfall.sinks.console import Console
-from footfall.sinks.jdbc import JdbcStore
+from footfall.sinks.jdbc import JdbcStore, JdbcTable
 from footfall.sinks.table import accumulate, replace_matching
 from tests.support import at, event_rows, frame, in_memory_database, rows_of
 
@@ -36,8 +36,15 @@ def test_a_new_table_is_empty_and_creating_it_again_keeps_its_rows(spark, table_
 
 def test_upsert_inserts_replaces_and_deletes_by_key(spark, table_of):
     table = table_of(CURRENT_ALERTS)
-    table.upsert(frame(spark, CURRENT_ALERTS, [(area, at(0), 1, "yellow", None) for area in ("a", "A", "b", "x" * 300)]))
-    changes = [("a", at(1), 2, "red", "text"), ("b", at(1), 0, None, None), ("c", None, 3, "red", None), ("d", None, 0, None, None)]
+    table.upsert(
+        frame(spark, CURRENT_ALERTS, [(area, at(0), 1, "yellow", None) for area in ("a", "A", "b", "x" * 300)])
+    )
+    changes = [
+        ("a", at(1), 2, "red", "text"),
+        ("b", at(1), 0, None, None),
+        ("c", None, 3, "red", None),
+        ("d", None, 0, None, None),
+    ]
     table.upsert(frame(spark, CURRENT_ALERTS, changes), delete=F.col("alert_level").isNull())
     assert rows_of(table.read(), "area_id", "current_visitors", "alert_message") == [
         ("A", 1, None),
@@ -59,7 +66,12 @@ def test_a_labelled_write_is_applied_once(spark, table_of):
 def test_accumulating_twice_adds_once(spark, table_of):
     table = table_of(OCCUPANCY)
     for label in ("first", "second", "second"):
-        accumulate(table, frame(spark, OCCUPANCY, [("a", 2), (label, 1)]), label, F.sum("current_visitors").alias("current_visitors"))
+        accumulate(
+            table,
+            frame(spark, OCCUPANCY, [("a", 2), (label, 1)]),
+            label,
+            F.sum("current_visitors").alias("current_visitors"),
+        )
     assert rows_of(table.read()) == [("a", 4), ("first", 1), ("second", 1)]
 
 
@@ -71,10 +83,43 @@ def test_replacing_part_of_a_log(spark, table_of):
     assert rows_of(log.read(), "user_id", "area_id") == [("u", "b"), ("w", "a")]
 
 
+def test_the_latest_dates_of_a_log_can_be_read_and_replaced_alone(spark, table_of):
+    def stays(user: str, *days: int):
+        return frame(spark, STAYS, [(user, "a", at(0), at(86_400 * day), day) for day in days])
+
+    log = table_of(STAYS)
+    log.append(stays("first", 0, 1, 2, 3))
+    log.replace(stays("second", 2), since=at(86_400 * 2).date())
+    log.append(stays("third", 0, 3))
+    assert rows_of(log.read(since=at(86_400).date()), "user_id", "duration_minutes") == [
+        ("first", 1),
+        ("second", 2),
+        ("third", 3),
+    ]
+    log.replace(stays("nobody"), since=at(86_400).date())
+    assert rows_of(log.read(), "user_id", "duration_minutes") == [("first", 0), ("third", 0)]
+
+
+def test_rows_that_a_retried_task_stages_twice_reach_the_database_once(spark):
+    class RetriedOnce(JdbcTable):
+        copies = iter((2, 1))
+
+        def _load(self, rows, staging):
+            for _ in range(next(self.copies)):
+                super()._load(rows, staging)
+
+    log, stay = RetriedOnce(JdbcStore(spark, in_memory_database(spark)), STAYS), ("u", "a", at(0), at(60), 1)
+    log.create()
+    log.append(frame(spark, STAYS, [stay, stay]))
+    assert rows_of(log.read()) == [stay, stay]
+
+
 def test_a_failed_write_leaves_no_trace(spark, table_of):
     table = table_of(OCCUPANCY)
     table.upsert(frame(spark, OCCUPANCY, [("a", 1)]))
-    failing = spark.range(8).select(F.col("id").cast("string").alias("area_id"), (1 / (F.col("id") - 7)).alias("current_visitors"))
+    failing = spark.range(8).select(
+        F.col("id").cast("string").alias("area_id"), (1 / (F.col("id") - 7)).alias("current_visitors")
+    )
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         table.replace(failing, "attempt")
     assert rows_of(table.read()) == [("a", 1)]
@@ -98,7 +143,10 @@ def test_many_upserts_are_compacted_and_only_own_old_writes_are_removed(spark, s
 
 def test_logs_are_kept_by_date(spark, store):
     store.table(STAYS).append(frame(spark, STAYS, [("u", "a", at(0), at(seconds), 1) for seconds in (60, 90_000)]))
-    assert {path.name for path in Path(store.path).rglob("exit_date=*")} == {"exit_date=2025-09-20", "exit_date=2025-09-21"}
+    assert {path.name for path in Path(store.path).rglob("exit_date=*")} == {
+        "exit_date=2025-09-20",
+        "exit_date=2025-09-21",
+    }
 
 
 def test_an_archive_takes_only_rows_that_it_lacks(spark, tmp_path):

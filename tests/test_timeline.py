@@ -5,7 +5,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.ranking import first_rows, last_rows, lower_middle, rank_at_percent, upper_middle, values_at_ranks
+from footfall.operators.ranking import (
+    first_rows,
+    last_rows,
+    lower_middle,
+    rank_at_percent,
+    upper_middle,
+    values_at_ranks,
+)
 from footfall.operators.timeline import Timeline, earlier_max, following, previous, row_number, running_sum
 from footfall.schemas import Layout
 from tests.support import frame, rows_of
@@ -18,7 +25,12 @@ def random_rows(count: int = 400) -> list[tuple]:
     """One hot key, a null key and many small ones; half of all rows share one time."""
     chance = random.Random(3)
     return [
-        (chance.choice(["hot", "hot", None, f"key-{chance.randrange(60)}"]), chance.choice([7, chance.randrange(20)]), number, chance.randint(-5, 5))
+        (
+            chance.choice(["hot", "hot", None, f"key-{chance.randrange(60)}"]),
+            chance.choice([7, chance.randrange(20)]),
+            number,
+            chance.randint(-5, 5),
+        )
         for number in chance.sample(range(-count, count), count)
     ]
 
@@ -40,11 +52,9 @@ def brute_force(rows: list[tuple], keyed: bool) -> list[tuple]:
 
 
 def scanned(timeline: Timeline, rows) -> list[tuple]:
-    value = F.col("value")
-    measured = timeline.scan(
-        rows, place=row_number(), total=running_sum(value), high=earlier_max(value), before=previous("id"), after=following("id")
-    )
-    return rows_of(measured.select("id", "place", "total", "high", F.col("before.id").alias("a"), F.col("after.id").alias("b")))
+    totals = timeline.scan(rows, place=row_number(), total=running_sum(F.col("value")), high=earlier_max("value"))
+    measured = timeline.scan(totals, before=previous("id"), after=following("id"))
+    return rows_of(measured, "id", "place", "total", "high", "before", "after")
 
 
 @pytest.mark.parametrize("keyed", [True, False])
@@ -69,10 +79,25 @@ def test_cuts_also_serve_a_subset_that_leaves_blocks_empty(spark, tiny_blocks):
     assert scanned(Timeline(rows, ["key"], ORDER), rows.where("value = 5")) == brute_force(subset, keyed=True)
 
 
+def test_a_null_in_a_neighbour_is_not_taken_for_the_edge_of_a_block(spark, tiny_blocks):
+    values = [None if number % 3 else number for number in range(60)]
+    rows = frame(spark, ROWS, [("hot", 0, number, value) for number, value in enumerate(values)])
+    measured = Timeline(rows, ["key"], ORDER).scan(rows, before=previous("value"), after=following("value"))
+    assert rows_of(measured, "id", "before", "after") == list(zip(range(60), [None, *values], [*values[1:], None]))
+
+
+def test_prepared_rows_give_the_same_result(spark, tiny_blocks):
+    rows = frame(spark, ROWS, random_rows())
+    timeline = Timeline(rows, ["key"], ORDER)
+    assert scanned(timeline, timeline.prepared(rows, "value")) == brute_force(random_rows(), keyed=True)
+
+
 def test_lists_keep_their_order_across_blocks(spark, tiny_blocks):
     rows = frame(spark, ROWS, random_rows())
     lists = Timeline(rows, ["key"], ORDER).lists(rows, "value", "values")
-    assert dict(rows_of(lists)) == {key: [row[3] for row in group] for key, group in in_order(random_rows(), True).items()}
+    assert dict(rows_of(lists)) == {
+        key: [row[3] for row in group] for key, group in in_order(random_rows(), True).items()
+    }
 
 
 def test_a_key_with_all_rows_at_one_time_is_spread_over_tasks(spark):
@@ -81,7 +106,9 @@ def test_a_key_with_all_rows_at_one_time_is_spread_over_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(600_000).select(F.lit("hot").alias("key"), F.lit(0).alias("time"), "id")
     numbered = Timeline(rows, ["key"], ORDER).scan(rows, place=row_number())
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("place") != F.col("id") + 1)).collect()
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.count_if(F.col("place") != F.col("id") + 1)
+    ).collect()
     assert max(task[1] for task in tasks) < 600_000 / 3
     assert sum(task[2] for task in tasks) == 0
 
@@ -94,7 +121,9 @@ def test_first_and_last_rows(spark):
 
 def test_values_at_ranks(spark, tiny_blocks):
     rows = [row for row in random_rows() if row[0]]
-    found = values_at_ranks(frame(spark, ROWS, rows), ["key"], "time", low=lower_middle, high=upper_middle, tail=rank_at_percent(90))
+    found = values_at_ranks(
+        frame(spark, ROWS, rows), ["key"], "time", low=lower_middle, high=upper_middle, tail=rank_at_percent(90)
+    )
     expected = []
     for key, group in in_order(rows, True).items():
         times, size = [row[1] for row in group], len(group)
