@@ -39,6 +39,7 @@ class Deployment:
             on_bad_message=self._monitor.get("on_bad_message", OnBadMessage.QUARANTINE),
             lateness=self._duration("lateness_seconds", ALLOWED_DISORDER),
             forget_after=self._duration("forget_after_seconds", None),
+            log_alerts=self._monitor.get("log_alerts", False),
         )
 
     def events(self) -> DataFrame:

@@ -1,11 +1,11 @@
 """The stay and route logs in batch: rebuilt from the whole archive, or extended day by day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import date_of, minutes_between
+from footfall.functions.clock import DAY, date_of, minutes_between, on_or_after
 from footfall.functions.scans import EVENT_ORDER, identified, is_entry
 from footfall.operators.orderings import by_visitor_in_area, scan_after, scan_before
 from footfall.operators.routes import find_moves
@@ -58,14 +58,15 @@ def close_stays(events: DataFrame, store: ParquetStore, through: date) -> None:
 
 
 def _close_dates(events: DataFrame, store: ParquetStore, done: date, through: date, label: str) -> None:
-    first, last = (F.lit(value.isoformat()).cast("date") for value in (done + timedelta(days=1), through))
+    first = done + DAY
     open_entries = store.table(OPEN_ENTRIES)
-    new = OPEN_ENTRIES.conform(identified(events)).where(date_of("event_time").between(first, last))
+    is_due = on_or_after("event_time", first) & ~on_or_after("event_time", through + DAY)
+    new = OPEN_ENTRIES.conform(identified(events).where(is_due))
     scans = new.unionByName(open_entries.read())
     note = {"through": through.isoformat()}
     neighbours = {**scan_before("action", *EVENT_ORDER), **scan_after("event_time")}
     with cached(by_visitor_in_area(new).scan(scans, **neighbours).select(*SCAN_COLUMNS, *neighbours)) as paired:
-        store.table(STAY_BALANCES).append(_daily_balance(paired).where(F.col("event_date") >= first), label, note)
+        store.table(STAY_BALANCES).append(_daily_balance(paired).where(on_or_after("event_date", first)), label, note)
         store.table(STAYS).append(completed_stays(paired), label)
         open_entries.replace(paired.where(is_entry() & F.col("next_event_time").isNull()), label, note=note)
 

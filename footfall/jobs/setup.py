@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.thresholds import deciding_changes, with_status
 from footfall.schemas import (
+    ALERT_LOG,
     CHECKED_THRESHOLDS,
     CURRENT_ALERTS,
     LIMIT_COLUMNS,
@@ -17,7 +18,7 @@ from footfall.schemas import (
 )
 from footfall.sinks.table import Store
 
-RESULT_TABLES = (OCCUPANCY, TRAFFIC, CURRENT_ALERTS, STAYS, ROUTES, CHECKED_THRESHOLDS)
+RESULT_TABLES = (OCCUPANCY, TRAFFIC, CURRENT_ALERTS, STAYS, ROUTES, ALERT_LOG, CHECKED_THRESHOLDS)
 
 # Deletions are remembered here, so that an older edit that comes later cannot bring an area back.
 LATEST_EDITS = Layout("threshold_edits", THRESHOLD_CHANGES.columns, keys=("area_id",))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import as_seconds, micros_between, moment, whole_units
@@ -13,7 +13,7 @@ from footfall.operators.orderings import by_area, by_visitor_in_area
 from footfall.operators.routes import find_moves
 from footfall.operators.stays import find_stays
 from footfall.operators.thresholds import with_thresholds
-from footfall.operators.timeline import running_sum
+from footfall.operators.timeline import earlier_max, running_sum
 from footfall.session import materialize
 
 
@@ -26,7 +26,7 @@ def inflow_sources(events: DataFrame, thresholds: DataFrame, lead_time: timedelt
     """
     events = located(events)
 
-    def slot_of(time: str):
+    def slot_of(time: str) -> Column:
         return whole_units(moment(datetime.min), time, lead_time)
 
     is_onset = (F.col("previous_visitors") <= warning_limit()) & (F.col("current_visitors") > warning_limit())
@@ -61,15 +61,10 @@ def red_exposure(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     """
     events = located(events)
     timeline = by_area(events)
-    counted = with_thresholds(headcount_per_scan(events, timeline), thresholds)
+    counted = with_thresholds(headcount_per_scan(events, timeline, since=earlier_max("event_time")), thresholds)
     was_red = (F.col("place") > 1) & (level_of("previous_visitors") == RED)
-    is_red = level_of("current_visitors") == RED
-    # Red time so far is the sum of the ends of all red periods, the open one included, less their starts.
-    clock = micros_between(moment(datetime(1970, 1, 1)), "event_time")
-    closed = F.when(is_red & ~was_red, -clock).when(was_red & ~is_red, clock).otherwise(0).cast("decimal(28, 0)")
-    stamped = timeline.scan(counted, closed=running_sum(closed)).withColumn(
-        "red_micros", (F.col("closed") + F.when(is_red, clock).otherwise(0)).cast("bigint")
-    )
+    red_time = F.when(was_red, micros_between("since", "event_time")).otherwise(0)
+    stamped = timeline.scan(counted, red_micros=running_sum(red_time))
     exposure = F.col("exit_red_micros") - F.col("entry_red_micros")
     return (
         find_stays(stamped, by_visitor_in_area(identified(events)), keep=["red_micros"])

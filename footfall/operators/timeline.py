@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.session import materialize
+from footfall.session import cached, materialize
 
 # Fixes the rows per block. Unset, the size follows from the data and the cluster.
 BLOCK_ROWS_SETTING = "spark.footfall.timeline.blockRows"
@@ -28,7 +28,7 @@ MIN_KEY_LIMIT = 10_000
 MAX_KEY_LIMIT = 5_000_000
 MIN_CORES = 8
 BLOCKS_PER_SHARE = 8
-SAMPLES_PER_BLOCK = 32
+SAMPLES_PER_BLOCK = 48
 # Bounds the two tables that are broadcast: the cuts and the block summaries.
 MAX_CUTS = 200_000
 
@@ -111,8 +111,7 @@ class Timeline:
         self.order = list(order)
         tag = uuid.uuid4().hex[:8]
         self._block, self._number = f"_block_{tag}", f"_number_{tag}"
-        block_rows = self._block_rows(rows, at_most)
-        self._cuts, self._most_cuts = self._choose_cuts(rows, block_rows) if block_rows else (None, 0)
+        self._cuts, self._most_cuts = self._plan_cuts(rows, at_most)
 
     @property
     def is_divided(self) -> bool:
@@ -160,12 +159,9 @@ class Timeline:
         """The keys as one value, which is never null and exists even without keys."""
         return F.struct(F.lit(0), *self.keys)
 
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self.keys)
-
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Add each row's block, and the number of its key if that is divided. Other keys get a negative hash."""
-        whole = -1 - F.shiftrightunsigned(self._key_hash(), 1)
+        whole = -1 - F.shiftrightunsigned(F.xxhash64(F.lit(0), *self.keys), 1)
         if not self.is_divided:
             return rows.withColumn(self._block, whole)
 
@@ -204,35 +200,39 @@ class Timeline:
             self._block, *(measure.across(F.col(name), window).alias(name) for name, measure in measures.items())
         )
 
-    def _block_rows(self, rows: DataFrame, at_most: int | None) -> float | None:
-        """The rows per block, or None if no key is oversized."""
+    def _plan_cuts(self, rows: DataFrame, at_most: int | None) -> tuple[DataFrame | None, int]:
+        """The sorted cut positions of each key that is to be divided, and the most that any key has."""
         spark = rows.sparkSession
         fixed_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
         least_limit = fixed_rows or MIN_KEY_LIMIT
         if at_most is not None and at_most <= least_limit:
-            return None
-        fraction = min(1.0, SAMPLES_PER_BLOCK / least_limit)
-        sizes = rows.select(self._key_hash().alias("key")).sample(fraction, _SAMPLE_SEED).groupBy("key").count()
-        total, largest = ((count or 0) / fraction for count in sizes.agg(F.sum("count"), F.max("count")).collect()[0])
+            return None, 0
 
-        share = total / max(MIN_CORES, spark.sparkContext.defaultParallelism)
-        limit = fixed_rows or min(max(share, MIN_KEY_LIMIT), MAX_KEY_LIMIT)
-        return max(fixed_rows or limit / BLOCKS_PER_SHARE, total / MAX_CUTS) if largest > limit else None
-
-    def _choose_cuts(self, rows: DataFrame, block_rows: float) -> tuple[DataFrame, int]:
-        """The sorted cut positions of each key that exceeds a block, and the most that any key has."""
-        fraction = min(1.0, SAMPLES_PER_BLOCK / block_rows)
+        fraction = min(1.0, SAMPLES_PER_BLOCK / least_limit)
+        drawn = rows.select(*self.keys, *self.order).sample(fraction, _SAMPLE_SEED)
+        with cached(drawn) as sample:
+            sizes = sample.groupBy(*self.keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
+            total, largest = ((size or 0) / fraction for size in sizes)
+            share = total / max(MIN_CORES, spark.sparkContext.defaultParallelism)
+            limit = fixed_rows or min(max(share, MIN_KEY_LIMIT), MAX_KEY_LIMIT)
+            if largest <= limit:
+                return None, 0
+            block_rows = max(fixed_rows or limit / BLOCKS_PER_SHARE, total / MAX_CUTS)
+            return self._cut(sample, every=block_rows * fraction)
+
+    def _cut(self, sample: DataFrame, every: float) -> tuple[DataFrame, int]:
+        """Cut each key after `every` so many of its sampled rows. The sample is thinned first, to a bounded size."""
+        fraction = min(1.0, SAMPLES_PER_BLOCK / every)
         cuts = (
-            rows.select(*self.keys, *self.order)
-            .sample(fraction, _SAMPLE_SEED)
+            sample.sample(fraction, _SAMPLE_SEED + 1)
             .select(self._key().alias("_key"), F.struct(*self.order).alias("position"))
             .withColumn("place", F.row_number().over(Window.partitionBy("_key").orderBy("position")))
-            .where(F.col("place") % max(1, round(block_rows * fraction)) == 0)
+            .where(F.col("place") % max(1, round(every * fraction)) == 0)
             .groupBy("_key")
             .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
         )
         # Fetched once, so that retried tasks and every branch of the plan see the same cuts.
         fetched = cuts.toArrow()
         numbered = fetched.append_column(self._number, pa.array(range(fetched.num_rows), pa.int32()))
-        fixed = rows.sparkSession.createDataFrame(numbered, cuts.withColumn(self._number, F.lit(0)).schema)
+        fixed = sample.sparkSession.createDataFrame(numbered, cuts.withColumn(self._number, F.lit(0)).schema)
         return fixed, max(map(len, fetched["_cuts"]), default=0)

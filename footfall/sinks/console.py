@@ -14,3 +14,6 @@ class Console:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self.layout.conform(rows).show(self._rows_shown, truncate=False)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """What has been printed cannot be corrected."""

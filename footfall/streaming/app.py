@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.jobs.setup import create_result_tables
 from footfall.operators.lateness import ALLOWED_DISORDER
-from footfall.schemas import CHECKED_THRESHOLDS, CURRENT_ALERTS, OCCUPANCY, ROUTES, STAYS, TRAFFIC
+from footfall.schemas import ALERT_LOG, CHECKED_THRESHOLDS, CURRENT_ALERTS, OCCUPANCY, ROUTES, STAYS, TRAFFIC
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Store
 from footfall.sources.topic import from_position
@@ -18,7 +18,7 @@ from footfall.streaming.counts import HeadcountJob, alert_view, occupancy_view
 from footfall.streaming.ingest import IngestJob, OnBadMessage
 from footfall.streaming.job import StreamJob
 from footfall.streaming.ordered import OrderedJob
-from footfall.streaming.rules import RouteRule, StayRule
+from footfall.streaming.rules import AlertLogRule, RouteRule, StayRule
 from footfall.streaming.windows import TrafficJob
 
 
@@ -84,6 +84,7 @@ def monitoring_app(
     on_bad_message: OnBadMessage = OnBadMessage.QUARANTINE,
     lateness: timedelta = ALLOWED_DISORDER,
     forget_after: timedelta | None = None,
+    log_alerts: bool = False,
 ) -> TopicApp:
     """Occupancy, alerts, traffic, stays and routes from a stream of messages, written to `results`.
 
@@ -91,16 +92,21 @@ def monitoring_app(
     Stays and routes wait `lateness` for events out of order; later ones are folded in by `finish`,
     while the other tables count them at once. `forget_after` gives up unfinished stays and moves of
     that age, and traffic minutes too, which bounds the state of a job that runs for months.
+    `log_alerts` adds a sixth table, with every change of an area's level.
     """
     create_result_tables(results)
     occupancy = occupancy_view(results.table(OCCUPANCY))
-    alerts = alert_view(results.table(CURRENT_ALERTS), results.table(CHECKED_THRESHOLDS).read)
+    thresholds = results.table(CHECKED_THRESHOLDS).read
+    alerts = alert_view(results.table(CURRENT_ALERTS), thresholds)
     jobs = [
         HeadcountJob(workspace.part("headcounts"), occupancy, alerts),
         TrafficJob(workspace.part("traffic"), results.table(TRAFFIC), lateness=forget_after),
         OrderedJob(workspace.part("stays"), StayRule(forget_after), results.table(STAYS), lateness),
         OrderedJob(workspace.part("routes"), RouteRule(forget_after), results.table(ROUTES), lateness),
     ]
+    if log_alerts:
+        rule = AlertLogRule(thresholds)
+        jobs.append(OrderedJob(workspace.part("alert_log"), rule, results.table(ALERT_LOG), lateness))
     ingest = IngestJob(workspace.part("ingest"), on_bad_message)
     return TopicApp(from_position(messages, start, ingest.workspace.path), ingest, jobs)
 

@@ -1,4 +1,8 @@
-"""Event-time windows under Spark's watermark: minutes, ten-second steps, surges and visits."""
+"""Event-time windows under Spark's watermark: minutes, ten-second steps, surges and visits.
+
+While a job runs, Spark drops scans that come behind its watermark. `finish` makes up for them from
+the archive, so the tables end up as if every scan had come in order, however the input was batched.
+"""
 
 from abc import abstractmethod
 from collections.abc import Callable
@@ -6,6 +10,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from footfall.files import Folder
 from footfall.functions.clock import HOUR, MINUTE, SECOND, duration_text, from_instant, minutes_between, to_instant
@@ -44,86 +49,123 @@ VISITS = Layout(
 _HEARTBEATS = Layout("heartbeats", {"event_time": TIME})
 
 
-def _watermarked(events: DataFrame, lateness: timedelta | None) -> DataFrame:
-    """Add `instant`, the event time in the type that windows and watermarks need."""
-    timed = events.withColumn("instant", to_instant("event_time"))
-    return timed if lateness is None else timed.withWatermark("instant", duration_text(lateness))
-
-
 def _per_period(events: DataFrame, keys: list[str], period: timedelta, *aggregates: Column) -> DataFrame:
     counted = per_period(events, keys, period, *aggregates, time="instant")
     return counted.withColumn("window_end", from_instant("window_end"))
 
 
-class TrafficJob(AggregationJob):
+class WindowJob(AggregationJob):
+    """An aggregation over event time that waits `lateness` for scans out of order; for ever if that is None."""
+
+    def __init__(self, workspace: ParquetStore, table: Table, lateness: timedelta | None):
+        super().__init__(workspace)
+        self._table, self._lateness = table, lateness
+        self._runs: list[StreamingQuery] = []
+
+    def usable(self, events: DataFrame) -> DataFrame:
+        """The events that count."""
+        return located(events)
+
+    @abstractmethod
+    def windows(self, events: DataFrame) -> DataFrame:
+        """The aggregation over the column `instant`, for a stream or a table."""
+
+    @abstractmethod
+    def correct(self, complete: DataFrame) -> None:
+        """Bring the table in line with the `windows` of the whole history."""
+
+    def plan(self, stream: DataFrame) -> DataFrame:
+        return self.windows(self._watermarked(self.usable(stream)))
+
+    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        self._runs.append(super().start(stream, every))
+        return self._runs[-1]
+
+    def finish(self, stream: DataFrame, history: DataFrame) -> None:
+        if self._lateness is not None and not self._has_dropped_nothing():
+            self.correct(self.windows(self._watermarked(self.usable(history))))
+
+    def _watermarked(self, events: DataFrame) -> DataFrame:
+        """Add `instant`, the event time in the type that windows and watermarks need."""
+        timed = events.withColumn("instant", to_instant("event_time"))
+        return timed if self._lateness is None else timed.withWatermark("instant", duration_text(self._lateness))
+
+    def _has_dropped_nothing(self) -> bool:
+        """True only if Spark's reports cover every batch since the first. They do not outlive a restart."""
+        reports = [report for run in self._runs for report in run.recentProgress if "addBatch" in report.durationMs]
+        is_complete = bool(reports) and [report.batchId for report in reports] == list(range(len(reports)))
+        dropped = (state.numRowsDroppedByWatermark for report in reports for state in report.stateOperators)
+        return is_complete and not any(dropped)
+
+
+class TrafficJob(WindowJob):
     """Upserts entries and exits per minute into `table`: per area, or for the park if its key has no area.
 
     A minute appears with its first scan and is corrected until the newest event time is `lateness`
-    past its end. With `lateness=None` no minute ever closes: every late scan counts, and the state
-    keeps one small row per area and minute.
+    past its end. With `lateness=None` no minute ever closes: every late scan counts at once, and the
+    state keeps one small row per area and minute.
     """
 
     output_mode = "update"
     settings = NO_IDLE_BATCHES
 
     def __init__(self, workspace: ParquetStore, table: Table, lateness: timedelta | None = ALLOWED_DISORDER):
-        super().__init__(workspace)
-        self._table, self._lateness = table, lateness
+        super().__init__(workspace, table, lateness)
 
-    def plan(self, stream: DataFrame) -> DataFrame:
+    def windows(self, events: DataFrame) -> DataFrame:
         keys = [key for key in self._table.layout.keys if key != "window_end"]
-        return _per_period(_watermarked(located(stream), self._lateness), keys, MINUTE, *passage_counts())
+        return _per_period(events, keys, MINUTE, *passage_counts())
 
     def publish(self, rows: DataFrame, label: str) -> None:
         self._table.upsert(rows, label)
 
+    def correct(self, complete: DataFrame) -> None:
+        self._table.upsert(self._table.layout.conform(complete).subtract(self._table.read()))
 
-class ClosingWindowJob(AggregationJob):
-    """Appends each window to `log` once, when the watermark has passed its end.
+
+class ClosingWindowJob(WindowJob):
+    """Appends each window to a log once, when the watermark has passed its end.
 
     Only a later event moves the watermark, so the last windows of a day would stay open all night.
     `finish` therefore sends a heartbeat, an event with nothing but a time, down a second stream.
     """
 
-    key: str
+    key = "area_id"
     """The column that windows are kept by. It is null only for heartbeats."""
 
     def __init__(self, workspace: ParquetStore, log: Table, reach: timedelta, lateness: timedelta):
         """`reach` is how far beyond an event its windows can end."""
-        super().__init__(workspace)
-        self._log, self._reach, self._lateness = log, reach, lateness
+        super().__init__(workspace, log, lateness)
+        self._reach = reach
         self._heartbeats = Folder(workspace.spark, f"{workspace.path}/{_HEARTBEATS.name}")
 
-    @abstractmethod
-    def usable(self, events: DataFrame) -> DataFrame:
-        """The events that count."""
-
-    @abstractmethod
-    def windows(self, events: DataFrame) -> DataFrame:
-        """The aggregation over the watermarked column `instant`."""
+    def reported(self, windows: DataFrame) -> DataFrame:
+        """The windows that go to the log."""
+        # Filtered here and not in the plan, where Spark would push the filter below the watermark.
+        return windows.where(F.col(self.key).isNotNull())
 
     def plan(self, stream: DataFrame) -> DataFrame:
         self._heartbeats.create()
         heartbeats = stream_files(stream.sparkSession, self._heartbeats.path, _HEARTBEATS)
-        events = self.usable(stream).unionByName(heartbeats, allowMissingColumns=True)
-        return self.windows(_watermarked(events, self._lateness))
+        return self.windows(self._watermarked(self.usable(stream).unionByName(heartbeats, allowMissingColumns=True)))
 
     def publish(self, rows: DataFrame, label: str) -> None:
-        # Filtered here and not in the plan, where Spark would push the filter below the watermark.
-        self._log.append(rows.where(F.col(self.key).isNotNull()), label)
+        self._table.append(self.reported(rows), label)
+
+    def correct(self, complete: DataFrame) -> None:
+        self._table.replace(self.reported(complete))
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:
         beyond = F.max("event_time") + F.lit(self._reach + self._lateness + SECOND)
         heartbeat = self.usable(history).agg(beyond.alias("event_time")).dropna()
         heartbeat.write.mode("append").parquet(self._heartbeats.path)
         self.catch_up(stream)
+        super().finish(stream, history)
 
 
 class NetChangeJob(ClosingWindowJob):
     """Logs how far each area's balance moved in each short period, as a check on a live feed."""
 
-    key = "area_id"
-
     def __init__(
         self,
         workspace: ParquetStore,
@@ -133,9 +175,6 @@ class NetChangeJob(ClosingWindowJob):
     ):
         super().__init__(workspace, log, period, lateness)
 
-    def usable(self, events: DataFrame) -> DataFrame:
-        return located(events)
-
     def windows(self, events: DataFrame) -> DataFrame:
         return _per_period(events, [self.key], self._reach, F.sum(step()).alias("net_change"))
 
@@ -147,8 +186,6 @@ class SurgeJob(ClosingWindowJob):
     rather than once per overlapping window.
     """
 
-    key = "area_id"
-
     def __init__(
         self,
         workspace: ParquetStore,
@@ -160,9 +197,6 @@ class SurgeJob(ClosingWindowJob):
         super().__init__(workspace, log, minutes * MINUTE, lateness)
         self._thresholds = thresholds
 
-    def usable(self, events: DataFrame) -> DataFrame:
-        return located(events)
-
     def windows(self, events: DataFrame) -> DataFrame:
         minute = duration_text(MINUTE)
         minutes = events.groupBy(self.key, F.window("instant", minute)).agg(*passage_counts())
@@ -170,10 +204,10 @@ class SurgeJob(ClosingWindowJob):
         summed = minutes.groupBy(self.key, sliding).agg(*summed_counts())
         return summed.select(self.key, from_instant("window.end").alias("window_end"), "in_count", "out_count")
 
-    def publish(self, rows: DataFrame, label: str) -> None:
+    def reported(self, windows: DataFrame) -> DataFrame:
         entered, left = F.col("in_count"), F.col("out_count")
         surging = (entered > 0) & (entered - left > F.col("comfort_threshold"))
-        super().publish(with_thresholds(rows, self._thresholds()).where(surging), label)
+        return with_thresholds(super().reported(windows), self._thresholds()).where(surging)
 
 
 class VisitJob(ClosingWindowJob):

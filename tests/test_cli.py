@@ -1,5 +1,6 @@
 """A deployment from setup to nightly reports, through the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,14 @@ import pytest
 from footfall import cli, plans
 from footfall.jobs import dashboard, logs, summaries, traffic
 from footfall.plans import monitoring_sql, occupancy_sql
-from footfall.schemas import STAYS
+from footfall.schemas import ALERT_LOG, STAYS
 from footfall.sinks.parquet import ParquetStore
 from footfall.streaming.app import area_summary
 from tests.odd_tables import AREA_THRESHOLDS
 from tests.support import assert_matches_sql
 
+ROOT = Path(__file__).parent.parent
+
 
 @pytest.fixture(autouse=True)
 def own_session(spark, monkeypatch):
@@ -25,6 +28,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(f"  {name}: " in printed for name in plans.catalogue())
 
 
+def test_every_query_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \|", (ROOT / "docs" / "queries.md").read_text("utf-8"), re.MULTILINE)
+    assert documented == list(plans.catalogue())
+
+
 def test_a_query_writes_its_result(spark, odd_data, tmp_path):
     cli.main(["query", "area_gauge", "--data", str(odd_data), "--output", str(tmp_path / "gauges")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gauges")), odd_data, occupancy_sql.AREA_GAUGE)
@@ -38,6 +46,7 @@ def test_a_deployment(spark, odd_data, tmp_path: Path):
         reports = "{tmp_path}/reports"
         source.landed = "{odd_data}/visitor_messages.parquet"
         source.files_per_batch = 1
+        monitor.log_alerts = true
         results.path = "{tmp_path}/results"
         """
     )
@@ -50,6 +59,8 @@ def test_a_deployment(spark, odd_data, tmp_path: Path):
     cli.main(["setup", str(settings), "--thresholds", str(limits)])
     cli.main(["monitor", str(settings), "--finish"])
     assert_matches_sql(area_summary(results), odd_data, monitoring_sql.MONITORING_APP)
+    alert_log = results.table(ALERT_LOG).read().withColumnRenamed("event_id", "message_id")
+    assert_matches_sql(alert_log, odd_data, monitoring_sql.ALERT_LOG_JOB)
 
     cli.main(["sql", str(settings), "SELECT * FROM visitor_route_log", "--output", str(tmp_path / "routes")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "routes")), odd_data, monitoring_sql.ROUTE_LOG_JOB)

@@ -30,16 +30,16 @@ class Scenario:
     """The job, from its store and a function that reads the thresholds."""
     output: Layout
     sql: str
-    drops_late_events: bool = False
-    """Such a job is given its events in time order; the others get them as they arrived, days late included."""
+    has_watermark: bool = False
+    """Such a job is also tried in time order, where it must be right without any correction at the end."""
 
 
 def ordered(rule: Callable, output: Layout, sql: str) -> Scenario:
     return Scenario(lambda store, thresholds: OrderedJob(store, rule(thresholds), store.table(output)), output, sql)
 
 
-def writing(job: type[StreamJob], output: Layout, sql: str, drops_late_events: bool = False, **options) -> Scenario:
-    return Scenario(lambda store, _: job(store, store.table(output), **options), output, sql, drops_late_events)
+def writing(job: type[StreamJob], output: Layout, sql: str, has_watermark: bool = False, **options) -> Scenario:
+    return Scenario(lambda store, _: job(store, store.table(output), **options), output, sql, has_watermark)
 
 
 def headcounts(store: ParquetStore, thresholds: Callable[[], DataFrame]) -> StreamJob:
@@ -67,17 +67,17 @@ SCENARIOS = {
         counts.ACTIVE_TOTAL,
         live_sql.PARK_ACTIVE_VISITORS,
     ),
-    "traffic": writing(windows.TrafficJob, TRAFFIC, traffic_sql.AREA_TRAFFIC_PER_MINUTE, drops_late_events=True),
+    "traffic": writing(windows.TrafficJob, TRAFFIC, traffic_sql.AREA_TRAFFIC_PER_MINUTE, has_watermark=True),
     "traffic without closing": writing(windows.TrafficJob, TRAFFIC, traffic_sql.AREA_TRAFFIC_PER_MINUTE, lateness=None),
     "net change": writing(
-        windows.NetChangeJob, windows.NET_CHANGES, traffic_sql.AREA_NET_FLOW_10S, drops_late_events=True
+        windows.NetChangeJob, windows.NET_CHANGES, traffic_sql.AREA_NET_FLOW_10S, has_watermark=True
     ),
-    "visits": writing(windows.VisitJob, windows.VISITS, live_sql.VISIT_SESSIONS_STREAM, drops_late_events=True),
+    "visits": writing(windows.VisitJob, windows.VISITS, live_sql.VISIT_SESSIONS_STREAM, has_watermark=True),
     "surges": Scenario(
         lambda store, thresholds: windows.SurgeJob(store, store.table(windows.SURGES), thresholds),
         windows.SURGES,
         live_sql.INFLOW_SURGE_STREAM,
-        drops_late_events=True,
+        has_watermark=True,
     ),
     "stays": ordered(lambda _: rules.StayRule(), STAYS, journeys_sql.VISITOR_STAY_DURATION),
     "routes": ordered(lambda _: rules.RouteRule(), ROUTES, journeys_sql.VISITOR_ROUTE_LOG),
@@ -93,22 +93,26 @@ SCENARIOS = {
     "strict traffic": writing(strict.StrictTrafficJob, strict.STRICT_TRAFFIC, live_sql.TRAFFIC_LATE_DROP_STREAM),
     "strict stays": writing(strict.StrictStayJob, strict.STRICT_STAYS, live_sql.STAYS_LATE_DROP_STREAM),
 }
+CASES = [
+    *((name, "arrived_at") for name in SCENARIOS),
+    *((name, "event_time") for name, scenario in SCENARIOS.items() if scenario.has_watermark),
+]
 
 
-def deliveries(scenario: Scenario) -> list[list[tuple]]:
-    """Three parts, each cut in the middle of a day."""
-    time = 1 if scenario.drops_late_events else 5
+def deliveries(order: str) -> list[list[tuple]]:
+    """Three parts, each cut in the middle of a day. In order of arrival, some scans are days late."""
+    time = list(EVENTS.columns).index(order)
     events = sorted(odd_events(), key=lambda row: (row[time] or row[5], row[0]))
     first, second = len(events) * 5 // 14, len(events) * 9 // 14
     return [events[:first], events[first:second], events[second:]]
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def outcomes(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected scenarios, run side by side."""
 
-    def run(scenario: Scenario, folder: Path) -> pa.Table:
-        session = spark.newSession()
+    def run(folder: Path, name: str, order: str) -> pa.Table:
+        scenario, session = SCENARIOS[name], spark.newSession()
         (landing := folder / "landing").mkdir()
 
         def job(store_class: type[ParquetStore]) -> StreamJob:
@@ -117,23 +121,26 @@ def outcomes(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[str, F
             )
 
         stream = stream_files(session, str(landing), EVENTS)
-        for number, delivery in enumerate(deliveries(scenario)):
+        for number, delivery in enumerate(deliveries(order)):
             pq.write_table(arrow_table(EVENTS, delivery), landing / f"{number}.parquet")
             if number == 1:
                 assert until_it_succeeds(lambda: job(CrashingStore).catch_up(stream)) > 0
             else:
                 job(ParquetStore).catch_up(stream)
-        job(ParquetStore).finish(stream, session.read.parquet(str(landing)))
+        last = job(ParquetStore)
+        if order == "event_time":
+            last.correct = lambda complete: None
+        last.finish(stream, session.read.parquet(str(landing)))
         return ParquetStore(
             session, str(folder / "store")
         ).table(scenario.output).read().drop("last_alert_time").toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(run, SCENARIOS[name], tmp_path_factory.mktemp("recovery")) for name in selected}
+    yield {(case["name"], case["order"]): pool.submit(run, tmp_path_factory.mktemp("job"), **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SCENARIOS)
-def test_restarts_and_crashes_do_not_change_the_result(outcomes, odd_data, name):
-    assert_matches_sql(outcomes[name].result(), odd_data, SCENARIOS[name].sql)
+@pytest.mark.parametrize(("name", "order"), CASES)
+def test_restarts_and_crashes_do_not_change_the_result(outcomes, odd_data, name, order):
+    assert_matches_sql(outcomes[name, order].result(), odd_data, SCENARIOS[name].sql)

@@ -102,6 +102,23 @@ def test_a_minute_closes_five_seconds_after_its_end(store, feed):
     feed.run(job, (66, "a", "in", "u"))
     feed.run(job, (1, "a", "in", "too late"))
     assert rows_of(table.read()) == [("a", at(60), 1, 1), ("a", at(120), 3, 0)]
+    feed.finish(job)
+    assert rows_of(table.read()) == [("a", at(60), 2, 1), ("a", at(120), 3, 0)]
+
+
+def test_a_job_that_dropped_nothing_does_not_read_its_history_again(store, feed):
+    job = windows.TrafficJob(store, store.table(TRAFFIC))
+    feed.run(job, (70, "a", "in", "u"), (0, "a", "in", "u"))
+    job.catch_up(feed.stream)
+    job.finish(feed.stream, history=None)
+
+
+def test_a_scan_from_before_1970_is_counted_in_the_end(store, feed):
+    table, sixty_years = store.table(TRAFFIC), 60 * 365 * 86_400
+    job = windows.TrafficJob(store, table)
+    feed.run(job, (-sixty_years, "a", "in", "u"))
+    feed.finish(job)
+    assert rows_of(table.read()) == [("a", at(60 - sixty_years), 1, 0)]
 
 
 def test_a_window_is_logged_once_it_has_closed_and_the_job_goes_on_after_finishing(store, feed):
