@@ -101,6 +101,11 @@ def backfill(arguments: argparse.Namespace) -> None:
     logs.backfill_routes(deployment.events(), deployment.results)
 
 
+def replay(arguments: argparse.Namespace) -> None:
+    """Archive the quarantined messages whose time can be repaired. The monitor then counts them as late scans."""
+    Deployment(build_session(), arguments.settings).ingest.replay()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Visitor-flow monitoring and analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -128,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     night.add_argument("--through", required=True, type=date.fromisoformat, help="the last date, as YYYY-MM-DD")
     night.add_argument("--since", type=date.fromisoformat, help="keep the reports and sketches of earlier dates")
     command("backfill", backfill)
+    command("replay", replay)
     statement = command("sql", run_sql)
     statement.add_argument("statement", help="a Spark SQL query")
     statement.add_argument("--output", help=OUTPUT_HELP)

@@ -27,6 +27,7 @@ class Deployment:
         self._source, self._monitor = settings.get("source", {}), settings.get("monitor", {})
         self.workspace = ParquetStore(spark, settings["workspace"])
         self.reports = ParquetStore(spark, settings.get("reports", self.workspace.part("reports").path))
+        self.ingest = IngestJob(self.workspace.part("ingest"))
         self.results = self._store(settings["results"])
         self.every = self._duration("every_seconds", timedelta(seconds=10))
 
@@ -44,12 +45,11 @@ class Deployment:
 
     def events(self) -> DataFrame:
         """The event archive that the application has written."""
-        return IngestJob(self.workspace.part("ingest")).archive.read()
+        return self.ingest.archive.read()
 
     def create_views(self) -> None:
         """Make the result tables, `visitor_events` and `quarantine` available to Spark SQL, as they are now."""
-        ingest = IngestJob(self.workspace.part("ingest"))
-        for table in (ingest.archive, ingest.quarantine, *map(self.results.table, RESULT_TABLES)):
+        for table in (self.ingest.archive, self.ingest.quarantine, *map(self.results.table, RESULT_TABLES)):
             table.read().createOrReplaceTempView(table.layout.name)
 
     def _store(self, results: dict) -> Store:

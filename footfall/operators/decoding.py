@@ -8,6 +8,7 @@ times as much. Both ways give the same event.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import from_instant
 from footfall.schemas import EVENTS, MESSAGES, QUARANTINE
 
 NOT_JSON_OBJECT = "not_json_object"
@@ -101,10 +102,36 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return QUARANTINE.conform(decoded.where(F.col("reason").isNotNull()))
 
 
-def payload() -> Column:
-    """A scan as readers send it, for publishing archived scans to a topic again. Null fields are left out."""
+def _written_time(time: Column) -> Column:
     # Formatting functions would pass the time through the session's zone; its plain text does not.
-    text = F.col("event_time").cast("string")
+    text = time.cast("string")
     millis = F.rpad(F.substring(text, 21, 3), 3, "0")
-    time = F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis)
-    return F.to_json(F.struct(time.alias("event_time"), *FIELDS[1:]), {"ignoreNullFields": "true"})
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."), millis)
+
+
+def payload() -> Column:
+    """A scan as readers send it, for publishing archived scans to a topic again. Null fields are left out."""
+    time = _written_time(F.col("event_time")).alias("event_time")
+    return F.to_json(F.struct(time, *FIELDS[1:]), {"ignoreNullFields": "true"})
+
+
+def with_repaired_times(quarantined: DataFrame) -> DataFrame:
+    """Messages whose time is clear but in the wrong form, with their payloads rewritten in the right one.
+
+    These are times with a space for the T, times with an offset, and seconds or milliseconds since 1970.
+    """
+    written = F.col("fields.event_time")
+    clock_time = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
+    time = (
+        F.when(written.rlike(clock_time + r"\z"), written.try_cast("timestamp_ntz"))
+        .when(written.rlike(clock_time + r"(Z|[+-]\d\d:\d\d)\z"), from_instant(written.try_cast("timestamp")))
+        .when(written.rlike(r"\A\d{10}\z"), from_instant(F.timestamp_seconds(written.try_cast("bigint"))))
+        .when(written.rlike(r"\A\d{13}\z"), from_instant(F.timestamp_millis(written.try_cast("bigint"))))
+    )
+    return (
+        _with_fields(quarantined.where(F.col("reason") == BAD_EVENT_TIME))
+        .withColumns({"event_time": time, **{name: _text(name) for name in FIELDS[1:]}})
+        .where(F.col("event_time").isNotNull())
+        .withColumn("payload", payload())
+        .select(*MESSAGES.columns)
+    )

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, MINUTE, date_of, floor_time, minutes_between
+from footfall.functions.clock import HOUR, MINUTE, as_seconds, date_of, floor_time, micros_between, minutes_between
 from footfall.functions.names import comparable_name
 from footfall.functions.scans import ARRIVAL_ORDER, SCAN_IDENTITY, having, is_entry, is_exit, located
 from footfall.operators.ranking import first_rows
@@ -129,6 +129,28 @@ def silent_gaps(events: DataFrame, at_least: timedelta = HOUR) -> DataFrame:
     )
 
 
+def timing_faults(events: DataFrame, tolerance: timedelta = MINUTE, min_scans: int = 3) -> DataFrame:
+    """Quarter hours in which most of an area's scans, and at least `min_scans`, were off by more than `tolerance`.
+
+    Scans dated after their arrival show a `clock_ahead`, which pushes the watermark forward and makes
+    all other readers late. Scans that arrive long after their time show a reader that was `offline`.
+    """
+    delay = F.col("arrived_at") - F.col("event_time")
+    fault = F.when(delay < F.lit(-tolerance), "clock_ahead").when(delay > F.lit(tolerance), "offline")
+    period = floor_time("event_time", 15 * MINUTE).alias("period_start")
+    affected = F.col("affected_scans")
+    return (
+        located(events)
+        .groupBy("area_id", period, fault.alias("fault"))
+        .agg(
+            F.count("*").alias("affected_scans"),
+            as_seconds(F.avg(micros_between("event_time", "arrived_at"))).alias("avg_delay_seconds"),
+        )
+        .withColumn("scans", F.sum(affected).over(Window.partitionBy("area_id", "period_start")))
+        .where(F.col("fault").isNotNull() & (affected >= min_scans) & (affected * 2 > F.col("scans")))
+    )
+
+
 def unknown_areas(events: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Area ids without thresholds, with the known id that differs only in spaces, case or accent encoding."""
     seen = (

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.setup import load_thresholds
 from footfall.operators.decoding import FIELDS, decode, rejected
-from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, MESSAGES, OCCUPANCY, QUARANTINE, ROUTES, STAYS, TRAFFIC, Layout
-from footfall.sinks.archive import Archive
+from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, MESSAGES, OCCUPANCY, ROUTES, STAYS, TRAFFIC, Layout
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Table
 from footfall.sinks.topic import as_topic
@@ -46,20 +45,36 @@ def _logged(spark: SparkSession, data_dir: str, rule: Rule, layout: Layout) -> D
     return log.read()
 
 
+def _archived(job: IngestJob) -> DataFrame:
+    return job.archive.read().select(F.col("event_id").alias("message_id"), *FIELDS)
+
+
+def _with_quarantine_only(spark: SparkSession, data_dir: str) -> IngestJob:
+    job = IngestJob(ParquetStore.scratch(spark, "quarantine"))
+    job.quarantine.add(rejected(decode(read_messages(spark, data_dir))).distinct())
+    return job
+
+
 def ingest_visitor_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive each acceptable message once, by event date, and quarantine the others."""
     job = IngestJob(ParquetStore.scratch(spark, "ingest"))
     job.catch_up(stream_table(spark, data_dir, MESSAGES))
-    return job.archive.read().select(F.col("event_id").alias("message_id"), *FIELDS)
+    return _archived(job)
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that cannot become events, unchanged and with the reason, for repair and replay."""
-    quarantine = Archive(spark, ParquetStore.scratch(spark, "quarantine").path, QUARANTINE)
-    quarantine.add(rejected(decode(read_messages(spark, data_dir))).distinct())
+    quarantine = _with_quarantine_only(spark, data_dir).quarantine
     return quarantine.read().select("message_id", "topic_partition", "topic_offset", "reason", "payload")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the scans that were quarantined only for the form of their time, and archive them."""
+    job = _with_quarantine_only(spark, data_dir)
+    job.replay()
+    return _archived(job)
+
+
 def replay_events_as_messages(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
     """Turn the event archive back into topic messages, so that the live jobs can be rehearsed on real days."""
     return as_topic(read_events(spark, data_dir), partitions)

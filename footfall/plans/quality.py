@@ -41,6 +41,11 @@ def silent_area_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.silent_gaps(read_events(spark, data_dir))
 
 
+def reader_timing_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When an area's reader had its clock ahead or was offline and uploaded later, so that it can be serviced."""
+    return quality.timing_faults(read_events(spark, data_dir))
+
+
 def unknown_area_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area ids that have no thresholds and so escape alerts, with the area that was probably meant."""
     return quality.unknown_areas(read_events(spark, data_dir), read_area_thresholds(spark, data_dir))

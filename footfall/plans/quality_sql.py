@@ -75,6 +75,18 @@ gaps AS (
 SELECT gaps.*, date_sub('minute', gap_start, gap_end) AS gap_minutes, count(*) AS park_rows
 FROM gaps JOIN located ON event_time > gap_start AND event_time < gap_end GROUP BY ALL"""
 
+READER_TIMING_FAULTS = f"""
+WITH {sql.ARCHIVE}, {sql.LOCATED},
+delays AS (
+    SELECT area_id, time_bucket(INTERVAL 15 MINUTE, event_time) AS period_start,
+           date_sub('microsecond', event_time, arrived_at) / 1e6 AS seconds,
+           count(*) OVER (PARTITION BY area_id, time_bucket(INTERVAL 15 MINUTE, event_time)) AS all_scans
+    FROM located
+)
+SELECT area_id, period_start, CASE WHEN seconds < 0 THEN 'clock_ahead' ELSE 'offline' END AS fault,
+       count(*) AS affected_scans, avg(seconds) AS avg_delay_seconds, all_scans AS scans
+FROM delays WHERE abs(seconds) > 60 GROUP BY ALL HAVING count(*) >= 3 AND 2 * count(*) > all_scans"""
+
 UNKNOWN_AREA_IDS = """
 WITH unknown AS (
     SELECT area_id, count(*) AS event_rows, min(event_time) AS first_seen, max(event_time) AS last_seen

@@ -1,6 +1,6 @@
 """An insert-only Parquet table, organised by date, that stores each row once."""
 
-import uuid
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ class Archive:
 
     def read(self) -> DataFrame:
         """All rows. The date column of the folders follows the layout's columns, for pruning."""
-        return self._scan([self._folder.path]).drop("load_id")
+        return self._scan([self._folder.path])
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         return stream_files(self._spark, self._folder.path, self.layout, files_per_batch)
@@ -36,16 +36,10 @@ class Archive:
     def add(self, rows: DataFrame) -> None:
         """Store those of `rows` that are new. `rows` must hold no copies among themselves."""
         rows = self.layout.with_folder_column(self.layout.conform(rows))
-        # Dynamic mode stages each job apart, so files of a crashed job are never committed by a later
-        # one. Under a fresh `load_id` there is nothing to overwrite.
-        (
-            self._not_yet_stored(rows)
-            .withColumn("load_id", F.lit(uuid.uuid4().hex))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.layout.folder_column, "load_id")
-            .parquet(self._folder.path)
-        )
+        # Hadoop stages an append under this number and then commits all that it finds there. With the
+        # default of 0, that would include the files of a job that crashed.
+        writer = self._not_yet_stored(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self._folder.path, mode="append", partitionBy=self.layout.folder_column)
 
     def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
         stored_dates = self._folder.names()
@@ -62,5 +56,5 @@ class Archive:
         return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self.layout.stored_ddl}, load_id string")
+        reader = self._spark.read.schema(self.layout.stored_ddl)
         return reader.option("basePath", self._folder.path).parquet(*folders)

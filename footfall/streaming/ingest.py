@@ -1,12 +1,13 @@
 """From the topic to the event archive, which all other jobs then follow."""
 
+from collections.abc import Callable
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.scans import SCAN_IDENTITY, located
-from footfall.operators.decoding import accepted, decode, rejected
+from footfall.operators.decoding import accepted, decode, rejected, with_repaired_times
 from footfall.operators.quality import first_copies
 from footfall.schemas import EVENTS, MESSAGES, QUARANTINE
 from footfall.session import cached
@@ -47,6 +48,14 @@ class IngestJob(StreamJob):
             if self._on_bad_message is OnBadMessage.QUARANTINE:
                 self.quarantine.add(rejected(decoded))
 
+    def replay(self, repair: Callable[[DataFrame], DataFrame] = with_repaired_times) -> None:
+        """Archive the quarantined messages that are acceptable after `repair`. Run it while the job is stopped.
+
+        The other jobs see them as late scans. The quarantine keeps the originals, and a second replay adds nothing.
+        """
+        with cached(accepted(decode(repair(self.quarantine.read())))) as recovered:
+            self.archive.add(recovered)
+
 
 class ResendFilterJob(StreamJob):
     """Keeps the first copy of each scan in `cleaned`.

@@ -91,6 +91,9 @@ def odd_events(seed: int = 1, journeys_per_day: int = 18) -> list[tuple]:
                 companion = f"user-{chance.randrange(40)}"
                 journey += [(*scan[:3], companion) for scan in journey]
             scans += [(scan[0], received) for scan in journey for received in _damaged(chance, scan)]
+    # A reader whose clock runs five minutes ahead for a while.
+    early = (DAY_STARTS[3] - timedelta(minutes=minutes) for minutes in (1, 2, 3, 4, 5, 6))
+    scans += [(time - timedelta(minutes=5), (time, "kiosk", "in", None)) for time in early]
     ids = chance.sample(range(-100, 10 * len(scans)), len(scans))
     return [
         (number, *scan, sent + timedelta(seconds=chance.choice(DELAYS))) for number, (sent, scan) in zip(ids, scans)

@@ -226,6 +226,21 @@ def test_ingest_stores_each_message_once_even_without_its_checkpoint(spark, stor
     assert rows_of(job.quarantine.read(), *MESSAGES.columns, "reason") == [(*BROKEN, "not_json_object")]
 
 
+def test_a_replay_archives_the_messages_with_a_clear_time_once(store, topic):
+    clear = ["2025-09-20 10:00:01", "2025-09-20T18:00:01.0009+08:00", "2025-09-20 10:00:01Z", 1758362401, 1758362401000]
+    unclear = ["2025-09-31T10:00:01", "2025-09-20T10:00:01+99:00", "20.9.2025 10:00", 17583624, 10**30, None]
+    payloads = (json.dumps({"event_time": time, "area_id": "a", "user_id": 7}) for time in (*clear, *unclear))
+    topic.deliver([*((number, 0, number, at(5), payload) for number, payload in enumerate(payloads)), BROKEN])
+    job = IngestJob(store)
+    job.catch_up(topic.stream)
+    for _ in range(2):
+        job.replay()
+    assert rows_of(job.archive.read(), *EVENTS.columns) == [
+        (number, at(1), "a", None, "7", at(5)) for number in range(5)
+    ]
+    assert job.quarantine.read().count() == len(clear) + len(unclear) + 1
+
+
 def test_bad_messages_can_fail_the_job_or_be_dropped(store, topic):
     topic.deliver([message(1, 0, "a", "in", "u"), BROKEN])
     with pytest.raises(StreamingQueryException, match="message 99: not_json_object"):

@@ -159,6 +159,15 @@ def test_an_archive_takes_only_rows_that_it_lacks(spark, tmp_path):
     assert len(list(tmp_path.glob("event_date=*"))) == 3
 
 
+def test_an_archive_does_not_adopt_the_files_of_a_crashed_write(spark, tmp_path):
+    rows = frame(spark, EVENTS, event_rows([(0, "a", "in", "u")]))
+    # Where a job leaves the output of a finished task if it dies before its commit.
+    EVENTS.with_folder_column(rows).write.partitionBy("event_date").parquet(str(tmp_path / "_temporary/0/task_1"))
+    archive = Archive(spark, str(tmp_path), EVENTS)
+    archive.add(rows)
+    assert archive.read().count() == 1
+
+
 def test_the_console_prints_rows(spark, capsys):
     Console(OCCUPANCY).append(frame(spark, OCCUPANCY, [("gate", 7)]))
     assert "|gate   |7" in capsys.readouterr().out
