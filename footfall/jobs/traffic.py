@@ -41,7 +41,8 @@ def load_traffic(events: DataFrame, table: Table, through: date | None = None) -
         arrivals = arrivals.where(on_or_after("arrived_at", loaded + DAY))
     if through:
         arrivals = arrivals.where(~on_or_after("arrived_at", through + DAY))
-    totals = materialize(_totals_after_each_load(arrivals, stored).sortWithinPartitions("last_load"))
+    totals = _totals_after_each_load(arrivals, stored)
+    totals = materialize(totals.hint("rebalance", "last_load").sortWithinPartitions("last_load"))
     for (load_date,) in sorted(totals.select("last_load").distinct().collect()):
         table.upsert(totals.where(F.col("last_load") == load_date), f"load-{load_date}")
 

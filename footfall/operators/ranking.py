@@ -46,7 +46,7 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, **ranks: C
     per distinct value, and the counts are accumulated on a `Timeline`. Keys must not be null.
     """
     counts = materialize(rows.groupBy(*keys, value).count())
-    sizes = counts.groupBy(*keys).agg(F.sum("count").alias("size"))
+    sizes = materialize(counts.groupBy(*keys).agg(F.sum("count").alias("size")))
     ranked = Timeline(counts, keys, [value]).scan(counts, reached=running_sum(F.col("count"))).join(sizes, list(keys))
     found = (
         F.min(F.when(F.col("reached") >= rank(F.col("size")), F.col(value))).alias(name) for name, rank in ranks.items()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import MICROSECOND, moment
+from footfall.functions.clock import DAY, MICROSECOND, moment, on_or_after
 from footfall.operators.lateness import ALLOWED_DISORDER
 from footfall.schemas import EVENT_COLUMNS, Layout
 from footfall.session import cached, materialize
@@ -47,6 +47,8 @@ class Rule(ABC):
     """A column of the events, the findings and the carry whose values do not affect each other."""
     clock = "event_time"
     """The column that puts events in order."""
+    patience: timedelta | None = None
+    """How long an event can affect later findings; None if there is no limit."""
 
     @abstractmethod
     def usable(self, events: DataFrame) -> DataFrame:
@@ -138,6 +140,8 @@ class OrderedJob(StreamJob):
     def _fold_in_late(self, history: DataFrame, earliest: datetime) -> None:
         """Work out anew the visitors or areas that had late events, and correct the log from the `earliest` on."""
         spark = self.workspace.spark
+        if self._rule.patience and self._log.layout.split_by:
+            history = history.where(on_or_after("event_time", earliest.date() - self._rule.patience - DAY))
         affected = materialize(self.late.read().select(self._rule.subject).distinct())
         events = materialize(self.plan(history).join(affected, self._rule.subject, "left_semi"))
         outcome = self._rule.advance(self._rule.carry.empty(spark), events, self._position()[1])

@@ -148,9 +148,10 @@ def test_stays_wait_five_seconds_and_later_scans_are_folded_in_at_the_end(store,
     assert rows_of(job.late.read()) == []
 
 
-def test_folding_in_a_late_scan_rewrites_only_the_dates_from_its_own(store, feed):
+@pytest.mark.parametrize("patience", [None, timedelta(seconds=86_330)])
+def test_folding_in_a_late_scan_rewrites_only_the_dates_from_its_own(store, feed, patience):
     log, day = store.table(STAYS), 86_400
-    job = OrderedJob(store, rules.StayRule(), log)
+    job = OrderedJob(store, rules.StayRule(patience), log)
     feed.run(job, (0, "a", "in", "u"), (60, "a", "out", "u"), (70, "a", "in", "u"), (day + 99, "a", "in", "v"))
     feed.run(job, (day, "a", "out", "u"))
     feed.finish(job)
