@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can read (HDFS, object stores, local)."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_class(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,18 +21,16 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._root)
 
-    def exists(self, name: str = ".") -> bool:
+    def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
     def is_file(self) -> bool:
         return self._fs.isFile(self._root)
 
-    def names(self) -> list[str]:
-        """Visible entries in name order; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self) -> Iterator[str]:
+        """Visible entries in descending order, fetched from the JVM as needed; none if the folder is missing."""
+        for status in reversed(self._fs.globStatus(self._child("[!._]*"))):
+            yield status.getPath().getName()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -10,10 +10,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import SECOND, as_seconds, micros_between, minute_end, moment
-from footfall.functions.scans import having, located
+from footfall.functions.clock import (
+    MINUTE,
+    SECOND,
+    as_seconds,
+    floor_time,
+    micros_between,
+    minute_end,
+    minutes_between,
+    moment,
+)
+from footfall.functions.scans import ARRIVAL_ORDER, having, located
 from footfall.operators.orderings import by_arrival
-from footfall.operators.timeline import earlier_max
+from footfall.operators.timeline import Timeline, earlier_max, running_min
+from footfall.session import materialize
 
 ALLOWED_DISORDER = timedelta(seconds=5)
 TRIAL_DELAYS = (0, 1, 5, 30, 60, 300, 3600)
@@ -39,6 +49,33 @@ def missed_its_minute(delay: timedelta) -> Column:
     return F.coalesce(minute_end("event_time") <= watermark(delay), F.lit(False))
 
 
+def _minute_closings(events: DataFrame, delay: timedelta) -> DataFrame:
+    """(window_end, closed_by): the place in arrival order of the first scan that is `delay` past the minute's end."""
+    own, passed = minute_end("event_time"), floor_time(F.col("event_time") - F.lit(delay), MINUTE)
+    minutes = materialize(
+        events.groupBy(own.alias("own"), passed.alias("passed"))
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
+        .withColumn("window_end", F.explode(F.array("own", "passed")))
+        .groupBy("window_end")
+        .agg(F.min(F.when(F.col("window_end") == F.col("passed"), F.col("arrival"))).alias("first_to_pass"))
+    )
+    # A scan that closes a minute closes all earlier ones too.
+    minutes = minutes.withColumn("latest_first", minutes_between("window_end", moment(datetime.max)))
+    closings = Timeline(minutes, [], ["latest_first"]).scan(minutes, closed_by=running_min("first_to_pass"))
+    return materialize(closings.select("window_end", "closed_by"))
+
+
+def with_minute_closed(events: DataFrame, delay: timedelta, already_seen: datetime | None = None) -> DataFrame:
+    """Add `minute_closed`, which says the same as `missed_its_minute` but needs no sort of the scans."""
+    closed_before = minute_end("event_time") + F.lit(delay) <= moment(already_seen)
+    is_closed = (closed_before | (F.col("closed_by") < F.struct(*ARRIVAL_ORDER))).eqNullSafe(True)
+    return (
+        events.withColumn("window_end", minute_end("event_time"))
+        .join(_minute_closings(events, delay), "window_end")
+        .select(*events.columns, is_closed.alias("minute_closed"))
+    )
+
+
 def late_events(events: DataFrame, delay: timedelta = ALLOWED_DISORDER) -> DataFrame:
     """Scans that arrived behind the watermark: by how much, and whether their minute had closed."""
     return (

@@ -71,6 +71,15 @@ def row_number() -> Measure:
     return running_sum(F.lit(1))
 
 
+def running_min(column: str) -> Measure:
+    """The least value of `column` up to and including the row."""
+    return Measure(
+        summary=lambda position: F.min(column),
+        across=lambda summary, window: F.min(summary).over(_before(window)),
+        within=lambda window, other: F.least(F.min(column).over(_so_far(window)), other),
+    )
+
+
 def earlier_max(column: str) -> Measure:
     """The greatest value of `column` before the row; null for the first."""
     return Measure(

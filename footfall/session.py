@@ -9,7 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Cached frames last for a few writes only; encoding their columns would cost more than it saves.
+PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 DEFAULT_SETTINGS = {
+    **PLAIN_CACHE,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

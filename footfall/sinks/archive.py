@@ -42,13 +42,13 @@ class Archive:
         writer.parquet(self._folder.path, mode="append", partitionBy=self.layout.folder_column)
 
     def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
-        stored_dates = self._folder.names()
+        stored_dates = set(self._folder.names())
         if not stored_dates:
             return rows
         leading, date_column = self._identity[0], self.layout.folder_column
         dates = F.collect_set(F.col(date_column).cast("string"))
         touched, least, greatest = rows.agg(dates, F.min(leading), F.max(leading)).collect()[0]
-        names = {f"{date_column}={date}" for date in touched}.intersection(stored_dates)
+        names = {f"{date_column}={date}" for date in touched} & stored_dates
         if not names:
             return rows
         bounds = (F.lit(str(value)).cast(self.layout.columns[leading]) for value in (least, greatest))

@@ -7,7 +7,9 @@ overwritten in place.
 
 import json
 import uuid
+from collections.abc import Iterator
 from datetime import date
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,8 @@ from footfall.sinks.table import DELETED, as_changes
 MAX_UPSERTS = 16
 # Replaced content stays readable until this many newer versions exist.
 VERSIONS_KEPT = 3
+# Only a job's last write can come again, so this many labels are ample to recognise a repeat.
+LABELS_CHECKED = 8
 
 _WHOLE, _PART = "whole", "part"
 
@@ -41,6 +45,15 @@ class _Commit(NamedTuple):
     def folder(self) -> str:
         return f"write_id={self.write_id}"
 
+    @property
+    def number(self) -> int:
+        return int(self.write_id.partition("-")[0])
+
+    @property
+    def page(self) -> str:
+        """Commits are filed by the thousand, so that finding the latest costs the same however many there are."""
+        return f"{self.number // 1000:07}"
+
 
 class ParquetTable:
     """A `Table` in a folder. A write can also leave a small `note`, such as a job's position."""
@@ -49,20 +62,19 @@ class ParquetTable:
         self.layout = layout
         self._spark = spark
         self._root = Folder(spark, path)
-        self._log = Folder(spark, f"{self._root.path}/_commits")
         self._written_here: set[_Commit] = set()
 
     def create(self) -> None:
-        if not self._commits():
+        if not self._latest():
             self.replace(self.layout.empty(self._spark))
 
     def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._commits())
+        return any(commit.label == label for commit in islice(self._commits(), LABELS_CHECKED))
 
     def note(self) -> dict:
         """The note of the latest write; empty if there is none."""
-        commits = self._commits()
-        return json.loads(self._log.read_text(commits[-1].name)) if commits else {}
+        latest = self._latest()
+        return json.loads(self._log(latest.page).read_text(latest.name)) if latest else {}
 
     def read(self, since: date | None = None) -> DataFrame:
         live = self._live_commits()
@@ -93,13 +105,26 @@ class ParquetTable:
         self._write(self.layout.conform(rows), since.isoformat() if since else _WHOLE, label, note)
         self._remove_own_replaced_writes()
 
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split(".", 2)) for name in self._log.names()]
+    def _log(self, page: str = "") -> Folder:
+        return Folder(self._spark, f"{self._root.path}/_commits/{page}")
+
+    def _commits(self) -> Iterator[_Commit]:
+        """The newest first."""
+        for page in self._log().names():
+            for name in self._log(page).names():
+                yield _Commit(*name.split(".", 2))
+
+    def _latest(self) -> _Commit | None:
+        return next(self._commits(), None)
 
     def _live_commits(self) -> list[_Commit]:
-        """The latest whole content and the writes after it."""
-        commits = self._commits()
-        return commits[max((index for index, commit in enumerate(commits) if commit.extent == _WHOLE), default=0) :]
+        """The latest whole content and the writes after it, the oldest first."""
+        live = []
+        for commit in self._commits():
+            live.append(commit)
+            if commit.extent == _WHOLE:
+                break
+        return live[::-1]
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
         reader = self._spark.read.schema(f"{self.layout.stored_ddl}, {DELETED} boolean, write_id string")
@@ -121,24 +146,24 @@ class ParquetTable:
         return untouched.select(columns).union(changes.where(~F.col(DELETED)).select(columns))
 
     def _write(self, rows: DataFrame, extent: str, label: str | None, note: dict | None) -> None:
-        commits = self._commits()
-        if any(commit.label == label for commit in commits):
+        if label and self.has(label):
             return
-        number = int(commits[-1].write_id.partition("-")[0]) + 1 if commits else 0
+        latest = self._latest()
+        number = latest.number + 1 if latest else 0
         # The random part keeps a retry clear of whatever a failed attempt left behind.
         commit = _Commit(f"{number:010}-{uuid.uuid4().hex[:8]}", extent, label or "unlabelled")
         writer = self.layout.with_folder_column(rows).write
         writer.parquet(f"{self._root.path}/{commit.folder}", partitionBy=self.layout.folder_column)
-        self._log.publish_text(commit.name, json.dumps(note or {}))
+        self._log(commit.page).publish_text(commit.name, json.dumps(note or {}))
         self._written_here.add(commit)
 
     def _remove_own_replaced_writes(self) -> None:
         """Free the space of old versions. Only folders that this very object wrote are removed."""
-        versions = [commit for commit in self._commits() if commit.extent == _WHOLE]
+        versions = sorted(commit for commit in self._written_here if commit.extent == _WHOLE)
         if len(versions) < VERSIONS_KEPT:
             return
         for commit in [commit for commit in self._written_here if commit < versions[-VERSIONS_KEPT]]:
-            self._log.remove(commit.name)
+            self._log(commit.page).remove(commit.name)
             self._root.remove(commit.folder)
             self._written_here.remove(commit)
 

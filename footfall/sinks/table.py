@@ -15,8 +15,8 @@ DELETED = "is_deleted"
 class Table(Protocol):
     """A table with one writer, in which each write becomes visible whole or not at all.
 
-    A write may carry a `label`, such as a stream's id and batch number. The table remembers it and
-    ignores a repeat, which turns Spark's at-least-once `foreachBatch` into exactly-once results.
+    A write may carry a `label`, such as a stream's id and batch number. The table ignores a
+    repeat of a recent write, which turns Spark's at-least-once `foreachBatch` into exactly-once results.
     """
 
     layout: Layout

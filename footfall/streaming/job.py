@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.clock import duration_text
-from footfall.session import cached, is_local
+from footfall.session import PLAIN_CACHE, cached, is_local
 from footfall.sinks.parquet import ParquetStore
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -89,7 +89,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         spark = stream.sparkSession
-        with _STARTING, _settings(spark, {**_machine_settings(spark), **self.settings}):
+        with _STARTING, _settings(spark, {**PLAIN_CACHE, **_machine_settings(spark), **self.settings}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

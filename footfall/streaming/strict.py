@@ -4,15 +4,16 @@ Given input in arrival order, they drop the same rows however it is batched. Dro
 """
 
 from abc import abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.clock import MINUTE
 from footfall.functions.scans import is_entry, is_exit, located
-from footfall.operators.lateness import ALLOWED_DISORDER, is_behind, missed_its_minute, with_newest_before
+from footfall.operators.lateness import ALLOWED_DISORDER, is_behind, with_minute_closed, with_newest_before
 from footfall.operators.traffic import per_period
 from footfall.schemas import EVENT_COLUMNS, STAYS, TRAFFIC, Layout
 from footfall.session import cached
@@ -30,14 +31,18 @@ STRICT_STAYS = Layout("strict_stays", {"entry_event_id": "bigint", **STAYS.colum
 class StrictJob(StreamJob):
     """Marks the rows that come too late, passes the batch on, and appends those rows to `dropped`."""
 
-    def __init__(self, workspace: ParquetStore, too_late: Column):
+    def __init__(self, workspace: ParquetStore, delay: timedelta):
         super().__init__(workspace)
-        self._too_late = too_late
+        self._delay = delay
         self.dropped = workspace.table(DROPPED)
 
+    @abstractmethod
+    def flagged(self, batch: DataFrame, newest: datetime | None) -> AbstractContextManager[DataFrame]:
+        """The batch with the flag `is_dropped`, given the `newest` event time of the batches before."""
+
     @abstractmethod
     def consume(self, judged: DataFrame, label: str) -> None:
-        """Process a batch whose rows have the flag `is_dropped`."""
+        """Process a `flagged` batch."""
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return DROPPED.conform(located(stream))
@@ -45,13 +50,12 @@ class StrictJob(StreamJob):
     def write(self, batch: DataFrame, label: str) -> None:
         if self.dropped.has(label):
             return
+        latest = batch.agg(F.max("event_time")).collect()[0][0]
+        if latest is None:
+            return
         saved = self.dropped.note().get("newest")
         newest = saved and datetime.fromisoformat(saved)
-        judged = with_newest_before(batch, newest).select(*batch.columns, self._too_late.alias("is_dropped"))
-        with cached(judged):
-            latest = judged.agg(F.max("event_time")).collect()[0][0]
-            if latest is None:
-                return
+        with self.flagged(batch, newest) as judged:
             self.consume(judged, label)
             # Written last, because its note moves the watermark for the next batch.
             position = {"newest": max(latest, newest or latest).isoformat()}
@@ -62,9 +66,13 @@ class StrictTrafficJob(StrictJob):
     """Per-minute traffic in which a minute takes no more rows once an event `delay` past its end has arrived."""
 
     def __init__(self, workspace: ParquetStore, table: Table, delay: timedelta = ALLOWED_DISORDER):
-        super().__init__(workspace, missed_its_minute(delay))
+        super().__init__(workspace, delay)
         self._table = table
 
+    def flagged(self, batch: DataFrame, newest: datetime | None) -> AbstractContextManager[DataFrame]:
+        judged = with_minute_closed(batch, self._delay, newest)
+        return nullcontext(judged.withColumnRenamed("minute_closed", "is_dropped"))
+
     def consume(self, judged: DataFrame, label: str) -> None:
         dropped = F.col("is_dropped")
         counted = {"in_count": is_entry() & ~dropped, "out_count": is_exit() & ~dropped, "dropped_rows": dropped}
@@ -77,13 +85,17 @@ class StrictStayJob(StrictJob):
     """Stays among the rows that arrive less than `delay` behind the newest event, put back in order."""
 
     def __init__(self, workspace: ParquetStore, log: Table, delay: timedelta = ALLOWED_DISORDER):
-        super().__init__(workspace, is_behind(delay))
+        super().__init__(workspace, delay)
         self._stays = OrderedJob(workspace, StayRule(), log, delay)
 
     def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         self._stays.complete_interrupted_finish()
         return super().start(stream, every)
 
+    def flagged(self, batch: DataFrame, newest: datetime | None) -> AbstractContextManager[DataFrame]:
+        is_dropped = is_behind(self._delay).alias("is_dropped")
+        return cached(with_newest_before(batch, newest).select(*batch.columns, is_dropped))
+
     def consume(self, judged: DataFrame, label: str) -> None:
         self._stays.write(self._stays.plan(judged.where(~F.col("is_dropped"))), label)
 

@@ -141,6 +141,19 @@ def test_many_upserts_are_compacted_and_only_own_old_writes_are_removed(spark, s
     assert len(list(folder.glob("write_id=*"))) < 10
 
 
+def test_a_log_goes_on_past_its_thousandth_write(spark, store):
+    log, stay = store.table(STAYS), ("u", "a", at(0), at(60), 1)
+    # Stands in for the earlier writes: the last of them, without rows.
+    folder = Path(store.path, STAYS.name)
+    (folder / "write_id=0000000998-0").mkdir(parents=True)
+    (folder / "_commits/0000000").mkdir(parents=True)
+    (folder / "_commits/0000000/0000000998-0.part.unlabelled").write_text("{}")
+    for label in ("999", "1000", "999", "1000", "1001"):
+        log.append(frame(spark, STAYS, [stay]), label, note={"label": label})
+    assert rows_of(log.read()) == [stay] * 3
+    assert log.note() == {"label": "1001"}
+
+
 def test_logs_are_kept_by_date(spark, store):
     store.table(STAYS).append(frame(spark, STAYS, [("u", "a", at(0), at(seconds), 1) for seconds in (60, 90_000)]))
     assert {path.name for path in Path(store.path).rglob("exit_date=*")} == {
