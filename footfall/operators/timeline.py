@@ -112,7 +112,8 @@ class Timeline:
 
     `order` must be free of nulls and tell the rows of a key apart. Planning reads the key columns
     of `rows`, so plan on a cheap input such as a table; `scan` accepts any frame that has the key
-    and order columns. A caller that knows `rows` to be `at_most` so many can spare small ones that read.
+    and order columns. `at_most` is an upper bound on the number of `rows`, if the caller has one;
+    input that is known to be small is not sampled.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None):
@@ -165,8 +166,11 @@ class Timeline:
         return pieces.groupBy(*self.keys).agg(joined.alias(name))
 
     def _key(self) -> Column:
-        """The keys as one value, which is never null and exists even without keys."""
-        return F.struct(F.lit(0), *self.keys)
+        """The keys as one value that is never null.
+
+        The first field is always false. Unlike a literal, it keeps the join an equi-join when there are no keys.
+        """
+        return F.struct(F.col(self.order[0]).isNull(), *self.keys)
 
     def _with_block(self, rows: DataFrame) -> DataFrame:
         """Add each row's block, and the number of its key if that is divided. Other keys get a negative hash."""
@@ -174,27 +178,23 @@ class Timeline:
         if not self.is_divided:
             return rows.withColumn(self._block, whole)
 
-        if self.keys:
-            with_cuts = rows.withColumn("_key", self._key()).join(F.broadcast(self._cuts), "_key", "left")
-        else:
-            with_cuts = rows.withColumns({self._number: F.lit(0), "_cuts": self._cuts.select("_cuts").scalar()})
+        searched = self._with_place(rows.withColumn("_key", self._key()).join(F.broadcast(self._cuts), "_key", "left"))
         block = F.shiftleft(F.col(self._number).cast("bigint"), _PLACE_BITS) + F.col("_place")
-        return self._with_place(with_cuts).select(
-            *rows.columns, self._number, F.coalesce(block, whole).alias(self._block)
-        )
+        return searched.select(*rows.columns, self._number, F.coalesce(block, whole).alias(self._block))
 
     def _with_place(self, rows: DataFrame) -> DataFrame:
         """Add `_place`, the number of `_cuts` before the row.
 
-        The binary search is unrolled so that it is compiled; as a lambda it is ten times slower.
-        Never filter on its result: pushing that filter down would double its size at each step.
+        The binary search is unrolled so that it is compiled; as a lambda it is many times slower.
         """
         place = F.col("_place")
         rows = rows.withColumns({"_position": F.struct(*self.order), "_place": F.lit(0)})
         for power in reversed(range(self._most_cuts.bit_length())):
             passed = F.get("_cuts", place + (2**power - 1)) < F.col("_position")
             rows = rows.withColumn("_place", place + F.when(passed, 2**power).otherwise(0))
-        return rows
+        # The optimiser traces join keys and filters back through projections, which would double the
+        # expression at each step of the search. It does not look through a generator.
+        return rows.withColumn("_place", F.explode(F.array(place)))
 
     def _between_blocks(self, numbered: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each block of a divided key, what the key's other blocks contribute to each measure."""

@@ -56,7 +56,7 @@ class Rule(ABC):
 
     @abstractmethod
     def advance(self, carried: DataFrame, events: DataFrame, now: datetime, at_most: int | None = None) -> Outcome:
-        """Go through `events`, which are `at_most` so many if that is known.
+        """Apply the rule to `events`. `at_most` is an upper bound on their number, if one is known.
 
         They come after all that `carried` sums up, and no event before `now` is outstanding.
         """

@@ -159,6 +159,16 @@ def test_few_profiles_fill_as_many_segments_as_they_can(spark, areas):
     assert rows_of(segments.assign(newcomer, centres)) == [("new", 3, assigned["a-0"])]
 
 
+def test_stray_areas_do_not_enlarge_the_centres_but_their_visitors_get_a_segment(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_AREAS", 4)
+    regulars = [(0, area, "in", f"{area}-{copy}") for area in "abcd" for copy in range(9)]
+    known = segments.profiles(events_of(spark, *regulars, (0, "x", "in", "a-0"), (0, "y", "in", "stray")))
+    centres = segments.fit_centres(known)
+    assert {area for (area,) in rows_of(centres, "area_id")} == set("abcd")
+    assigned = {user: segment for user, _, segment in rows_of(segments.assign(known, centres))}
+    assert assigned["a-0"] == assigned["a-1"] and set(assigned.values()) == {0, 1, 2, 3} and "stray" in assigned
+
+
 def test_repair_puts_back_the_scans_that_were_taken_out(spark, tiny_blocks):
     chance, kept, lost = random.Random(2), [], []
     for visitor in range(120):

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import defaultdict
 from itertools import accumulate
 
@@ -13,8 +14,18 @@ from footfall.operators.ranking import (
     upper_middle,
     values_at_ranks,
 )
-from footfall.operators.timeline import Timeline, earlier_max, following, previous, row_number, running_sum
+from footfall.operators.timeline import (
+    BLOCK_ROWS_SETTING,
+    MAX_CUTS,
+    Timeline,
+    earlier_max,
+    following,
+    previous,
+    row_number,
+    running_sum,
+)
 from footfall.schemas import Layout
+from footfall.session import materialize
 from tests.support import frame, rows_of
 
 ROWS = Layout("rows", {"key": "string", "time": "bigint", "id": "bigint", "value": "bigint"})
@@ -113,6 +124,17 @@ def test_a_key_with_all_rows_at_one_time_is_spread_over_tasks(spark):
     assert sum(task[2] for task in tasks) == 0
 
 
+def test_the_most_cuts_that_a_key_can_have_are_planned_quickly(spark):
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "1")
+    rows = materialize(session.range(MAX_CUTS))
+    numbered = Timeline(rows, [], ["id"]).scan(rows, place=row_number())
+    started = time.monotonic()
+    numbered.explain()
+    assert time.monotonic() - started < 15
+    assert numbered.where("place = id + 1").count() == MAX_CUTS
+
+
 def test_first_and_last_rows(spark):
     rows, groups = frame(spark, ROWS, random_rows()), in_order(random_rows(), True).values()
     assert set(rows_of(first_rows(rows, ["key"], ORDER))) == {group[0] for group in groups}
