@@ -1,14 +1,22 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from footfall.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffles that led to it. Spark would keep them until a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # Cached frames last for a few writes only; encoding their columns would cost more than it saves.
 PLAIN_CACHE = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
@@ -36,6 +44,33 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Let the Python workers of a local session import this package, wherever the session was started from.
+
+    On a cluster, the package is installed or shipped with `--py-files`.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if is_local(spark) and home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -62,10 +97,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors, has no lineage, and has a known size,
     so Spark broadcasts it in joins exactly when it is small enough.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    with configured(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counted(rows: DataFrame, matching: Column | None = None) -> tuple[DataFrame, int]:
@@ -74,6 +112,37 @@ def materialize_counted(rows: DataFrame, matching: Column | None = None) -> tupl
     return stored, (stored if matching is None else stored.where(matching)).count()
 
 
+class Scratch:
+    """Tables that are materialized for the length of a `with` block, in a new folder that goes when the block ends.
+
+    Whatever is to outlive the block must be written with `materialize` inside it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_folder(spark, "steps"))
+        self._names: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove(".")
+
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Materialize `rows`. An iteration names its previous step as `replacing`, which frees it."""
+        name = uuid.uuid4().hex
+        stored = _write_and_read(rows, f"{self._folder.path}/{name}")
+        self._names[stored] = name
+        self.free(replacing)
+        return stored
+
+    def free(self, *tables: DataFrame | None) -> None:
+        """Remove the files of tables that `keep` returned. Any other frame is left alone."""
+        for table in tables:
+            if table in self._names:
+                self._folder.remove(self._names.pop(table))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` while several writes use them. Lost blocks are recomputed from their lineage."""
