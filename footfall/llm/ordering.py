@@ -1,4 +1,4 @@
-"""Running totals over tables of any size, with DataFrame functions only and without a window over a whole key."""
+"""Identity and order of rows, and running totals that need no window over a whole key. DataFrame functions only."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,11 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id())
 
 
+def hash_bucket(hash_value: Column, n_rows: int) -> Column:
+    """A bucket that never falls along a 64-bit hash, with about as many buckets as rows in each."""
+    return F.shiftright(hash_value, 63 - n_rows.bit_length() // 2)
+
+
 def sum_before(amount: Column | str, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     """The total of `amount` over the preceding rows of a group that fits one task."""
     preceding = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

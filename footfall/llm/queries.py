@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.embedding_dedup import duplicate_vectors
+from footfall.llm.jaccard_join import similar_documents
+from footfall.llm.language_id import identify_languages, train_language_model
+from footfall.llm.line_dedup import remove_repeated_lines
+from footfall.llm.mixing import mix_sources
 from footfall.llm.pieces import encode_pieces
+from footfall.llm.pivot_search import build_index, quantise, top_k
+from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.vocabulary import tokenizer_path
@@ -11,6 +18,7 @@ from footfall.session import scratch_folder
 
 CONTEXT_TOKENS = 512
 PIECE_MODEL = "piece_bpe_32k.model"
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +36,14 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and mixture, by a model that has not seen the quarter marked as held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs.drop("lang"), model).drop("text")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of their decoding, and the bytes that the pieces span."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
@@ -41,6 +57,38 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of lines and long lines that have occurred before, and which ones went."""
+    return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near-duplicates: five-word shingles, linked at a Jaccard similarity of 0.75."""
+    return similar_documents(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
+    return mix_sources(read_documents(spark, data_dir), SOURCE_WEIGHTS).usage()
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and class among those of its label, at a cosine of 0.98, and whether it stays."""
+    return duplicate_vectors(read_embeddings(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier run of twenty, and a digest of those that are left."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product after quantisation."""
+    vectors = quantise(read_embeddings(spark, data_dir))
+    return top_k(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token ids, and read back each one's place, length and checksum."""
     path = scratch_folder(spark, "tokens")
