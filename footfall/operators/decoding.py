@@ -28,7 +28,10 @@ _STRICT_JSON = {
 _SECOND = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 # ISO 8601 in UTC. The first group ends after the milliseconds.
 _TIME = rf"\A({_SECOND}(?:\.\d{{1,3}})?)(?:(?<=\.\d{{3}})\d+)?Z?\z"
-_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# From the end of the last match, past whole strings, to the next number that is the value of a field.
+_UP_TO_A_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+-?\d))*+:\s*+)({_NUMBER})'
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _USUAL_FORM = (
     rf'\A\{{"event_time":"{_SECOND}\.\d{{3}}","area_id":"{_UNESCAPED}",'
@@ -44,11 +47,13 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def _with_fields(messages: DataFrame) -> DataFrame:
     """Add `pieces` for a payload of the usual form, and `fields` for any other that is one strict JSON object.
 
-    Spark's parser ignores whatever follows the first value. The payload is therefore parsed as the
-    first item of a list whose second item is the payload's own hash: trailing text displaces it.
+    Spark's parser ignores whatever follows the first value. The payload is therefore parsed as the middle item
+    of a list that begins and ends with the payload's own hash: any text around the object displaces one of them.
+    The parser would also respell numbers (1.50 as 1.5), so they are put in quotes first.
     """
     seal = F.xxhash64("payload").cast("string")
-    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(',{"action":"'), seal, F.lit('"}]}'))
+    quoted = F.regexp_replace("payload", _UP_TO_A_NUMBER, '$1"$2"')
+    envelope = F.format_string('{"items":[{"action":"%1$s"},%2$s,{"action":"%1$s"}]}', seal, quoted)
     parse = F.from_json(envelope, f"items array<{PAYLOAD_SCHEMA}>, unreadable string", _STRICT_JSON)
     is_usual = F.col("is_usual")
     read = _computed_once(
@@ -57,8 +62,9 @@ def _with_fields(messages: DataFrame) -> DataFrame:
         parsed=F.when(~is_usual, parse),
     )
     items = F.col("parsed.items")
-    sealed = F.col("parsed.unreadable").isNull() & (F.size(items) == 2) & (F.get(items, 1)["action"] == seal)
-    return read.withColumn("fields", F.when(~is_usual & sealed, F.get(items, 0)))
+    ends_hold = (F.get(items, 0)["action"] == seal) & (F.get(items, 2)["action"] == seal)
+    sealed = F.col("parsed.unreadable").isNull() & (F.size(items) == 3) & ends_hold
+    return read.withColumn("fields", F.when(~is_usual & sealed, F.get(items, 1)))
 
 
 def _field(name: str, parsed: Column) -> Column:
@@ -67,12 +73,7 @@ def _field(name: str, parsed: Column) -> Column:
 
 
 def _text(name: str) -> Column:
-    """A field as text. The parser respells some numbers (1.50 as 1.5); those are restored."""
-    parsed = F.col("fields")[name]
-    written = F.regexp_extract("payload", rf'"{name}"\s*:\s*({_NUMBER})', 1)
-    respelled = parsed.rlike(rf"\A{_NUMBER}\z") & (written.try_cast("double") == parsed.try_cast("double"))
-    is_quoted = F.col("payload").rlike(rf'"{name}"\s*:\s*"')
-    return _field(name, F.when(respelled & ~is_quoted, written).otherwise(parsed))
+    return _field(name, F.col("fields")[name])
 
 
 def decode(messages: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ ACCEPTED = {
     HEAD + ',"area_id":1.50,"action":-0,"user_id": 1e3}': (TIME, "1.50", "-0", "1e3"),
     HEAD + ',"area_id":"1.5","reader":{"area_id":1.50,"user_id":"other"}}': (TIME, "1.5", None, None),
     HEAD + ',"area_id":"a","unreadable":"x","items":[1],"trace":"' + "f" * 50_000 + '"}': (TIME, "a", None, None),
+    '{"meta":{"user_id":9007199254740992},' + GOOD[1:-1] + ',"user_id":9007199254740993}': (
+        TIME,
+        "a",
+        None,
+        "9007199254740993",
+    ),
+    '{"meta":{"user_id":7.0},' + GOOD[1:-1] + ',"user_id":7}': (TIME, "a", None, "7"),
+    '{"meta":{"area_id":"x"},' + HEAD[1:] + ',"area_id":1.50}': (TIME, "1.50", None, None),
+    HEAD + r',"area_id":"\":1.50\\","x":[1,{"y":2}],"user_id":-2.0E+5}': (TIME, '":1.50\\', None, "-2.0E+5"),
     timed("2025-03-09T02:30:15.123Z"): (TIME, "a", None, None),
     timed("2025-03-09T02:30:15.123999999999Z"): (TIME, "a", None, None),
     timed("2025-03-09T02:30:15.1"): (TIME.replace(microsecond=100000), "a", None, None),
@@ -65,6 +74,12 @@ REJECTED = {
         GOOD + GOOD,
         f"{GOOD},{GOOD}",
         GOOD + ',{"action":"1"}]}',
+        '],"items":[' + GOOD,
+        '{}],"items":[' + GOOD,
+        '{}],"items":[{},' + GOOD,
+        GOOD + '],"other":[{}',
+        GOOD[:-1] + ",7:1}",
+        *(GOOD[:-1] + f',"x":{number}}}' for number in ("1.", "-", "1e", "+1", ".5", "1 2")),
         GOOD.replace('"', "'"),
         GOOD[:-1] + ",}",
         GOOD[:-1] + ',"x":NaN}',
