@@ -1,19 +1,21 @@
 """Graph algorithms on link tables with the columns `source` and `target`.
 
 Every step is written to the shared folder, which keeps plans short and survives the loss of executors.
+Steps are freed as soon as nothing needs them.
 """
 
 import math
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import materialize, materialize_counted
+from footfall.session import Scratch, materialize
 
-# Up to this many unknowns, a linear system (32 MB) is solved directly rather than by iteration.
-MAX_DIRECT_UNKNOWNS = 2_000
+# Substitutions of a linear system that are planned, run and combined together.
+SUBSTITUTIONS = 8
 # Up to this many links, another distributed step would cost more than a task needs for them all.
 MAX_TASK_LINKS = 500_000
 
@@ -40,22 +42,24 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     def between_different_nodes(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("source") != F.col("target")).select("source", "target").distinct()
 
-    links = both_ways(materialize(between_different_nodes(links)))
-    steps, remaining = [], math.inf
-    while remaining > max_task_links:
-        ranked = (F.struct(F.xxhash64(end, F.lit(len(steps))), F.col(end).alias("node")) for end in _ENDS)
-        chosen = F.min(F.least(*ranked))["node"].alias("component")
-        merged = materialize(links.groupBy(F.col("source").alias("node")).agg(chosen))
-        steps.append(merged)
-        for end in _ENDS:
-            links = links.join(merged.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("component", end)
-        links, remaining = materialize_counted(between_different_nodes(links))
-
-    final = _small_components(links)
-    for merged in reversed(steps):
-        joined = merged.join(final.toDF("component", "final"), "component", "left")
-        final = materialize(joined.select("node", F.coalesce("final", "component").alias("component")))
-    return final
+    with Scratch(links.sparkSession) as scratch:
+        stored = scratch.keep(between_different_nodes(links))
+        links, steps, remaining = both_ways(stored), [], math.inf
+        while remaining > max_task_links:
+            ranked = (F.struct(F.xxhash64(end, F.lit(len(steps))), F.col(end).alias("node")) for end in _ENDS)
+            chosen = F.min(F.least(*ranked))["node"].alias("component")
+            steps.append(scratch.keep(links.groupBy(F.col("source").alias("node")).agg(chosen)))
+            for end in _ENDS:
+                links = links.join(steps[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            links = stored = scratch.keep(between_different_nodes(links), replacing=stored)
+            remaining = links.count()
+
+        final = _small_components(links)
+        while steps:
+            joined = steps.pop().join(final.toDF("component", "final"), "component", "left")
+            store = scratch.keep if steps else materialize
+            final = store(joined.select("node", F.coalesce("final", "component").alias("component")))
+        return final
 
 
 def _small_components(links: DataFrame) -> DataFrame:
@@ -84,64 +88,73 @@ def cheapest_paths(links: DataFrame) -> DataFrame:
 
     Costs must not be negative. Each step extends only the paths that the step before improved.
     """
-    links = materialize(links.select("source", "target", "cost"))
-    onward = links.toDF("target", "beyond", "extra")
-    best = links.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
-    improved = True
-    while improved:
-        extended = (
-            best.where("improved")
-            .join(onward, "target")
-            .where(F.col("source") != F.col("beyond"))
-            .select("source", "beyond", F.col("cost") + F.col("extra"), F.col("hops") + 1, "improved")
-        )
-        contest = best.withColumn("improved", F.lit(False)).union(extended)
-        winners = contest.groupBy("source", "target").agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
-        best, improved = materialize_counted(winners.select("source", "target", "path.*"), F.col("improved"))
-    return best.drop("improved")
-
-
-def fixed_point(
-    constants: DataFrame, links: DataFrame, tolerance: float = 1e-12, max_direct: int = MAX_DIRECT_UNKNOWNS
-) -> DataFrame:
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.keep(links.select("source", "target", "cost"))
+        onward = links.toDF("target", "beyond", "extra")
+        best = links.withColumns({"hops": F.lit(1), "improved": F.lit(True)})
+        while not best.where("improved").isEmpty():
+            extended = (
+                best.where("improved")
+                .join(onward, "target")
+                .where(F.col("source") != F.col("beyond"))
+                .select("source", "beyond", F.col("cost") + F.col("extra"), F.col("hops") + 1, "improved")
+            )
+            contest = best.withColumn("improved", F.lit(False)).union(extended)
+            winners = contest.groupBy(*_ENDS).agg(F.min(F.struct("cost", "hops", "improved")).alias("path"))
+            best = scratch.keep(winners.select(*_ENDS, "path.*"), replacing=best)
+        return materialize(best.drop("improved"))
+
+
+def fixed_point(constants: DataFrame, links: DataFrame, tolerance: float = 1e-11, max_cycles: int = 100) -> DataFrame:
     """(node, value) such that value(source) = constant + the sum of weight * value(target) over its links.
 
     `constants` has (node, constant) for every node, and each pair of nodes has at most one link.
     Repeated substitution must converge, as it does for any walk that can always end.
+
+    Substitution alone takes hundreds of steps if walks are long. Each cycle therefore makes a few, and then adds
+    up their corrections with the factors that leave the least error (reduced rank extrapolation). Only the sums
+    of their products are collected. If `max_cycles` do not reach the tolerance, that is an error.
     """
-    constants, unknowns = materialize_counted(constants.select("node", F.col("constant").cast("double")))
-    links = links.select("source", "target", "weight")
-    if unknowns <= max_direct:
-        return _solve_directly(constants, links)
-    return _solve_by_iteration(constants, materialize(links), tolerance)
-
-
-def _solve_directly(constants: DataFrame, links: DataFrame) -> DataFrame:
-    known, weights = constants.toArrow(), links.toArrow().to_pydict()
-    index = {node: position for position, node in enumerate(known["node"].to_pylist())}
-    system = np.eye(len(index))
-    sources, targets = ([index[node] for node in weights[end]] for end in _ENDS)
-    system[sources, targets] -= weights["weight"]
-    values = np.linalg.solve(system, known["constant"].to_numpy())
-    solution = pa.table({"node": known["node"], "value": values})
-    return constants.sparkSession.createDataFrame(solution, constants.toDF("node", "value").schema)
-
-
-def _solve_by_iteration(constants: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
-    values = constants.withColumn("value", F.col("constant"))
-    unsettled = True
-    while unsettled:
-        pulled = (
-            links.join(values.select(F.col("node").alias("target"), "value"), "target")
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("pulled"))
-        )
-        updated = values.join(pulled, "node", "left").select(
-            "node",
-            "constant",
-            (F.col("constant") + F.coalesce("pulled", F.lit(0.0))).alias("value"),
-            F.col("value").alias("before"),
-        )
-        still_moves = F.abs(F.col("value") - F.col("before")) > tolerance * F.abs("value")
-        values, unsettled = materialize_counted(updated, still_moves)
-    return values.select("node", "value")
+    with Scratch(constants.sparkSession) as scratch:
+        constants = scratch.keep(constants.select("node", F.col("constant").cast("double")))
+        # A link without weight from each node to itself hands its other columns on to the next step.
+        keeping = constants.selectExpr("node", "node", "0D", "true")
+        links = scratch.keep(links.selectExpr("source", "target", "weight", "false AS keeps").union(keeping))
+        values, stored, least_error = constants.withColumn("value", F.col("constant")), None, math.inf
+        terms = [f"term_{power}" for power in range(SUBSTITUTIONS + 1)]
+        for _ in range(max_cycles):
+            residual = (F.col("constant") + F.col("pulled") - F.col("value")).alias(terms[0])
+            rows = _pulled(values, links, "value", "pulled").select(*values.columns, residual)
+            rows = stored = scratch.keep(rows, replacing=stored)
+            if rows.where(F.abs(terms[0]) > tolerance * F.abs("value")).isEmpty():
+                return materialize(rows.select("node", "value"))
+            for known, following in pairwise(terms):
+                rows = _pulled(rows, links, known, following)
+            stored = scratch.keep(rows, replacing=stored)
+            factors, error = _best_factors(stored, terms)
+            # Extrapolation can stall. Plain substitution cannot, so it takes over whenever the gain is small.
+            if error >= least_error / 2:
+                factors = [1.0] * SUBSTITUTIONS
+            least_error = min(error, least_error)
+            correction = sum(factor * F.col(term) for factor, term in zip(factors, terms))
+            values = stored.select("node", "constant", (F.col("value") + correction).alias("value"))
+    raise ArithmeticError(f"no fixed point within {max_cycles} cycles")
+
+
+def _pulled(rows: DataFrame, links: DataFrame, column: str, name: str) -> DataFrame:
+    """Add `name`: the weighted sum of `column` over the targets of each node's links."""
+    kept = (F.max(F.when(F.col("keeps"), F.col(other))).alias(other) for other in rows.columns[1:])
+    linked = links.join(rows.withColumnRenamed("node", "target"), "target").groupBy(F.col("source").alias("node"))
+    return linked.agg(*kept, F.sum(F.col("weight") * F.col(column)).alias(name))
+
+
+def _best_factors(rows: DataFrame, terms: list[str]) -> tuple[list[float], float]:
+    """Adding a term to the values lowers the residual, `terms[0]`, by that term less the next. Least squares."""
+    vectors = [*(F.col(term) - F.col(following) for term, following in pairwise(terms)), F.col(terms[0])]
+    sums = rows.agg(*(F.sum(a * b) for a, b in combinations_with_replacement(vectors, 2))).collect()[0]
+    products = np.zeros((len(vectors), len(vectors)))
+    products[np.triu_indices_from(products)] = products.T[np.triu_indices_from(products)] = sums
+    lengths = np.sqrt(products.diagonal()[:-1]).clip(min=1e-150)
+    scaled = products[:-1, :-1] / np.outer(lengths, lengths)
+    factors = np.linalg.lstsq(scaled, products[:-1, -1] / lengths, rcond=1e-14)[0] / lengths
+    return factors.tolist(), math.sqrt(max(products[-1, -1] - factors @ products[:-1, -1], 1e-14 * products[-1, -1]))

@@ -2,150 +2,96 @@
 
 Areas are shifted between zones, and zones are merged, until no such change helps. With m moves in
 all, w moves between two parts and d and e moves touching each, joining the parts adds
-w / m - d * e / (2 * m * m) to the modularity.
+w / m - d * e / (2 * m * m) to the modularity. Summed over all zones that is positive for every area, so
+an area never gains most by founding a zone of its own.
 """
 
-from collections import Counter, defaultdict
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.graph import both_ways
-from footfall.session import materialize, materialize_counted
+from footfall.session import Scratch, materialize
 
-# The area graph does not grow with the number of visitors. Up to this many links it is searched in memory.
-MAX_LOCAL_LINKS = 200_000
-MIN_GAIN = 1e-9
+MIN_GAIN = 1e-7
 
 
-def find_zones(trips: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
+def find_zones(trips: DataFrame) -> DataFrame:
     """(area_id, moves, zone_id) from (from_area, to_area, trips). A zone is named by its least area."""
-    directed = trips.select(F.col("from_area").alias("source"), F.col("to_area").alias("target"), "trips")
-    undirected = both_ways(directed).groupBy("source", "target").agg(F.sum("trips").alias("weight"))
-    links, size = materialize_counted(undirected)
-    areas = links.groupBy(F.col("source").alias("area_id")).agg(F.sum("weight").alias("moves"))
-    zones = _search_locally(links) if size <= max_local_links else _search_in_cluster(links, areas)
-    names = zones.groupBy("zone").agg(F.min("area_id").alias("zone_id"))
-    return areas.join(zones, "area_id").join(names, "zone").select("area_id", "moves", "zone_id")
-
-
-def _attraction(between, first_moves, second_moves, all_moves):
-    """The modularity gained by joining two parts; works on numbers and on columns."""
-    return between / all_moves - (first_moves / all_moves) * (second_moves / all_moves) / 2
-
-
-class _Grouping:
-    """Zones of a small graph, improved in place."""
-
-    def __init__(self, neighbours: dict[str, dict[str, int]]):
-        self.neighbours = neighbours
-        self.moves = {area: sum(weights.values()) for area, weights in neighbours.items()}
-        self.all_moves = sum(self.moves.values()) / 2
-        self.zone = {area: number for number, area in enumerate(neighbours)}
-        self.zone_moves = Counter({self.zone[area]: moves for area, moves in self.moves.items()})
-
-    def _put(self, area: str, zone: int) -> None:
-        self.zone_moves[self.zone[area]] -= self.moves[area]
-        self.zone_moves[zone] += self.moves[area]
-        self.zone[area] = zone
-
-    def shift(self, area: str) -> bool:
-        """Put an area into the best of its neighbours' zones or a new one. True if it moved."""
-        home, unused = self.zone[area], len(self.zone_moves)
-        ties = Counter({home: 0, unused: 0})
-        for neighbour, weight in self.neighbours[area].items():
-            ties[self.zone[neighbour]] += weight
-
-        def pull(zone: int) -> float:
-            others = self.zone_moves[zone] - (self.moves[area] if zone == home else 0)
-            return _attraction(ties[zone], self.moves[area], others, self.all_moves)
-
-        best = max(ties, key=pull)
-        if pull(best) - pull(home) <= MIN_GAIN:
-            return False
-        self._put(area, best)
-        return True
-
-    def merge(self) -> bool:
-        """Merge disjoint pairs of zones, best gain first. True if any were merged."""
-        between = Counter()
-        for area, weights in self.neighbours.items():
-            for neighbour, weight in weights.items():
-                if self.zone[area] < self.zone[neighbour]:
-                    between[self.zone[area], self.zone[neighbour]] += weight
-        gains = {
-            (a, b): _attraction(weight, self.zone_moves[a], self.zone_moves[b], self.all_moves)
-            for (a, b), weight in between.items()
-        }
-        becomes = {}
-        for a, b in sorted(gains, key=gains.get, reverse=True):
-            if gains[a, b] > MIN_GAIN and a not in becomes and b not in becomes:
-                becomes[a] = becomes[b] = a
-        for area, zone in self.zone.items():
-            self._put(area, becomes.get(zone, zone))
-        return bool(becomes)
-
-
-def _search_locally(links: DataFrame) -> DataFrame:
-    neighbours = defaultdict(dict)
-    for source, target, weight in sorted(links.collect()):
-        neighbours[source][target] = weight
-    grouping = _Grouping(neighbours)
-    while sum(grouping.shift(area) for area in neighbours) or grouping.merge():
-        pass
-    schema = pa.schema({"area_id": pa.string(), "zone": pa.int64()})
-    found = pa.table([list(grouping.zone), list(grouping.zone.values())], schema=schema)
-    return links.sparkSession.createDataFrame(found)
-
-
-def _search_in_cluster(links: DataFrame, areas: DataFrame) -> DataFrame:
-    """The same search as joins. Changes that touch different zones are independent and are made together."""
-    all_moves = areas.agg(F.sum("moves")).first()[0] / 2
-    zones = materialize(areas.withColumn("zone", F.col("area_id")))
-    while True:
-        proposals = materialize(_proposals(links, zones, all_moves))
-        change = F.struct(*proposals.columns).alias("change")
-        touching = proposals.select(change, F.explode(F.array("zone", "new_zone")).alias("touched"))
-        favourites = touching.groupBy("touched").agg(F.max("change").alias("change"))
-        best_for_both = favourites.groupBy("change").count().where(F.col("count") == 2)
-        agreed, changes = materialize_counted(best_for_both.select("change.*"))
-        if not changes:
-            return zones.select("area_id", "zone")
-        affected = F.col("only_area").isNull() | (F.col("only_area") == F.col("area_id"))
-        zones = materialize(
-            zones.join(agreed, "zone", "left").select(
-                "area_id", "moves", F.coalesce(F.when(affected, F.col("new_zone")), "zone").alias("zone")
-            )
-        )
-
-
-def _proposals(links: DataFrame, zones: DataFrame, all_moves: float) -> DataFrame:
-    """(gain, zone, new_zone, only_area) for each helpful change; `only_area` is null for a merge."""
-
-    def pull(between: str, first: str | Column, second: str | Column) -> Column:
-        return _attraction(*(F.coalesce(value, F.lit(0)) for value in (between, first, second)), all_moves)
-
-    totals = zones.groupBy("zone").agg(F.sum("moves").alias("zone_moves"))
-    placed = zones.join(totals, "zone")
-    ties = (
-        links.join(placed.select("area_id", "zone", "zone_moves").toDF("target", "new_zone", "new_moves"), "target")
-        .groupBy(F.col("source").alias("area_id"), "new_zone", "new_moves")
-        .agg(F.sum("weight").alias("tie"))
-    )
-    at_home = ties.select("area_id", F.col("new_zone").alias("zone"), F.col("tie").alias("home_tie"))
-    settled = placed.join(at_home, ["area_id", "zone"], "left").withColumn(
-        "home_pull", pull("home_tie", "moves", F.col("zone_moves") - F.col("moves"))
+    directed = trips.selectExpr("from_area AS source", "to_area AS target", "trips AS weight")
+    with Scratch(trips.sparkSession) as scratch:
+        links = scratch.keep(_summed(both_ways(directed)))
+        areas = links.groupBy(F.col("source").alias("part")).agg(F.sum("weight").alias("moves"))
+        zones = scratch.keep(areas.withColumn("zone", F.col("part")))
+        all_moves = (zones.agg(F.sum("moves")).collect()[0][0] or 0) / 2
+        while all_moves:
+            shifts, matched_by = scratch.keep(_shifts(links, zones, all_moves)), "part"
+            if shifts.isEmpty():
+                # A merge is the shift of a whole zone.
+                shifts, matched_by = scratch.keep(_shifts(*_contracted(links, zones), all_moves), shifts), "zone"
+                if shifts.isEmpty():
+                    break
+            shifted = zones.join(shifts.withColumnRenamed("part", matched_by), matched_by, "left")
+            zones = scratch.keep(shifted.selectExpr("part", "moves", "coalesce(new_zone, zone) AS zone"), zones)
+            scratch.free(shifts)
+        names = zones.groupBy("zone").agg(F.min("part").alias("zone_id"))
+        return materialize(zones.join(names, "zone").selectExpr("part AS area_id", "moves", "zone_id"))
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
+def _contracted(links: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The links and parts of the graph in which each zone is a single part."""
+    for end in ("source", "target"):
+        links = links.join(zones.selectExpr(f"part AS {end}", "zone"), end).drop(end).withColumnRenamed("zone", end)
+    parts = zones.groupBy("zone").agg(F.sum("moves").alias("moves")).withColumn("part", F.col("zone"))
+    return _summed(links.where("source != target")), parts
+
+
+def _shifts(links: DataFrame, parts: DataFrame, all_moves: float) -> DataFrame:
+    """(part, new_zone) for shifts that are sure to raise the modularity when they are all made at once.
+
+    Each part wishes for its best zone. Wishes spoil each other if they crowd into or out of the same zone, or if
+    neighbours pass each other. A wish is granted if it gains more than all stronger wishes together could spoil,
+    so the strongest always is.
+    """
+    wishes = _wishes(links, parts, all_moves)
+
+    def stronger_with_same(zone: str) -> Column:
+        before = Window.partitionBy(zone).orderBy(F.desc("strength")).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("moves").over(before), F.lit(0))
+
+    crowding = F.col("moves") / all_moves * (stronger_with_same("zone") + stronger_with_same("new_zone")) / all_moves / 2
+    theirs = wishes.selectExpr("part AS target", "zone AS left", "new_zone AS entered", "strength AS their_strength")
+    passing = F.expr("if(their_strength > strength, weight * (int(left = new_zone) + int(entered = zone)), 0)")
+    return (
+        wishes.withColumn("spare", F.col("strength.gain") - crowding)
+        .join(links.withColumnRenamed("source", "part"), "part")
+        .join(theirs, "target", "left")
+        .groupBy("part", "new_zone")
+        .agg((F.max("spare") - F.sum(passing) / all_moves).alias("sure_gain"))
+        .where(F.col("sure_gain") > MIN_GAIN)
+        .select("part", "new_zone")
     )
-    away = settled.join(ties, "area_id").where(F.col("zone") != F.col("new_zone"))
-
-    shifts = away.select(pull("tie", "moves", "new_moves") - F.col("home_pull"), "zone", "new_zone", "area_id")
-    departures = settled.select(-F.col("home_pull"), "zone", F.expr("uuid()"), "area_id")
-    merges = (
-        away.where(F.col("zone") < F.col("new_zone"))
-        .groupBy("zone", "new_zone", "zone_moves", "new_moves")
-        .agg(F.sum("tie").alias("tie"))
-        .select(pull("tie", "zone_moves", "new_moves"), "zone", "new_zone", F.lit(None))
+
+
+def _wishes(links: DataFrame, parts: DataFrame, all_moves: float) -> DataFrame:
+    """(part, moves, zone, new_zone, strength) for each part that would gain by shifting alone."""
+    # A link without weight to itself makes a part's own zone one of its options.
+    reaching = links.union(parts.selectExpr("part", "part", "0"))
+    totals = parts.groupBy(F.col("zone").alias("new_zone")).agg(F.sum("moves").alias("zone_moves"))
+    is_home = F.col("zone") == F.col("new_zone")
+    others = F.col("zone_moves") - F.when(is_home, F.col("moves")).otherwise(0)
+    pull = F.col("tie") / all_moves - F.col("moves") / all_moves * others / all_moves / 2
+    return (
+        reaching.join(parts.selectExpr("part AS target", "zone AS new_zone"), "target")
+        .groupBy(F.col("source").alias("part"), "new_zone")
+        .agg(F.sum("weight").alias("tie"))
+        .join(parts, "part")
+        .join(totals, "new_zone")
+        .groupBy("part", "moves", "zone")
+        .agg(F.max(F.struct(pull.alias("pull"), "new_zone")).alias("best"), F.max(F.when(is_home, pull)).alias("home"))
+        .selectExpr("part", "moves", "zone", "best.new_zone", "struct(best.pull - home AS gain, part) AS strength")
+        .where(F.col("strength.gain") > MIN_GAIN)
     )
-    proposals = shifts.union(departures).union(merges).toDF("gain", "zone", "new_zone", "only_area")
-    return proposals.where(F.col("gain") > MIN_GAIN)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import Folder
 
@@ -106,10 +106,10 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, matching: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, with the number of rows, or of those `matching` a condition."""
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows."""
     stored = materialize(rows)
-    return stored, (stored if matching is None else stored.where(matching)).count()
+    return stored, stored.count()
 
 
 class Scratch:

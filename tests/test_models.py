@@ -150,8 +150,9 @@ def test_few_profiles_fill_as_many_segments_as_they_can(spark, areas):
     known = segments.profiles(
         events_of(spark, *((0, area, "in", f"{area}-{copy}") for area in areas for copy in range(3)))
     )
-    centres = segments.fit_centres(known)
-    assigned = {user: segment for user, _, segment in rows_of(segments.assign(known, centres))}
+    members, centres = segments.fit(known)
+    assert rows_of(members) == rows_of(segments.assign(known, centres))
+    assigned = {user: segment for user, _, segment in rows_of(members)}
     assert set(assigned.values()) == set(range(min(4, len(areas))))
     newcomer = segments.profiles(
         events_of(spark, (0, "a", "in", "new"), (1, "a", "in", "new"), (2, "unseen", "in", "new"))
@@ -159,14 +160,17 @@ def test_few_profiles_fill_as_many_segments_as_they_can(spark, areas):
     assert rows_of(segments.assign(newcomer, centres)) == [("new", 3, assigned["a-0"])]
 
 
-def test_stray_areas_do_not_enlarge_the_centres_but_their_visitors_get_a_segment(spark, monkeypatch):
-    monkeypatch.setattr(segments, "MAX_AREAS", 4)
-    regulars = [(0, area, "in", f"{area}-{copy}") for area in "abcd" for copy in range(9)]
-    known = segments.profiles(events_of(spark, *regulars, (0, "x", "in", "a-0"), (0, "y", "in", "stray")))
-    centres = segments.fit_centres(known)
-    assert {area for (area,) in rows_of(centres, "area_id")} == set("abcd")
-    assigned = {user: segment for user, _, segment in rows_of(segments.assign(known, centres))}
-    assert assigned["a-0"] == assigned["a-1"] and set(assigned.values()) == {0, 1, 2, 3} and "stray" in assigned
+def test_centres_are_the_means_of_their_members_in_every_area(spark):
+    chance = random.Random(4)
+    scans = [(0, chance.choice("abcdef"), "in", f"user-{number % 60}") for number in range(200)]
+    scans += [(0, f"stray-{number}", "in", "user-0") for number in range(12_000)]
+    members, centres = map(fetched, segments.fit(segments.profiles(events_of(spark, *scans))))
+    counts = pd.DataFrame(scans, columns=["time", "area_id", "action", "user_id"]).value_counts(["user_id", "area_id"])
+    shares = (counts / counts.groupby("user_id").sum()).unstack(fill_value=0)
+    means = shares.groupby(members.set_index("user_id").segment).mean()
+    stored = centres.pivot(index="segment", columns="area_id", values="share").fillna(0)
+    assert stored.shape == (4, 12_006)
+    assert np.allclose(stored, means[stored.columns], rtol=1e-9, atol=0)
 
 
 def test_repair_puts_back_the_scans_that_were_taken_out(spark, tiny_blocks):

@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, groupby, pairwise, product
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from footfall.operators import graph, itineraries, zones
 from footfall.plans import journeys_sql, network
 from footfall.plans import shared_sql as sql
 from footfall.schemas import Layout
+from footfall.session import shared_folder
 from footfall.sources.tables import read_events
 from tests.support import assert_matches_sql, assert_same_rows, events_of, frame, rows_of, run_sql
 
@@ -146,17 +149,25 @@ def test_components_of_a_long_chain_and_a_hub(spark, max_task_links):
     assert set(map(frozenset, members.values())) == groups_of(links)
 
 
-def test_iteration_agrees_with_the_direct_solution(spark):
-    constants = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("c", 0.0)], "node string, constant double")
-    links = spark.createDataFrame(
-        [("a", "b", 0.1), ("b", "a", 0.02), ("c", "a", 1.0)], "source string, target string, weight double"
-    )
-    a = 1.2 / 0.998
-    for max_direct in (0, 10):
-        assert_same_rows(
-            rows_of(graph.fixed_point(constants, links, max_direct=max_direct)),
-            [("a", a), ("b", 2 + 0.02 * a), ("c", a)],
-        )
+@pytest.mark.parametrize("goes_on", [0.1, 0.9999])
+def test_the_fixed_point_equals_the_direct_solution_even_if_walks_seldom_end(spark, goes_on):
+    weights = np.random.default_rng(1).random((30, 30)) ** 8
+    weights *= goes_on / weights.sum(axis=1, keepdims=True)
+    nodes = Layout("nodes", {"node": "int", "constant": "double"})
+    weighted = Layout("links", {"source": "int", "target": "int", "weight": "double"})
+    constants = frame(spark, nodes, [(node, node % 3) for node in range(30)])
+    links = frame(spark, weighted, [(*ends, weight) for ends, weight in np.ndenumerate(weights)])
+    found = [value for _, value in rows_of(graph.fixed_point(constants, links, max_cycles=12))]
+    assert found == pytest.approx(np.linalg.solve(np.eye(30) - weights, np.arange(30) % 3), rel=1e-6)
+    with pytest.raises(ArithmeticError):
+        graph.fixed_point(constants, links, max_cycles=1)
+
+
+def test_finished_steps_are_freed(spark):
+    folder = Path(urlparse(shared_folder(spark)).path, "footfall")
+    before = set(folder.glob("*"))
+    graph.connected_components(frame(spark, LINKS, pairwise("abcdefgh")), max_task_links=0)
+    assert len(set(folder.glob("*")) - before) == 1
 
 
 def assert_no_change_helps(found: list[tuple], trips: Counter) -> None:
@@ -184,22 +195,17 @@ def test_zones(spark, data):
     assert_no_change_helps(rows_of(network.area_zones(spark, data)), Counter(move[:2] for move in moves_in(data)))
 
 
-@pytest.mark.parametrize("max_local_links", [0, 100])
-def test_both_searches_separate_two_triangles(spark, max_local_links):
-    trips = Counter(
-        {
-            ("a", "b"): 9,
-            ("b", "c"): 8,
-            ("c", "a"): 7,
-            ("x", "y"): 9,
-            ("y", "z"): 6,
-            ("z", "x"): 7,
-            ("c", "x"): 2,
-            ("b", "a"): 1,
-        }
-    )
-    found = rows_of(
-        zones.find_zones(frame(spark, TRIPS, [(*route, count) for route, count in trips.items()]), max_local_links)
-    )
-    assert [row[2] for row in found] == list("aaaxxx")
+def zones_of(spark, trips: Counter) -> list[tuple]:
+    found = rows_of(zones.find_zones(frame(spark, TRIPS, [(*route, count) for route, count in trips.items()])))
     assert_no_change_helps(found, trips)
+    return found
+
+
+def test_two_triangles_are_two_zones(spark):
+    trips = Counter({"ab": 9, "bc": 8, "ca": 7, "xy": 9, "yz": 6, "zx": 7, "cx": 2, "ba": 1})
+    assert [row[2] for row in zones_of(spark, trips)] == list("aaaxxx")
+
+
+def test_a_ring_of_equal_links_gets_the_same_zones_in_any_order(spark):
+    ring = list(pairwise("abcdefgha"))
+    assert zones_of(spark, Counter(ring)) == zones_of(spark, Counter(reversed(ring)))
