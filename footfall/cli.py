@@ -2,16 +2,17 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import plans
 from footfall.config import Deployment
-from footfall.jobs import dashboard, logs, setup, summaries, traffic
-from footfall.schemas import AREA_THRESHOLDS, CHECKED_THRESHOLDS, THRESHOLD_CHANGES, Layout
+from footfall.jobs import control_room, logs, restatement, setup, summaries, traffic
+from footfall.schemas import AREA_THRESHOLDS, PARK_THRESHOLDS, THRESHOLD_CHANGES, Layout
 from footfall.session import build_session
 
 OUTPUT_HELP = "new folder for the result; without it the first rows are printed"
@@ -58,6 +59,8 @@ def set_up(arguments: argparse.Namespace) -> None:
     setup.create_result_tables(results)
     if arguments.thresholds:
         setup.load_thresholds(results, _read_file(spark, arguments.thresholds, AREA_THRESHOLDS))
+    if arguments.plans:
+        setup.load_plans(results, _read_file(spark, arguments.plans, PARK_THRESHOLDS))
     if arguments.changes:
         setup.apply_threshold_changes(results, _read_file(spark, arguments.changes, THRESHOLD_CHANGES))
 
@@ -65,7 +68,7 @@ def set_up(arguments: argparse.Namespace) -> None:
 def monitor(arguments: argparse.Namespace) -> None:
     """Keep the occupancy, alert, traffic, stay and route tables up to date from the topic."""
     deployment = Deployment(build_session(), arguments.settings)
-    app = deployment.app()
+    app = deployment.trial(sys.stdout) if arguments.print else deployment.app()
     if arguments.finish:
         app.finish()
     else:
@@ -74,19 +77,17 @@ def monitor(arguments: argparse.Namespace) -> None:
 
 
 def refresh_dashboard(arguments: argparse.Namespace) -> None:
-    """Rewrite the four dashboard panels from the event archive."""
-    deployment = Deployment(build_session(), arguments.settings)
-    panels = deployment.results.table(dashboard.DASHBOARD)
-    panels.create()
-    dashboard.refresh(deployment.events(), deployment.results.table(CHECKED_THRESHOLDS).read(), panels)
+    """Rewrite the control room's panels from the result tables."""
+    control_room.refresh(Deployment(build_session(), arguments.settings).results, timedelta(days=arguments.alert_days))
 
 
 def nightly(arguments: argparse.Namespace) -> None:
-    """Bring the daily traffic, stay, report and sketch tables up to a date that is over."""
+    """Bring the daily traffic, stay, route, report and sketch tables up to a date that is over."""
     deployment = Deployment(build_session(), arguments.settings)
     events, reports = deployment.events(), deployment.reports
     traffic.load_traffic(events, reports.table(traffic.LOADED_TRAFFIC), arguments.through)
     logs.close_stays(events, reports, arguments.through)
+    restatement.restate_logs(events, reports, arguments.through)
     finished_days = events.where(F.col("event_date") <= arguments.through)
     summaries.write_daily_report(finished_days, reports.table(summaries.DAILY_REPORT), arguments.since)
     if arguments.since:
@@ -124,11 +125,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help=OUTPUT_HELP)
     preparation = command("setup", set_up)
     preparation.add_argument("--thresholds", help="CSV or Parquet rows to load")
+    preparation.add_argument("--plans", help="CSV or Parquet limits for the whole park, one row per operating plan")
     preparation.add_argument("--changes", help="CSV or Parquet edits to merge")
-    command("monitor", monitor).add_argument(
-        "--finish", action="store_true", help="process what is waiting, fold in late events and exit"
+    live = command("monitor", monitor)
+    live.add_argument("--finish", action="store_true", help="process what is waiting, fold in late events and exit")
+    live.add_argument("--print", action="store_true", help="only print ten-second changes, headcounts and stays")
+    command("dashboard", refresh_dashboard).add_argument(
+        "--alert-days", type=int, default=1, help="how many dates before the newest the alert panel covers"
     )
-    command("dashboard", refresh_dashboard)
     night = command("nightly", nightly)
     night.add_argument("--through", required=True, type=date.fromisoformat, help="the last date, as YYYY-MM-DD")
     night.add_argument("--since", type=date.fromisoformat, help="keep the reports and sketches of earlier dates")

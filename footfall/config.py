@@ -3,18 +3,20 @@
 import tomllib
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.setup import RESULT_TABLES
 from footfall.operators.lateness import ALLOWED_DISORDER
 from footfall.schemas import MESSAGES
+from footfall.sinks.console import Console
 from footfall.sinks.jdbc import JdbcStore
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Store
 from footfall.sources.tables import stream_files
 from footfall.sources.topic import kafka_messages
-from footfall.streaming.app import TopicApp, monitoring_app
+from footfall.streaming.app import TopicApp, monitoring_app, trial_app
 from footfall.streaming.ingest import IngestJob, OnBadMessage
 
 
@@ -36,13 +38,16 @@ class Deployment:
             self._messages(),
             self.results,
             self.workspace,
-            start=self._start(),
-            on_bad_message=self._monitor.get("on_bad_message", OnBadMessage.QUARANTINE),
-            lateness=self._duration("lateness_seconds", ALLOWED_DISORDER),
             forget_after=self._duration("forget_after_seconds", None),
-            log_alerts=self._monitor.get("log_alerts", False),
+            log_alerts=self._monitor.get("log_alerts", True),
+            **self._reading(),
         )
 
+    def trial(self, terminal: TextIO) -> TopicApp:
+        """Jobs on the same source that print. They start afresh, and touch neither results nor checkpoints."""
+        workspace = ParquetStore.scratch(self._spark, "trial")
+        return trial_app(self._messages(), Console(workspace, terminal), workspace, **self._reading())
+
     def events(self) -> DataFrame:
         """The event archive that the application has written."""
         return self.ingest.archive.read()
@@ -57,9 +62,16 @@ class Deployment:
             return JdbcStore(self._spark, results["jdbc_url"], results.get("options"))
         return ParquetStore(self._spark, results["path"])
 
+    def _reading(self) -> dict:
+        return {
+            "start": self._start(),
+            "on_bad_message": self._monitor.get("on_bad_message", OnBadMessage.QUARANTINE),
+            "lateness": self._duration("lateness_seconds", ALLOWED_DISORDER),
+        }
+
     def _messages(self) -> DataFrame:
         if "kafka" in self._source:
-            return kafka_messages(self._spark, self._source["kafka"])
+            return kafka_messages(self._spark, self._source["kafka"], self._start())
         return stream_files(self._spark, self._source["landed"], MESSAGES, self._source.get("files_per_batch"))
 
     def _start(self) -> datetime | None:

@@ -1,10 +1,15 @@
 """Small file operations on any file system that Spark can read (HDFS, object stores, local)."""
 
+import json
 import uuid
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
+# What a writer has replaced stays readable until it has written this many more times.
+VERSIONS_KEPT = 8
+
 
 class Folder:
     """A folder addressed through the session's Hadoop configuration."""
@@ -58,3 +63,22 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._fs.delete(self._child(name), True)
+
+
+class StateFile:
+    """A small JSON document with one writer. Each version is a numbered file in a folder, and the highest counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._written_here: deque[str] = deque()
+
+    def read(self) -> dict:
+        latest = next(self._folder.names(), None)
+        return json.loads(self._folder.read_text(latest)) if latest else {}
+
+    def write(self, content: dict) -> None:
+        name = f"{int(next(self._folder.names(), '0').partition('.')[0]) + 1:012}.json"
+        self._folder.publish_text(name, json.dumps(content))
+        self._written_here.append(name)
+        if len(self._written_here) > VERSIONS_KEPT:
+            self._folder.remove(self._written_here.popleft())

@@ -11,7 +11,7 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 
 def _column(time: Column | str) -> Column:
@@ -41,6 +41,11 @@ def on_or_after(time: Column | str, day: date) -> Column:
     return _column(time) >= midnight(F.lit(day.isoformat()))
 
 
+def date_before(time: datetime, span: timedelta) -> date:
+    """The date `span` before `time`, or the first of the calendar."""
+    return (max(time, datetime.min + span) - span).date()
+
+
 def whole_units(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     """How many complete `unit`s fit between two times."""
     return F.call_function("div", _column(end) - _column(start), F.lit(unit))
@@ -69,11 +74,11 @@ def minute_end(time: Column | str) -> Column:
 
 def to_instant(time: Column | str) -> Column:
     """A zone-less UTC time as a `timestamp`, the only type on which Spark keeps a watermark."""
-    return F.timestamp_micros(micros_between(moment(_EPOCH), time))
+    return F.timestamp_micros(micros_between(moment(EPOCH), time))
 
 
 def from_instant(instant: Column | str) -> Column:
-    return moment(_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
+    return moment(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
 
 
 def duration_text(span: timedelta) -> str:

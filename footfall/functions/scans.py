@@ -1,8 +1,12 @@
 """What a scan means: which rows can be used, and how each one moves a headcount."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import DAY, on_or_after
+
 ENTRY = "in"
 EXIT = "out"
 
@@ -41,6 +45,16 @@ def having(events: DataFrame, *columns: str) -> DataFrame:
     return events.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def from_date(events: DataFrame, first: date, last: date | None = None) -> DataFrame:
+    """The scans from one date on, up to and including `last` if given. Of an archive, only those folders are read."""
+    events = events.where(on_or_after("event_time", first))
+    if last:
+        events = events.where(~on_or_after("event_time", last + DAY))
+    if "event_date" in events.columns:
+        events = events.where(F.col("event_date").between(first.isoformat(), (last or date.max).isoformat()))
+    return events
+
+
 def located(events: DataFrame) -> DataFrame:
     """Scans with a time and an area: enough to count a crowd."""
     return having(events, "event_time", "area_id")

@@ -1,14 +1,15 @@
-"""The data behind the four dashboard panels."""
+"""The four dashboard panels from an event archive. A running deployment uses `control_room` instead."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import levels
-from footfall.functions.clock import MINUTE, minutes_between, moment
-from footfall.functions.scans import floored, located, step
-from footfall.operators.headcount import park_headcount
+from footfall.functions.clock import MINUTE, date_before, minutes_between, moment
+from footfall.functions.scans import floored, from_date, located, step
+from footfall.operators.headcount import area_balances, as_headcounts, park_headcount
 from footfall.operators.thresholds import with_thresholds
 from footfall.schemas import TIME, Layout
 from footfall.session import materialize
@@ -40,24 +41,24 @@ DASHBOARD = Layout(
 
 
 def refresh(events: DataFrame, thresholds: DataFrame, table: Table) -> None:
-    """Replace all panels by the state at the newest event time."""
-    events = located(events)
-    as_of = moment(events.agg(F.max("event_time")).collect()[0][0])
-    # Everything older than the trend falls into one group per area.
-    minutes_ago = F.least(minutes_between("event_time", as_of), F.lit(TREND_MINUTES)).alias("minutes_ago")
-    changes = materialize(events.groupBy("area_id", minutes_ago).agg(F.sum(step()).alias("change")))
+    """Replace all panels by the state at the newest event time. Only the trend's dates are read a second time."""
+    balances = materialize(area_balances(events))
+    newest = balances.agg(F.max("last_scan_time")).collect()[0][0]
+    as_of = moment(newest)
+    recent = from_date(located(events), date_before(newest or datetime.max, TREND_MINUTES * MINUTE))
+    minutes_ago = minutes_between("event_time", as_of).alias("minutes_ago")
+    changes = recent.groupBy("area_id", minutes_ago).agg(F.sum(step()).alias("change"))
 
     every_minute = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(TREND_MINUTES)))
-    oldest_first = Window.partitionBy("area_id").orderBy(F.desc("minutes_ago"))
+    since_then = Window.partitionBy("area_id").orderBy("minutes_ago").rowsBetween(Window.unboundedPreceding, -1)
+    balance_then = F.col("balance") - F.coalesce(F.sum("change").over(since_then), F.lit(0))
     trend = (
-        changes.select("area_id")
-        .distinct()
-        .withColumn("minutes_ago", every_minute)
+        balances.withColumn("minutes_ago", every_minute)
         .join(changes, ["area_id", "minutes_ago"], "left")
-        .withColumn("current_visitors", floored(F.sum("change").over(oldest_first)))
+        .withColumn("current_visitors", floored(balance_then))
         .withColumn("shown_time", as_of - F.lit(MINUTE) * F.col("minutes_ago"))
     )
-    headcounts = changes.groupBy("area_id").agg(floored(F.sum("change")).alias("current_visitors"))
+    headcounts = as_headcounts(balances)
     level = levels.level_of("current_visitors")
     gauges = with_thresholds(headcounts, thresholds).withColumns(
         {"level": level, "percent": levels.percent_of_capacity(), "alert_message": levels.alert_message(level)}

@@ -1,21 +1,27 @@
 """The stay and route logs in batch: rebuilt from the whole archive, or extended day by day."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, date_of, minutes_between, on_or_after
-from footfall.functions.scans import EVENT_ORDER, identified, is_entry
+from footfall.functions.clock import DAY, date_of, minutes_between, moment, on_or_after
+from footfall.functions.scans import EVENT_ORDER, from_date, identified, is_entry
 from footfall.operators.orderings import by_visitor_in_area, scan_after, scan_before
 from footfall.operators.routes import find_moves
 from footfall.operators.stays import completed_stays, ends_a_stay, find_stays
 from footfall.schemas import ROUTES, SCAN_COLUMNS, STAYS, Layout
 from footfall.session import cached
 from footfall.sinks.parquet import ParquetStore
-from footfall.sinks.table import Store
+from footfall.sinks.table import Store, Table
 
-OPEN_ENTRIES = Layout("open_entries", SCAN_COLUMNS)
+
+def overnight_layout(name: str) -> Layout:
+    """Scans whose successor is not of their own date, filed under the date `until` which they waited for it."""
+    return Layout(name, {**SCAN_COLUMNS, "until": "date"}, split_by="until")
+
+
+OPEN_ENTRIES = overnight_layout("open_entries")
 STAY_BALANCES = Layout(
     "daily_stay_balance",
     {
@@ -26,6 +32,7 @@ STAY_BALANCES = Layout(
         "total_minutes": "bigint",
         "open_at_end": "bigint",
     },
+    split_by="event_date",
 )
 
 
@@ -39,36 +46,42 @@ def backfill_routes(events: DataFrame, store: Store) -> None:
     store.table(ROUTES).replace(find_moves(events))
 
 
+def left_overnight(scans: DataFrame) -> DataFrame:
+    """Rows of an `overnight_layout` from scans with their `next_event_time`. Without one, they wait for ever."""
+    until = F.coalesce(date_of("next_event_time"), date_of(F.lit(date.max.isoformat())))
+    return scans.withColumn("until", until).where(F.col("until") > date_of("event_time"))
+
+
+def waiting_on(overnight: Table, day: date) -> DataFrame:
+    """The scans that were waiting for their successor when `day` began."""
+    return overnight.read(since=day).where(~on_or_after("event_time", day)).drop("until")
+
+
 def close_stays(events: DataFrame, store: ParquetStore, through: date) -> None:
     """Process the event dates after the last run, up to and including `through`.
 
-    Appends their stays to the stay log and their rows to the daily balance, and stores the entries
-    that are still open for the next run. Repeating a run does nothing. Scans that turn up for a date
-    already closed need `backfill_stays`.
+    Adds their stays to the stay log and their rows to the daily balance, and stores the entries that are
+    still open for the next run. If scans have since arrived for dates already closed, those dates are
+    reopened from the earliest on. Repeating a run does nothing, and one that failed is simply done again.
     """
-    open_entries, balances = store.table(OPEN_ENTRIES), store.table(STAY_BALANCES)
-    done = date.fromisoformat(open_entries.note().get("through", date.min.isoformat()))
-    label = f"after-{done}"
-    if balances.has(label):
-        # A run has failed halfway. It is completed with its own dates before anything new begins.
-        _close_dates(events, store, done, date.fromisoformat(balances.note()["through"]), label)
-        close_stays(events, store, through)
-    elif through > done:
-        _close_dates(events, store, done, through, label)
-
-
-def _close_dates(events: DataFrame, store: ParquetStore, done: date, through: date, label: str) -> None:
-    first = done + DAY
-    open_entries = store.table(OPEN_ENTRIES)
-    is_due = on_or_after("event_time", first) & ~on_or_after("event_time", through + DAY)
-    new = OPEN_ENTRIES.conform(identified(events).where(is_due))
-    scans = new.unionByName(open_entries.read())
-    note = {"through": through.isoformat()}
+    open_entries, events = store.table(OPEN_ENTRIES), identified(events)
+    note = open_entries.note()
+    next_date = date.fromisoformat(note.get("next_date", date.min.isoformat()))
+    seen = datetime.fromisoformat(note.get("last_arrival", datetime.min.isoformat()))
+    arrivals = events.where(F.col("arrived_at") > moment(seen))
+    oldest, last_arrival = arrivals.agg(F.min(date_of("event_time")), F.max("arrived_at")).collect()[0]
+    first, next_date = min(next_date, oldest or next_date), max(next_date, through + DAY)
+    if first == next_date:
+        return
+
+    new = from_date(events, first, next_date - DAY).select(*SCAN_COLUMNS)
+    scans = new.unionByName(waiting_on(open_entries, first))
+    note = {"next_date": next_date.isoformat(), "last_arrival": (last_arrival or seen).isoformat()}
     neighbours = {**scan_before("action", *EVENT_ORDER), **scan_after("event_time")}
     with cached(by_visitor_in_area(new).scan(scans, **neighbours).select(*SCAN_COLUMNS, *neighbours)) as paired:
-        store.table(STAY_BALANCES).append(_daily_balance(paired).where(on_or_after("event_date", first)), label, note)
-        store.table(STAYS).append(completed_stays(paired), label)
-        open_entries.replace(paired.where(is_entry() & F.col("next_event_time").isNull()), label, note=note)
+        store.table(STAY_BALANCES).replace(_daily_balance(paired).where(on_or_after("event_date", first)), since=first)
+        store.table(STAYS).replace(completed_stays(paired), since=first)
+        open_entries.replace(left_overnight(paired.where(is_entry())), since=first, note=note)
 
 
 def _daily_balance(paired: DataFrame) -> DataFrame:

@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.operators.thresholds import deciding_changes, with_status
-from footfall.schemas import (
-    ALERT_LOG,
-    CHECKED_THRESHOLDS,
-    CURRENT_ALERTS,
-    LIMIT_COLUMNS,
-    OCCUPANCY,
-    ROUTES,
-    STAYS,
-    THRESHOLD_CHANGES,
-    TRAFFIC,
-    Layout,
-)
+from footfall.schemas import CHECKED_THRESHOLDS, LIMIT_COLUMNS, PARK_THRESHOLDS, THRESHOLD_CHANGES, Layout
 from footfall.sinks.table import Store
 
-RESULT_TABLES = (OCCUPANCY, TRAFFIC, CURRENT_ALERTS, STAYS, ROUTES, ALERT_LOG, CHECKED_THRESHOLDS)
+RESULT_TABLES = (
+    schemas.OCCUPANCY,
+    schemas.BALANCES,
+    schemas.TRAFFIC,
+    schemas.NET_PER_MINUTE,
+    schemas.CURRENT_ALERTS,
+    schemas.PARK_TOTAL,
+    schemas.PARK_ALERTS,
+    schemas.STAYS,
+    schemas.ROUTES,
+    schemas.ALERT_LOG,
+    CHECKED_THRESHOLDS,
+    PARK_THRESHOLDS,
+)
 
 # Deletions are remembered here, so that an older edit that comes later cannot bring an area back.
 LATEST_EDITS = Layout("threshold_edits", THRESHOLD_CHANGES.columns, keys=("area_id",))
@@ -37,6 +40,13 @@ def load_thresholds(store: Store, thresholds: DataFrame) -> None:
     table.upsert(with_status(thresholds))
 
 
+def load_plans(store: Store, plans: DataFrame) -> None:
+    """Upsert the whole park's thresholds by operating plan."""
+    table = store.table(PARK_THRESHOLDS)
+    table.create()
+    table.upsert(plans)
+
+
 def apply_threshold_changes(store: Store, changes: DataFrame) -> None:
     """Merge staff edits into the threshold table. Repeats and the order of delivery do not matter."""
     edits = store.table(LATEST_EDITS)

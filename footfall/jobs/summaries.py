@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import DAY, on_or_after
+from footfall.functions.clock import DAY
+from footfall.functions.scans import from_date
 from footfall.operators.sketches import daily_visitor_sketches
 from footfall.operators.visitors import daily_report
 from footfall.schemas import Layout
@@ -30,6 +31,7 @@ VISITOR_SKETCHES = Layout(
     "visitor_sketches",
     {"area_id": "string", "event_date": "date", "entries": "bigint", "sketch": "binary"},
     keys=("area_id", "event_date"),
+    split_by="event_date",
 )
 
 
@@ -37,7 +39,7 @@ def write_daily_report(events: DataFrame, table: Table, since: date | None = Non
     """Replace the report of every date that `events` cover, or of those from `since` on. Other dates are kept."""
     if since:
         # The week before is read only for comparison.
-        report = daily_report(events.where(on_or_after("event_time", since - 7 * DAY)))
+        report = daily_report(from_date(events, since - 7 * DAY))
         report = report.where(F.col("event_date") >= since.isoformat())
     else:
         report = daily_report(events)

@@ -9,11 +9,12 @@ from footfall.functions.clock import DAY, MINUTE, date_of, on_or_after
 from footfall.functions.scans import located, passage_counts
 from footfall.operators.traffic import as_periods, per_period, roll_up
 from footfall.schemas import TIME, TRAFFIC, Layout
-from footfall.session import materialize
-from footfall.sinks.table import Table
+from footfall.session import Scratch
+from footfall.sinks.parquet import ParquetTable
+from footfall.sinks.table import Label, Table
 
 LOADED_TRAFFIC = Layout(
-    "loaded_traffic", {**TRAFFIC.columns, "loads": "bigint", "last_load": "date"}, keys=TRAFFIC.keys
+    "loaded_traffic", {**TRAFFIC.columns, "loads": "bigint", "last_load": "date"}, TRAFFIC.keys, TRAFFIC.split_by
 )
 TRAFFIC_HISTORY = Layout(
     "traffic_history",
@@ -29,33 +30,33 @@ TRAFFIC_HISTORY = Layout(
 )
 
 
-def load_traffic(events: DataFrame, table: Table, through: date | None = None) -> None:
+def load_traffic(events: DataFrame, table: ParquetTable, through: date | None = None) -> None:
     """Merge each arrival date not yet loaded into a `LOADED_TRAFFIC` table, oldest first, up to `through`.
 
-    Late rows add to minutes that are already stored. The table itself shows the last date loaded, so a
-    repeated run changes nothing and a stopped one goes on with the next date. The events and the
-    table are read once, however many dates are due. Load a date only when it is over.
+    Late rows add to minutes that are already stored, and a load rewrites only the dates that it adds to.
+    The table notes the last date loaded, so a repeated run changes nothing and a stopped one goes on with the
+    next date. The events are read once, however many dates are due. Load a date only when it is over.
     """
-    stored, arrivals = table.read(), located(events)
-    if loaded := stored.agg(F.max("last_load")).collect()[0][0]:
-        arrivals = arrivals.where(on_or_after("arrived_at", loaded + DAY))
+    arrivals = located(events).withColumn("last_load", date_of("arrived_at"))
+    if loaded := table.note().get("loaded"):
+        arrivals = arrivals.where(on_or_after("arrived_at", date.fromisoformat(loaded) + DAY))
     if through:
         arrivals = arrivals.where(~on_or_after("arrived_at", through + DAY))
-    totals = _totals_after_each_load(arrivals, stored)
-    totals = materialize(totals.hint("rebalance", "last_load").sortWithinPartitions("last_load"))
-    for (load_date,) in sorted(totals.select("last_load").distinct().collect()):
-        table.upsert(totals.where(F.col("last_load") == load_date), f"load-{load_date}")
+    with Scratch(events.sparkSession) as scratch:
+        added = scratch.keep(per_period(arrivals, ["last_load", "area_id"], MINUTE, *passage_counts()))
+        totals = _totals_after_each_load(added, table.matching(added.select(*TRAFFIC.keys)))
+        totals = scratch.keep(totals.hint("rebalance", "last_load").sortWithinPartitions("last_load"))
+        for (load,) in sorted(totals.select("last_load").distinct().collect()):
+            due = totals.where(F.col("last_load") == load.isoformat())
+            table.upsert(due, Label("load", load.toordinal()), note={"loaded": load.isoformat()})
 
 
-def _totals_after_each_load(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+def _totals_after_each_load(added: DataFrame, stored: DataFrame) -> DataFrame:
     """For each minute and each arrival date that adds to it, the row that the table must hold after that load."""
-    keys = list(TRAFFIC.keys)
-    dated = arrivals.withColumn("last_load", date_of("arrived_at"))
-    added = per_period(dated, ["last_load", "area_id"], MINUTE, *passage_counts())
     added = added.withColumns({"loads": F.lit(1), "is_new": F.lit(True)})
-    so_far = Window.partitionBy(*keys).orderBy("last_load")
+    so_far = Window.partitionBy(*TRAFFIC.keys).orderBy("last_load")
     return (
-        added.unionByName(stored.join(added, keys, "left_semi"), allowMissingColumns=True)
+        added.unionByName(stored, allowMissingColumns=True)
         .withColumns({name: F.sum(name).over(so_far) for name in ("in_count", "out_count", "loads")})
         .where("is_new")
     )

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from footfall.functions import levels
 from footfall.functions.clock import DAY, as_seconds, date_of, micros_between, midnight
 from footfall.functions.levels import NORMAL, RED, YELLOW, level_of
-from footfall.functions.scans import EVENT_ORDER, located
+from footfall.functions.scans import EVENT_ORDER, floored, located, step
 from footfall.operators.headcount import headcount_per_scan, park_headcount
-from footfall.operators.orderings import by_area, scan_before
-from footfall.operators.thresholds import with_thresholds, with_thresholds_at_the_time
-from footfall.operators.timeline import Timeline, following, previous, row_number, running_sum
+from footfall.operators.orderings import by_area
+from footfall.operators.thresholds import edits_as_events, with_thresholds
+from footfall.operators.timeline import Timeline, following, last_known, previous, row_number, running_sum
 
 RAISED = "raised"
 
@@ -49,13 +49,18 @@ def gauges(headcounts: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def park_colours(headcounts: DataFrame, plans: DataFrame) -> DataFrame:
-    """The park's total and its colour under each operating plan."""
+def park_levels(headcounts: DataFrame, plans: DataFrame) -> DataFrame:
+    """(plan_id, current_visitors, level): the park's total and its level under each operating plan."""
     return plans.withColumn("current_visitors", park_headcount(headcounts).scalar()).select(
-        "plan_id", "current_visitors", levels.colour_of(level_of("current_visitors")).alias("colour")
+        "plan_id", "current_visitors", level_of("current_visitors").alias("level")
     )
 
 
+def park_colours(headcounts: DataFrame, plans: DataFrame) -> DataFrame:
+    """The park's total and its colour under each operating plan."""
+    return park_levels(headcounts, plans).withColumn("colour", levels.colour_of(F.col("level"))).drop("level")
+
+
 def _opening_level(counted: DataFrame) -> Column:
     """The level before an area's first scan: the one carried over from an earlier run, or normal."""
     return F.coalesce("opening_level", F.lit(NORMAL)) if "opening_level" in counted.columns else F.lit(NORMAL)
@@ -99,9 +104,8 @@ def table_changes(levelled: DataFrame) -> DataFrame:
         .when(was_listed & ~is_listed, "delete")
         .when(is_listed & differs, "update")
     )
-    return levelled.select(
-        "event_id", "area_id", operation.alias("op"), "current_visitors", F.col("level").alias("alert_level")
-    ).where(F.col("op").isNotNull())
+    changes = levelled.withColumns({"op": operation, "alert_level": F.col("level")}).where(F.col("op").isNotNull())
+    return changes.select("event_id", "area_id", "op", "current_visitors", "alert_level", "arrived_at")
 
 
 def steady_changes(counted: DataFrame, thresholds: DataFrame, timeline: Timeline) -> DataFrame:
@@ -130,15 +134,33 @@ def steady_changes(counted: DataFrame, thresholds: DataFrame, timeline: Timeline
 
 
 def log_under_changing_thresholds(events: DataFrame, thresholds: DataFrame, changes: DataFrame) -> DataFrame:
-    """The alert log with every scan judged by the thresholds in force at its time."""
-    events = located(events)
-    limited = with_thresholds_at_the_time(events, thresholds, changes)
-    limits_before = scan_before("warning_threshold", "alert_threshold")
-    level_before = F.when(F.col("place") == 1, NORMAL).otherwise(level_of("previous_visitors", *limits_before))
-    return (
-        headcount_per_scan(limited, by_area(events), **limits_before)
+    """The alert log with every scan judged by the thresholds in force at its time.
+
+    Edits are sorted into each area's timeline, ahead of the scans of their instant, and carried forward from there.
+    """
+    scans = located(events).select("area_id", *EVENT_ORDER, step().alias("step"), F.lit(True).alias("is_scan"))
+    edits = edits_as_events(changes).withColumns({"step": F.lit(0), "is_scan": F.lit(False)})
+    timeline = Timeline(scans, ["area_id"], ["event_time", "is_scan", "event_id"])
+    merged = scans.unionByName(edits, allowMissingColumns=True)
+    in_force = {
+        name: F.when(F.col("last_edit").isNull(), F.col(name)).otherwise(F.col("last_edit")[name])
+        for name in ("warning_threshold", "alert_threshold")
+    }
+    counted = timeline.scan(
+        merged, balance=running_sum(F.col("step")), last_edit=last_known("edited"), follows_scan=previous("is_scan")
+    )
+    judged = (
+        with_thresholds(counted.where("is_scan"), thresholds)
+        .withColumns({**in_force, "current_visitors": floored("balance")})
+        .withColumn("previous_visitors", floored(F.col("balance") - F.col("step")))
         .withColumn("alert_level", level_of("current_visitors"))
-        .where(F.col("alert_level") != level_before)
+        # Only these scans can differ in level from the scan before, so the second pass needs no others.
+        .where(~F.col("follows_scan").eqNullSafe(True) | (F.col("alert_level") != level_of("previous_visitors")))
+    )
+    judged = timeline.prepared(judged, "current_visitors", "alert_level", *in_force)
+    return (
+        timeline.scan(judged, level_before=previous("alert_level"))
+        .where(F.col("alert_level") != F.coalesce("level_before", F.lit(NORMAL)))
         .select(
             "event_id",
             F.col("event_time").alias("alert_time"),

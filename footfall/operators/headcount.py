@@ -15,8 +15,9 @@ from footfall.operators.traffic import net_change
 
 
 def area_balances(events: DataFrame) -> DataFrame:
-    """(area_id, scans, balance), for a table or a stream."""
-    return located(events).groupBy("area_id").agg(F.count("*").alias("scans"), F.sum(step()).alias("balance"))
+    """(area_id, scans, balance, last_scan_time), for a table or a stream."""
+    totals = F.count("*").alias("scans"), F.sum(step()).alias("balance"), F.max("event_time").alias("last_scan_time")
+    return located(events).groupBy("area_id").agg(*totals)
 
 
 def as_headcounts(balances: DataFrame) -> DataFrame:

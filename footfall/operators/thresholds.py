@@ -1,9 +1,9 @@
 """The threshold table: joining it, checking it, editing it and proposing new values."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import moment
+from footfall.functions.scans import EVENT_ORDER
 from footfall.operators.ranking import last_rows, rank_at_percent, values_at_ranks
 from footfall.schemas import LIMIT_COLUMNS
 
@@ -31,38 +31,16 @@ def with_status(thresholds: DataFrame) -> DataFrame:
     )
 
 
-def as_changes(thresholds: DataFrame) -> DataFrame:
-    """Threshold rows as edits without a time, which sort before every real edit."""
-    return thresholds.select(
-        F.lit(None).cast("bigint").alias("change_id"),
-        "area_id",
-        moment(None).alias("changed_at"),
-        F.lit(False).alias("is_delete"),
-        *LIMIT_COLUMNS,
-    )
-
-
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """The latest edit of each area, deletions included."""
     return last_rows(changes, ["area_id"], CHANGE_ORDER)
 
 
-def with_thresholds_at_the_time(events: DataFrame, thresholds: DataFrame, changes: DataFrame) -> DataFrame:
-    """Attach the thresholds that were in force at each scan's `event_time`, null where there were none."""
-    edits = last_rows(as_changes(thresholds).unionByName(changes), ["area_id", "changed_at"], ["change_id"])
-    replaced_at = F.lead("changed_at").over(Window.partitionBy("area_id").orderBy("changed_at"))
-    versions = (
-        edits.withColumn("replaced_at", replaced_at)
-        .where(~F.col("is_delete"))
-        .select(F.col("area_id").alias("edited_area"), "changed_at", "replaced_at", *LIMIT_COLUMNS)
-    )
-    time = F.col("event_time")
-    in_force = (
-        (F.col("area_id") == F.col("edited_area"))
-        & (F.col("changed_at").isNull() | (F.col("changed_at") <= time))
-        & (F.col("replaced_at").isNull() | (time < F.col("replaced_at")))
-    )
-    return events.join(versions, in_force, "left").select(*events.columns, *LIMIT_COLUMNS)
+def edits_as_events(changes: DataFrame) -> DataFrame:
+    """(area_id, event_time, event_id, edited), to be sorted among scans. `edited` holds the area's new thresholds."""
+    limits = (F.when(~F.col("is_delete"), F.col(name)).alias(name) for name in LIMIT_COLUMNS)
+    edits = changes.select("area_id", *CHANGE_ORDER, F.struct(*limits)).distinct()
+    return edits.toDF("area_id", *EVENT_ORDER, "edited")
 
 
 def recommend(readings: DataFrame, thresholds: DataFrame) -> DataFrame:

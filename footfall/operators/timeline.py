@@ -89,6 +89,15 @@ def earlier_max(column: str) -> Measure:
     )
 
 
+def last_known(column: str) -> Measure:
+    """The latest value of `column` that is not null, up to and including the row."""
+    return Measure(
+        summary=lambda position: F.max_by(column, F.when(F.col(column).isNotNull(), position)),
+        across=lambda summary, window: F.last(summary, ignorenulls=True).over(_before(window)),
+        within=lambda window, other: F.coalesce(F.last(column, ignorenulls=True).over(_so_far(window)), other),
+    )
+
+
 def previous(column: str) -> Measure:
     """The value of `column` in the row before; null for the first."""
     return Measure(

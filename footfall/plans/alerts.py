@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.scans import located
 from footfall.operators import alerts, crowding
-from footfall.operators.headcount import area_headcounts, headcount_per_scan
+from footfall.operators.headcount import area_balances, as_headcounts, headcount_per_scan
+from footfall.session import materialize
 from footfall.sources.tables import read_area_thresholds, read_events, read_park_thresholds, read_threshold_changes
 
 
 def area_current_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The areas that are crowded at the end of the archive, with level and message, as of its last scan."""
-    events = located(read_events(spark, data_dir))
-    as_of = events.agg(F.max("event_time")).scalar()
-    states = alerts.alert_states(area_headcounts(events), read_area_thresholds(spark, data_dir), as_of)
+    balances = materialize(area_balances(read_events(spark, data_dir)))
+    as_of = balances.agg(F.max("last_scan_time")).scalar()
+    states = alerts.alert_states(as_headcounts(balances), read_area_thresholds(spark, data_dir), as_of)
     return states.where(F.col("alert_level").isNotNull())
 
 

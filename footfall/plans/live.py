@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.scans import floored
 from footfall.operators.headcount import area_headcounts
-from footfall.schemas import EVENTS, OCCUPANCY, Layout
+from footfall.schemas import BALANCES, EVENTS, OCCUPANCY, PARK_TOTAL, Layout
 from footfall.sinks.parquet import ParquetStore
 from footfall.sources.tables import read_area_thresholds, read_events, stream_table
 from footfall.sources.topic import from_position
@@ -42,7 +42,7 @@ def _found_by(spark: SparkSession, data_dir: str, rule: Rule, layout: Layout) ->
 def park_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the park's total, the sum of the areas' headcounts, up to date."""
     store = ParquetStore.scratch(spark, "park-occupancy")
-    occupancy, total = store.table(OCCUPANCY), store.table(counts.PARK_TOTAL)
+    occupancy, total = store.table(OCCUPANCY), store.table(PARK_TOTAL)
     views = counts.occupancy_view(occupancy), counts.park_total_view(total, occupancy)
     _run(data_dir, counts.HeadcountJob(store, *views))
     return total.read()
@@ -61,7 +61,7 @@ def occupancy_from_start_position(
 ) -> DataFrame:
     """Count from `start` on, as a job without history does, and show its error against a full replay."""
     store = ParquetStore.scratch(spark, "late-start")
-    balances = store.table(counts.BALANCES)
+    balances = store.table(BALANCES)
     stream = from_position(stream_table(spark, data_dir, EVENTS), start, store.path)
     counts.HeadcountJob(store, balances.upsert).catch_up(stream)
 
@@ -116,7 +116,7 @@ def event_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_alert_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each insert, update and delete of the live alert table, for consumers that mirror it."""
     rule = rules.AlertChangelogRule(lambda: read_area_thresholds(spark, data_dir))
-    return _found_by(spark, data_dir, rule, rules.ALERT_CHANGELOG)
+    return _found_by(spark, data_dir, rule, rules.ALERT_CHANGELOG).drop("arrived_at")
 
 
 def steady_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,12 @@
 """The scheduled jobs that set up, rebuild and extend stored tables."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.clock import date_of
-from footfall.jobs import dashboard, logs, setup, summaries, traffic
+from footfall.functions.scans import identified
+from footfall.jobs import dashboard, logs, restatement, setup, summaries, traffic
 from footfall.operators.traffic import area_traffic
-from footfall.schemas import CHECKED_THRESHOLDS, ROUTES, STAYS
+from footfall.schemas import CHECKED_THRESHOLDS, EVENTS, ROUTES, STAYS
+from footfall.sinks.archive import Archive
 from footfall.sinks.parquet import ParquetStore
 from footfall.sources.tables import read_area_thresholds, read_events, read_threshold_changes
 
@@ -50,19 +48,27 @@ def route_log_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.table(ROUTES).read()
 
 
-def stay_daily_increments(spark: SparkSession, data_dir: str, daily_runs: int = 2) -> DataFrame:
+def stay_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close stays day by day, carrying open entries from run to run, and return each day's balance.
 
-    As after a deployment, the first run catches up on history; the last `daily_runs` dates get a run each.
+    The scans are first filed by date, as in a deployment's archive, so that each run reads only its own.
     """
     store = ParquetStore.scratch(spark, "daily-stays")
-    events = read_events(spark, data_dir)
-    if last_date := events.agg(F.max(date_of("event_time"))).collect()[0][0]:
-        for days_ago in range(daily_runs, -1, -1):
-            logs.close_stays(events, store, through=last_date - timedelta(days=days_ago))
+    archive = Archive(spark, f"{store.path}/{EVENTS.name}", EVENTS)
+    archive.add(identified(read_events(spark, data_dir)))
+    events = archive.read()
+    for (day,) in sorted(events.select("event_date").distinct().collect()):
+        logs.close_stays(events, store, through=day)
     return store.table(logs.STAY_BALANCES).read()
 
 
+def late_scan_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stay and route logs by arrival date, and tell which load added and which withdrew each row."""
+    store = ParquetStore.scratch(spark, "restated-logs")
+    restatement.restate_logs(read_events(spark, data_dir), store)
+    return restatement.lifetimes(store)
+
+
 def traffic_incremental_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the traffic table one arrival date at a time, adding late rows to the minutes already stored."""
     table = ParquetStore.scratch(spark, "traffic-loads").table(traffic.LOADED_TRAFFIC)

@@ -55,6 +55,29 @@ SELECT area_id, event_date, coalesce(stays_closed, 0) AS stays_closed, coalesce(
                                                OR o.next_time::DATE > days.event_date)) AS open_at_end
 FROM days LEFT JOIN closed USING (area_id, event_date)"""
 
+LATE_SCAN_RESTATEMENT = """
+WITH loads AS (
+    SELECT load, lead(load) OVER (ORDER BY load) AS next_load
+    FROM (SELECT DISTINCT arrived_at::DATE AS load FROM visitor_events)
+),
+known AS (
+    SELECT * FROM visitor_events JOIN loads ON arrived_at::DATE <= load
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+),
+held AS (
+    SELECT 'stay' AS log_name, event_id, lead(event_id) OVER in_area AS second_event_id, user_id, load, next_load
+    FROM known WHERE area_id IS NOT NULL
+    WINDOW in_area AS (PARTITION BY load, user_id, area_id ORDER BY event_time, event_id)
+    QUALIFY action = 'in' AND lead(action) OVER in_area = 'out'
+    UNION ALL
+    SELECT 'route', event_id, lead(event_id) OVER pass, user_id, load, next_load
+    FROM known WINDOW pass AS (PARTITION BY load, user_id ORDER BY event_time, event_id)
+    QUALIFY action = 'out' AND lead(action) OVER pass = 'in' AND lead(area_id) OVER pass <> area_id
+)
+SELECT log_name, event_id AS first_event_id, second_event_id, user_id, min(load) AS added_on,
+       last(next_load ORDER BY load) AS withdrawn_on
+FROM held GROUP BY ALL"""
+
 TRAFFIC_INCREMENTAL_LOADS = f"""
 WITH {sql.ARCHIVE}, {sql.LOCATED}
 SELECT area_id, window_end, {sql.IN_COUNT} AS in_count, {sql.OUT_COUNT} AS out_count,

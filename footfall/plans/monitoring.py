@@ -1,11 +1,15 @@
 """The streaming jobs on the JSON topic, each run over the landed messages to their end."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.jobs.setup import load_thresholds
+from footfall.jobs import control_room
+from footfall.jobs.setup import load_plans, load_thresholds
 from footfall.operators.decoding import FIELDS, decode, rejected
 from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, MESSAGES, OCCUPANCY, ROUTES, STAYS, TRAFFIC, Layout
+from footfall.sinks.console import Console
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Table
 from footfall.sinks.topic import as_topic
@@ -14,6 +18,7 @@ from footfall.sources.tables import (
     read_events,
     read_export,
     read_messages,
+    read_park_thresholds,
     stream_files,
     stream_table,
 )
@@ -31,6 +36,21 @@ def _run_on_topic(data_dir: str, job: StreamJob) -> None:
     app.TopicApp(messages, IngestJob(job.workspace.part("ingest")), [job]).finish()
 
 
+def _run_through_a_restart(root: ParquetStore, data_dir: str, build: Callable[[DataFrame], app.TopicApp]) -> None:
+    """Deliver the topic in two halves by arrival time. One instance takes the first, and a new one resumes."""
+    landing = root.part("landing").path
+
+    def started_on(delivery: DataFrame) -> app.TopicApp:
+        delivery.write.mode("append").parquet(landing)
+        return build(stream_files(root.spark, landing, MESSAGES))
+
+    messages = read_messages(root.spark, data_dir)
+    first, last = F.min("arrived_at"), F.max("arrived_at")
+    is_early = F.col("arrived_at") <= messages.agg(first + (last - first) / 2).scalar()
+    started_on(messages.where(is_early)).catch_up()
+    started_on(messages.where(~is_early)).finish()
+
+
 def _restored(store: ParquetStore, layout: Layout, data_dir: str, export: str) -> Table:
     """A table that starts with what an earlier deployment left in it."""
     table = store.table(layout)
@@ -147,22 +167,34 @@ def alert_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all five live computations through a restart, and summarise their tables per area.
-
-    The topic is delivered in two halves by arrival time. The application stops after the first, and
-    a new instance resumes from its checkpoints.
-    """
+    """Run all five live computations through a restart, and summarise their tables per area."""
     root = ParquetStore.scratch(spark, "monitoring")
-    results, landing = root.part("results"), root.part("landing").path
+    results = root.part("results")
     load_thresholds(results, read_area_thresholds(spark, data_dir))
+    _run_through_a_restart(root, data_dir, lambda topic: app.monitoring_app(topic, results, root.part("work")))
+    return app.area_summary(results)
 
-    def started_on(delivery: DataFrame) -> app.TopicApp:
-        delivery.write.mode("append").parquet(landing)
-        return app.monitoring_app(stream_files(spark, landing, MESSAGES), results, root.part("work"))
 
-    messages = read_messages(spark, data_dir)
-    first, last = F.min("arrived_at"), F.max("arrived_at")
-    is_early = F.col("arrived_at") <= messages.agg(first + (last - first) / 2).scalar()
-    started_on(messages.where(is_early)).catch_up()
-    started_on(messages.where(~is_early)).finish()
-    return app.area_summary(results)
+def control_room_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the application through a restart, and fill the gauge, park, trend and alert panels from its tables."""
+    root = ParquetStore.scratch(spark, "control-room")
+    results, work = root.part("results"), root.part("work")
+    load_thresholds(results, read_area_thresholds(spark, data_dir))
+    load_plans(results, read_park_thresholds(spark, data_dir))
+    _run_through_a_restart(root, data_dir, lambda topic: app.monitoring_app(topic, results, work, log_alerts=True))
+    control_room.refresh(results)
+    return results.table(control_room.PANELS).read().drop("percent", "alert_message")
+
+
+def print_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print ten-second changes, headcounts and stays instead of storing them, and read back what stands."""
+    root = ParquetStore.scratch(spark, "dry-run")
+    console = Console(root.part("console"))
+    _run_through_a_restart(root, data_dir, lambda topic: app.trial_app(topic, console, root.part("work")))
+    net_changes, occupancy, stays = (console.table(layout).printed() for layout in (NET_CHANGES, OCCUPANCY, STAYS))
+    return (
+        stays.selectExpr("'stay'", "area_id", "user_id", "exit_time", "duration_minutes")
+        .union(net_changes.selectExpr("'net_flow'", "area_id", "NULL", "window_end", "net_change"))
+        .union(occupancy.selectExpr("'occupancy'", "area_id", "NULL", "NULL", "current_visitors"))
+        .toDF("feed", "area_id", "user_id", "row_time", "amount")
+    )

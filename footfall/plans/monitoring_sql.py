@@ -66,3 +66,28 @@ SELECT area_id, current_visitors, {sql.LABEL} AS alert_level, traffic_minutes, i
        (SELECT count(*) FROM stays WHERE stays.area_id = present.area_id) AS stays,
        (SELECT count(*) FROM moves WHERE to_area = present.area_id) AS arrivals
 FROM present JOIN traffic USING (area_id)"""
+
+CONTROL_ROOM_APP = f"""
+WITH {sql.TOPIC}, {sql.LEVELS},
+newest AS (SELECT max(event_time) AS shown_time, max(window_end) AS last_end FROM located HAVING count(*) > 0),
+gauges AS (
+    SELECT area_id, shown_time, greatest(0, sum(step))::BIGINT AS current_visitors FROM located, newest GROUP BY ALL
+),
+trend AS (
+    SELECT area_id, last_end - INTERVAL (ago) MINUTE AS minute_end,
+           greatest(0, sum(step) FILTER (event_time < last_end - INTERVAL (ago) MINUTE))::BIGINT AS current_visitors
+    FROM located, newest, range(60) AS minutes(ago) GROUP BY 1, 2
+),
+park AS (SELECT shown_time, sum(current_visitors)::BIGINT AS current_visitors FROM gauges GROUP BY ALL)
+SELECT 'gauge' AS panel, area_id AS subject, shown_time, current_visitors AS visitors, {sql.LEVEL} AS level
+FROM gauges LEFT JOIN area_thresholds USING (area_id)
+UNION ALL SELECT 'park', plan_id, shown_time, current_visitors, {sql.LEVEL} FROM park, park_thresholds
+UNION ALL SELECT 'trend', area_id, minute_end, current_visitors, {sql.LEVEL}
+FROM trend LEFT JOIN area_thresholds USING (area_id)
+UNION ALL SELECT 'alert', area_id, event_time, current_visitors, level
+FROM levels WHERE level NOT IN (previous_level, 'normal')"""
+
+PRINT_DRY_RUN = f"""
+SELECT 'stay' AS feed, area_id, user_id, exit_time AS row_time, duration_minutes AS amount FROM ({STAY_DURATION_JOB})
+UNION ALL SELECT 'net_flow', area_id, NULL, window_end, net_change FROM ({NET_FLOW_10S_JOB})
+UNION ALL SELECT 'occupancy', area_id, NULL, NULL, greatest(0, current_visitors) FROM ({NET_FLOW_JOB})"""

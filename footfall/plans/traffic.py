@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.clock import SECOND
 from footfall.operators import traffic, visitors
+from footfall.session import materialize
 from footfall.sources.tables import read_events
 
 
@@ -24,12 +25,12 @@ def traffic_area_and_park(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's mean and highest entries by weekday and hour, for planning staff."""
-    return traffic.weekly_profile(traffic.hourly_entries(read_events(spark, data_dir)))
+    return traffic.weekly_profile(materialize(traffic.hourly_entries(read_events(spark, data_dir))))
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours in which an area's entries were far from its usual level at that time of day."""
-    return traffic.unusual_hours(traffic.hourly_entries(read_events(spark, data_dir)))
+    return traffic.unusual_hours(materialize(traffic.hourly_entries(read_events(spark, data_dir))))
 
 
 def park_admissions(spark: SparkSession, data_dir: str) -> DataFrame:

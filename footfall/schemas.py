@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TIME = "timestamp_ntz"
 
@@ -12,13 +13,15 @@ class Layout:
     """A table's name, typed columns and key.
 
     On Parquet, `split_by` keeps one folder per value of that column. A time column is split by
-    its date, under a name derived from it: `exit_time` gives `exit_date=2025-09-07`.
+    its date, under a name derived from it: `exit_time` gives `exit_date=2025-09-07`. With `buckets`,
+    it is split by its hash instead. In a table with a key, the column must be part of the key.
     """
 
     name: str
     columns: dict[str, str]
     keys: tuple[str, ...] = ()
     split_by: str | None = None
+    buckets: int = 0
 
     @property
     def ddl(self) -> str:
@@ -27,20 +30,29 @@ class Layout:
     @property
     def folder_column(self) -> str | None:
         """The name under which `split_by` appears in folder names."""
-        if self.split_by and self.columns[self.split_by] == TIME:
-            return self.split_by.rsplit("_", 1)[0] + "_date"
-        return self.split_by
+        if self.buckets:
+            return "bucket"
+        return self.split_by.rsplit("_", 1)[0] + "_date" if self.is_split_by_time else self.split_by
 
     @property
-    def stored_ddl(self) -> str:
-        """The columns, followed by the folder column if that is derived."""
-        return self.ddl if self.folder_column == self.split_by else f"{self.ddl}, {self.folder_column} date"
+    def folder_value(self) -> str | None:
+        """The SQL expression that gives a row's folder."""
+        if self.buckets:
+            return f"pmod(xxhash64({self.split_by}), {self.buckets})"
+        return f"CAST({self.split_by} AS date)" if self.is_split_by_time else self.split_by
 
-    def with_folder_column(self, rows: DataFrame) -> DataFrame:
-        """`rows` ready for a write that is partitioned by `folder_column`."""
-        if self.folder_column == self.split_by:
+    @property
+    def is_split_by_time(self) -> bool:
+        return self.columns.get(self.split_by) == TIME
+
+    def by_folder(self, rows: DataFrame) -> DataFrame:
+        """`rows` ready for a write that is partitioned by `folder_column`.
+
+        They are rebalanced, so that a folder gets as many files as its size calls for, not one per task.
+        """
+        if not self.split_by:
             return rows
-        return rows.selectExpr("*", f"CAST({self.split_by} AS date) AS {self.folder_column}")
+        return rows.withColumn(self.folder_column, F.expr(self.folder_value)).hint("rebalance", self.folder_column)
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Select this table's columns, in order and with its types, followed by the `extra` ones."""
@@ -79,6 +91,24 @@ TRAFFIC = Layout(
     "area_traffic_per_minute",
     {"area_id": "string", "window_end": TIME, "in_count": "bigint", "out_count": "bigint"},
     keys=("area_id", "window_end"),
+    split_by="window_end",
+)
+BALANCES = Layout(
+    "area_balances",
+    {"area_id": "string", "scans": "bigint", "balance": "bigint", "last_scan_time": TIME},
+    keys=("area_id",),
+)
+NET_PER_MINUTE = Layout(
+    "area_net_per_minute",
+    {"area_id": "string", "window_end": TIME, "net_change": "bigint"},
+    keys=TRAFFIC.keys,
+    split_by="window_end",
+)
+PARK_TOTAL = Layout("park_total", {"current_visitors": "bigint"})
+PARK_ALERTS = Layout(
+    "park_current_alert",
+    {"plan_id": "string", "current_visitors": "bigint", "alert_level": "string"},
+    keys=("plan_id",),
 )
 CURRENT_ALERTS = Layout(
     "area_current_alert",
@@ -117,6 +147,7 @@ ALERT_LOG = Layout(
         "alert_level": "string",
         "alert_message": "string",
     },
+    split_by="alert_time",
 )
 CHECKED_THRESHOLDS = Layout("area_thresholds", {**AREA_THRESHOLDS.columns, "status": "string"}, keys=("area_id",))
 QUARANTINE = Layout("quarantine", {**MESSAGE_COLUMNS, "reason": "string"}, keys=("message_id",), split_by="arrived_at")

@@ -35,10 +35,10 @@ class Archive:
 
     def add(self, rows: DataFrame) -> None:
         """Store those of `rows` that are new. `rows` must hold no copies among themselves."""
-        rows = self.layout.with_folder_column(self.layout.conform(rows))
+        rows = self.layout.by_folder(self._not_yet_stored(self.layout.conform(rows)))
         # Hadoop stages an append under this number and then commits all that it finds there. With the
         # default of 0, that would include the files of a job that crashed.
-        writer = self._not_yet_stored(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self._folder.path, mode="append", partitionBy=self.layout.folder_column)
 
     def _not_yet_stored(self, rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class Archive:
         if not stored_dates:
             return rows
         leading, date_column = self._identity[0], self.layout.folder_column
-        dates = F.collect_set(F.col(date_column).cast("string"))
+        dates = F.collect_set(F.expr(self.layout.folder_value).cast("string"))
         touched, least, greatest = rows.agg(dates, F.min(leading), F.max(leading)).collect()[0]
         names = {f"{date_column}={date}" for date in touched} & stored_dates
         if not names:
@@ -56,5 +56,5 @@ class Archive:
         return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in self._identity], "left_anti")
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self.layout.stored_ddl)
+        reader = self._spark.read.schema(f"{self.layout.ddl}, {self.layout.folder_column} date")
         return reader.option("basePath", self._folder.path).parquet(*folders)

@@ -1,19 +1,107 @@
-"""A sink for looking at a live feed."""
+"""A store that prints what jobs would write, for trying them on a feed.
 
-from pyspark.sql import DataFrame
+Each line is a mark, the table's name and a row as JSON:
 
-from footfall.schemas import Layout
+    new area_realtime_stats {"area_id":"lake","current_visitors":7}
+    withdrawn area_realtime_stats {"area_id":"lake","current_visitors":7}
+    corrected area_realtime_stats {"area_id":"lake","current_visitors":9}
+
+Executors print into text files, so no row is left out or cut short however many there are.
+"""
+
+import uuid
+from collections.abc import Callable
+from datetime import date
+from typing import TextIO
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from footfall.schemas import TIME, Layout
+from footfall.session import cached
+from footfall.sinks.parquet import ParquetStore
+from footfall.sinks.table import DELETED, Label, as_changes
+
+NEW, CORRECTED, WITHDRAWN = "new", "corrected", "withdrawn"
 
 
 class Console:
-    """Prints what a job would append to a log, at most `rows_shown` rows per micro-batch."""
+    """A `Store` that prints into files below `workspace`, and repeats every line on `terminal` if one is given."""
+
+    def __init__(self, workspace: ParquetStore, terminal: TextIO | None = None):
+        self._workspace, self._terminal = workspace, terminal
+
+    def table(self, layout: Layout) -> "PrintedTable":
+        return PrintedTable(self._workspace, layout, self._terminal)
+
+
+class PrintedTable:
+    """A `Table` that prints each write as its difference from the rows that stand, of which it keeps a copy."""
 
-    def __init__(self, layout: Layout, rows_shown: int = 100):
+    def __init__(self, workspace: ParquetStore, layout: Layout, terminal: TextIO | None):
         self.layout = layout
-        self._rows_shown = rows_shown
+        self._spark, self._terminal = workspace.spark, terminal
+        self._pages, self._standing = f"{workspace.path}/printed", workspace.table(layout)
+
+    def create(self) -> None:
+        self._standing.create()
+
+    def has(self, label: Label) -> bool:
+        return self._standing.has(label)
+
+    def read(self, since: date | None = None) -> DataFrame:
+        return self._standing.read(since)
+
+    def matching(self, scope: DataFrame) -> DataFrame:
+        return self._standing.matching(scope)
+
+    def append(self, rows: DataFrame, label: Label | None = None) -> None:
+        with cached(self.layout.conform(rows)) as new:
+            self._print(new.withColumn("mark", F.lit(NEW)), label, lambda note: self._standing.append(new, label, note))
+
+    def upsert(self, rows: DataFrame, label: Label | None = None, delete: Column | None = None) -> None:
+        keys, deleted = self.layout.keys, F.col(DELETED)
+        is_first = (F.col("mark") == CORRECTED) & (F.count("*").over(Window.partitionBy(*keys)) == 1)
+        with cached(as_changes(self.layout, rows, delete)) as changes:
+            marked = self._difference(self.matching(changes.select(*keys)), changes.where(~deleted).drop(DELETED))
+            marked = marked.withColumn("mark", F.when(is_first, NEW).otherwise(F.col("mark")))
+            self._print(marked, label, lambda note: self._standing.upsert(changes, label, deleted, note))
+
+    def replace(self, rows: DataFrame, label: Label | None = None, since: date | None = None) -> None:
+        with cached(self.layout.conform(rows)) as new:
+            marked = self._difference(self.read(since), new)
+            self._print(marked, label, lambda note: self._standing.replace(new, label, since, note))
+
+    def printed(self) -> DataFrame:
+        """The rows that stand after all corrections and withdrawals, parsed from the printed text alone."""
+        pages = [f"{self._pages}/{name}" for name in self._standing.note().get("pages", [])]
+        if not pages:
+            return self.layout.empty(self._spark)
+        parts = F.split("value", " ", 3)
+        row = F.from_json(parts[2], self.layout.ddl.replace(TIME, "string")).alias("row")
+        lines = self._spark.read.text(pages).select(row, F.when(parts[0] == WITHDRAWN, -1).otherwise(1).alias("sign"))
+        return self.layout.conform(self._netted(lines.select("row.*", "sign")))
+
+    def _netted(self, signed: DataFrame) -> DataFrame:
+        """Each distinct row as often as its signs leave it, with their sum as `net`."""
+        sums = signed.groupBy(*self.layout.columns).agg(F.sum("sign").alias("net")).where("net != 0")
+        return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.abs("net"))))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self.layout.conform(rows).show(self._rows_shown, truncate=False)
+    def _difference(self, before: DataFrame, after: DataFrame) -> DataFrame:
+        netted = self._netted(before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1))))
+        return netted.withColumn("mark", F.when(F.col("net") < 0, WITHDRAWN).otherwise(CORRECTED))
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """What has been printed cannot be corrected."""
+    def _print(self, marked: DataFrame, label: Label | None, commit: Callable[[dict], None]) -> None:
+        """A page counts once `commit` has listed it, so a write that is repeated is not printed twice."""
+        if label and self.has(label):
+            return
+        columns = self.layout.columns.items()
+        fields = (F.col(name).cast("string").alias(name) if kind == TIME else name for name, kind in columns)
+        line = F.concat_ws(" ", "mark", F.lit(self.layout.name), F.to_json(F.struct(*fields)))
+        page = uuid.uuid4().hex
+        marked.sortWithinPartitions(*self.layout.keys, F.desc("mark")).select(line).write.text(f"{self._pages}/{page}")
+        commit({"pages": [*self._standing.note().get("pages", []), page]})
+        if self._terminal:
+            for (text,) in self._spark.read.text(f"{self._pages}/{page}").toLocalIterator():
+                self._terminal.write(f"{text}\n")
+            self._terminal.flush()

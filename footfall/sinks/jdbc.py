@@ -1,7 +1,8 @@
 """Result tables in a relational database, for dashboards that query SQL.
 
 Spark's JDBC writer can only insert. Executors therefore load a staging table in parallel, and one
-transaction of plain SQL then applies it and records the write's label.
+transaction of plain SQL then applies it and records the write's label. A row with a text that is too
+long for its column is set aside in `footfall_refused_rows`, so that it cannot stop a job.
 """
 
 import uuid
@@ -16,11 +17,12 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import on_or_after
 from footfall.schemas import TIME, Layout
 from footfall.session import cached
-from footfall.sinks.table import DELETED, as_changes
+from footfall.sinks.table import DELETED, Label, as_changes
 
-LABELS = Layout("footfall_writes", {"write_name": "string"}, keys=("write_name",))
+LABELS = Layout("footfall_writes", {"writer": "string", "last_number": "bigint"}, keys=("writer",))
+REFUSED = Layout("footfall_refused_rows", {"table_name": "string", "refused_row": "string"})
 
-# Texts are wider than any valid id, so that an overlong one does not stop a job, yet fit MySQL's key limit.
+# Texts are wider than any valid id, yet fit MySQL's key limit.
 KEY_WIDTH = 700
 TEXT_WIDTH = 2000
 
@@ -124,9 +126,10 @@ class JdbcTable:
         self._store.create(LABELS)
         self._store.create(self.layout)
 
-    def has(self, label: str) -> bool:
-        sql = f"SELECT COUNT(*) FROM {LABELS.name} WHERE {self._store.quoted('write_name')} = ?"
-        return int(self._store.value(sql, self._write_name(label))) > 0
+    def has(self, label: Label) -> bool:
+        writer, number = map(self._store.quoted, LABELS.columns)
+        last = self._store.value(f"SELECT MAX({number}) FROM {LABELS.name} WHERE {writer} = ?", self._writer(label))
+        return last is not None and label.number <= int(last)
 
     def read(self, since: date | None = None) -> DataFrame:
         options = self._store.options
@@ -134,29 +137,33 @@ class JdbcTable:
         rows = reader.jdbc(options["url"], self.layout.name, predicates=self._date_ranges(), properties=options)
         return self.layout.conform(rows.where(on_or_after(self.layout.split_by, since)) if since else rows)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def matching(self, scope: DataFrame) -> DataFrame:
+        since = scope.selectExpr(f"min({self.layout.folder_value})").first()[0] if self.layout.is_split_by_time else None
+        return self.read(since).join(scope, scope.columns, "left_semi").select(*self.layout.columns)
+
+    def append(self, rows: DataFrame, label: Label | None = None) -> None:
         self._apply(as_changes(self.layout, rows, None), label, remove_where=None)
 
-    def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: Label | None = None, delete: Column | None = None) -> None:
         keys = map(self._store.quoted, self.layout.keys)
         same_key = " AND ".join(f"s.{key} = {self.layout.name}.{key}" for key in keys)
         is_staged = f"EXISTS (SELECT 1 FROM {{staging}} s WHERE {same_key})"
         self._apply(as_changes(self.layout, rows, delete), label, remove_where=is_staged)
 
-    def replace(self, rows: DataFrame, label: str | None = None, since: date | None = None) -> None:
+    def replace(self, rows: DataFrame, label: Label | None = None, since: date | None = None) -> None:
         self._apply(as_changes(self.layout, rows, None), label, remove_where=self._from(since) if since else "1 = 1")
 
-    def _write_name(self, label: str) -> str:
-        return f"{self.layout.name}/{label}"
+    def _writer(self, label: Label) -> str:
+        return f"{self.layout.name}/{label.writer}"
 
     def _from(self, day: date) -> str:
         """SQL for the rows of `day` and later."""
-        time = " 00:00:00" if self.layout.columns[self.layout.split_by] == TIME else ""
+        time = " 00:00:00" if self.layout.is_split_by_time else ""
         return f"{self._store.quoted(self.layout.split_by)} >= '{day}{time}'"
 
     def _date_ranges(self) -> list[str] | None:
-        """Conditions that share out a log among several tasks. Other tables are small enough for one."""
-        if self.layout.columns.get(self.layout.split_by) != TIME:
+        """Conditions that share out a table that grows with time among several tasks. The others fit one."""
+        if not self.layout.is_split_by_time:
             return None
         time = self._store.quoted(self.layout.split_by)
         ends = [self._store.value(f"SELECT {end}({time}) FROM {self.layout.name}") for end in ("MIN", "MAX")]
@@ -167,7 +174,7 @@ class JdbcTable:
         ranges = [f"{self._from(start)} AND NOT ({self._from(end)})" for start, end in pairwise(starts)]
         return [f"{time} IS NULL OR NOT ({self._from(starts[0])})", *ranges, self._from(last)]
 
-    def _apply(self, changes: DataFrame, label: str | None, remove_where: str | None) -> None:
+    def _apply(self, changes: DataFrame, label: Label | None, remove_where: str | None) -> None:
         if label and self.has(label):
             return
         target, columns = self.layout.name, ", ".join(map(self._store.quoted, self.layout.columns))
@@ -177,17 +184,35 @@ class JdbcTable:
             kept = f"SELECT {columns} FROM {staging} WHERE {self._store.quoted(DELETED)} = 0"
             _execute(connection, f"INSERT INTO {target} ({columns}) {kept}")
             if label:
-                _execute(connection, f"INSERT INTO {LABELS.name} VALUES (?)", self._write_name(label))
+                writer = self._writer(label)
+                _execute(connection, f"DELETE FROM {LABELS.name} WHERE {self._store.quoted('writer')} = ?", writer)
+                _execute(connection, f"INSERT INTO {LABELS.name} VALUES (?, {label.number:d})", writer)
+
+    def _fits(self) -> Column:
+        """Whether all texts of a row fit their columns, also in databases that count UTF-16 units."""
+        texts = [name for name, kind in self.layout.columns.items() if kind == "string"]
+        widths = {name: KEY_WIDTH if name in self.layout.keys else TEXT_WIDTH for name in texts}
+        too_long = (F.octet_length(F.encode(name, "UTF-16BE")) > 2 * width for name, width in widths.items())
+        return ~F.array_contains(F.array(F.lit(False), *too_long), True).eqNullSafe(True)
+
+    def _set_aside(self, rows: DataFrame) -> None:
+        """Spark creates this table with texts of any length. A write that is retried can list a row twice."""
+        refused = rows.select(F.lit(self.layout.name), F.to_json(F.struct(*self.layout.columns)))
+        writer = refused.toDF(*REFUSED.columns).write.format("jdbc")
+        writer.options(**self._store.options, dbtable=REFUSED.name).save(mode="append")
 
     @contextmanager
     def _staged(self, changes: DataFrame) -> Iterator[str]:
-        """A new table that holds exactly `changes`, and is dropped afterwards.
+        """A new table that holds exactly those of `changes` that fit, and is dropped afterwards.
 
         A task whose executor is lost just after its commit runs again and inserts its rows twice.
         The count shows that, and the load then starts over in another table.
         """
-        with cached(changes.withColumn(DELETED, F.col(DELETED).cast("int"))) as rows:
-            expected = rows.count()
+        with cached(changes.withColumn(DELETED, F.col(DELETED).cast("int"))) as offered:
+            expected, total = offered.agg(F.count_if(self._fits()), F.count("*")).collect()[0]
+            if expected < total:
+                self._set_aside(offered.where(~self._fits() & (F.col(DELETED) == 0)))
+            rows = offered.where(self._fits())
             for _ in range(STAGING_ATTEMPTS):
                 staging = f"footfall_staging_{uuid.uuid4().hex}"
                 self._load(rows, staging)

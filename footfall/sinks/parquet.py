@@ -1,58 +1,24 @@
-"""Result tables on plain Parquet.
+"""Result tables as partitioned Parquet, in which a write touches only the partitions that it changes.
 
-Each write goes to a folder of its own and is then published by one small file in `_commits`.
-Readers follow those files, so they never see a failed or half-finished write, and nothing is
-overwritten in place.
+This is Spark's dynamic partition overwrite with one difference: new partitions are written beside the old ones,
+and a small file in `_table` then names the folders that count. A crash therefore loses nothing, and no file of an
+earlier run is ever removed. That file also holds the table's columns and key.
 """
 
-import json
 import uuid
-from collections.abc import Iterator
+from collections import deque
+from dataclasses import asdict
 from datetime import date
-from itertools import islice
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.files import Folder
-from footfall.operators.ranking import last_rows
+from footfall.files import VERSIONS_KEPT, Folder, StateFile
 from footfall.schemas import Layout
-from footfall.session import scratch_folder
-from footfall.sinks.table import DELETED, as_changes
+from footfall.session import cached, scratch_folder
+from footfall.sinks.table import DELETED, Label, as_changes
 
-# A keyed table stores only the changed rows of an upsert, and is rewritten whole after this many.
-MAX_UPSERTS = 16
-# Replaced content stays readable until this many newer versions exist.
-VERSIONS_KEPT = 3
-# Only a job's last write can come again, so this many labels are ample to recognise a repeat.
-LABELS_CHECKED = 8
-
-_WHOLE, _PART = "whole", "part"
-
-
-class _Commit(NamedTuple):
-    write_id: str
-    extent: str
-    """What the write replaces: the whole table, no part of it, or all dates from this one on."""
-    label: str
-
-    @property
-    def name(self) -> str:
-        return ".".join(self)
-
-    @property
-    def folder(self) -> str:
-        return f"write_id={self.write_id}"
-
-    @property
-    def number(self) -> int:
-        return int(self.write_id.partition("-")[0])
-
-    @property
-    def page(self) -> str:
-        """Commits are filed by the thousand, so that finding the latest costs the same however many there are."""
-        return f"{self.number // 1000:07}"
+_CONTENTS = "_table"
 
 
 class ParquetTable:
@@ -61,111 +27,96 @@ class ParquetTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.layout = layout
         self._spark = spark
-        self._root = Folder(spark, path)
-        self._written_here: set[_Commit] = set()
+        self._root, self._contents = Folder(spark, path), StateFile(spark, f"{path}/{_CONTENTS}")
+        self._written_here: set[str] = set()
+        self._replaced: deque[list[str]] = deque()
 
     def create(self) -> None:
-        if not self._latest():
-            self.replace(self.layout.empty(self._spark))
+        if (state := self._state()) != self._contents.read():
+            self._contents.write(state)
 
-    def has(self, label: str) -> bool:
-        return any(commit.label == label for commit in islice(self._commits(), LABELS_CHECKED))
+    def has(self, label: Label) -> bool:
+        return label.number <= self._state()["labels"].get(label.writer, -1)
 
     def note(self) -> dict:
         """The note of the latest write; empty if there is none."""
-        latest = self._latest()
-        return json.loads(self._log(latest.page).read_text(latest.name)) if latest else {}
+        return self._state()["note"]
 
     def read(self, since: date | None = None) -> DataFrame:
-        live = self._live_commits()
-        if not live:
-            return self.layout.empty(self._spark)
-        if self.layout.keys and len(live) > 1:
-            changes = self._scan(live[1:])
-            latest = last_rows(changes, self.layout.keys, ["write_id"]) if len(live) > 2 else changes
-            return self._merged(self._scan(live[:1]), latest)
-        rows = self._scan(live)
-        if since:
-            rows = rows.where(F.col(self.layout.folder_column) >= since.isoformat())
-        return self._without_replaced_dates(rows, live).select(*self.layout.columns)
-
-    def append(self, rows: DataFrame, label: str | None = None, note: dict | None = None) -> None:
-        self._write(self.layout.conform(rows), _PART, label, note)
-
-    def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None) -> None:
+        return self._scan(self._folders(since))
+
+    def matching(self, scope: DataFrame) -> DataFrame:
+        return self._scan(self._folders_of(scope)).join(scope, scope.columns, "left_semi").select(*self.layout.columns)
+
+    def append(self, rows: DataFrame, label: Label | None = None, note: dict | None = None) -> None:
+        self._write(rows, [], label, note)
+
+    def upsert(
+        self, rows: DataFrame, label: Label | None = None, delete: Column | None = None, note: dict | None = None
+    ) -> None:
         changes = as_changes(self.layout, rows, delete)
-        if 0 < len(self._live_commits()) <= MAX_UPSERTS:
-            self._write(changes, _PART, label, None)
-        else:
-            self.replace(self._merged(self.read(), changes), label)
+        if not self._folders():
+            self._write(changes.where(~F.col(DELETED)), [], label, note)
+            return
+        with cached(changes):
+            touched = self._folders_of(changes)
+            others = self._scan(touched).join(changes, list(self.layout.keys), "left_anti")
+            self._write(others.unionByName(changes.where(~F.col(DELETED)).drop(DELETED)), touched, label, note)
 
     def replace(
-        self, rows: DataFrame, label: str | None = None, since: date | None = None, note: dict | None = None
+        self, rows: DataFrame, label: Label | None = None, since: date | None = None, note: dict | None = None
     ) -> None:
-        self._write(self.layout.conform(rows), since.isoformat() if since else _WHOLE, label, note)
-        self._remove_own_replaced_writes()
-
-    def _log(self, page: str = "") -> Folder:
-        return Folder(self._spark, f"{self._root.path}/_commits/{page}")
-
-    def _commits(self) -> Iterator[_Commit]:
-        """The newest first."""
-        for page in self._log().names():
-            for name in self._log(page).names():
-                yield _Commit(*name.split(".", 2))
-
-    def _latest(self) -> _Commit | None:
-        return next(self._commits(), None)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The latest whole content and the writes after it, the oldest first."""
-        live = []
-        for commit in self._commits():
-            live.append(commit)
-            if commit.extent == _WHOLE:
-                break
-        return live[::-1]
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self.layout.stored_ddl}, {DELETED} boolean, write_id string")
-        folders = (f"{self._root.path}/{commit.folder}" for commit in commits)
-        return reader.option("basePath", self._root.path).parquet(*folders)
-
-    def _without_replaced_dates(self, rows: DataFrame, commits: list[_Commit]) -> DataFrame:
-        """Skip the date folders that a later write has replaced. Their files are not opened."""
-        replaced = [
-            (F.col("write_id") < commit.write_id) & (F.col(self.layout.folder_column) >= commit.extent)
-            for commit in commits
-            if commit.extent not in (_WHOLE, _PART)
-        ]
-        return rows.where(~F.array_contains(F.array(*replaced), True)) if replaced else rows
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = stored.join(changes, list(self.layout.keys), "left_anti")
-        columns = list(self.layout.columns)
-        return untouched.select(columns).union(changes.where(~F.col(DELETED)).select(columns))
-
-    def _write(self, rows: DataFrame, extent: str, label: str | None, note: dict | None) -> None:
+        self._write(rows, self._folders(since), label, note)
+
+    def _state(self) -> dict:
+        declared = asdict(self.layout) | {"keys": list(self.layout.keys)}
+        state = self._contents.read() or {"layout": declared, "folders": [], "labels": {}, "note": {}}
+        if state["layout"] != declared:
+            raise ValueError(f"{self._root.path} was created as {state['layout']}, not as {declared}")
+        return state
+
+    def _folders(self, since: date | None = None) -> list[str]:
+        return [name for name in self._state()["folders"] if not since or _partition(name) >= since.isoformat()]
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        """The folders of the partitions that `rows` belong to."""
+        folders = self._folders()
+        if not (folders and self.layout.split_by):
+            return folders
+        values = rows.selectExpr(f"CAST({self.layout.folder_value} AS string)").distinct()
+        wanted = {value for (value,) in values.collect()}
+        return [name for name in folders if _partition(name) in wanted]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self.layout.empty(self._spark)
+        reader = self._spark.read.schema(self.layout.ddl).option("basePath", self._root.path)
+        return reader.parquet(*(f"{self._root.path}/{name}" for name in folders)).select(*self.layout.columns)
+
+    def _write(self, rows: DataFrame, replaced: list[str], label: Label | None, note: dict | None) -> None:
         if label and self.has(label):
             return
-        latest = self._latest()
-        number = latest.number + 1 if latest else 0
-        # The random part keeps a retry clear of whatever a failed attempt left behind.
-        commit = _Commit(f"{number:010}-{uuid.uuid4().hex[:8]}", extent, label or "unlabelled")
-        writer = self.layout.with_folder_column(rows).write
-        writer.parquet(f"{self._root.path}/{commit.folder}", partitionBy=self.layout.folder_column)
-        self._log(commit.page).publish_text(commit.name, json.dumps(note or {}))
-        self._written_here.add(commit)
-
-    def _remove_own_replaced_writes(self) -> None:
-        """Free the space of old versions. Only folders that this very object wrote are removed."""
-        versions = sorted(commit for commit in self._written_here if commit.extent == _WHOLE)
-        if len(versions) < VERSIONS_KEPT:
-            return
-        for commit in [commit for commit in self._written_here if commit < versions[-VERSIONS_KEPT]]:
-            self._log(commit.page).remove(commit.name)
-            self._root.remove(commit.folder)
-            self._written_here.remove(commit)
+        state, write = self._state(), f"write=w{uuid.uuid4().hex[:16]}"
+        path = f"{self._root.path}/{write}"
+        self.layout.by_folder(self.layout.conform(rows)).write.parquet(path, partitionBy=self.layout.folder_column)
+        added = [f"{write}/{name}" for name in Folder(self._spark, path).names()] if self.layout.split_by else [write]
+        labels = state["labels"] | ({label.writer: label.number} if label else {})
+        folders = sorted({*state["folders"], *added} - {*replaced})
+        self._contents.write(state | {"folders": folders, "labels": labels, "note": note or {}})
+        self._written_here.update(added or [write])
+        self._free_later(replaced if added else [*replaced, write])
+
+    def _free_later(self, replaced: list[str]) -> None:
+        """Remove what this very object wrote and has replaced, once readers have had a few writes' time to finish."""
+        self._replaced.append([name for name in replaced if name in self._written_here])
+        for name in self._replaced.popleft() if len(self._replaced) > VERSIONS_KEPT else ():
+            self._written_here.remove(name)
+            write = name.partition("/")[0]
+            self._root.remove(name if any(other.startswith(write) for other in self._written_here) else write)
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 class ParquetStore:
@@ -183,6 +134,13 @@ class ParquetStore:
     def table(self, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.path}/{layout.name}", layout)
 
+    def open(self, name: str) -> ParquetTable:
+        """An existing table, with the columns and key that are stored with it."""
+        state = StateFile(self.spark, f"{self.path}/{name}/{_CONTENTS}").read()
+        if not state:
+            raise FileNotFoundError(f"{self.path}/{name}")
+        return self.table(Layout(**state["layout"] | {"keys": tuple(state["layout"]["keys"])}))
+
     def part(self, name: str) -> "ParquetStore":
         """A store of its own below this one."""
         return ParquetStore(self.spark, f"{self.path}/{name}")

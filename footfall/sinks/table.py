@@ -1,7 +1,7 @@
 """What jobs need from a result table, wherever it is kept."""
 
 from datetime import date
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,18 @@ from footfall.schemas import Layout
 DELETED = "is_deleted"
 
 
+class Label(NamedTuple):
+    """Names a write: by whom, such as a stream's id, and its number in that writer's rising sequence."""
+
+    writer: str
+    number: int
+
+
 class Table(Protocol):
     """A table with one writer, in which each write becomes visible whole or not at all.
 
-    A write may carry a `label`, such as a stream's id and batch number. The table ignores a
-    repeat of a recent write, which turns Spark's at-least-once `foreachBatch` into exactly-once results.
+    A write may carry a `label`. The table keeps each writer's last number and ignores any write up to it,
+    which turns Spark's at-least-once `foreachBatch` into exactly-once results.
     """
 
     layout: Layout
@@ -24,19 +31,22 @@ class Table(Protocol):
     def create(self) -> None:
         """Create the table if it is missing. Existing rows are kept."""
 
-    def has(self, label: str) -> bool:
+    def has(self, label: Label) -> bool:
         """Whether a write with this label has been applied."""
 
     def read(self, since: date | None = None) -> DataFrame:
         """The present rows. Of a log that is split by date, those from `since` on can be read alone."""
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def matching(self, scope: DataFrame) -> DataFrame:
+        """The rows that equal a row of `scope` in its columns, among which must be the one the table is split by."""
+
+    def append(self, rows: DataFrame, label: Label | None = None) -> None:
         """Add rows to a table without a key."""
 
-    def upsert(self, rows: DataFrame, label: str | None = None, delete: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, label: Label | None = None, delete: Column | None = None) -> None:
         """Insert or replace rows by key, one row per key. Where `delete` holds, remove the key instead."""
 
-    def replace(self, rows: DataFrame, label: str | None = None, since: date | None = None) -> None:
+    def replace(self, rows: DataFrame, label: Label | None = None, since: date | None = None) -> None:
         """Make `rows` the whole content or, in a log that is split by date, the content from `since` on."""
 
 
@@ -53,19 +63,15 @@ def as_changes(layout: Layout, rows: DataFrame, delete: Column | None) -> DataFr
     return layout.conform(rows.withColumn(DELETED, flag), DELETED)
 
 
-def accumulate(table: Table, increments: DataFrame, label: str, *aggregates: Column) -> None:
+def accumulate(table: Table, increments: DataFrame, label: Label, *aggregates: Column) -> None:
     """Merge `increments` into a keyed table; `aggregates` combine a stored row with its increment."""
     keys = list(table.layout.keys)
-    stored = table.read().join(increments, keys, "left_semi")
+    stored = table.matching(increments.select(keys))
     table.upsert(stored.unionByName(increments).groupBy(*keys).agg(*aggregates), label)
 
 
 def replace_matching(table: Table, rows: DataFrame, scope: DataFrame, since: date | None = None) -> None:
-    """Replace by `rows` all stored rows that equal a row of `scope` in its columns.
-
-    If rows before `since` are known not to change, a log that is split by date leaves those dates untouched.
-    """
-    since = since if table.layout.split_by else None
+    """Replace by `rows` all stored rows that equal a row of `scope` in its columns. Dates before `since` stay."""
     rows = table.layout.conform(rows)
     if since:
         rows = rows.where(on_or_after(table.layout.split_by, since))

@@ -8,6 +8,9 @@ from footfall import schemas
 from footfall.files import Folder
 from footfall.schemas import Layout
 
+# Decoding shuffles and caches a micro-batch, and does not depend on how messages are batched.
+MESSAGE_BYTES_PER_BATCH = 8 << 30
+
 
 def table_path(data_dir: str, layout: Layout) -> str:
     return f"{data_dir.rstrip('/')}/{layout.name}.parquet"
@@ -21,7 +24,8 @@ def stream_files(spark: SparkSession, path: str, layout: Layout, files_per_batch
     """Follow a Parquet folder, or a single file, as a stream.
 
     Without `files_per_batch`, each micro-batch takes every file that is waiting. A backlog is
-    then handled as a whole, and the order of its files does not matter.
+    then handled as a whole, and the order of its files does not matter. Only a backlog of messages
+    is worked off in portions of `MESSAGE_BYTES_PER_BATCH`.
     """
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern; braces make the file's name a pattern.
@@ -30,6 +34,8 @@ def stream_files(spark: SparkSession, path: str, layout: Layout, files_per_batch
     reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif layout == schemas.MESSAGES:
+        reader = reader.option("maxBytesPerTrigger", MESSAGE_BYTES_PER_BATCH)
     return reader.parquet(path)
 
 

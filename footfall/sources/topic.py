@@ -2,25 +2,39 @@
 
 import json
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.files import Folder
-from footfall.functions.clock import from_instant, moment
+from footfall.functions.clock import EPOCH, from_instant, moment
 
 # A message's number is its offset followed by this many bits for its partition.
 PARTITION_BITS = 16
+MESSAGES_PER_BATCH = 100_000_000
 
 
-def kafka_messages(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+def kafka_messages(spark: SparkSession, options: Mapping[str, str], start: datetime | None = None) -> DataFrame:
     """Subscribe with Spark's Kafka source, which needs the spark-sql-kafka package.
 
-    Servers, topic and credentials all come from `options`. A new job starts at the newest offset
-    unless they set `startingOffsets`; a restarted one continues from its checkpoint.
+    Servers, topic and credentials all come from `options`. A restarted job continues from its checkpoint.
     """
-    return as_messages(spark.readStream.format("kafka").options(**options).load())
+    return as_messages(spark.readStream.format("kafka").options(**kafka_options(options, start)).load())
+
+
+def kafka_options(options: Mapping[str, str], start: datetime | None) -> dict[str, str]:
+    """`options` for a job that begins at `start`, or at the earliest message. Whatever they set themselves holds."""
+    given = {name.lower() for name in options}
+    defaults = {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH)}
+    if given.isdisjoint({"startingoffsets", "startingtimestamp", "startingoffsetsbytimestamp"}):
+        if start is None:
+            defaults["startingOffsets"] = "earliest"
+        else:
+            defaults["startingTimestamp"] = str(max(0, (start - EPOCH) // timedelta(milliseconds=1)))
+            # A partition with nothing that new is read from its end; by default Spark would fail.
+            defaults["startingOffsetsByTimestampStrategy"] = "latest"
+    return {**{name: value for name, value in defaults.items() if name.lower() not in given}, **options}
 
 
 def as_messages(records: DataFrame) -> DataFrame:

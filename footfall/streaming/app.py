@@ -1,4 +1,4 @@
-"""The monitoring application: one topic in, five result tables out."""
+"""The monitoring application: one topic in, the result tables out."""
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall import schemas
 from footfall.jobs.setup import create_result_tables
 from footfall.operators.lateness import ALLOWED_DISORDER
-from footfall.schemas import ALERT_LOG, CHECKED_THRESHOLDS, CURRENT_ALERTS, OCCUPANCY, ROUTES, STAYS, TRAFFIC
+from footfall.schemas import CURRENT_ALERTS, OCCUPANCY, ROUTES, STAYS, TRAFFIC
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Store
 from footfall.sources.topic import from_position
-from footfall.streaming.counts import HeadcountJob, alert_view, occupancy_view
+from footfall.streaming.counts import HeadcountJob, alert_view, occupancy_view, park_alert_view, park_total_view
 from footfall.streaming.ingest import IngestJob, OnBadMessage
 from footfall.streaming.job import StreamJob
 from footfall.streaming.ordered import OrderedJob
 from footfall.streaming.rules import AlertLogRule, RouteRule, StayRule
-from footfall.streaming.windows import TrafficJob
+from footfall.streaming.windows import NET_CHANGES, NetChangeJob, TrafficJob
 
 
 class TopicApp:
@@ -86,27 +87,62 @@ def monitoring_app(
     forget_after: timedelta | None = None,
     log_alerts: bool = False,
 ) -> TopicApp:
-    """Occupancy, alerts, traffic, stays and routes from a stream of messages, written to `results`.
+    """Area and park headcounts and alerts, traffic, stays and routes from a stream of messages, into `results`.
 
     Thresholds are read from `results` as the jobs run. `start` skips earlier arrivals on the first run.
-    Stays and routes wait `lateness` for events out of order; later ones are folded in by `finish`,
-    while the other tables count them at once. `forget_after` gives up unfinished stays and moves of
-    that age, and traffic minutes too, which bounds the state of a job that runs for months.
-    `log_alerts` adds a sixth table, with every change of an area's level.
+    Traffic, stays and routes wait `lateness` for events out of order; later ones are folded in by `finish`,
+    while headcounts and alerts count them at once. `forget_after` gives up unfinished stays and moves of
+    that age. `log_alerts` also logs every change of an area's level.
     """
     create_result_tables(results)
-    occupancy = occupancy_view(results.table(OCCUPANCY))
-    thresholds = results.table(CHECKED_THRESHOLDS).read
-    alerts = alert_view(results.table(CURRENT_ALERTS), thresholds)
+    occupancy, thresholds = results.table(OCCUPANCY), results.table(schemas.CHECKED_THRESHOLDS).read
+    views = (
+        occupancy_view(occupancy),
+        alert_view(results.table(CURRENT_ALERTS), thresholds),
+        park_alert_view(results.table(schemas.PARK_ALERTS), occupancy, results.table(schemas.PARK_THRESHOLDS).read),
+        park_total_view(results.table(schemas.PARK_TOTAL), occupancy),
+        results.table(schemas.BALANCES).upsert,
+    )
+    minutes = map(results.table, (TRAFFIC, schemas.NET_PER_MINUTE))
     jobs = [
-        HeadcountJob(workspace.part("headcounts"), occupancy, alerts),
-        TrafficJob(workspace.part("traffic"), results.table(TRAFFIC), lateness=forget_after),
+        HeadcountJob(workspace.part("headcounts"), *views),
+        TrafficJob(workspace.part("traffic"), *minutes, lateness=lateness),
         OrderedJob(workspace.part("stays"), StayRule(forget_after), results.table(STAYS), lateness),
         OrderedJob(workspace.part("routes"), RouteRule(forget_after), results.table(ROUTES), lateness),
     ]
     if log_alerts:
         rule = AlertLogRule(thresholds)
-        jobs.append(OrderedJob(workspace.part("alert_log"), rule, results.table(ALERT_LOG), lateness))
+        jobs.append(OrderedJob(workspace.part("alert_log"), rule, results.table(schemas.ALERT_LOG), lateness))
+    return _on_topic(messages, workspace, jobs, start, on_bad_message)
+
+
+def trial_app(
+    messages: DataFrame,
+    output: Store,
+    workspace: ParquetStore,
+    start: datetime | None = None,
+    on_bad_message: OnBadMessage = OnBadMessage.QUARANTINE,
+    lateness: timedelta = ALLOWED_DISORDER,
+) -> TopicApp:
+    """Ten-second net changes, headcounts and stays, for checking a feed. `output` is usually a `Console`."""
+    net_changes, occupancy, stays = tables = [output.table(layout) for layout in (NET_CHANGES, OCCUPANCY, STAYS)]
+    for table in tables:
+        table.create()
+    jobs = [
+        NetChangeJob(workspace.part("net_changes"), net_changes, lateness=lateness),
+        HeadcountJob(workspace.part("headcounts"), occupancy_view(occupancy)),
+        OrderedJob(workspace.part("stays"), StayRule(), stays, lateness),
+    ]
+    return _on_topic(messages, workspace, jobs, start, on_bad_message)
+
+
+def _on_topic(
+    messages: DataFrame,
+    workspace: ParquetStore,
+    jobs: Sequence[StreamJob],
+    start: datetime | None,
+    on_bad_message: OnBadMessage,
+) -> TopicApp:
     ingest = IngestJob(workspace.part("ingest"), on_bad_message)
     return TopicApp(from_position(messages, start, ingest.workspace.path), ingest, jobs)
 

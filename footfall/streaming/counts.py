@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import now
 from footfall.functions.scans import floored, is_exit
-from footfall.operators.alerts import alert_states
+from footfall.operators.alerts import alert_states, park_levels
 from footfall.operators.headcount import area_balances, as_headcounts, park_headcount
 from footfall.operators.visitors import CROWDED_PARK, active_total, last_passages
 from footfall.schemas import TIME, Layout
 from footfall.sinks.parquet import ParquetStore
-from footfall.sinks.table import Table
+from footfall.sinks.table import Label, Table
 from footfall.streaming.job import LARGE_STATE, SMALL_STATE, AggregationJob
 
-BALANCES = Layout("area_balances", {"area_id": "string", "scans": "bigint", "balance": "bigint"}, keys=("area_id",))
-PARK_TOTAL = Layout("park_total", {"current_visitors": "bigint"})
 RESUMED_COUNTS = Layout(
     "resumed_counts",
     {"area_id": "string", "opening": "bigint", "net_change": "bigint", "current_visitors": "bigint"},
@@ -29,7 +27,7 @@ PASSES_INSIDE = Layout(
 )
 ACTIVE_TOTAL = Layout("park_active_visitors", {"active_visitors": "bigint", "over_threshold": "boolean"})
 
-View = Callable[[DataFrame, str], None]
+View = Callable[[DataFrame, Label], None]
 """Brings a table up to date, given the new `BALANCES` of the areas that changed and the batch's label."""
 
 
@@ -46,7 +44,7 @@ class HeadcountJob(AggregationJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return area_balances(stream)
 
-    def publish(self, rows: DataFrame, label: str) -> None:
+    def publish(self, rows: DataFrame, label: Label) -> None:
         for view in self._views:
             view(rows, label)
 
@@ -68,7 +66,7 @@ def alert_view(table: Table, thresholds: Callable[[], DataFrame]) -> View:
     on as well and become deletions.
     """
 
-    def update(balances: DataFrame, label: str) -> None:
+    def update(balances: DataFrame, label: Label) -> None:
         states = alert_states(as_headcounts(balances), thresholds(), as_of=now())
         table.upsert(states, label, delete=F.col("alert_level").isNull())
 
@@ -81,6 +79,15 @@ def park_total_view(table: Table, occupancy: Table) -> View:
     return lambda balances, label: table.replace(park_headcount(occupancy.read()), label)
 
 
+def park_alert_view(table: Table, occupancy: Table, plans: Callable[[], DataFrame]) -> View:
+    """The park's level under each operating plan, from an occupancy table whose own view comes first."""
+
+    def update(balances: DataFrame, label: Label) -> None:
+        table.replace(park_levels(occupancy.read(), plans()).withColumnRenamed("level", "alert_level"), label)
+
+    return update
+
+
 def resumed_view(occupancy: Table, ledger: Table) -> View:
     """Headcounts for a job that lost its checkpoint and goes on from what `occupancy` holds.
 
@@ -96,7 +103,7 @@ def resumed_view(occupancy: Table, ledger: Table) -> View:
         stored = occupancy.read().withColumns({"opening": F.col("current_visitors"), "net_change": F.lit(0)})
         ledger.replace(counts(stored))
 
-    def update(balances: DataFrame, label: str) -> None:
+    def update(balances: DataFrame, label: Label) -> None:
         changed = balances.select("area_id", F.col("balance").alias("net_change"))
         resumed = counts(changed.join(ledger.read().select("area_id", "opening"), "area_id", "left"))
         ledger.upsert(resumed, label)
@@ -119,9 +126,9 @@ class ActiveVisitorsJob(AggregationJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return last_passages(stream)
 
-    def publish(self, rows: DataFrame, label: str) -> None:
+    def publish(self, rows: DataFrame, label: Label) -> None:
         self._inside.upsert(rows, label, delete=is_exit())
         self._store_total(label)
 
-    def _store_total(self, label: str | None) -> None:
+    def _store_total(self, label: Label | None) -> None:
         self._total.replace(active_total(self._inside.read(), self._crowded_above), label)

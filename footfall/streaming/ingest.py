@@ -13,6 +13,7 @@ from footfall.schemas import EVENTS, MESSAGES, QUARANTINE
 from footfall.session import cached
 from footfall.sinks.archive import Archive
 from footfall.sinks.parquet import ParquetStore
+from footfall.sinks.table import Label
 from footfall.streaming.job import StreamJob
 
 
@@ -38,7 +39,7 @@ class IngestJob(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return MESSAGES.conform(stream)
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: Label) -> None:
         # Copies are identical rows, and `distinct` folds them before the shuffle however many there are.
         decoded = decode(batch.distinct()).withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
         with cached(decoded):
@@ -71,5 +72,5 @@ class ResendFilterJob(StreamJob):
     def plan(self, stream: DataFrame) -> DataFrame:
         return EVENTS.conform(located(stream))
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: Label) -> None:
         self.cleaned.add(first_copies(batch))

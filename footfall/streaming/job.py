@@ -2,16 +2,16 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.clock import duration_text
-from footfall.session import PLAIN_CACHE, cached, is_local
+from footfall.session import PLAIN_CACHE, cached, configured, is_local
 from footfall.sinks.parquet import ParquetStore
+from footfall.sinks.table import Label
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -29,22 +29,6 @@ NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _STARTING = threading.Lock()
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for a moment; a stream copies the session's settings when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _machine_settings(spark: SparkSession) -> dict[str, str]:
     """Spark does not coalesce partitions that hold state, and one machine gains nothing from more than its cores."""
     if not is_local(spark):
@@ -69,7 +53,7 @@ class StreamJob(ABC):
         """The streaming transformation."""
 
     @abstractmethod
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: Label) -> None:
         """Store one micro-batch. After a failure it comes again, with the same rows and label."""
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:
@@ -89,7 +73,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         spark = stream.sparkSession
-        with _STARTING, _settings(spark, {**PLAIN_CACHE, **_machine_settings(spark), **self.settings}):
+        with _STARTING, configured(spark, {**PLAIN_CACHE, **_machine_settings(spark), **self.settings}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -101,17 +85,17 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write(batch, f"{stream_id}-{batch_id}")
+        self.write(batch, Label(stream_id, batch_id))
 
 
 class AggregationJob(StreamJob):
     """A job whose state Spark keeps itself, in the state store of a streaming aggregation."""
 
     @abstractmethod
-    def publish(self, rows: DataFrame, label: str) -> None:
+    def publish(self, rows: DataFrame, label: Label) -> None:
         """Store the rows that the aggregation has emitted."""
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: Label) -> None:
         # Spark 4.1 cannot cache a micro-batch that claims a sort order; `coalesce` drops the claim.
         rows = batch.coalesce(int(batch.sparkSession.conf.get(_PARTITIONS)))
         # Spark saves the state only when the batch is computed in full, which a table

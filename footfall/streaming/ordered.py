@@ -6,22 +6,27 @@ keys, and keep the little that must outlast a batch in tables.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, nullcontext
+from copy import copy
 from dataclasses import replace
-from datetime import datetime, timedelta
-from typing import NamedTuple
+from datetime import date, datetime, time, timedelta
+from functools import reduce
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import DAY, MICROSECOND, moment, on_or_after
+from footfall.functions.clock import MICROSECOND, date_before, moment, on_or_after
+from footfall.functions.scans import from_date
 from footfall.operators.lateness import ALLOWED_DISORDER
 from footfall.schemas import EVENT_COLUMNS, Layout
-from footfall.session import cached, materialize
+from footfall.session import Scratch, cached
 from footfall.sinks.parquet import ParquetStore
-from footfall.sinks.table import Table, replace_matching
+from footfall.sinks.table import Label, Table, replace_matching
 from footfall.streaming.job import StreamJob
+from footfall.streaming.memory import Carry, ThresholdHistory
 
 WAITING = Layout("waiting_events", EVENT_COLUMNS)
 LATE = replace(WAITING, name="late_events")
@@ -32,8 +37,8 @@ class Outcome(NamedTuple):
 
     found: DataFrame
     """The rows for the log."""
-    carry: DataFrame
-    """The carry rows that change. Those with `done` are forgotten."""
+    closings: DataFrame
+    """Each key's carry at the end of each date `as_of` on which it changed. Those with `done` are forgotten."""
     shared: DataFrame | None = None
     """A frame from which both are derived, if one is worth caching."""
 
@@ -49,6 +54,13 @@ class Rule(ABC):
     """The column that puts events in order."""
     patience: timedelta | None = None
     """How long an event can affect later findings; None if there is no limit."""
+    thresholds: Callable[[], DataFrame] | None = None
+    """Reads the present thresholds, if the rule judges by any."""
+
+    def judging_by(self, thresholds: DataFrame) -> Self:
+        fixed = copy(self)
+        fixed.thresholds = lambda: thresholds
+        return fixed
 
     @abstractmethod
     def usable(self, events: DataFrame) -> DataFrame:
@@ -66,7 +78,8 @@ class OrderedJob(StreamJob):
     """Holds events back for `lateness`, hands them to a `Rule` in order, and appends its findings to `log`.
 
     Events that come later than that are set aside in `late`. `finish` folds them in, so the log
-    ends up as if every event had come in order, however the input was batched.
+    ends up as if every event had come in order, however the input was batched. It goes back only to
+    the date of the earliest late event, and judges by the thresholds that were in force at each time.
 
     The three tables of a step are written in the order log, carry, waiting events. Each is computed
     only from tables that are not yet written, so a repeated step just completes what is missing.
@@ -75,7 +88,7 @@ class OrderedJob(StreamJob):
     def __init__(self, workspace: ParquetStore, rule: Rule, log: Table, lateness: timedelta = ALLOWED_DISORDER):
         super().__init__(workspace)
         self._rule, self._log, self._lateness = rule, log, lateness
-        self._carried = workspace.table(rule.carry)
+        self.carry, self._thresholds = Carry(workspace, rule.carry), ThresholdHistory(workspace)
         self._waiting = workspace.table(WAITING)
         self.late = workspace.table(LATE)
 
@@ -86,7 +99,7 @@ class OrderedJob(StreamJob):
         self.complete_interrupted_finish()
         return super().start(stream, every)
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: Label) -> None:
         if self._waiting.has(label):
             return
         watermark, newest, _ = self._position()
@@ -106,49 +119,76 @@ class OrderedJob(StreamJob):
         self.release_waiting()
         late = self.late.read()
         if not late.isEmpty():
-            self._fold_in_late(history, late.agg(F.min("event_time")).collect()[0][0])
+            self._fold_in_late(history, late.agg(F.min(self._rule.clock)).collect()[0][0].date())
 
     def release_waiting(self) -> None:
         """Treat the input as complete up to its newest event."""
         watermark, newest, label = self._position()
         if newest is not None and watermark <= newest:
-            self._step(self._waiting.read(), newest + MICROSECOND, newest, f"{label}-finish")
+            self._step(self._waiting.read(), newest + MICROSECOND, newest, _finishing(label))
 
     def complete_interrupted_finish(self) -> None:
         """Make sure that events which a failed `finish` has logged are not logged again by the next batch."""
-        if self._log.has(f"{self._position()[2]}-finish"):
+        if (label := self._position()[2]) and self._log.has(_finishing(label)):
             self.release_waiting()
 
-    def _position(self) -> tuple[datetime | None, datetime | None, str | None]:
+    def _position(self) -> tuple[datetime | None, datetime | None, Label | None]:
         """The watermark, the newest time seen and the label, all as of the last completed step."""
         note = self._waiting.note()
         if not note:
             return None, None, None
-        return datetime.fromisoformat(note["watermark"]), datetime.fromisoformat(note["newest"]), note["label"]
+        return datetime.fromisoformat(note["watermark"]), datetime.fromisoformat(note["newest"]), Label(*note["label"])
 
     def _step(
-        self, events: DataFrame, watermark: datetime, newest: datetime, label: str, at_most: int | None = None
+        self, events: DataFrame, watermark: datetime, newest: datetime, label: Label, at_most: int | None = None
     ) -> None:
-        is_due = F.col(self._rule.clock) < moment(watermark)
-        outcome = self._rule.advance(self._carried.read(), events.where(is_due), min(watermark, newest), at_most)
+        rule, is_due = self._rule, F.col(self._rule.clock) < moment(watermark)
+        before = self._position()[0]
+        if before and before.date() < watermark.date():
+            self.carry.settle()
+        if rule.thresholds:
+            rule = rule.judging_by(self._thresholds.record(rule.thresholds(), before or datetime.min))
+        # With patience, a key can expire without any event of its own; but then the carry is bounded, too.
+        carried = self.carry.current(None if rule.patience else events.where(is_due))
+        outcome = rule.advance(carried, events.where(is_due), min(watermark, newest), at_most)
         with _sharing(outcome):
             self._log.append(outcome.found, label)
-            self._carried.upsert(outcome.carry, label, delete=F.col("done"))
+            self.carry.update(outcome.closings, label)
         position = {"watermark": watermark.isoformat(), "newest": newest.isoformat(), "label": label}
         self._waiting.replace(events.where(~is_due), label, note=position)
 
-    def _fold_in_late(self, history: DataFrame, earliest: datetime) -> None:
-        """Work out anew the visitors or areas that had late events, and correct the log from the `earliest` on."""
-        spark = self.workspace.spark
-        if self._rule.patience and self._log.layout.split_by:
-            history = history.where(on_or_after("event_time", earliest.date() - self._rule.patience - DAY))
-        affected = materialize(self.late.read().select(self._rule.subject).distinct())
-        events = materialize(self.plan(history).join(affected, self._rule.subject, "left_semi"))
-        outcome = self._rule.advance(self._rule.carry.empty(spark), events, self._position()[1])
-        with _sharing(outcome):
-            replace_matching(self._log, outcome.found, affected, since=earliest.date())
-            replace_matching(self._carried, outcome.carry.where(~F.col("done")), affected)
-        self.late.replace(LATE.empty(spark))
+    def _fold_in_late(self, history: DataFrame, since: date) -> None:
+        """Work out anew the visitors or areas that had late events, and correct the log from `since` on."""
+        rule, now = self._rule, self._position()[1]
+        start = date_before(datetime.combine(since, time.min), rule.patience or timedelta(0))
+        by_date = rule.clock == "event_time"
+        history = from_date(history, start) if by_date else history.where(on_or_after(rule.clock, start))
+        with Scratch(self.workspace.spark) as scratch:
+            affected = scratch.keep(self.late.read().select(rule.subject).distinct())
+            events = scratch.keep(self.plan(history).join(affected, rule.subject, "left_semi"))
+            closings, found = scratch.keep(self.carry.closings_before(start, affected)), []
+            for rule_then, events_then in self._periods(events, start):
+                outcome = rule_then.advance(self.carry.latest(closings), events_then, now)
+                with _sharing(outcome):
+                    found.append(scratch.keep(self._log.layout.conform(outcome.found)))
+                    closings = scratch.keep(self.carry.extended(closings, outcome.closings))
+            replace_matching(self._log, reduce(DataFrame.union, found), affected, since)
+            self.carry.update(closings)
+        self.late.replace(LATE.empty(self.workspace.spark))
+
+    def _periods(self, events: DataFrame, start: date) -> Iterator[tuple[Rule, DataFrame]]:
+        """`events` cut wherever the thresholds changed, each part with the rule as it was then."""
+        if not self._rule.thresholds:
+            yield self._rule, events
+            return
+        clock = F.col(self._rule.clock)
+        for begin, end, thresholds in self._thresholds.periods(start):
+            yield self._rule.judging_by(thresholds), events.where((clock >= moment(begin)) & (clock < moment(end)))
+
+
+def _finishing(label: Label) -> Label:
+    """The label of the step that releases the waiting events after the batch with this one."""
+    return Label(f"{label.writer}-finish", label.number)
 
 
 def _sharing(outcome: Outcome) -> AbstractContextManager:

@@ -4,14 +4,14 @@ from abc import abstractmethod
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, moment
+from footfall.functions.clock import HOUR, date_of, moment
 from footfall.functions.levels import NORMAL, level_of
-from footfall.functions.scans import ENTRY, EVENT_ORDER, EXIT, floored, identified, is_entry, located, tracked
+from footfall.functions.scans import ENTRY, EVENT_ORDER, EXIT, floored, identified, is_entry, located, step, tracked
 from footfall.operators import alerts
-from footfall.operators.headcount import area_balances, headcount_per_scan
+from footfall.operators.headcount import headcount_per_scan
 from footfall.operators.orderings import scan_after, scan_before
 from footfall.operators.ranking import last_rows
 from footfall.operators.routes import completed_moves, ends_a_move
@@ -24,16 +24,28 @@ from footfall.streaming.ordered import Outcome, Rule
 OVERSTAYS = Layout(
     "overstay_alerts",
     {"event_id": "bigint", "user_id": "string", "area_id": "string", "entry_time": TIME, "deadline": TIME},
+    split_by="deadline",
 )
 ALERT_CHANGELOG = Layout(
     "current_alert_changelog",
-    {"event_id": "bigint", "area_id": "string", "op": "string", "current_visitors": "bigint", "alert_level": "string"},
+    {
+        "event_id": "bigint",
+        "area_id": "string",
+        "op": "string",
+        "current_visitors": "bigint",
+        "alert_level": "string",
+        "arrived_at": TIME,
+    },
+    split_by="arrived_at",
 )
 STEADY_ALERTS = Layout(
     "steady_alerts",
     {"event_id": "bigint", "area_id": "string", "event_time": TIME, "current_visitors": "bigint", "raised": "boolean"},
+    split_by="event_time",
 )
 
+VISITOR_BUCKETS = 32
+
 
 class LastScanRule(Rule):
     """A rule about neighbouring scans. It carries a key's last scan, and only if that has the `opening` action.
@@ -60,22 +72,23 @@ class LastScanRule(Rule):
     def advance(self, carried: DataFrame, events: DataFrame, now: datetime, at_most: int | None = None) -> Outcome:
         keys = list(self.carry.keys)
         given_up = self._too_long(F.col("event_time"), moment(now))
-        # The rest of the carry is only scanned: neither sorted with the batch nor written again.
-        active = events.select(*keys).distinct().withColumn("is_active", F.lit(True))
-        involved = carried.join(active, keys, "left").where(F.col("is_active") | given_up)
-        scans = self.carry.conform(events).union(self.carry.conform(involved))
+        if self.patience:
+            # The rest of the carry is only scanned: neither sorted with the batch nor written again.
+            active = events.select(*keys).distinct().withColumn("is_active", F.lit(True))
+            carried = carried.join(active, keys, "left").where(F.col("is_active") | given_up)
+        scans = self.carry.conform(events).union(self.carry.conform(carried))
 
-        # One ordered pass yields both the findings and each key's last scan.
+        # One ordered pass yields both the findings and each key's last scan of each date.
         before = scan_before(*self.looks_back_at)
         scanned = Timeline(events, keys, EVENT_ORDER, at_most).scan(scans, **before, **scan_after("event_time"))
         notable = scanned.select(
             *self.carry.columns,
             *before,
             self.matches(now).alias("is_match"),
-            F.col("next_event_time").isNull().alias("is_last"),
+            (~date_of("next_event_time").eqNullSafe(date_of("event_time"))).alias("is_last"),
         ).where("is_match OR is_last")
         done = ~F.col("action").eqNullSafe(self.opening) | given_up
-        last_scans = notable.where("is_last").withColumn("done", done)
+        last_scans = notable.where("is_last").withColumns({"as_of": date_of("event_time"), "done": done})
         return Outcome(self.describe(notable.where("is_match")), last_scans, shared=notable)
 
     def _too_long(self, start: Column, end: Column) -> Column:
@@ -88,7 +101,7 @@ class LastScanRule(Rule):
 class StayRule(LastScanRule):
     """Completed stays; with `patience`, only those that last no longer."""
 
-    carry = Layout("open_stays", SCAN_COLUMNS, keys=("user_id", "area_id"))
+    carry = Layout("open_stays", SCAN_COLUMNS, ("user_id", "area_id"), split_by="user_id", buckets=VISITOR_BUCKETS)
     opening = ENTRY
     looks_back_at = ("action", *EVENT_ORDER)
 
@@ -105,7 +118,7 @@ class StayRule(LastScanRule):
 class RouteRule(LastScanRule):
     """Moves between areas; with `patience`, only those that take no longer."""
 
-    carry = Layout("open_moves", SCAN_COLUMNS, keys=("user_id",))
+    carry = Layout("open_moves", SCAN_COLUMNS, ("user_id",), split_by="user_id", buckets=VISITOR_BUCKETS)
     opening = EXIT
     looks_back_at = ("action", "area_id", "event_time")
 
@@ -150,31 +163,36 @@ class HeadcountRule(Rule):
 
     def __init__(self, thresholds: Callable[[], DataFrame]):
         """`thresholds` is called for each batch, so edits take effect while the job runs."""
-        self._thresholds = thresholds
+        self.thresholds = thresholds
 
     @abstractmethod
     def find(self, counted: DataFrame, thresholds: DataFrame, timeline: Timeline) -> DataFrame:
         """The findings in the result of `headcount_per_scan`."""
 
     def with_closing_level(self, closing: DataFrame, thresholds: DataFrame, found: DataFrame) -> DataFrame:
-        """Set `opening_level` to the state in which the batch leaves each area."""
+        """Set `opening_level` to the state in which each date `as_of` leaves each area."""
         return with_thresholds(closing, thresholds).withColumn("opening_level", level_of("current_visitors"))
 
     def usable(self, events: DataFrame) -> DataFrame:
         return located(events)
 
     def advance(self, carried: DataFrame, events: DataFrame, now: datetime, at_most: int | None = None) -> Outcome:
-        thresholds = self._thresholds()
+        thresholds = self.thresholds()
         timeline = Timeline(events, ["area_id"], [self.clock, "event_id"], at_most)
         found = self.find(headcount_per_scan(events, timeline, opening=carried), thresholds, timeline)
-        balance = F.col("balance") + F.coalesce("opening_balance", F.lit(0))
+        balance = F.sum("change").over(_dates_so_far()) + F.coalesce("opening_balance", F.lit(0))
         closing = (
-            area_balances(events)
+            events.groupBy("area_id", date_of(self.clock).alias("as_of"))
+            .agg(F.sum(step()).alias("change"))
             .join(carried, "area_id", "left")
             .withColumns({"opening_balance": balance, "current_visitors": floored(balance), "done": F.lit(False)})
         )
-        carry = self.with_closing_level(closing, thresholds, found)
-        return Outcome(found, carry, shared=found if self.carry_uses_findings else None)
+        closings = self.with_closing_level(closing, thresholds, found)
+        return Outcome(found, closings, shared=found if self.carry_uses_findings else None)
+
+
+def _dates_so_far() -> WindowSpec:
+    return Window.partitionBy("area_id").orderBy("as_of")
 
 
 class AlertLogRule(HeadcountRule):
@@ -202,6 +220,8 @@ class SteadyAlertRule(HeadcountRule):
         return alerts.steady_changes(counted, thresholds, timeline)
 
     def with_closing_level(self, closing: DataFrame, thresholds: DataFrame, found: DataFrame) -> DataFrame:
-        latest = last_rows(found, ["area_id"], EVENT_ORDER).select("area_id", "raised")
-        state = F.when(F.col("raised"), alerts.RAISED).when(~F.col("raised"), NORMAL).otherwise(F.col("opening_level"))
-        return closing.join(latest, "area_id", "left").withColumn("opening_level", state)
+        day = ["area_id", "as_of"]
+        latest = last_rows(found.withColumn("as_of", date_of("event_time")), day, EVENT_ORDER).select(*day, "raised")
+        raised = F.last("raised", ignorenulls=True).over(_dates_so_far())
+        state = F.when(raised, alerts.RAISED).when(~raised, NORMAL).otherwise(F.col("opening_level"))
+        return closing.join(latest, day, "left").withColumn("opening_level", state)

@@ -18,13 +18,13 @@ from footfall.operators.traffic import per_period
 from footfall.schemas import EVENT_COLUMNS, STAYS, TRAFFIC, Layout
 from footfall.session import cached
 from footfall.sinks.parquet import ParquetStore
-from footfall.sinks.table import Table, accumulate
+from footfall.sinks.table import Label, Table, accumulate
 from footfall.streaming.job import StreamJob
 from footfall.streaming.ordered import OrderedJob
 from footfall.streaming.rules import StayRule
 
 DROPPED = Layout("dropped_events", EVENT_COLUMNS)
-STRICT_TRAFFIC = Layout("strict_traffic", {**TRAFFIC.columns, "dropped_rows": "bigint"}, keys=TRAFFIC.keys)
+STRICT_TRAFFIC = Layout("strict_traffic", {**TRAFFIC.columns, "dropped_rows": "bigint"}, TRAFFIC.keys, TRAFFIC.split_by)
 STRICT_STAYS = Layout("strict_stays", {"entry_event_id": "bigint", **STAYS.columns}, split_by=STAYS.split_by)
 
 
@@ -41,13 +41,13 @@ class StrictJob(StreamJob):
         """The batch with the flag `is_dropped`, given the `newest` event time of the batches before."""
 
     @abstractmethod
-    def consume(self, judged: DataFrame, label: str) -> None:
+    def consume(self, judged: DataFrame, label: Label) -> None:
         """Process a `flagged` batch."""
 
     def plan(self, stream: DataFrame) -> DataFrame:
         return DROPPED.conform(located(stream))
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, label: Label) -> None:
         if self.dropped.has(label):
             return
         latest = batch.agg(F.max("event_time")).collect()[0][0]
@@ -73,7 +73,7 @@ class StrictTrafficJob(StrictJob):
         judged = with_minute_closed(batch, self._delay, newest)
         return nullcontext(judged.withColumnRenamed("minute_closed", "is_dropped"))
 
-    def consume(self, judged: DataFrame, label: str) -> None:
+    def consume(self, judged: DataFrame, label: Label) -> None:
         dropped = F.col("is_dropped")
         counted = {"in_count": is_entry() & ~dropped, "out_count": is_exit() & ~dropped, "dropped_rows": dropped}
         counts = (F.count_if(rows).alias(name) for name, rows in counted.items())
@@ -96,7 +96,7 @@ class StrictStayJob(StrictJob):
         is_dropped = is_behind(self._delay).alias("is_dropped")
         return cached(with_newest_before(batch, newest).select(*batch.columns, is_dropped))
 
-    def consume(self, judged: DataFrame, label: str) -> None:
+    def consume(self, judged: DataFrame, label: Label) -> None:
         self._stays.write(self._stays.plan(judged.where(~F.col("is_dropped"))), label)
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:

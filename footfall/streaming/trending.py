@@ -5,21 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, floor_time, on_or_after
+from footfall.functions.clock import HOUR, floor_time
 from footfall.operators.routes import ROUTE, busiest_first
 from footfall.schemas import ROUTES, TIME, Layout
 from footfall.session import cached
-from footfall.sinks.table import Store, accumulate
+from footfall.sinks.table import Label, Store, accumulate
 
 HOURLY_TRIPS = Layout(
     "hourly_route_trips",
     {"hour_start": TIME, "from_area": "string", "to_area": "string", "trips": "bigint"},
     keys=("hour_start", *ROUTE),
+    split_by="hour_start",
 )
 RANKING = Layout(
     "trending_routes",
     {"hour_start": TIME, "position": "int", "from_area": "string", "to_area": "string", "trips": "bigint"},
     keys=("hour_start", "position"),
+    split_by="hour_start",
 )
 
 
@@ -39,25 +41,22 @@ class RankedRouteLog:
         self._log, self._trips, self.ranking = (store.table(layout) for layout in (ROUTES, HOURLY_TRIPS, RANKING))
         self._places = places
 
-    def has(self, label: str) -> bool:
+    def has(self, label: Label) -> bool:
         return self._log.has(label)
 
     def read(self, since: date | None = None) -> DataFrame:
         return self._log.read(since)
 
-    def append(self, rows: DataFrame, label: str) -> None:
+    def append(self, rows: DataFrame, label: Label) -> None:
         self._log.append(rows, label)
         with cached(_hourly_trips(rows)) as new_trips:
             accumulate(self._trips, new_trips, label, F.sum("trips").alias("trips"))
-            self.ranking.upsert(self._ranked(self._trips.read().join(new_trips, "hour_start", "left_semi")), label)
+            self.ranking.upsert(self._ranked(self._trips.matching(new_trips.select("hour_start"))), label)
 
-    def replace(self, rows: DataFrame, label: str | None = None, since: date | None = None) -> None:
+    def replace(self, rows: DataFrame, label: Label | None = None, since: date | None = None) -> None:
         self._log.replace(rows, label, since)
-        trips = _hourly_trips(self._log.read(since))
-        if since:
-            trips = trips.unionByName(self._trips.read().where(~on_or_after("hour_start", since)))
-        self._trips.replace(trips, label)
-        self.ranking.replace(self._ranked(self._trips.read()), label)
+        self._trips.replace(_hourly_trips(self._log.read(since)), label, since)
+        self.ranking.replace(self._ranked(self._trips.read(since)), label, since)
 
     def _ranked(self, trips: DataFrame) -> DataFrame:
         position = F.row_number().over(Window.partitionBy("hour_start").orderBy(*busiest_first()))

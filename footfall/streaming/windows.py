@@ -1,36 +1,44 @@
 """Event-time windows under Spark's watermark: minutes, ten-second steps, surges and visits.
 
-While a job runs, Spark drops scans that come behind its watermark. `finish` makes up for them from
-the archive, so the tables end up as if every scan had come in order, however the input was batched.
+While a job runs, Spark drops scans that come behind its watermark. The job notes the earliest of them, and
+`finish` counts the dates from there on again from the archive. The tables then are as if every scan had come in
+order, however the input was batched. Without late scans, `finish` reads and rewrites nothing.
 """
 
 from abc import abstractmethod
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from footfall.files import Folder
+from footfall.files import Folder, StateFile
+from footfall.functions import clock
 from footfall.functions.clock import HOUR, MINUTE, SECOND, duration_text, from_instant, minutes_between, to_instant
-from footfall.functions.scans import EVENT_ORDER, identified, located, passage_counts, step
+from footfall.functions.scans import EVENT_ORDER, from_date, identified, located, passage_counts, step
 from footfall.operators.lateness import ALLOWED_DISORDER
+from footfall.operators.orderings import by_visitor, scan_before
 from footfall.operators.thresholds import with_thresholds
+from footfall.operators.timeline import running_sum
 from footfall.operators.traffic import per_period, summed_counts
-from footfall.schemas import TIME, Layout
+from footfall.schemas import NET_PER_MINUTE, TIME, Layout
+from footfall.session import cached
 from footfall.sinks.parquet import ParquetStore
-from footfall.sinks.table import Table
+from footfall.sinks.table import Label, Table
 from footfall.sources.tables import stream_files
-from footfall.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, AggregationJob
+from footfall.streaming.job import LARGE_STATE, NO_IDLE_BATCHES, StreamJob
 
 PARK_TRAFFIC = Layout(
-    "park_traffic_per_minute", {"window_end": TIME, "in_count": "bigint", "out_count": "bigint"}, keys=("window_end",)
+    "park_traffic_per_minute",
+    {"window_end": TIME, "in_count": "bigint", "out_count": "bigint"},
+    keys=("window_end",),
+    split_by="window_end",
 )
-NET_CHANGES = Layout("area_net_change", {"area_id": "string", "window_end": TIME, "net_change": "bigint"})
+NET_CHANGES = Layout("area_net_change", NET_PER_MINUTE.columns, split_by="window_end")
 SURGES = Layout(
     "inflow_surges",
     {"area_id": "string", "window_end": TIME, "in_count": "bigint", "out_count": "bigint", "comfort_threshold": "int"},
+    split_by="window_end",
 )
 VISITS = Layout(
     "visits",
@@ -44,7 +52,7 @@ VISITS = Layout(
         "first_area": "string",
         "last_area": "string",
     },
-    split_by="visit_start",
+    split_by="visit_end",
 )
 _HEARTBEATS = Layout("heartbeats", {"event_time": TIME})
 
@@ -54,73 +62,102 @@ def _per_period(events: DataFrame, keys: list[str], period: timedelta, *aggregat
     return counted.withColumn("window_end", from_instant("window_end"))
 
 
-class WindowJob(AggregationJob):
+class WindowJob(StreamJob):
     """An aggregation over event time that waits `lateness` for scans out of order; for ever if that is None."""
 
-    def __init__(self, workspace: ParquetStore, table: Table, lateness: timedelta | None):
+    def __init__(self, workspace: ParquetStore, lateness: timedelta | None):
         super().__init__(workspace)
-        self._table, self._lateness = table, lateness
-        self._runs: list[StreamingQuery] = []
+        self._lateness = lateness
+        self._position = StateFile(workspace.spark, f"{workspace.path}/position")
 
     def usable(self, events: DataFrame) -> DataFrame:
         """The events that count."""
         return located(events)
 
+    def with_heartbeats(self, events: DataFrame) -> DataFrame:
+        """The events, and whatever else is to move the watermark."""
+        return events
+
     @abstractmethod
     def windows(self, events: DataFrame) -> DataFrame:
         """The aggregation over the column `instant`, for a stream or a table."""
 
     @abstractmethod
-    def correct(self, complete: DataFrame) -> None:
-        """Bring the table in line with the `windows` of the whole history."""
+    def publish(self, rows: DataFrame, label: Label) -> None:
+        """Store the windows that the aggregation has emitted."""
 
-    def plan(self, stream: DataFrame) -> DataFrame:
-        return self.windows(self._watermarked(self.usable(stream)))
+    @abstractmethod
+    def correct(self, history: DataFrame, earliest: datetime) -> None:
+        """Count anew the windows that scans from `earliest` on can have changed."""
 
-    def start(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        self._runs.append(super().start(stream, every))
-        return self._runs[-1]
+    def plan(self, stream: DataFrame) -> DataFrame:
+        # Spark does not tell which rows it drops, so the scans' times are passed on beside the windows.
+        events = self.usable(stream)
+        windows = self.windows(self._watermarked(self.with_heartbeats(events)))
+        return windows.unionByName(events.select(F.col("event_time").alias("scan_time")), allowMissingColumns=True)
+
+    def write(self, batch: DataFrame, label: Label) -> None:
+        # Grouping leaves the windows as they are, and folds all scan times into one row before the shuffle.
+        columns = batch.drop("scan_time").columns
+        times = F.min("scan_time").alias("earliest"), F.max("scan_time").alias("latest")
+        is_window = F.col("latest").isNull()
+        with cached(batch.groupBy(columns).agg(*times)) as rows:
+            earliest, latest, windows = rows.agg(F.min("earliest"), F.max("latest"), F.count_if(is_window)).collect()[0]
+            if latest:
+                self._note_times(earliest, latest, label)
+            if windows:
+                self.publish(rows.where(is_window).select(columns), label)
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:
-        if self._lateness is not None and not self._has_dropped_nothing():
-            self.correct(self.windows(self._watermarked(self.usable(history))))
+        position = self._position.read()
+        if late := position.pop("earliest_late", None):
+            self.correct(self.usable(history), datetime.fromisoformat(late))
+            self._position.write(position)
+
+    def _note_times(self, earliest: datetime, latest: datetime, label: Label) -> None:
+        """Follow Spark's watermark, which starts in 1970. Times are kept as ISO text, which sorts as they do."""
+        position = {"watermark": clock.EPOCH.isoformat(), "newest": "", "batch": None} | self._position.read()
+        if self._lateness is None or position["batch"] == list(label):
+            return
+        if (first := earliest.isoformat()) <= position["watermark"]:
+            position["earliest_late"] = min(first, position.get("earliest_late", first))
+        watermark = max(position["watermark"], (max(latest, clock.EPOCH) - self._lateness).isoformat())
+        newest = max(position["newest"], latest.isoformat())
+        self._position.write(position | {"watermark": watermark, "newest": newest, "batch": label})
 
     def _watermarked(self, events: DataFrame) -> DataFrame:
         """Add `instant`, the event time in the type that windows and watermarks need."""
         timed = events.withColumn("instant", to_instant("event_time"))
         return timed if self._lateness is None else timed.withWatermark("instant", duration_text(self._lateness))
 
-    def _has_dropped_nothing(self) -> bool:
-        """True only if Spark's reports cover every batch since the first. They do not outlive a restart."""
-        reports = [report for run in self._runs for report in run.recentProgress if "addBatch" in report.durationMs]
-        is_complete = bool(reports) and [report.batchId for report in reports] == list(range(len(reports)))
-        dropped = (state.numRowsDroppedByWatermark for report in reports for state in report.stateOperators)
-        return is_complete and not any(dropped)
-
 
 class TrafficJob(WindowJob):
-    """Upserts entries and exits per minute into `table`: per area, or for the park if its key has no area.
+    """Upserts entries, exits and net change per minute into `tables`: per area, or for the park if their key has none.
 
     A minute appears with its first scan and is corrected until the newest event time is `lateness`
-    past its end. With `lateness=None` no minute ever closes: every late scan counts at once, and the
-    state keeps one small row per area and minute.
+    past its end; it then leaves the state. With `lateness=None` no minute ever closes: every late scan
+    counts at once, and the state keeps one small row per area and minute.
     """
 
     output_mode = "update"
     settings = NO_IDLE_BATCHES
 
-    def __init__(self, workspace: ParquetStore, table: Table, lateness: timedelta | None = ALLOWED_DISORDER):
-        super().__init__(workspace, table, lateness)
+    def __init__(self, workspace: ParquetStore, *tables: Table, lateness: timedelta | None = ALLOWED_DISORDER):
+        super().__init__(workspace, lateness)
+        self._tables = tables
 
     def windows(self, events: DataFrame) -> DataFrame:
-        keys = [key for key in self._table.layout.keys if key != "window_end"]
-        return _per_period(events, keys, MINUTE, *passage_counts())
+        keys = [key for key in self._tables[0].layout.keys if key != "window_end"]
+        return _per_period(events, keys, MINUTE, *passage_counts(), F.sum(step()).alias("net_change"))
 
-    def publish(self, rows: DataFrame, label: str) -> None:
-        self._table.upsert(rows, label)
+    def publish(self, rows: DataFrame, label: Label) -> None:
+        for table in self._tables:
+            table.upsert(rows, label)
 
-    def correct(self, complete: DataFrame) -> None:
-        self._table.upsert(self._table.layout.conform(complete).subtract(self._table.read()))
+    def correct(self, history: DataFrame, earliest: datetime) -> None:
+        with cached(self.windows(self._watermarked(from_date(history, earliest.date())))) as minutes:
+            for table in self._tables:
+                table.upsert(table.layout.conform(minutes).subtract(table.read(since=earliest.date())))
 
 
 class ClosingWindowJob(WindowJob):
@@ -135,8 +172,8 @@ class ClosingWindowJob(WindowJob):
 
     def __init__(self, workspace: ParquetStore, log: Table, reach: timedelta, lateness: timedelta):
         """`reach` is how far beyond an event its windows can end."""
-        super().__init__(workspace, log, lateness)
-        self._reach = reach
+        super().__init__(workspace, lateness)
+        self._log, self._reach = log, reach
         self._heartbeats = Folder(workspace.spark, f"{workspace.path}/{_HEARTBEATS.name}")
 
     def reported(self, windows: DataFrame) -> DataFrame:
@@ -144,21 +181,31 @@ class ClosingWindowJob(WindowJob):
         # Filtered here and not in the plan, where Spark would push the filter below the watermark.
         return windows.where(F.col(self.key).isNotNull())
 
-    def plan(self, stream: DataFrame) -> DataFrame:
+    def recounted(self, history: DataFrame, since: date) -> DataFrame:
+        """Windows from the archive, of which at least those that the log files under `since` or later are whole."""
+        first = clock.date_before(datetime.fromordinal(since.toordinal()), self._reach)
+        return self.windows(self._watermarked(from_date(history, first)))
+
+    def with_heartbeats(self, events: DataFrame) -> DataFrame:
         self._heartbeats.create()
-        heartbeats = stream_files(stream.sparkSession, self._heartbeats.path, _HEARTBEATS)
-        return self.windows(self._watermarked(self.usable(stream).unionByName(heartbeats, allowMissingColumns=True)))
+        heartbeats = stream_files(events.sparkSession, self._heartbeats.path, _HEARTBEATS)
+        return events.unionByName(heartbeats, allowMissingColumns=True)
 
-    def publish(self, rows: DataFrame, label: str) -> None:
-        self._table.append(self.reported(rows), label)
+    def publish(self, rows: DataFrame, label: Label) -> None:
+        self._log.append(self.reported(rows), label)
 
-    def correct(self, complete: DataFrame) -> None:
-        self._table.replace(self.reported(complete))
+    def correct(self, history: DataFrame, earliest: datetime) -> None:
+        since = clock.date_before(earliest, self._reach)
+        windows = self.recounted(history, since).where(clock.on_or_after(self._log.layout.split_by, since))
+        self._log.replace(self.reported(windows), since=since)
 
     def finish(self, stream: DataFrame, history: DataFrame) -> None:
-        beyond = F.max("event_time") + F.lit(self._reach + self._lateness + SECOND)
-        heartbeat = self.usable(history).agg(beyond.alias("event_time")).dropna()
-        heartbeat.write.mode("append").parquet(self._heartbeats.path)
+        if not (position := self._position.read()):
+            return
+        newest, beyond = datetime.fromisoformat(position["newest"]), self._reach + SECOND
+        self._position.write(position | {"watermark": (min(newest, datetime.max - beyond) + beyond).isoformat()})
+        heartbeat = (clock.moment(newest) + F.lit(beyond + self._lateness)).alias("event_time")
+        stream.sparkSession.range(1, numPartitions=1).select(heartbeat).write.mode("append").parquet(self._heartbeats.path)
         self.catch_up(stream)
         super().finish(stream, history)
 
@@ -226,8 +273,21 @@ class VisitJob(ClosingWindowJob):
         return identified(events)
 
     def windows(self, events: DataFrame) -> DataFrame:
+        return self._summed_up(events, F.session_window("instant", duration_text(self._reach)))
+
+    def recounted(self, history: DataFrame, since: date) -> DataFrame:
+        """A visit has no longest length, so the log tells how far back to read. A timeline divides shared passes."""
+        begun = self._log.read(since).agg(F.min(clock.date_of("visit_start"))).collect()[0][0]
+        scans = from_date(history, min(since, begun or since))
+        timeline = by_visitor(scans)
+        paused = F.col("event_time") > F.col("previous_event_time") + F.lit(self._reach)
+        marked = timeline.scan(scans, **scan_before("event_time")).withColumn("opens", F.when(paused, 1).otherwise(0))
+        numbered = timeline.scan(timeline.prepared(marked, "area_id", "opens"), visit=running_sum(F.col("opens")))
+        return self._summed_up(numbered, F.col("visit"))
+
+    def _summed_up(self, events: DataFrame, visit: Column) -> DataFrame:
         scan = F.struct(*EVENT_ORDER, "area_id")
-        visits = events.groupBy(self.key, F.session_window("instant", duration_text(self._reach))).agg(
+        visits = events.groupBy(self.key, visit).agg(
             F.min(scan).alias("first"),
             F.max(scan).alias("last"),
             F.count("*").alias("scans"),

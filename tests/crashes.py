@@ -15,9 +15,9 @@ class Crash(Exception):
 
 
 class _CrashingTable(ParquetTable):
-    def _write(self, rows, extent, label, note) -> None:
+    def _write(self, rows, replaced, label, note) -> None:
         is_new = label is not None and not self.has(label)
-        super()._write(rows, extent, label, note)
+        super()._write(rows, replaced, label, note)
         if is_new:
             raise Crash(MESSAGE)
 

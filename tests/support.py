@@ -112,6 +112,11 @@ def cross_checks() -> dict[str, str]:
     return found
 
 
+def files_in(folder: Path | str, pattern: str = "**") -> set[Path]:
+    """The Parquet files in the subfolders that match `pattern`."""
+    return set(Path(folder).glob(f"{pattern}/*.parquet"))
+
+
 def in_memory_database(spark: SparkSession) -> str:
     """The JDBC URL of a new database that lives inside the session's JVM: no server, no port, no files."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 
 from footfall import cli, plans
-from footfall.jobs import dashboard, logs, summaries, traffic
+from footfall.jobs import control_room, logs, restatement, summaries, traffic
 from footfall.plans import monitoring_sql, occupancy_sql
-from footfall.schemas import ALERT_LOG, STAYS
+from footfall.schemas import ALERT_LOG, ROUTES, STAYS
 from footfall.sinks.parquet import ParquetStore
 from footfall.streaming.app import area_summary
-from tests.odd_tables import AREA_THRESHOLDS
+from tests.odd_tables import AREA_THRESHOLDS, PARK_THRESHOLDS
 from tests.support import assert_matches_sql
 
 ROOT = Path(__file__).parent.parent
@@ -38,9 +38,9 @@ def test_a_query_writes_its_result(spark, odd_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gauges")), odd_data, occupancy_sql.AREA_GAUGE)
 
 
-def test_a_deployment(spark, odd_data, tmp_path: Path):
-    settings, limits = tmp_path / "park.toml", tmp_path / "limits.csv"
-    settings.write_text(
+@pytest.fixture
+def settings(odd_data, tmp_path: Path) -> Path:
+    (path := tmp_path / "park.toml").write_text(
         f"""
         workspace = "{tmp_path}/work"
         reports = "{tmp_path}/reports"
@@ -50,13 +50,29 @@ def test_a_deployment(spark, odd_data, tmp_path: Path):
         results.path = "{tmp_path}/results"
         """
     )
-    lines = (",".join("" if value is None else str(value) for value in row) for row in AREA_THRESHOLDS)
-    limits.write_text(
-        "\n".join(("area_id,comfort_threshold,warning_threshold,alert_threshold", *lines)), encoding="utf-8"
-    )
+    return path
+
+
+def limits_file(path: Path, key: str, rows: list[tuple]) -> str:
+    lines = (",".join("" if value is None else str(value) for value in row) for row in rows)
+    path.write_text("\n".join((f"{key},comfort_threshold,warning_threshold,alert_threshold", *lines)), encoding="utf-8")
+    return str(path)
+
+
+def test_a_trial_prints_and_stores_nothing(settings, capsys):
+    cli.main(["monitor", str(settings), "--print", "--finish"])
+    feeds = {line.split()[1] for line in capsys.readouterr().out.split("\n") if line}
+    assert feeds == {"area_net_change", "area_realtime_stats", "visitor_stay_duration"}
+    assert not (settings.parent / "results").exists()
+    assert not any(path.is_file() for path in (settings.parent / "work").rglob("*"))
+
+
+def test_a_deployment(spark, odd_data, settings, tmp_path: Path):
+    limits = limits_file(tmp_path / "limits.csv", "area_id", AREA_THRESHOLDS)
+    park_limits = limits_file(tmp_path / "plans.csv", "plan_id", PARK_THRESHOLDS)
     results, reports = (ParquetStore(spark, str(tmp_path / name)) for name in ("results", "reports"))
 
-    cli.main(["setup", str(settings), "--thresholds", str(limits)])
+    cli.main(["setup", str(settings), "--thresholds", limits, "--plans", park_limits])
     cli.main(["monitor", str(settings), "--finish"])
     assert_matches_sql(area_summary(results), odd_data, monitoring_sql.MONITORING_APP)
     alert_log = results.table(ALERT_LOG).read().withColumnRenamed("event_id", "message_id")
@@ -66,10 +82,13 @@ def test_a_deployment(spark, odd_data, tmp_path: Path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "routes")), odd_data, monitoring_sql.ROUTE_LOG_JOB)
 
     cli.main(["backfill", str(settings)])
-    cli.main(["dashboard", str(settings)])
+    cli.main(["dashboard", str(settings), "--alert-days", "365"])
     cli.main(["nightly", str(settings), "--through", "2025-09-30", "--since", "2025-09-20"])
     for store in (results, reports):
         assert_matches_sql(store.table(STAYS).read(), odd_data, monitoring_sql.STAY_DURATION_JOB)
-    assert not dashboard.overview(results.table(dashboard.DASHBOARD)).isEmpty()
+    nightly_routes = ROUTES.conform(reports.table(restatement.ROUTE_LOG.log).read())
+    assert_matches_sql(nightly_routes, odd_data, monitoring_sql.ROUTE_LOG_JOB)
+    panels = results.table(control_room.PANELS).read().drop("percent", "alert_message")
+    assert_matches_sql(panels, odd_data, monitoring_sql.CONTROL_ROOM_APP)
     for layout in (traffic.LOADED_TRAFFIC, logs.STAY_BALANCES, summaries.DAILY_REPORT, summaries.VISITOR_SKETCHES):
         assert not reports.table(layout).read().isEmpty()

@@ -5,13 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.jobs import dashboard, logs, setup, summaries, traffic
+from footfall import schemas
+from footfall.functions.clock import DAY
+from footfall.jobs import control_room, dashboard, logs, restatement, setup, summaries, traffic
 from footfall.operators.traffic import area_traffic
+from footfall.plans import maintenance
 from footfall.plans import maintenance_sql as sql
 from footfall.schemas import CHECKED_THRESHOLDS, OCCUPANCY, ROUTES, STAYS
 from footfall.sources.tables import read_area_thresholds, read_events, read_threshold_changes
 from tests.crashes import Crash, CrashingStore, until_it_succeeds
-from tests.support import assert_matches_sql, at, events_of, frame, rows_of, thresholds_of
+from tests.support import assert_matches_sql, at, events_of, files_in, frame, rows_of, thresholds_of
 
 
 @pytest.fixture
@@ -45,17 +48,50 @@ def test_a_backfill_replaces_the_log(spark, store, events, odd_data):
     assert_matches_sql(store.table(ROUTES).read(), odd_data, sql.ROUTE_LOG_BACKFILL)
 
 
-def test_daily_stays_add_up_to_one_pass_despite_repeats_and_a_crash(spark, store, events, odd_data):
+def test_daily_stays_add_up_to_one_pass_despite_repeats_and_a_crash(store, events, odd_data, monkeypatch):
+    def crash(scans):
+        raise Crash
+
     for _ in range(2):
         logs.close_stays(events, store, through=date(2025, 9, 19))
-    with pytest.raises(Crash):
-        logs.close_stays(events, CrashingStore(spark, store.path), through=date(2025, 9, 20))
+    with monkeypatch.context() as before_the_last_write, pytest.raises(Crash):
+        before_the_last_write.setattr(logs, "left_overnight", crash)
+        logs.close_stays(events, store, through=date(2025, 9, 20))
     for through in (date(2025, 9, 26), date(2025, 9, 21), date(2025, 12, 31)):
         logs.close_stays(events, store, through)
     assert_matches_sql(store.table(logs.STAY_BALANCES).read(), odd_data, sql.STAY_DAILY_INCREMENTS)
     assert_matches_sql(store.table(STAYS).read(), odd_data, sql.STAY_DURATION_BACKFILL)
 
 
+def test_the_daily_stay_query_makes_one_run_per_date(spark, events, odd_data, monkeypatch):
+    runs = []
+    monkeypatch.setattr(logs, "close_stays", lambda events, store, through: runs.append((through,)))
+    maintenance.stay_daily_increments(spark, str(odd_data))
+    dates = events.dropna(subset=["event_time", "area_id", "user_id"]).selectExpr("date(event_time)")
+    assert runs == rows_of(dates.distinct())
+
+
+def test_late_scans_reopen_closed_dates(store, events, odd_data):
+    for night in (date(2025, 9, 19), date(2025, 9, 20), date(2025, 9, 21), date(2025, 12, 31)):
+        first_day = files_in(store.path, "**/exit_date=2025-03-09")
+        logs.close_stays(events.where(F.col("arrived_at").cast("date") <= night), store, through=night)
+    assert files_in(store.path, "**/exit_date=2025-03-09") == first_day
+    assert_matches_sql(store.table(logs.STAY_BALANCES).read(), odd_data, sql.STAY_DAILY_INCREMENTS)
+    assert_matches_sql(store.table(STAYS).read(), odd_data, sql.STAY_DURATION_BACKFILL)
+
+
+def test_restated_logs_survive_stops_and_repeats(spark, store, events, odd_data):
+    crashing = CrashingStore(spark, store.path)
+    assert until_it_succeeds(lambda: restatement.restate_logs(events, crashing, through=date(2025, 3, 10))) > 0
+    for night in (date(2025, 9, 20), date(2025, 9, 20), date(2025, 9, 21), None, None):
+        restatement.restate_logs(events, store, through=night)
+    lifetimes = restatement.lifetimes(store)
+    assert not lifetimes.where("withdrawn_on > added_on").isEmpty()
+    assert_matches_sql(lifetimes, odd_data, sql.LATE_SCAN_RESTATEMENT)
+    for kind, one_pass in zip(restatement.LOGS, (sql.STAY_DURATION_BACKFILL, sql.ROUTE_LOG_BACKFILL)):
+        assert_matches_sql(kind.plain.conform(store.table(kind.log).read()), odd_data, one_pass)
+
+
 def test_traffic_loads_continue_after_a_stop_and_can_be_repeated(spark, store, events, odd_data):
     crashing = CrashingStore(spark, store.path).table(traffic.LOADED_TRAFFIC)
     assert until_it_succeeds(lambda: traffic.load_traffic(events, crashing, through=date(2025, 9, 13))) > 1
@@ -107,3 +143,20 @@ def test_a_refresh_replaces_all_four_panels(spark, store):
     trend = rows_of(panels["trend"], "area_id", "shown_time", "current_visitors")
     assert [row[1] for row in trend] == [at(60 * minute) for minute in range(61)] * 2
     assert [row[2] for row in trend] == [1] * 59 + [2] * 2 + [0] * 60 + [1]
+
+
+def test_the_control_room_reads_only_recent_dates(spark, store):
+    days = [at(86_400 * day) for day in range(5)]
+    for layout, rows in (
+        (schemas.BALANCES, [("a", 5, 5, days[-1])]),
+        (schemas.NET_PER_MINUTE, [("a", time.replace(minute=1), 1) for time in days]),
+        (schemas.ALERT_LOG, [(number, time, "a", number, "red", "text") for number, time in enumerate(days)]),
+    ):
+        store.table(layout).replace(frame(spark, layout, rows))
+    # Spoilt on purpose, so that reading any of them would fail.
+    for path in files_in(store.path, "**/*_date=2025-09-2[0-2]"):
+        path.write_bytes(b"spoilt")
+    control_room.refresh(store, alert_span=DAY)
+    panels = store.table(control_room.PANELS).read()
+    assert rows_of(panels.where("panel = 'alert'"), "shown_time", "alert_message") == [(t, "text") for t in days[3:]]
+    assert [row[1] for row in rows_of(panels.where("panel = 'trend'"), "shown_time", "visitors")] == [4] * 59 + [5]

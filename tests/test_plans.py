@@ -5,6 +5,10 @@ import re
 import pytest
 
 from footfall import plans
+from footfall.functions.scans import from_date
+from footfall.schemas import EVENTS
+from footfall.sinks.archive import Archive
+from tests.support import at, events_of
 
 QUERIES = plans.catalogue()
 BATCH_TOPICS = ("occupancy", "alerts", "traffic", "journeys", "quality")
@@ -46,6 +50,22 @@ def test_a_second_scan_finds_the_rows_sorted(plan_of, name):
     assert (operators(plan, "Window"), operators(plan, "Sort")) == (2, 1)
 
 
+def test_reading_from_a_date_prunes_the_archive(spark, tmp_path, capsys):
+    archive = Archive(spark, str(tmp_path), EVENTS)
+    archive.add(events_of(spark, (0, "a", "in", "u"), (90_000, "a", "in", "u")))
+    from_date(archive.read(), at(90_000).date()).explain("formatted")
+    assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-09-21", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("name", ["traffic_anomalies", "weekly_traffic_profile", "area_current_alert"])
+def test_an_aggregate_that_is_needed_twice_is_stored_once(plan_of, name):
+    assert "visitor_events" not in plan_of(name)
+
+
+def test_scans_are_not_compared_with_every_threshold_edit(plan_of):
+    assert re.findall("Join condition: (.*)", plan_of("alert_log_changing_thresholds")) == ["None"]
+
+
 def test_a_hundred_cuts_leave_the_plan_small(plan_of, tiny_blocks):
     assert len(plan_of("late_event_audit")) < 50_000
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from footfall.plans import alerts_sql, journeys_sql, live_sql, occupancy_sql, traffic_sql
-from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, EVENTS, OCCUPANCY, ROUTES, STAYS, TRAFFIC, Layout
+from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, EVENTS, OCCUPANCY, PARK_TOTAL, ROUTES, STAYS, TRAFFIC, Layout
 from footfall.sinks.parquet import ParquetStore
 from footfall.sources.tables import read_area_thresholds, stream_files
 from footfall.streaming import counts, rules, strict, trending, windows
@@ -31,7 +31,7 @@ class Scenario:
     output: Layout
     sql: str
     has_watermark: bool = False
-    """Such a job is also tried in time order, where it must be right without any correction at the end."""
+    """Such a job is also tried in time order, where it must be right without looking at the history."""
 
 
 def ordered(rule: Callable, output: Layout, sql: str) -> Scenario:
@@ -44,7 +44,7 @@ def writing(job: type[StreamJob], output: Layout, sql: str, has_watermark: bool
 
 def headcounts(store: ParquetStore, thresholds: Callable[[], DataFrame]) -> StreamJob:
     occupancy = store.table(OCCUPANCY)
-    total = counts.park_total_view(store.table(counts.PARK_TOTAL), occupancy)
+    total = counts.park_total_view(store.table(PARK_TOTAL), occupancy)
     return counts.HeadcountJob(store, counts.occupancy_view(occupancy), total)
 
 
@@ -53,7 +53,7 @@ def resumed(store: ParquetStore, thresholds: Callable[[], DataFrame]) -> StreamJ
 
 
 SCENARIOS = {
-    "occupancy": Scenario(headcounts, counts.PARK_TOTAL, live_sql.PARK_OCCUPANCY),
+    "occupancy": Scenario(headcounts, PARK_TOTAL, live_sql.PARK_OCCUPANCY),
     "resumed": Scenario(resumed, OCCUPANCY, occupancy_sql.AREA_OCCUPANCY),
     "current alerts": Scenario(
         lambda store,
@@ -127,13 +127,10 @@ def outcomes(request, spark, odd_data, tmp_path_factory) -> Iterator[dict[tuple,
                 assert until_it_succeeds(lambda: job(CrashingStore).catch_up(stream)) > 0
             else:
                 job(ParquetStore).catch_up(stream)
-        last = job(ParquetStore)
-        if order == "event_time":
-            last.correct = lambda complete: None
-        last.finish(stream, session.read.parquet(str(landing)))
-        return ParquetStore(
-            session, str(folder / "store")
-        ).table(scenario.output).read().drop("last_alert_time").toArrow()
+        history = session.read.parquet(str(landing)) if order == "arrived_at" else None
+        job(ParquetStore).finish(stream, history)
+        output = ParquetStore(session, str(folder / "store")).table(scenario.output)
+        return output.read().drop("last_alert_time", "arrived_at").toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

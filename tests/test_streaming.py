@@ -8,19 +8,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
-from footfall.jobs.setup import load_thresholds
-from footfall.schemas import CURRENT_ALERTS, EVENTS, MESSAGES, OCCUPANCY, STAYS, TRAFFIC, Layout
+from footfall import schemas
+from footfall.jobs import control_room
+from footfall.jobs.setup import load_plans, load_thresholds
+from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, EVENTS, MESSAGES, OCCUPANCY, STAYS, TRAFFIC, Layout
 from footfall.sinks.jdbc import JdbcStore
+from footfall.sinks.table import Label
 from footfall.sources.tables import stream_files
-from footfall.sources.topic import from_position
+from footfall.sources.topic import from_position, kafka_options
 from footfall.streaming import counts, rules, strict, windows
 from footfall.streaming.app import area_summary, monitoring_app
 from footfall.streaming.ingest import IngestJob, ResendFilterJob
 from footfall.streaming.job import StreamJob
 from footfall.streaming.ordered import OrderedJob
 from tests.crashes import Crash, CrashingStore
-from tests.support import arrow_table, at, event_rows, frame, in_memory_database, rows_of, thresholds_of
+from tests.support import arrow_table, at, event_rows, files_in, frame, in_memory_database, rows_of, thresholds_of
 
 
 class Feed:
@@ -41,8 +45,11 @@ class Feed:
         self.deliver(event_rows(scans, first_id=self._sent + 1))
         job.catch_up(self.stream)
 
+    def history(self) -> DataFrame:
+        return self._spark.read.parquet(str(self._folder))
+
     def finish(self, job: StreamJob) -> None:
-        job.finish(self.stream, self._spark.read.parquet(str(self._folder)))
+        job.finish(self.stream, self.history())
 
 
 @pytest.fixture
@@ -94,6 +101,17 @@ def test_a_restart_keeps_the_first_start_position(store, feed):
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_the_start_position_reaches_kafka():
+    topic = {"subscribe": "scans", "maxoffsetspertrigger": "5"}
+    assert kafka_options(topic, None) == {**topic, "startingOffsets": "earliest"}
+    assert kafka_options(topic, at(0.25)) == {
+        **topic,
+        "startingTimestamp": "1758362400250",
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    assert kafka_options({**topic, "startingOffsets": "latest"}, at(0)) == {**topic, "startingOffsets": "latest"}
+
+
 def test_a_minute_closes_five_seconds_after_its_end(store, feed):
     table = store.table(TRAFFIC)
     job = windows.TrafficJob(store, table)
@@ -106,11 +124,47 @@ def test_a_minute_closes_five_seconds_after_its_end(store, feed):
     assert rows_of(table.read()) == [("a", at(60), 2, 1), ("a", at(120), 3, 0)]
 
 
-def test_a_job_that_dropped_nothing_does_not_read_its_history_again(store, feed):
+def test_closed_minutes_leave_the_state(store, feed):
     job = windows.TrafficJob(store, store.table(TRAFFIC))
-    feed.run(job, (70, "a", "in", "u"), (0, "a", "in", "u"))
-    job.catch_up(feed.stream)
-    job.finish(feed.stream, history=None)
+    feed.run(job, *((60 * minute + 30, "a", "in", "u") for minute in range(50)))
+    feed.deliver(event_rows([(3030, "a", "in", "u")], first_id=51))
+    (query := job.start(feed.stream)).awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+
+
+@pytest.mark.parametrize(
+    ("kind", "layout"), [(windows.TrafficJob, TRAFFIC), (windows.NetChangeJob, windows.NET_CHANGES)]
+)
+def test_restarts_rewrite_nothing_and_a_late_scan_only_the_dates_from_its_own(store, feed, kind, layout):
+    def job() -> StreamJob:
+        return kind(store, store.table(layout))
+
+    for day in range(3):
+        feed.run(job(), (86_400 * day + 70, "a", "in", "u"), (86_400 * day, "a", "in", "u"))
+    early_days = files_in(store.path, "**/window_date=2025-09-2[01]")
+    job().finish(feed.stream, history=None)
+    assert files_in(store.path, "**/window_date=2025-09-2[01]") == early_days
+
+    first_day = files_in(store.path, "**/window_date=2025-09-20")
+    feed.run(job(), (86_400 + 200, "a", "in", "late"))
+    feed.finish(job())
+    assert files_in(store.path, "**/window_date=2025-09-20") == first_day
+    assert store.table(layout).read().count() == 7
+    job().finish(feed.stream, history=None)
+
+
+def test_a_late_scan_joins_two_visits_of_a_shared_pass_that_began_the_day_before(store, feed, tiny_blocks):
+    log = store.table(windows.VISITS)
+    job = windows.VisitJob(store, log)
+    feed.run(job, (0, "a", "in", "other"), *((3600 * hour, "a", "in", "shared") for hour in (*range(30), 33, 34, 50)))
+    feed.finish(job)
+    feed.run(job, (3600 * 31, "b", "in", "shared"))
+    feed.finish(job)
+    assert rows_of(log.read(), "user_id", "visit_start", "scans", "areas") == [
+        ("other", at(0), 1, 1),
+        ("shared", at(0), 33, 2),
+        ("shared", at(3600 * 50), 1, 1),
+    ]
 
 
 def test_a_scan_from_before_1970_is_counted_in_the_end(store, feed):
@@ -159,6 +213,39 @@ def test_folding_in_a_late_scan_rewrites_only_the_dates_from_its_own(store, feed
     assert len(list(Path(store.path).rglob("exit_date=2025-09-20"))) == 1
 
 
+def test_late_scans_on_several_nights_need_only_the_history_from_their_own_date(spark, store, feed):
+    log, day = store.table(STAYS), 86_400
+    job = OrderedJob(store, rules.StayRule(), log)
+
+    def finish_with_history_from(first_day: int) -> list[tuple]:
+        job.finish(feed.stream, feed.history().where(f"event_time >= '{at(first_day * day).date()}'"))
+        return rows_of(log.read(), "entry_time", "exit_time")
+
+    feed.run(job, (0, "a", "in", "u"), (3 * day, "a", "out", "u"), (3 * day + 9, "b", "in", "clock"))
+    feed.run(job, (2 * day, "a", "in", "u"), (4 * day, "b", "in", "clock"))
+    assert finish_with_history_from(2) == [(at(2 * day), at(3 * day))]
+    feed.run(job, (day, "a", "out", "u"), (5 * day, "b", "in", "clock"))
+    assert finish_with_history_from(1) == [(at(0), at(day)), (at(2 * day), at(3 * day))]
+    feed.run(job, (3 * day - 9, "a", "out", "u"), (6 * day, "b", "out", "clock"))
+    assert finish_with_history_from(3) == [(at(0), at(day)), (at(2 * day), at(3 * day - 9)), (at(5 * day), at(6 * day))]
+
+
+def test_a_late_scan_is_judged_by_the_thresholds_of_its_time_and_leaves_earlier_alerts(spark, store, feed):
+    log, day, limits = store.table(ALERT_LOG), 86_400, {"a": (0, 1, 3)}
+    job = OrderedJob(store, rules.AlertLogRule(lambda: thresholds_of(spark, **limits)), log)
+    feed.run(job, *((second, "a", "in", "u") for second in (0, 1, day, day + 20)), (day + 99, "b", "in", "clock"))
+    first_day = files_in(store.path, "**/alert_date=2025-09-20")
+    limits["a"] = (0, 50, 60)
+    feed.run(job, (day + 10, "a", "in", "late"), (day + 200, "a", "in", "u"), (2 * day, "b", "in", "clock"))
+    job.finish(feed.stream, feed.history().where("event_time >= '2025-09-21'"))
+    assert rows_of(log.read(), "alert_time", "current_visitors", "alert_level") == [
+        (at(1), 2, "yellow"),
+        (at(day + 10), 4, "red"),
+        (at(day + 200), 6, "normal"),
+    ]
+    assert files_in(store.path, "**/alert_date=2025-09-20") == first_day
+
+
 def test_a_finish_that_crashes_logs_nothing_twice(spark, store, feed):
     def job(on) -> OrderedJob:
         return OrderedJob(on, rules.StayRule(), on.table(STAYS))
@@ -176,7 +263,7 @@ def test_patience_bounds_the_carry(store, feed):
     feed.run(job, (0, "a", "in", "lost"), (0, "a", "in", "slow"), (0, "a", "in", "prompt"), (50, "a", "in", "recent"))
     feed.run(job, (100, "a", "out", "prompt"), (101, "a", "out", "slow"), (120, "b", "out", "other"))
     assert rows_of(log.read(), "user_id") == [("prompt",)]
-    assert rows_of(store.table(rule.carry).read(), "user_id") == [("recent",)]
+    assert rows_of(job.carry.current(), "user_id") == [("recent",)]
 
 
 def test_an_overstay_is_reported_without_another_scan_of_that_pass(store, feed):
@@ -222,7 +309,7 @@ def test_ingest_stores_each_message_once_even_without_its_checkpoint(spark, stor
     topic.deliver([first, second, BROKEN])
     job = IngestJob(store)
     job.catch_up(topic.stream)
-    job.write(frame(spark, MESSAGES, [first, second, BROKEN]), "another stream")
+    job.write(frame(spark, MESSAGES, [first, second, BROKEN]), Label("another stream", 0))
     assert rows_of(job.archive.read(), "event_id") == [(1,), (2,)]
     assert rows_of(job.quarantine.read(), *MESSAGES.columns, "reason") == [(*BROKEN, "not_json_object")]
 
@@ -254,12 +341,13 @@ def test_bad_messages_can_fail_the_job_or_be_dropped(store, topic):
 def test_the_application_runs_live_into_a_database_and_resumes_after_a_stop(spark, store, topic):
     results = JdbcStore(spark, in_memory_database(spark))
     load_thresholds(results, thresholds_of(spark, gate=(0, 0, 5), lake=(0, 0, 5)))
-    app = monitoring_app(topic.stream, results, store)
+    load_plans(results, frame(spark, schemas.PARK_THRESHOLDS, [("storm", 0, 0, 1), ("holiday", 5, 6, 7)]))
+    app = monitoring_app(topic.stream, results, store, log_alerts=True)
     app.start(every=timedelta(seconds=1))
     try:
         topic.deliver([message(1, 0, "gate", "in", "u"), message(2, 70, "lake", "in", "v"), BROKEN])
         deadline = time.monotonic() + 120
-        while results.table(CURRENT_ALERTS).read().count() < 2:
+        while any(results.table(layout).read().count() < 2 for layout in (CURRENT_ALERTS, schemas.PARK_ALERTS)):
             assert time.monotonic() < deadline
             time.sleep(0.5)
     finally:
@@ -267,5 +355,18 @@ def test_the_application_runs_live_into_a_database_and_resumes_after_a_stop(spar
     assert not spark.streams.active
 
     topic.deliver([message(3, 30, "gate", "out", "u"), message(4, 80, "lake", "in", "u")])
-    monitoring_app(topic.stream, results, store).finish()
+    monitoring_app(topic.stream, results, store, log_alerts=True).finish()
     assert rows_of(area_summary(results)) == [("gate", 0, None, 1, 1, 1, 1, 0), ("lake", 2, "黄色拥堵", 1, 2, 0, 0, 1)]
+    assert rows_of(results.table(schemas.PARK_TOTAL).read()) == [(2,)]
+    assert rows_of(results.table(schemas.PARK_ALERTS).read()) == [("holiday", 2, "normal"), ("storm", 2, "red")]
+
+    control_room.refresh(results)
+    panels = results.table(control_room.PANELS).read()
+    assert rows_of(panels.where("panel != 'trend'").drop("alert_message")) == [
+        ("alert", "gate", at(0), 1, "yellow", None),
+        ("alert", "lake", at(70), 1, "yellow", None),
+        ("gauge", "gate", at(80), 0, "normal", 0.0),
+        ("gauge", "lake", at(80), 2, "yellow", 40.0),
+        ("park", "holiday", at(80), 2, "normal", None),
+        ("park", "storm", at(80), 2, "red", None),
+    ]

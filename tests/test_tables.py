@@ -1,22 +1,27 @@
-"""Result tables behave alike on Parquet and over JDBC (an in-memory Derby inside the test's JVM)."""
+"""Result tables behave alike on Parquet, in print and over JDBC (an in-memory Derby inside the test's JVM)."""
 
+import io
+import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.files import VERSIONS_KEPT
+from footfall.jobs.setup import RESULT_TABLES, create_result_tables
 from footfall.schemas import CURRENT_ALERTS, EVENTS, OCCUPANCY, STAYS, TRAFFIC
-from footfall.sinks import parquet
 from footfall.sinks.archive import Archive
 from footfall.sinks.console import Console
-from footfall.sinks.jdbc import JdbcStore, JdbcTable
-from footfall.sinks.table import accumulate, replace_matching
-from tests.support import at, event_rows, frame, in_memory_database, rows_of
+from footfall.sinks.jdbc import REFUSED, JdbcStore, JdbcTable
+from footfall.sinks.table import Label, accumulate, replace_matching
+from tests.support import at, event_rows, files_in, frame, in_memory_database, rows_of
 
 
-@pytest.fixture(params=["parquet", "jdbc"])
+@pytest.fixture(params=["parquet", "jdbc", "console"])
 def table_of(request, spark, store):
-    backend = store if request.param == "parquet" else JdbcStore(spark, in_memory_database(spark))
+    backends = {"parquet": store, "jdbc": JdbcStore(spark, in_memory_database(spark)), "console": Console(store)}
+    backend = backends[request.param]
 
     def created(layout):
         table = backend.table(layout)
@@ -56,23 +61,18 @@ def test_upsert_inserts_replaces_and_deletes_by_key(spark, table_of):
 
 def test_a_labelled_write_is_applied_once(spark, table_of):
     log, stay = table_of(STAYS), ("u", "a", at(0), at(60), 1)
-    assert not log.has("batch-0")
-    for label in ("batch-0", "batch-0", "batch-1"):
+    assert not log.has(Label("stream", 0))
+    for label in (Label("stream", 0), Label("stream", 0), Label("stream", 500), Label("stream", 0), Label("other", 0)):
         log.append(frame(spark, STAYS, [stay]), label)
-    assert log.has("batch-0")
-    assert rows_of(log.read()) == [stay, stay]
+    assert log.has(Label("stream", 0)) and not log.has(Label("other", 1))
+    assert rows_of(log.read()) == [stay] * 3
 
 
 def test_accumulating_twice_adds_once(spark, table_of):
-    table = table_of(OCCUPANCY)
-    for label in ("first", "second", "second"):
-        accumulate(
-            table,
-            frame(spark, OCCUPANCY, [("a", 2), (label, 1)]),
-            label,
-            F.sum("current_visitors").alias("current_visitors"),
-        )
-    assert rows_of(table.read()) == [("a", 4), ("first", 1), ("second", 1)]
+    table, total = table_of(OCCUPANCY), F.sum("current_visitors").alias("current_visitors")
+    for number in (1, 2, 2):
+        accumulate(table, frame(spark, OCCUPANCY, [("a", 2), (f"only-{number}", 1)]), Label("stream", number), total)
+    assert rows_of(table.read()) == [("a", 4), ("only-1", 1), ("only-2", 1)]
 
 
 def test_replacing_part_of_a_log(spark, table_of):
@@ -121,37 +121,61 @@ def test_a_failed_write_leaves_no_trace(spark, table_of):
         F.col("id").cast("string").alias("area_id"), (1 / (F.col("id") - 7)).alias("current_visitors")
     )
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace(failing, "attempt")
+        table.replace(failing, Label("stream", 0))
     assert rows_of(table.read()) == [("a", 1)]
-    table.replace(frame(spark, OCCUPANCY, [("b", 2)]), "attempt")
+    table.replace(frame(spark, OCCUPANCY, [("b", 2)]), Label("stream", 0))
     assert rows_of(table.read()) == [("b", 2)]
 
 
-def test_many_upserts_are_compacted_and_only_own_old_writes_are_removed(spark, store, monkeypatch):
-    monkeypatch.setattr(parquet, "MAX_UPSERTS", 2)
-    folder = Path(store.path, OCCUPANCY.name)
-    store.table(OCCUPANCY).upsert(frame(spark, OCCUPANCY, [("earlier run", 0)]))
-    earlier = set(folder.iterdir())
-
-    table = store.table(OCCUPANCY)
-    for number in range(12):
-        table.upsert(frame(spark, OCCUPANCY, [(f"area-{number % 3}", number)]), delete=F.col("current_visitors") == 10)
-    assert rows_of(table.read()) == [("area-0", 9), ("area-2", 11), ("earlier run", 0)]
-    assert earlier <= set(folder.iterdir())
-    assert len(list(folder.glob("write_id=*"))) < 10
-
-
-def test_a_log_goes_on_past_its_thousandth_write(spark, store):
-    log, stay = store.table(STAYS), ("u", "a", at(0), at(60), 1)
-    # Stands in for the earlier writes: the last of them, without rows.
-    folder = Path(store.path, STAYS.name)
-    (folder / "write_id=0000000998-0").mkdir(parents=True)
-    (folder / "_commits/0000000").mkdir(parents=True)
-    (folder / "_commits/0000000/0000000998-0.part.unlabelled").write_text("{}")
-    for label in ("999", "1000", "999", "1000", "1001"):
-        log.append(frame(spark, STAYS, [stay]), label, note={"label": label})
-    assert rows_of(log.read()) == [stay] * 3
-    assert log.note() == {"label": "1001"}
+def test_a_text_too_long_for_the_database_is_set_aside(spark):
+    database = JdbcStore(spark, in_memory_database(spark))
+    table = database.table(OCCUPANCY)
+    table.create()
+    table.upsert(frame(spark, OCCUPANCY, [("x" * 700, 1), ("🎡" * 351, 2)]), Label("stream", 0))
+    assert rows_of(table.read()) == [("x" * 700, 1)]
+    ((name, row),) = rows_of(database.table(REFUSED).read())
+    assert (name, json.loads(row)) == (OCCUPANCY.name, {"area_id": "🎡" * 351, "current_visitors": 2})
+
+
+def test_upserts_to_one_date_leave_the_others_and_earlier_runs_alone(spark, store):
+    store.table(TRAFFIC).upsert(frame(spark, TRAFFIC, [("a", at(86_400 * day), 1, 1) for day in range(3)]))
+    earlier_run = files_in(store.path)
+
+    table = store.table(TRAFFIC)
+    for number in range(40):
+        table.upsert(frame(spark, TRAFFIC, [("a", at(60 * (number % 2)), number, 0)]), Label("stream", number))
+    table.upsert(frame(spark, TRAFFIC, [("a", at(0), 0, 0)]), Label("stream", 0))
+    assert rows_of(table.read(), "in_count") == [(1,), (1,), (38,), (39,)]
+    assert earlier_run <= files_in(store.path)
+    written = files_in(store.path) - earlier_run
+    assert {path.parent.name for path in written} == {"window_date=2025-09-20"}
+    assert len(written) <= VERSIONS_KEPT + 1
+
+
+def test_only_the_buckets_of_the_wanted_keys_are_read(spark, store):
+    table = store.table(replace(OCCUPANCY, split_by="area_id", buckets=8))
+    table.upsert(frame(spark, OCCUPANCY, [(f"area-{number}", number) for number in range(100)]))
+    found = table.matching(frame(spark, OCCUPANCY, [("area-7", None)]).select("area_id"))
+    assert rows_of(found) == [("area-7", 7)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 8)
+
+
+def test_files_do_not_multiply_with_the_tasks(spark, store, tmp_path):
+    events = frame(spark, EVENTS, event_rows((3600 * hour, "a", "in", "u") for hour in range(60))).repartition(16)
+    store.table(EVENTS).append(events)
+    Archive(spark, str(tmp_path / "archive"), EVENTS).add(events)
+    assert len(files_in(store.path)) == len(files_in(tmp_path / "archive")) == 3
+
+
+def test_columns_and_keys_are_stored_with_each_table(store):
+    create_result_tables(store)
+    assert tuple(store.open(layout.name).layout for layout in RESULT_TABLES) == RESULT_TABLES
+    traffic = store.open("area_traffic_per_minute")
+    assert traffic.layout.keys == ("area_id", "window_end")
+    assert traffic.read().columns == ["area_id", "window_end", "in_count", "out_count"]
+    for other in (replace(TRAFFIC, keys=("window_end",)), replace(STAYS, columns={**STAYS.columns, "area_id": "int"})):
+        with pytest.raises(ValueError, match="was created as"):
+            store.table(other).read()
 
 
 def test_logs_are_kept_by_date(spark, store):
@@ -175,12 +199,27 @@ def test_an_archive_takes_only_rows_that_it_lacks(spark, tmp_path):
 def test_an_archive_does_not_adopt_the_files_of_a_crashed_write(spark, tmp_path):
     rows = frame(spark, EVENTS, event_rows([(0, "a", "in", "u")]))
     # Where a job leaves the output of a finished task if it dies before its commit.
-    EVENTS.with_folder_column(rows).write.partitionBy("event_date").parquet(str(tmp_path / "_temporary/0/task_1"))
+    EVENTS.by_folder(rows).write.partitionBy("event_date").parquet(str(tmp_path / "_temporary/0/task_1"))
     archive = Archive(spark, str(tmp_path), EVENTS)
     archive.add(rows)
     assert archive.read().count() == 1
 
 
-def test_the_console_prints_rows(spark, capsys):
-    Console(OCCUPANCY).append(frame(spark, OCCUPANCY, [("gate", 7)]))
-    assert "|gate   |7" in capsys.readouterr().out
+def test_the_console_marks_corrections_and_withdrawals(spark, store):
+    terminal = io.StringIO()
+    table = Console(store, terminal).table(OCCUPANCY)
+    for number, visitors in [(0, 7), (0, 7), (1, 7), (2, 9), (3, None)]:
+        table.upsert(frame(spark, OCCUPANCY, [("gate", visitors)]), Label("stream", number), F.isnull("current_visitors"))
+    assert terminal.getvalue().splitlines() == [
+        f'{mark} area_realtime_stats {{"area_id":"gate","current_visitors":{visitors}}}'
+        for mark, visitors in [("new", 7), ("withdrawn", 7), ("corrected", 9), ("withdrawn", 9)]
+    ]
+    assert rows_of(table.printed()) == []
+
+
+def test_the_console_prints_every_row_in_full(spark, store):
+    log = Console(store).table(STAYS)
+    stays = sorted([(f"user {number}", 'a\n"' + "湖" * 3000, at(0.001), at(60), None) for number in range(150)] * 2)
+    log.append(frame(spark, STAYS, stays))
+    log.replace(frame(spark, STAYS, stays[1:]))
+    assert rows_of(log.printed()) == stays[1:]
