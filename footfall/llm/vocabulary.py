@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -31,9 +32,9 @@ _WIDE_SPACES = [
     int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace() or point == 0x180E
 ]
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_500_000
 _LONGEST_REMEMBERED = 40
-_LIBRARY_BATCH_BYTES = 128 << 10
+_LIBRARY_BATCH_BYTES = 16 << 10
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,8 @@ def _safe_boundaries(data: np.ndarray) -> np.ndarray:
     return np.delete(spaces, wide[np.isin(tail, _WIDE_SPACES) | np.isin(tail & 0xFFFF, _WIDE_SPACES)])
 
 
-def split_safely(texts: pa.StringArray, part_bytes: int = 1) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut texts at one safe boundary in every `part_bytes`, without copying them.
+def split_safely(texts: pa.StringArray, part_bytes: int = 1, marks: str = "") -> tuple[pa.StringArray, np.ndarray]:
+    """Cut texts at one safe boundary in every `part_bytes`, and between a-z and any of `marks`, without copying.
 
     Returns the parts, and the index of each text's first part followed by the number of parts.
     """
@@ -86,18 +87,27 @@ def split_safely(texts: pa.StringArray, part_bytes: int = 1) -> tuple[pa.StringA
         cuts = cuts[np.diff(cuts // part_bytes, prepend=0) > 0]
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[cuts] = is_edge[offsets] = True
+    for mark in marks:
+        before = np.flatnonzero(data[1:] == ord(mark))
+        is_edge[before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1] = True
     edges = np.flatnonzero(is_edge).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
     return parts, np.searchsorted(edges, offsets)
 
 
 class Encoder:
-    """Turns batches of texts into lists of ids. `separable` says whether safe boundaries hold for the tokenizer."""
+    """Turns batches of texts into lists of ids.
 
-    def __init__(self, encode_batch: Callable[[list[str]], Iterable[list[int]]], n_ids: int, separable: bool):
+    `separable` says whether safe boundaries hold for the tokenizer, and `marks` which punctuation it never
+    joins to a preceding letter either.
+    """
+
+    def __init__(
+        self, encode_batch: Callable[[list[str]], Iterable[list[int]]], n_ids: int, separable: bool, marks: str = ""
+    ):
         self.n_ids, self.separable = n_ids, separable
-        self._encode_batch = encode_batch
-        self._known: dict[str, bytes] = {}
+        self._encode_batch, self._marks = encode_batch, marks
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         distinct, occurrences, firsts = self._encode_parts(texts)
@@ -110,23 +120,34 @@ class Encoder:
         return np.diff(offsets_of(distinct.value_lengths().to_numpy()[occurrences])[firsts])
 
     def _encode_parts(self, texts: pa.StringArray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-        parts, firsts = split_safely(texts) if self.separable else (texts, np.arange(len(texts) + 1))
+        """The ids of the distinct parts, which of them each part is, and where each text's parts start."""
+        parts, firsts = split_safely(texts, marks=self._marks) if self.separable else (texts, np.arange(len(texts) + 1))
         parts = parts.dictionary_encode()
-        words = parts.dictionary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._known.get, words))
-        new = np.array([index for index, ids in enumerate(packed) if ids is None], np.int64)
+        found = pc.index_in(self._known_words, parts.dictionary)
+        is_new, old = np.ones(len(parts.dictionary), bool), found.drop_null().to_numpy()
+        is_new[old] = False
+        new_words = parts.dictionary.filter(is_new)
+        new_ids = self._ask_library(new_words)
+        distinct = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
+        self._remember(new_words, new_ids)
+        row = np.empty(len(distinct), np.int32)
+        row[np.append(old, np.flatnonzero(is_new))] = np.arange(len(distinct))
+        return distinct, row[parts.indices.to_numpy()], firsts
+
+    def _ask_library(self, words: pa.StringArray) -> pa.ListArray:
+        ids, ends = array("i"), [0]
+        for batch in byte_ranges(words, _LIBRARY_BATCH_BYTES):
+            for own in self._encode_batch(words[batch].to_numpy(zero_copy_only=False).tolist()):
+                ids.extend(own)
+                ends.append(len(ids))
+        return lists_of(np.frombuffer(ids, np.int32), np.array(ends))
+
+    def _remember(self, words: pa.StringArray, ids: pa.ListArray) -> None:
+        short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
         # Frequent words are met early, so the latest arrivals make room.
-        while self._known and len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.popitem()
-        for batch in byte_ranges(parts.dictionary.take(new), _LIBRARY_BATCH_BYTES):
-            unseen = words[new[batch]].tolist()
-            for index, word, ids in zip(new[batch].tolist(), unseen, self._encode_batch(unseen)):
-                packed[index] = array("i", ids).tobytes()
-                if len(word) <= _LONGEST_REMEMBERED:
-                    self._known[word] = packed[index]
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        distinct = lists_of(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
-        return distinct, parts.indices.to_numpy(), firsts
+        kept = max(REMEMBERED_WORDS - len(words), REMEMBERED_WORDS // 2)
+        self._known_words = pa.concat_arrays([self._known_words[:kept], words.filter(short)])[:REMEMBERED_WORDS]
+        self._known_ids = pa.concat_arrays([self._known_ids[:kept], ids.filter(short)])[:REMEMBERED_WORDS]
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
@@ -142,11 +163,11 @@ def _is_separable(settings: dict) -> bool:
     added = settings["added_tokens"]
     if not splitters or settings["model"].get("dropout") or any(step.get("add_prefix_space") for step in splitters):
         return False
-    if any(" " in token["content"] or token["rstrip"] or token["normalized"] for token in added):
+    if any(" " in token["content"] or token["rstrip"] or token["normalized"] or token["single_word"] for token in added):
         return False
     first = splitters[0]
     keeps_spaces = first["type"] == "ByteLevel" and first["use_regex"]
-    drops_spaces = first["type"] in ("Whitespace", "WhitespaceSplit") or (
+    drops_spaces = first["type"] == "Whitespace" or (
         first["type"] == "Split"
         and first["pattern"].get("Regex") in _WORD_PATTERNS
         and (first["behavior"], first["invert"]) == ("Removed", True)
@@ -169,8 +190,10 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
     tokenizer.no_padding()
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    settings = json.loads(vocabulary.content)
     return Encoder(
         lambda texts: (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)),
         max(tokenizer.get_vocab().values()) + 1,
-        _is_separable(json.loads(vocabulary.content)),
+        _is_separable(settings),
+        "".join(mark for mark in ".," if not any(mark in token["content"] for token in settings["added_tokens"])),
     )

@@ -27,7 +27,7 @@ BYTE_BPE, WORD_BPE, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bp
 TEXTS = [*ODD_TEXTS, prose(random.Random(1), 30_000)]
 ROWS = [*enumerate(TEXTS), (4, "word"), (4, "same id, other text"), (None, "no id")]
 
-FRAGMENTS = [*" " * 6, *"\n\t\r\x00\x1c\x85\xa0 　́​'sStdaB1.é▁語🙂ﬁ´ｶﾞΣ", "<|endoftext|>", "<sep>"]
+FRAGMENTS = [*" " * 6, *"\n\t\r\x00\x1c\x85\xa0 　́​'sStdaB1.,é▁語🙂ﬁ´ｶﾞΣ", "<|endoftext|>", "<sep>"]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 
