@@ -12,55 +12,8 @@ from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.suffix_array import suffix_array
 from footfall.session import Scratch
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose, rows_of, table, with_clashing, words_of
-
-ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-
-
-def lines_by_brute_force(rows, min_lines, long_line):
-    seen, results = set(), {}
-    for key, text in in_order(set(rows)):
-        lines = [] if text is None else text.split("\n")
-        filled, gone = [number for number, line in enumerate(lines) if words_of(line)], set()
-        for index, number in enumerate(filled):
-            needed = 1 if len(lines[number]) >= long_line else min_lines
-            numbers = filled[index : index + needed]
-            run = tuple(lines[each] for each in numbers)
-            if len(run) == needed and run in seen:
-                gone.update(range(number, numbers[-1] + 1))
-            seen.add(run)
-        kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
-        results[key, text] = (key, None if text is None else kept, len(lines), len(gone))
-    return in_order(results[row] for row in rows)
-
-
-def passages_by_brute_force(rows, window):
-    seen, results = set(), {}
-    for key, text in in_order(set(rows)):
-        words, gone = words_of(text), set()
-        for start in range(len(words) - window + 1):
-            if (run := tuple(words[start : start + window])) in seen:
-                gone.update(range(start, start + window))
-            seen.add(run)
-        kept = " ".join(word for index, word in enumerate(words) if index not in gone)
-        results[key, text] = (key, len(words), len(gone), kept)
-    return in_order(results[row] for row in rows)
-
-
-def classes_by_brute_force(rows, percent=75, width=5):
-    sets = []
-    for _, text in rows:
-        words = words_of((text or "").translate(ASCII_LOWER))
-        sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
-    classes = [{index} for index in range(len(rows))]
-    for a, b in itertools.combinations(range(len(rows)), 2):
-        overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap) and b not in classes[a]:
-            merged = classes[a] | classes[b]
-            for member in merged:
-                classes[member] = merged
-    least = [min((rows[m][0] for m in members if rows[m][0] is not None), default=None) for members in classes]
-    return in_order((key, len(own), first) for (key, _), own, first in zip(rows, sets, least))
+from tests.llm.brute_force import classes_by_brute_force, lines_by_brute_force, passages_by_brute_force
+from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, table, with_clashing
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
