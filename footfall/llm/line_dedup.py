@@ -45,7 +45,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
         runs = scratch.keep(ranked.where(F.col("remaining") >= F.col("needed")))
         removals = materialize(_maximal_runs(_later_copies(runs, math.isqrt(suffixes.count()) + 1, scratch)))
     rows = docs.drop(*_ADDED).select(*keys, F.struct("*").alias("row"))
-    return _without_runs(rows.join(removals, _DOCUMENT, "left"))
+    # The removals grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    return _without_runs(rows.join(removals.hint("shuffle_hash"), _DOCUMENT, "left"))
 
 
 def _lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
