@@ -51,6 +51,7 @@ def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) ->
     for batch in batches:
         for rows in byte_ranges(batch["text"], limit):
             yield batch[rows]
+            pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch | pa.Table) -> pa.StringArray:

@@ -20,6 +20,9 @@ from footfall.llm.character_map import SPACE_MARK, Normaliser
 from footfall.llm.vocabulary import Encoder, Vocabulary
 from footfall.session import share_package
 
+# Alignment, ids and spans take about ten times the memory of the text.
+_BATCH_BYTES = 2 << 20
+
 
 def encode_pieces(docs: DataFrame, model: str | os.PathLike, round_trip: bool = False) -> DataFrame:
     """`docs` with the `ids` that the sentencepiece library gives each text, and their `span_starts` and `span_ends`.
@@ -39,7 +42,7 @@ def encode_pieces(docs: DataFrame, model: str | os.PathLike, round_trip: bool =
         return [ids, starts, ends, codec.decode(ids)] if round_trip else [ids, starts, ends]
 
     columns = "ids array<int>, span_starts array<int>, span_ends array<int>"
-    return with_text_columns(docs, encode, f"{columns}, decoded string" if round_trip else columns)
+    return with_text_columns(docs, encode, f"{columns}, decoded string" if round_trip else columns, _BATCH_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: str | os.PathLike) -> DataFrame:

@@ -107,7 +107,7 @@ class Encoder:
     ):
         self.n_ids, self.separable = n_ids, separable
         self._encode_batch, self._marks = encode_batch, marks
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         distinct, occurrences, firsts = self._encode_parts(texts)
@@ -123,12 +123,12 @@ class Encoder:
         """The ids of the distinct parts, which of them each part is, and where each text's parts start."""
         parts, firsts = split_safely(texts, marks=self._marks) if self.separable else (texts, np.arange(len(texts) + 1))
         parts = parts.dictionary_encode()
-        found = pc.index_in(self._known_words, parts.dictionary)
+        found = pc.index_in(self._known["word"], parts.dictionary)
         is_new, old = np.ones(len(parts.dictionary), bool), found.drop_null().to_numpy()
         is_new[old] = False
         new_words = parts.dictionary.filter(is_new)
         new_ids = self._ask_library(new_words)
-        distinct = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
+        distinct = pa.concat_arrays([*self._known["ids"].filter(found.is_valid()).chunks, new_ids])
         self._remember(new_words, new_ids)
         row = np.empty(len(distinct), np.int32)
         row[np.append(old, np.flatnonzero(is_new))] = np.arange(len(distinct))
@@ -144,10 +144,14 @@ class Encoder:
 
     def _remember(self, words: pa.StringArray, ids: pa.ListArray) -> None:
         short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
+        arrivals = pa.record_batch([words, ids], self._known.schema).filter(short)[: REMEMBERED_WORDS // 2]
+        batches = self._known.to_batches()
         # Frequent words are met early, so the latest arrivals make room.
-        kept = max(REMEMBERED_WORDS - len(words), REMEMBERED_WORDS // 2)
-        self._known_words = pa.concat_arrays([self._known_words[:kept], words.filter(short)])[:REMEMBERED_WORDS]
-        self._known_ids = pa.concat_arrays([self._known_ids[:kept], ids.filter(short)])[:REMEMBERED_WORDS]
+        while sum(map(len, batches)) + len(arrivals) > REMEMBERED_WORDS:
+            batches.pop()
+        if batches and len(batches[-1]) < REMEMBERED_WORDS // 100:
+            arrivals = pa.concat_batches([batches.pop(), arrivals])
+        self._known = pa.Table.from_batches([*batches, arrivals])
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
