@@ -189,10 +189,12 @@ def _choose_blocks(counts: DataFrame, sources: DataFrame, block_words: int, seed
     full_blocks = F.expr(f"source_size div {block_words}")
     shuffled = permuted(F.col("turn"), full_blocks, F.xxhash64(F.lit(seed), "source_no", "epoch"))
     words_left = F.col("words") - F.col("epoch") * F.col("source_size") - F.col("turn") * block_words
+    # The rows are small but permuting is not cheap, so Spark must not merge these partitions by size.
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         with_total_before(counts, "drawn_before", "count", order=["shard"], keys=["source_no"])
         .join(sources, "source_no")
-        .repartition("shard", "source_no")
+        .repartition(partitions, "shard", "source_no")
         .select("*", F.posexplode("slots").alias("within", "slot"))
         .selectExpr("*", "(drawn_before + within) div n_blocks AS epoch", "(drawn_before + within) % n_blocks AS turn")
         .select(
