@@ -33,6 +33,7 @@ SAMPLES_PER_BLOCK = 48
 MAX_CUTS = 200_000
 
 _SAMPLE_SEED = 7
+_STORED_BYTES_PER_ROW = 16
 # A block's number is that of its key, followed by this many bits for its place in the key.
 _PLACE_BITS = 32
 
@@ -116,6 +117,11 @@ def following(column: str) -> Measure:
     )
 
 
+def _guessed_rows(rows: DataFrame) -> int:
+    """A guess from the optimiser's estimate of the size, which costs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) // _STORED_BYTES_PER_ROW
+
+
 class Timeline:
     """The order of rows within each key, with a plan for dividing the oversized keys.
 
@@ -222,17 +228,18 @@ class Timeline:
         """The sorted cut positions of each key that is to be divided, and the most that any key has."""
         spark = rows.sparkSession
         fixed_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
-        least_limit = fixed_rows or MIN_KEY_LIMIT
-        if at_most is not None and at_most <= least_limit:
+        if at_most is not None and at_most <= (fixed_rows or MIN_KEY_LIMIT):
             return None, 0
 
-        fraction = min(1.0, SAMPLES_PER_BLOCK / least_limit)
+        # The sample aims at a fixed number of rows per block. Too high a guess only makes the balance coarser.
+        cores = max(MIN_CORES, spark.sparkContext.defaultParallelism)
+        likely_limit = min((at_most or _guessed_rows(rows)) / cores, MAX_KEY_LIMIT)
+        fraction = min(1.0, SAMPLES_PER_BLOCK / (fixed_rows or max(likely_limit / BLOCKS_PER_SHARE, MIN_KEY_LIMIT)))
         drawn = rows.select(*self.keys, *self.order).sample(fraction, _SAMPLE_SEED)
         with cached(drawn) as sample:
             sizes = sample.groupBy(*self.keys).count().agg(F.sum("count"), F.max("count")).collect()[0]
             total, largest = ((size or 0) / fraction for size in sizes)
-            share = total / max(MIN_CORES, spark.sparkContext.defaultParallelism)
-            limit = fixed_rows or min(max(share, MIN_KEY_LIMIT), MAX_KEY_LIMIT)
+            limit = fixed_rows or min(max(total / cores, MIN_KEY_LIMIT), MAX_KEY_LIMIT)
             if largest <= limit:
                 return None, 0
             block_rows = max(fixed_rows or limit / BLOCKS_PER_SHARE, total / MAX_CUTS)
