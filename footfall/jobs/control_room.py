@@ -45,7 +45,8 @@ def refresh(results: Store, alert_span: timedelta | None = None) -> None:
         # A copy, so that all panels show one moment while the jobs go on writing.
         balances = scratch.keep(balances)
         newest = balances.agg(F.max("last_scan_time")).collect()[0][0]
-        panels.replace(_panels(results, balances, newest, alert_span) if newest else PANELS.empty(balances.sparkSession))
+        rows = _panels(results, balances, newest, alert_span) if newest else PANELS.empty(balances.sparkSession)
+        panels.replace(rows)
 
 
 def _panels(results: Store, balances: DataFrame, newest: datetime, alert_span: timedelta | None) -> DataFrame:

@@ -62,7 +62,8 @@ def _shifts(links: DataFrame, parts: DataFrame, all_moves: float) -> DataFrame:
         before = Window.partitionBy(zone).orderBy(F.desc("strength")).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("moves").over(before), F.lit(0))
 
-    crowding = F.col("moves") / all_moves * (stronger_with_same("zone") + stronger_with_same("new_zone")) / all_moves / 2
+    rival_moves = stronger_with_same("zone") + stronger_with_same("new_zone")
+    crowding = F.col("moves") / all_moves * rival_moves / all_moves / 2
     theirs = wishes.selectExpr("part AS target", "zone AS left", "new_zone AS entered", "strength AS their_strength")
     passing = F.expr("if(their_strength > strength, weight * (int(left = new_zone) + int(entered = zone)), 0)")
     return (

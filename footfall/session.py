@@ -46,10 +46,10 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change session settings for the length of a block. Those that already have their value are left alone."""
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

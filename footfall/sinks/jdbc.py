@@ -138,8 +138,9 @@ class JdbcTable:
         return self.layout.conform(rows.where(on_or_after(self.layout.split_by, since)) if since else rows)
 
     def matching(self, scope: DataFrame) -> DataFrame:
-        since = scope.selectExpr(f"min({self.layout.folder_value})").first()[0] if self.layout.is_split_by_time else None
-        return self.read(since).join(scope, scope.columns, "left_semi").select(*self.layout.columns)
+        layout = self.layout
+        since = scope.selectExpr(f"min({layout.folder_value})").first()[0] if layout.is_split_by_time else None
+        return self.read(since).join(scope, scope.columns, "left_semi").select(*layout.columns)
 
     def append(self, rows: DataFrame, label: Label | None = None) -> None:
         self._apply(as_changes(self.layout, rows, None), label, remove_where=None)

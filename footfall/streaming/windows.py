@@ -203,9 +203,11 @@ class ClosingWindowJob(WindowJob):
         if not (position := self._position.read()):
             return
         newest, beyond = datetime.fromisoformat(position["newest"]), self._reach + SECOND
-        self._position.write(position | {"watermark": (min(newest, datetime.max - beyond) + beyond).isoformat()})
-        heartbeat = (clock.moment(newest) + F.lit(beyond + self._lateness)).alias("event_time")
-        stream.sparkSession.range(1, numPartitions=1).select(heartbeat).write.mode("append").parquet(self._heartbeats.path)
+        watermark = (min(newest, datetime.max - beyond) + beyond).isoformat()
+        self._position.write(position | {"watermark": max(watermark, position["watermark"])})
+        time = clock.moment(newest) + F.lit(beyond + self._lateness)
+        heartbeat = stream.sparkSession.range(1, numPartitions=1).select(time.alias("event_time"))
+        heartbeat.write.mode("append").parquet(self._heartbeats.path)
         self.catch_up(stream)
         super().finish(stream, history)
 

@@ -209,7 +209,8 @@ def test_the_console_marks_corrections_and_withdrawals(spark, store):
     terminal = io.StringIO()
     table = Console(store, terminal).table(OCCUPANCY)
     for number, visitors in [(0, 7), (0, 7), (1, 7), (2, 9), (3, None)]:
-        table.upsert(frame(spark, OCCUPANCY, [("gate", visitors)]), Label("stream", number), F.isnull("current_visitors"))
+        rows = frame(spark, OCCUPANCY, [("gate", visitors)])
+        table.upsert(rows, Label("stream", number), delete=F.isnull("current_visitors"))
     assert terminal.getvalue().splitlines() == [
         f'{mark} area_realtime_stats {{"area_id":"gate","current_visitors":{visitors}}}'
         for mark, visitors in [("new", 7), ("withdrawn", 7), ("corrected", 9), ("withdrawn", 9)]
