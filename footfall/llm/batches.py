@@ -13,6 +13,7 @@ from footfall.session import share_package
 
 # Text that a task works on at a time. Its working memory is a small multiple of this.
 BATCH_BYTES = 4 << 20
+_SENT_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -47,11 +48,17 @@ def byte_ranges(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Spark's batches, which are cut by rows, cut again by the bytes in their `text` column."""
-    for batch in batches:
-        for rows in byte_ranges(batch["text"], limit):
+    """The rows of `batches`, regrouped so that each batch has close to `limit` bytes in its `text` column."""
+    rest = []
+    for arrived in batches:
+        batch = pa.concat_batches([*rest, arrived])
+        *full, last = [*byte_ranges(batch["text"], limit)] or [slice(0)]
+        for rows in full:
             yield batch[rows]
             pa.default_memory_pool().release_unused()
+        rest = [batch[last]]
+    yield from filter(len, rest)
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(batch: pa.RecordBatch | pa.Table) -> pa.StringArray:
@@ -63,8 +70,15 @@ def texts_of(batch: pa.RecordBatch | pa.Table) -> pa.StringArray:
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for functions that use this package."""
-    share_package(rows.sparkSession)
+    """`mapInArrow` for functions that use this package.
+
+    Unless the session has a setting of its own, it is told to send batches of `BATCH_BYTES`. Spark's default of
+    64 MB would be held several times over outside the heap.
+    """
+    spark = rows.sparkSession
+    share_package(spark)
+    if spark.conf.get(_SENT_BYTES_SETTING, None) is None:
+        spark.conf.set(_SENT_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(work, schema)
 
 

@@ -36,7 +36,9 @@ from footfall.operators.graph import connected_components
 from footfall.session import Scratch, materialize
 
 # Text whose tokens meet in one task when unshared tokens are counted.
-_SHARD_TEXT_BYTES = 32 << 20
+_SHARD_TEXT_BYTES = 16 << 20
+# Shingling takes about thirty times the memory of the text.
+_BATCH_BYTES = 2 << 20
 # Partners that a set tries when groups are formed. Links that they miss are found through the matrix.
 _TYPICAL_PARTNERS = 2
 
@@ -81,7 +83,9 @@ def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
         isolated = scratch.keep(_isolated_sets(texts, distinct, n_bytes, percent, width))
 
         others = texts.select("key", "text").dropDuplicates(["key"]).join(isolated, "key", "left_anti")
-        shingled = with_text_columns(others, lambda batch: [shingle_sets(batch, width)], "tokens array<long>")
+        shingled = with_text_columns(
+            others, lambda batch: [shingle_sets(batch, width)], "tokens array<long>", _BATCH_BYTES
+        )
         size = F.size("tokens").cast("long").alias("size")
         sets = scratch.keep(shingled.select(F.monotonically_increasing_id().alias("node"), "key", size, "tokens"))
         links = _Join(sets, percent, scratch).links()
@@ -104,7 +108,7 @@ def _isolated_sets(texts: DataFrame, distinct: DataFrame, n_bytes: int, percent:
     examined = math.ceil(256 * 1.75 * (101 - percent) / 100)
 
     def send_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in text_batches(batches, _BATCH_BYTES):
             batch = batch.take(np.unique(texts_of(batch).dictionary_encode().indices, return_index=True)[1])
             sets = shingle_sets(texts_of(batch), width)
             chosen = np.flatnonzero(sets.values.to_numpy() & 0xFF < examined)

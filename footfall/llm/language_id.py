@@ -56,7 +56,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
-        for batch in text_batches(batches, 4 * _BATCH_BYTES):
+        for batch in text_batches(batches, _BATCH_BYTES):
             for language in batch["lang"].unique():
                 words = _Words(texts_of(batch).filter(pc.equal(batch["lang"], language)))
                 for buckets in words.ngrams:
@@ -97,7 +97,7 @@ def _folding() -> np.ndarray:
 
 
 class _Words:
-    """The words of a batch as one stream of letters with a 0 after each word, and the n-grams that end at each place."""
+    """A batch as one stream of letters with a 0 after each word, and the n-grams that end at each place."""
 
     def __init__(self, texts: pa.StringArray):
         stream = _folding()[np.frombuffer(" ".join([*texts.to_pylist(), ""]).encode("utf-32-le"), np.uint32)]

@@ -6,7 +6,7 @@ over to tokens even where normalisation has changed the text's length.
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,10 @@ from footfall.llm.character_map import SPACE_MARK, Normaliser
 from footfall.llm.vocabulary import Encoder, Vocabulary
 from footfall.session import share_package
 
-# Alignment, ids and spans take about ten times the memory of the text.
-_BATCH_BYTES = 2 << 20
+# Alignment, ids and spans take about twenty times the memory of the text.
+_BATCH_BYTES = 1 << 20
+# This library is quick, so remembering the commonest words is enough.
+_REMEMBERED_WORDS = 250_000
 
 
 def encode_pieces(docs: DataFrame, model: str | os.PathLike, round_trip: bool = False) -> DataFrame:
@@ -74,7 +76,8 @@ class _Codec:
             and SPACE_MARK in pieces
             and not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces)
         )
-        self._encoder = Encoder(lambda texts: self._cutter.encode(texts, num_threads=1), len(pieces), separable)
+        cut = partial(self._cutter.encode, num_threads=1)
+        self._encoder = Encoder(cut, len(pieces), separable, capacity=_REMEMBERED_WORDS)
         self._widths = np.where([piece.type == piece.BYTE for piece in model.pieces], 1, _widths(pieces))
 
     def encode(self, texts: pa.StringArray) -> tuple[pa.ListArray, pa.ListArray, pa.ListArray]:

@@ -32,7 +32,6 @@ _WIDE_SPACES = [
     int.from_bytes(chr(point).encode()) for point in range(0x80, 0x3001) if chr(point).isspace() or point == 0x180E
 ]
 
-REMEMBERED_WORDS = 1_500_000
 _LONGEST_REMEMBERED = 40
 _LIBRARY_BATCH_BYTES = 16 << 10
 
@@ -99,13 +98,18 @@ class Encoder:
     """Turns batches of texts into lists of ids.
 
     `separable` says whether safe boundaries hold for the tokenizer, and `marks` which punctuation it never
-    joins to a preceding letter either.
+    joins to a preceding letter either. At most `capacity` words are remembered, at about 40 bytes each.
     """
 
     def __init__(
-        self, encode_batch: Callable[[list[str]], Iterable[list[int]]], n_ids: int, separable: bool, marks: str = ""
+        self,
+        encode_batch: Callable[[list[str]], Iterable[list[int]]],
+        n_ids: int,
+        separable: bool,
+        marks: str = "",
+        capacity: int = 1_500_000,
     ):
-        self.n_ids, self.separable = n_ids, separable
+        self.n_ids, self.separable, self.capacity = n_ids, separable, capacity
         self._encode_batch, self._marks = encode_batch, marks
         self._known = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}).empty_table()
 
@@ -144,12 +148,12 @@ class Encoder:
 
     def _remember(self, words: pa.StringArray, ids: pa.ListArray) -> None:
         short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
-        arrivals = pa.record_batch([words, ids], self._known.schema).filter(short)[: REMEMBERED_WORDS // 2]
+        arrivals = pa.record_batch([words, ids], self._known.schema).filter(short)[: self.capacity // 2]
         batches = self._known.to_batches()
         # Frequent words are met early, so the latest arrivals make room.
-        while sum(map(len, batches)) + len(arrivals) > REMEMBERED_WORDS:
+        while sum(map(len, batches)) + len(arrivals) > self.capacity:
             batches.pop()
-        if batches and len(batches[-1]) < REMEMBERED_WORDS // 100:
+        if batches and len(batches[-1]) < self.capacity // 100:
             arrivals = pa.concat_batches([batches.pop(), arrivals])
         self._known = pa.Table.from_batches([*batches, arrivals])
 
@@ -167,7 +171,7 @@ def _is_separable(settings: dict) -> bool:
     added = settings["added_tokens"]
     if not splitters or settings["model"].get("dropout") or any(step.get("add_prefix_space") for step in splitters):
         return False
-    if any(" " in token["content"] or token["rstrip"] or token["normalized"] or token["single_word"] for token in added):
+    if any(" " in each["content"] or each["rstrip"] or each["normalized"] or each["single_word"] for each in added):
         return False
     first = splitters[0]
     keeps_spaces = first["type"] == "ByteLevel" and first["use_regex"]

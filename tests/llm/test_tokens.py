@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer
 
-from footfall.llm.batches import byte_ranges
+from footfall.llm.batches import byte_ranges, text_batches
 from footfall.llm.character_map import Normaliser
 from footfall.llm.pieces import decode_pieces, encode_pieces
 from footfall.llm.token_counts import count_tokens
@@ -43,8 +43,8 @@ def piece_model(variant: str) -> ModelProto:
     """The supplied model, optionally with the library's own NFKC rules and other settings grafted on."""
     model = ModelProto.FromString(tokenizer_path(PIECES).read_bytes())
     if "nfkc" in variant:
-        rules = ModelProto.FromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
-        model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+        rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
+        model.normalizer_spec.precompiled_charsmap = ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
     model.normalizer_spec.remove_extra_whitespaces = "squeezed" in variant
     model.trainer_spec.treat_whitespace_as_suffix = "suffix" in variant
     if "symbols" in variant:
@@ -63,6 +63,8 @@ VARIANTS = ["plain", "nfkc", "nfkc squeezed", "nfkc squeezed symbols unknowns",
 def test_batches_are_balanced_by_bytes():
     texts = pa.array(["a" * 4, None, "b" * 6, "c" * 30, "d", "e"])
     assert list(byte_ranges(texts, 10)) == [slice(0, 3), slice(3, 4), slice(4, 6)]
+    regrouped = text_batches(pa.table({"text": texts}).to_batches(2), 10)
+    assert [batch["text"] for batch in regrouped] == [texts[:3], texts[3:4], texts[4:]]
 
 
 def test_texts_are_cut_before_spaces_that_follow_a_word():
@@ -85,8 +87,8 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(name):
 
 
 def test_forgetting_words_changes_no_ids(monkeypatch):
-    monkeypatch.setattr("footfall.llm.vocabulary.REMEMBERED_WORDS", 20)
     encoder, expected = encoder_for(Vocabulary.load(tokenizer_path(BYTE_BPE))), library_encoder(BYTE_BPE)
+    monkeypatch.setattr(encoder, "capacity", 20)
     for seed in range(20):
         text = prose(random.Random(seed), 15, "ab")
         assert encoder.encode(pa.array([text])).to_pylist() == [expected(text)]
