@@ -40,7 +40,7 @@ def suffix_array(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
         any_tied = not levels[span].where("tied").isEmpty()
         span *= 2
     ranks = reduce(DataFrame.union, (part.select("sequence", "remaining", "rank") for part in [*finished, ranked]))
-    return ranks.join(scratch.keep(_common_prefixes(levels)), "rank", "left").fillna({"lcp": 0})
+    return ranks.join(_common_prefixes(levels, scratch), "rank", "left").fillna({"lcp": 0})
 
 
 def _with_partner(ranked: DataFrame, span: int) -> DataFrame:
@@ -64,7 +64,7 @@ def _refinements(paired: DataFrame, span: int, bucket_ranks: int) -> DataFrame:
     )
 
 
-def _common_prefixes(levels: dict[int, DataFrame]) -> DataFrame:
+def _common_prefixes(levels: dict[int, DataFrame], scratch: Scratch) -> DataFrame:
     """(rank, lcp) of the ranks that share at least their first symbol with the rank before them.
 
     Neighbours that were told apart at some span agree on that many symbols, and on what their second halves
@@ -76,7 +76,7 @@ def _common_prefixes(levels: dict[int, DataFrame]) -> DataFrame:
         parted = level.join(lower, ["rank", "refined"]).selectExpr(
             "refined AS rank", f"{span}L AS lcp", "below", "partner AS above"
         )
-        pending = parted if pending is None else parted.union(_halve(pending, level, span))
+        pending = scratch.keep(parted if pending is None else parted.union(_halve(pending, level, span)), pending)
     return pending.select("rank", "lcp")
 
 
