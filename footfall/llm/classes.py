@@ -1,5 +1,6 @@
 """Classes of duplicates: the connected components of verified links."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,4 +16,17 @@ def with_component(rows: DataFrame, components: DataFrame, name: str) -> DataFra
 def with_least_linked(nodes: DataFrame, links: DataFrame, value: str, scratch: Scratch) -> DataFrame:
     """Add `least`: the smallest `value` among the nodes that links lead to, the row's own included."""
     labelled = scratch.keep(with_component(nodes, connected_components(links), "class"))
-    return labelled.join(scratch.keep(labelled.groupBy("class").agg(F.min(value).alias("least"))), "class").drop("class")
+    minima = scratch.keep(labelled.groupBy("class").agg(F.min(value).alias("least")))
+    return labelled.join(minima, "class").drop("class")
+
+
+def anchors(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of a task's `nodes`, the least that links between the positions `a` and `b` lead to.
+
+    One link per node to its anchor connects the same nodes as all the pairs do.
+    """
+    least = nodes.copy()
+    while (least[a] != least[b]).any():
+        np.minimum.at(least, a, least[b])
+        np.minimum.at(least, b, least[a])
+    return least

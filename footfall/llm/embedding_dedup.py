@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import lists_of, map_batches, values_of
-from footfall.llm.classes import with_least_linked
+from footfall.llm.classes import anchors, with_least_linked
 from footfall.llm.cross_polytope import CrossPolytope, first_meeting
 from footfall.llm.ordering import fingerprint
 from footfall.session import Scratch, materialize
@@ -181,10 +181,9 @@ def _verify(tiles: DataFrame, hashing: CrossPolytope, min_cosine: float) -> Data
                     continue
                 a, b = np.where(node[own][a] < node[own][b], [a, b], [b, a])
                 counts = (core[own][a] != core[own][b]) & (first_meeting(buckets[own][a], buckets[own][b]) == bucket)
-                a, b = np.append(a[counts], b[counts]), np.append(b[counts], a[counts])
-                np.add.at(n_links[own], a, copies[own][b])
-                while (anchor[own][a] != anchor[own][b]).any():
-                    np.minimum.at(anchor[own], a, anchor[own][b])
+                a, b = a[counts], b[counts]
+                np.add.at(n_links[own], np.append(a, b), copies[own][np.append(b, a)])
+                anchor[own] = anchors(node[own], a, b)
             yield pa.record_batch({"node": node, "n_links": n_links, "anchor": anchor}).filter(n_links > 0)
 
     return map_batches(tiles, link, "node long, n_links long, anchor long")

@@ -3,10 +3,11 @@
 A *token* is the 64-bit hash of a shingle. Copies of a text are handled as one set throughout.
 
 1. Sets with too many tokens that nobody else has cannot link, and are set aside. Most of a corpus ends here.
-2. The rest are partitioned into groups of similar sets: each is compared with the most typical holders of its
-   rarest tokens. A group is connected by verified links, so its members need no further comparison.
+2. Each of the rest is compared with the most typical holders of its rarest tokens, which finds most links. Sets
+   that chose the same holders are similar, and are partitioned into groups of bounded size.
 3. The matrix holds each group's union of tokens (Li, Yu and Koudas, 2021). A set overlaps no member of a group
    by more than it overlaps the union, and only groups for which that bound reaches the threshold are opened.
+   A task opens one group for the sets of another and returns one link per set, never all pairs.
 
 Every step either proves that a pair cannot link or verifies it, so the classes equal those of comparing all pairs.
 """
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from footfall.llm.batches import (
     values_of,
     with_text_columns,
 )
-from footfall.llm.classes import with_component, with_least_linked
+from footfall.llm.classes import anchors, with_component, with_least_linked
 from footfall.llm.ordering import fingerprint
 from footfall.llm.words import shingle_sets
 from footfall.operators.graph import connected_components
@@ -41,6 +43,8 @@ _SHARD_TEXT_BYTES = 16 << 20
 _BATCH_BYTES = 2 << 20
 # Partners that a set tries when groups are formed. Links that they miss are found through the matrix.
 _TYPICAL_PARTNERS = 2
+_GROUP_SETS, _GROUP_TOKENS = 512, 1 << 17
+_COLUMNS_AT_ONCE = 4096
 
 
 def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -164,6 +168,10 @@ def _as_other(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.toDF(*(name if name in kept else f"other_{name}" for name in rows.columns))
 
 
+def _suffices(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, percent: int) -> Column | np.ndarray:
+    return 100 * overlap >= percent * (both_sizes - overlap)
+
+
 def _within_reach() -> Column:
     return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
 
@@ -171,7 +179,7 @@ def _within_reach() -> Column:
 class _Join:
     """Finds enough links among `sets` (node, size, tokens) to connect every class.
 
-    Aggregates are stored before they are joined back, which lets Spark split the joins on frequent tokens.
+    Results are stored on either side of a join, which lets Spark split frequent tokens and popular sets in it.
     """
 
     def __init__(self, sets: DataFrame, percent: int, scratch: Scratch):
@@ -179,18 +187,11 @@ class _Join:
 
     def links(self) -> DataFrame:
         leading = self._keep(self._leading_tokens())
-        groups = connected_components(self._verified(self._typical_partners(leading)))
-        within = groups.toDF("source", "target")
-        entries = self._keep(with_component(leading, groups, "group"))
-        queries = self._keep(self._queries(entries))
-        if queries.isEmpty():
-            return within
-        opened = queries.join(self._keep(self._qualifying(queries, groups)), ["node", "group"], "left_semi")
-        pairs = opened.join(_as_other(entries, "token", "group"), ["token", "group"]).where(_within_reach())
-        return within.union(self._verified(pairs))
-
-    def _similar(self, overlap: Column, other_size: Column) -> Column:
-        return (100 + self._percent) * overlap.cast("long") >= self._percent * (F.col("size") + other_size)
+        partners = self._keep(self._typical_partners(leading))
+        components = connected_components(self._keep(self._verified(partners)))
+        placement = self._keep(self._partition(partners, components))
+        contacts = self._keep(self._contacts(leading.join(placement, "node")))
+        return components.toDF("source", "target").union(self._opened(contacts, self._matrix(placement, contacts)))
 
     def _leading_tokens(self) -> DataFrame:
         """(token, node, size, reach) for the tokens of a set that can be the rarest it shares with a partner.
@@ -221,59 +222,101 @@ class _Join:
         preference = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "other_node"))
         return votes.withColumn("preference", preference).where(F.col("preference") <= _TYPICAL_PARTNERS)
 
-    def _queries(self, entries: DataFrame) -> DataFrame:
-        """(token, node, size, reach, group, smallest): a set, and another group that it may link with at a token.
-
-        Groups are matched as wholes first, so members are listed only where a link is possible, and only those
-        of the group that has fewer holders of the token.
-        """
-        cells = self._keep(
-            entries.groupBy("token", "group").agg(
-                F.count("*").alias("holders"), F.min("size").alias("size"), F.max("reach").alias("reach")
-            )
-        )
-        fields = ("holders", "group", "size", "reach")
-        sides = [F.struct(*(F.col(prefix + name).alias(name) for name in fields)) for prefix in ("", "other_")]
-        # The smaller set of a linked pair reaches at least its own size.
-        contacts = (
-            cells.where(F.col("reach") >= F.col("size"))
-            .join(_as_other(cells, "token"), "token")
-            .where((F.col("group") != F.col("other_group")) & _within_reach())
-            .select("token", F.least(*sides)["group"].alias("asking"), F.greatest(*sides).alias("asked"))
-            .select("token", "asking", "asked.*")
-            .distinct()
-        )
-        return (
-            entries.withColumnRenamed("group", "asking")
-            .join(_as_other(contacts, "token", "asking"), ["token", "asking"])
-            .where(_within_reach())
-            .selectExpr("token", "node", "size", "reach", "other_group AS group", "other_size AS smallest")
-        )
-
-    def _qualifying(self, queries: DataFrame, groups: DataFrame) -> DataFrame:
-        """The (node, group) whose overlap with the group's union of tokens would be enough for a link."""
-        asked = queries.groupBy("node", "group").agg(F.min("smallest").alias("smallest"))
-        members = with_component(self._sets, groups, "group").join(asked.select("group").distinct(), "group")
-        matrix = self._keep(members.select("group", F.explode("tokens").alias("token")).distinct())
-        return (
-            asked.join(self._sets, "node")
-            .select("node", "size", "group", "smallest", F.explode("tokens").alias("token"))
-            .join(matrix, ["group", "token"], "left_semi")
-            .groupBy("node", "size", "group", "smallest")
-            .count()
-            .where(self._similar(F.col("count"), F.greatest("smallest", "count")))
-            .select("node", "group")
-        )
-
     def _verified(self, pairs: DataFrame) -> DataFrame:
-        ends = ("node", "other_node")
+        ends, overlap = ("node", "other_node"), F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
         return (
             pairs.select(F.least(*ends), F.greatest(*ends))
             .toDF(*ends)
             .distinct()
             .join(self._sets, "node")
             .join(_as_other(self._sets), "other_node")
-            .where(self._similar(F.size(F.array_intersect("tokens", "other_tokens")), F.col("other_size")))
+            .where(_suffices(overlap, F.col("size") + F.col("other_size"), self._percent))
             .select(*ends)
             .toDF("source", "target")
         )
+
+    def _partition(self, partners: DataFrame, components: DataFrame) -> DataFrame:
+        """(node, class, group). `class` is what is known to be connected so far, and groups sort by their size.
+
+        Sets whose favourite partners are of one class go together, apart by whether they are of that class too.
+        """
+        favourites = partners.where("preference = 1").selectExpr("node AS chooser", "other_node AS node")
+        chosen = with_component(favourites, components, "chosen").selectExpr("chooser AS node", "chosen")
+        nodes = with_component(self._sets.drop("tokens"), components, "class").join(chosen, "node", "left")
+        nodes = nodes.withColumn("chosen", F.coalesce("chosen", "class")).withColumn("own", F.expr("chosen = class"))
+        parts = F.ceil(F.greatest(F.count("*") / _GROUP_SETS, F.sum("size") / _GROUP_TOKENS))
+        families = nodes.groupBy("chosen", "own").agg(parts.alias("parts"), F.ceil(F.sum("size") / parts).alias("bulk"))
+        group = F.struct("bulk", F.xxhash64("chosen", "own", F.pmod(F.hash("node"), "parts")).alias("name"))
+        return nodes.join(self._keep(families), ["chosen", "own"]).select("node", "class", group.alias("group"))
+
+    def _contacts(self, leading: DataFrame) -> DataFrame:
+        """(group, other_group), the smaller first, if a leading token could link sets of different classes in them."""
+        one_class = F.when(F.min("class") == F.max("class"), F.min("class")).alias("class")
+        extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+        cells = self._keep(leading.groupBy("token", "group").agg(one_class, *extremes))
+        # The smaller set of a linked pair reaches at least its own size.
+        return (
+            cells.where("reach >= size")
+            .join(_as_other(cells, "token"), "token")
+            .where(F.expr("(class = other_class) IS NOT TRUE") & _within_reach())
+            .select(F.least("group", "other_group"), F.greatest("group", "other_group"))
+            .toDF("group", "other_group")
+            .distinct()
+        )
+
+    def _matrix(self, placement: DataFrame, contacts: DataFrame) -> DataFrame:
+        """(group, members, smallest, union) for the groups that have any contact."""
+        wanted = contacts.select(F.explode(F.array("group", "other_group")).alias("group")).distinct()
+        return self._keep(
+            self._sets.join(placement.join(wanted, "group"), "node")
+            .groupBy("group")
+            .agg(F.collect_list(F.struct("node", "tokens")).alias("members"), F.min("size").alias("smallest"))
+            .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
+        )
+
+    def _opened(self, contacts: DataFrame, matrix: DataFrame) -> DataFrame:
+        """Links between groups in contact. The sets of the smaller are the queries, bounded first all at once."""
+        percent, overlap = self._percent, F.size(F.array_intersect("other_union", "union")).cast("long")
+        tiles = (
+            contacts.join(matrix, "group")
+            .join(_as_other(matrix), "other_group")
+            .where(_suffices(overlap, F.col("smallest") + F.col("other_smallest"), percent))
+            .select("members", "other_members", "other_union")
+        )
+
+        def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for queries, members, union in (tile for batch in batches for tile in zip(*batch.columns)):
+                yield _open_group(queries.values, members.values, union.values, percent)
+
+        return map_batches(tiles, open_groups, "source long, target long")
+
+
+def _open_group(queries: pa.StructArray, members: pa.StructArray, union: pa.Array, percent: int) -> pa.RecordBatch:
+    """Bound each query by the group's union, and count the overlaps of those that qualify with every member."""
+    query_sizes, query, query_column = _in_union(queries, union)
+    sizes, member, member_column = _in_union(members, union)
+    bounds = np.bincount(query, minlength=len(queries))
+    qualifies = _suffices(bounds, query_sizes + np.maximum(bounds, sizes.min()), percent)[query]
+    query, query_column = query[qualifies], query_column[qualifies]
+
+    overlaps = np.zeros((len(queries), len(members)), np.int64)
+    needed = np.flatnonzero(np.bincount(query_column))
+    for columns in np.split(needed, range(_COLUMNS_AT_ONCE, len(needed), _COLUMNS_AT_ONCE)):
+        # All other tokens fall into a last column, which is left out of the product.
+        slot = np.full(len(union), len(columns))
+        slot[columns] = np.arange(len(columns))
+        left, right = (np.zeros((len(side), len(columns) + 1), np.float32) for side in (queries, members))
+        left[query, slot[query_column]] = right[member, slot[member_column]] = 1
+        overlaps += (left[:, :-1] @ right[:, :-1].T).astype(np.int64)
+
+    a, b = np.nonzero(_suffices(overlaps, query_sizes[:, None] + sizes, percent))
+    nodes = np.concatenate([queries.field("node"), members.field("node")])
+    targets = anchors(nodes, a, len(queries) + b)
+    return pa.record_batch({"source": nodes, "target": targets}).filter(nodes != targets)
+
+
+def _in_union(sets: pa.StructArray, union: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sizes of `sets`, and for each of their tokens that the union has: its set and its place in the union."""
+    tokens = sets.field("tokens")
+    sizes, places = tokens.value_lengths().to_numpy().astype(np.int64), pc.index_in(tokens.flatten(), union)
+    return sizes, np.repeat(np.arange(len(sets)), sizes)[np.asarray(places.is_valid())], places.drop_null().to_numpy()

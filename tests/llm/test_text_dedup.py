@@ -145,6 +145,17 @@ def test_the_matrix_finds_the_links_that_grouping_misses(spark, monkeypatch, per
     assert rows_of(similar_documents(documents(spark, rows), percent, width)) == expected
 
 
+@pytest.mark.parametrize("group_sets", [512, 40])
+def test_a_crowd_just_below_the_threshold_loses_no_link(spark, monkeypatch, group_sets):
+    monkeypatch.setattr("footfall.llm.jaccard_join._GROUP_SETS", group_sets)
+    rng = random.Random(8)
+    base = prose(rng, 200)
+    rows = numbered(rng, [edited(rng, base, 5) for _ in range(600)])
+    expected = classes_by_brute_force(rows)
+    assert 100 < len({component for _, _, component in expected}) < 590
+    assert rows_of(similar_documents(documents(spark, rows))) == expected
+
+
 def test_empty_tables(spark):
     for operator in (remove_repeated_lines, remove_repeated_passages, similar_documents):
         assert operator(documents(spark, [])).collect() == []

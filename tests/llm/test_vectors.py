@@ -117,7 +117,7 @@ def test_search_skips_most_annuli_of_clustered_vectors(spark, monkeypatch):
 
 def test_search_with_odd_rows_and_few_candidates(spark):
     rows = [(key, vector, None) for key, vector in enumerate([*UNUSABLE, [3e38, 1.0]], 10)]
-    rows += [(0, [1.0, -0.001], 0), (0, [1.0, -0.001], 0), (1, [0.5], 0), (2, [], 0), (3, [0.0, 1.0], 0), (None, [9.0], 0)]
+    rows += [(0, [1.0, -0.001], 0)] * 2 + [(1, [0.5], 0), (2, [], 0), (3, [0.0, 1.0], 0), (None, [9.0], 0)]
     vectors = quantise(embeddings(spark, rows))
     found = top_k(build_index(vectors), vectors.where("vec_id % 10 = 0"), k=5)
     assert rows_of(found) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
