@@ -82,7 +82,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 1
 
     A text that is null or has no letter gets `und`, 0 and no mixture; so does every text if nothing was learned.
     Ties go to the language that sorts first. Nothing is shuffled. Every row comes back with its other columns;
-    those named like the new ones are replaced.
+    those named like the new ones are replaced. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = "lang_pred string, score double, mixture array<struct<lang: string, share: double>>"

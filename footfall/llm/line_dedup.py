@@ -33,7 +33,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
 
     A null text stays null and has no lines; a text that loses every line becomes empty. Rows with the same id and
     text are one document and all get its result. Different texts under one id are ordered by a hash, and null ids
-    come last. Other columns are kept, except those named like the new ones.
+    come last. Other columns are kept, except those named like the new ones. Texts of any length are searched whole,
+    and an empty table gives an empty one.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

@@ -50,16 +50,34 @@ class Mix:
         uses = self.passages.groupBy("key", "offset", "epoch").agg(
             parts, (F.sum("n_words") == F.max("size")).alias("whole")
         )
-        rows = docs.select(_key(self.seed).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+        text = F.when(F.col("whole"), F.col("row.text")).otherwise(F.array_join(_excerpts(), ""))
+        rows = self._keyed(docs).join(uses, "key")
+        return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """(shard, slot, source, passages): the mix in training order, with the (doc_id, text) packed in each slot."""
+        parts = F.collect_list(F.struct("first_word", "n_words", "shard", "slot", "offset")).alias("parts")
+        used = self._keyed(docs.select("doc_id", "source", "text")).join(self.passages.groupBy("key").agg(parts), "key")
+        packed = F.sort_array(F.collect_list(F.struct("part.offset", "doc_id", "text")))
+        return (
+            used.select("row.doc_id", "row.source", F.inline(F.arrays_zip("parts", _excerpts())).alias("part", "text"))
+            .groupBy("part.shard", "part.slot", "source")
+            .agg(F.transform(packed, lambda passage: passage.dropFields("offset")).alias("passages"))
+        )
+
+    def _keyed(self, docs: DataFrame) -> DataFrame:
+        return docs.select(_key(self.seed).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+
+
+def _excerpts() -> Column:
+    """For each of a row's `parts`, its words of the row's text."""
 
-        def excerpt(words: Column) -> Column:
-            chosen = F.transform("parts", lambda part: F.slice(words, part["first_word"] + 1, part["n_words"]))
-            return F.array_join(F.flatten(chosen), "")
+    def cut(words: Column) -> Column:
+        slices = F.transform("parts", lambda part: F.slice(words, part["first_word"] + 1, part["n_words"]))
+        return F.transform(slices, lambda chosen: F.array_join(chosen, ""))
 
-        # Passing the words through a one-element array splits the text once, not once per part.
-        cut = F.transform(F.array(F.regexp_extract_all("row.text", F.lit(WORD + SPACES), 0)), excerpt)[0]
-        text = F.when(F.col("whole"), F.col("row.text")).otherwise(cut)
-        return rows.join(uses, "key").select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    # Passing the words through a one-element array splits the text once, not once per part.
+    return F.transform(F.array(F.regexp_extract_all("row.text", F.lit(WORD + SPACES), 0)), cut)[0]
 
 
 def mix_sources(
@@ -80,6 +98,7 @@ def mix_sources(
 
     Null is a source like any other. A text that is null or has no words has size 0 and is never taken.
     Every row counts as a document, repeated ones and those with a null id too. Other columns are ignored.
+    A long text runs on through as many blocks as it needs, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     with Scratch(docs.sparkSession) as scratch:

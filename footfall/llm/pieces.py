@@ -35,6 +35,7 @@ def encode_pieces(docs: DataFrame, model: str | os.PathLike, round_trip: bool =
 
     There are no begin or end ids and no sampling, and nothing is shuffled. A null text counts as empty and
     has no pieces. Every row comes back with its other columns; those named like the new ones are replaced.
+    Texts of any length are encoded whole, and an empty table gives an empty one.
     """
     vocabulary = Vocabulary.load(model)
 

@@ -75,6 +75,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
 
     `queries` has (vec_id, vector). Rows with the query's own id are no candidates, and ties go to the smaller id.
     A repeated query row is answered once; a repeated indexed row can take several ranks.
+    Without queries or without indexed rows, the result is empty.
     """
     with Scratch(queries.sparkSession) as scratch:
         placed = _paged(queries.select("vec_id", "vector").distinct(), index.pivots, index.page_rows, scratch)

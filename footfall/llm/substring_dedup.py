@@ -57,6 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
 
     A null text has no words. Rows with the same id and text are one document and all get its result. Different
     texts under one id are ordered by a hash, and null ids come last. Other columns are ignored.
+    Texts of any length are searched whole, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")

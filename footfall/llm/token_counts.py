@@ -20,7 +20,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike, batch_bytes: int
 
     No special tokens are added; their strings inside a text count as the library reads them by default.
     A null text counts as empty. Every row comes back, repeated ones too, with its other columns;
-    columns named like the two new ones are replaced.
+    columns named like the two new ones are replaced. An empty table gives an empty one.
     """
     vocabulary = Vocabulary.load(tokenizer)
 

@@ -81,6 +81,7 @@ def write_token_files(
 
     A null text counts as empty and is stored as the end id alone. Every row is stored, repeated ones too.
     Rows with equal ids are ordered by a hash of their text, and null ids come last. Other columns are ignored.
+    A text of any length becomes one frame, and an empty table a dataset without documents.
     """
     spark, vocabulary = docs.sparkSession, Vocabulary.load(tokenizer)
     dtype = "<u2" if max(encoder_for(vocabulary).n_ids - 1, end_id) < 2**16 else "<u4"

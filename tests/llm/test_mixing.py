@@ -68,11 +68,14 @@ def test_sources_give_exactly_their_targets(spark, rows, many_partitions):
 
 
 def test_slots_are_full_and_shards_vary_like_multinomial_draws(spark):
-    docs = table(spark, [(key, "w " * 100, "ab"[key % 2]) for key in range(400)], COLUMNS)
+    texts = (" ".join(f"{key}.{word}" for word in range(100)) for key in range(400))
+    docs = table(spark, [(key, text, "ab"[key % 2]) for key, text in enumerate(texts)], COLUMNS)
     mix = mix_sources(docs, {"a": 3, "b": 1}, block_words=8, shard_blocks=25)
-    slots = mix.passages.groupBy("shard", "slot", "source_no").agg(F.sum("n_words").alias("words")).collect()
-    assert sorted((row.slot, row.words) for row in slots) == [(slot, 8) for slot in range(5000)]
-    counts = Counter(row.shard for row in slots if row.source_no == 0).values()
+    slots = mix.blocks(docs).collect()
+    words = [[word for passage in row.passages for word in words_of(passage.text)] for row in sorted(slots)]
+    assert sorted(row.slot for row in slots) == list(range(5000)) and set(map(len, words)) == {8}
+    assert Counter(Counter(word for block in words for word in block).values()) == {1: 20_000, 2: 10_000}
+    counts = Counter(row.shard for row in slots if row.source == "a").values()
     assert statistics.mean(counts) == 25 * 0.75
     assert statistics.variance(counts) == pytest.approx(25 * 0.75 * 0.25, rel=0.3)
 
