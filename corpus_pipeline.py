@@ -4,7 +4,8 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return
 the columns of `documents`, with `n_chars` brought up to date; any other columns are left behind. An empty table
-passes through every stage as an empty table.
+passes through every stage as an empty table. Texts are processed whole, however long. Nulls, ties and repeated rows
+are treated as the operator that a stage calls describes.
 """
 
 import argparse
