@@ -7,7 +7,7 @@ A *token* is the 64-bit hash of a shingle. Copies of a text are handled as one s
    that chose the same holders are similar, and are partitioned into groups of bounded size.
 3. The matrix holds each group's union of tokens (Li, Yu and Koudas, 2021). A set overlaps no member of a group
    by more than it overlaps the union, and only groups for which that bound reaches the threshold are opened.
-   A task opens one group for the sets of another and returns one link per set, never all pairs.
+   A task opens one group for the sets of another and returns one link and a count per set, never all pairs.
 
 Every step either proves that a pair cannot link or verifies it, so the classes equal those of comparing all pairs.
 """
@@ -47,17 +47,21 @@ _GROUP_SETS, _GROUP_TOKENS = 512, 1 << 17
 _COLUMNS_AT_ONCE = 4096
 
 
-def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of `docs`.
+def similar_documents(docs: DataFrame, percent: int = 75, width: int = 5, count_links: bool = False) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every row of `docs`, and with `count_links` also `n_links`.
 
     A document's set is its distinct runs of `width` words, with A-Z in lower case; with fewer words it is the
     whole sequence. Two documents link if their intersection is at least `percent` % of their union.
-    `component_id` is the smallest id that links lead to, the document's own included.
+    `component_id` is the smallest id that links lead to, the document's own included. `n_links` is the number of
+    other rows that it links with directly. Counting them also opens the groups that are already known to be
+    connected, which takes time quadratic in the number of different texts in a class. Copies cost nothing.
 
     A text that is null or has no words links with nothing. Every row counts as a document, even if it repeats
     an id, and a null id names a class only if all its ids are null. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives an empty one.
     """
-    return _classes(docs, percent, width).select("doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"))
+    classes = _classes(docs, percent, width, count_links)
+    return classes.withColumn("least", F.col("least.doc_id")).withColumnRenamed("least", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -75,8 +79,8 @@ def _identity(doc_id: Column, key: Column) -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id.cast("long").alias("doc_id"), key.alias("key"))
 
 
-def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
-    """(doc_id, n_shingles, least), where `least` is the identity of the first document of the row's class."""
+def _classes(docs: DataFrame, percent: int, width: int, count_links: bool = False) -> DataFrame:
+    """(doc_id, n_shingles, least) and perhaps n_links. `least` is the identity of the class's first document."""
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
     texts = docs.select(F.col("doc_id").cast("long"), "text", fingerprint("text").alias("key"))
@@ -86,20 +90,33 @@ def _classes(docs: DataFrame, percent: int, width: int) -> DataFrame:
         n_bytes = members.agg(F.sum("n_bytes")).first()[0] or 0
         isolated = scratch.keep(_isolated_sets(texts, distinct, n_bytes, percent, width))
 
-        others = texts.select("key", "text").dropDuplicates(["key"]).join(isolated, "key", "left_anti")
+        merged = texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+        others = merged.join(isolated, "key", "left_anti")
         shingled = with_text_columns(
             others, lambda batch: [shingle_sets(batch, width)], "tokens array<long>", _BATCH_BYTES
         )
-        size = F.size("tokens").cast("long").alias("size")
-        sets = scratch.keep(shingled.select(F.monotonically_increasing_id().alias("node"), "key", size, "tokens"))
-        links = _Join(sets, percent, scratch).links()
+        node, size = F.monotonically_increasing_id().alias("node"), F.size("tokens").cast("long").alias("size")
+        sets = scratch.keep(shingled.select(node, "key", "copies", size, "tokens"))
+        join = _Join(sets, percent, scratch)
+        links = join.counted_links() if count_links else join.connecting_links()
 
         own = _identity(F.col("doc_id"), F.col("key"))
         nodes = sets.drop("tokens").join(distinct, "key").withColumn("first", own)
         linked = with_least_linked(nodes, links, "first", scratch).select("key", "size", "least")
         classes = linked.union(isolated.select("key", "size", own))
         least = F.when(F.col("size") > 0, F.col("least")).otherwise(own).alias("least")
-        return materialize(members.join(classes, "key").select("doc_id", F.col("size").alias("n_shingles"), least))
+        columns = ["doc_id", F.col("size").alias("n_shingles"), least]
+        if count_links:
+            classes = scratch.keep(classes.join(_link_counts(members, sets, links), "key"))
+            columns.append(F.when(F.col("size") > 0, F.col("n_links")).otherwise(0).alias("n_links"))
+        return materialize(members.join(classes, "key").select(columns))
+
+
+def _link_counts(members: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """(key, n_links): a text's further copies, and all copies of the other texts that it links with."""
+    own = members.groupBy("key").agg((F.count("*") - 1).alias("n_links"))
+    others = links.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links")).join(sets, "node")
+    return own.union(others.select(own.columns)).groupBy("key").agg(F.sum("n_links").alias("n_links"))
 
 
 def _isolated_sets(texts: DataFrame, distinct: DataFrame, n_bytes: int, percent: int, width: int) -> DataFrame:
@@ -177,21 +194,34 @@ def _within_reach() -> Column:
 
 
 class _Join:
-    """Finds enough links among `sets` (node, size, tokens) to connect every class.
+    """Finds the links among `sets` (node, copies, size, tokens).
 
     Results are stored on either side of a join, which lets Spark split frequent tokens and popular sets in it.
     """
 
     def __init__(self, sets: DataFrame, percent: int, scratch: Scratch):
-        self._sets, self._percent, self._keep = sets.select("node", "size", "tokens"), percent, scratch.keep
+        self._sets, self._percent, self._keep = sets.select("node", "copies", "size", "tokens"), percent, scratch.keep
+
+    def connecting_links(self) -> DataFrame:
+        """(source, target): enough links to connect every class."""
+        leading, components, placement = self._grouped()
+        return components.toDF("source", "target").union(self._searched(leading, placement).drop("n_links"))
 
-    def links(self) -> DataFrame:
+    def counted_links(self) -> DataFrame:
+        """(source, target, n_links): these too connect every class, and a source's counts add up to all its links."""
+        leading, _, placement = self._grouped()
+        return self._keep(self._searched(leading, placement.withColumn("class", F.lit(None).cast("long"))))
+
+    def _grouped(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         leading = self._keep(self._leading_tokens())
         partners = self._keep(self._typical_partners(leading))
         components = connected_components(self._keep(self._verified(partners)))
-        placement = self._keep(self._partition(partners, components))
+        return leading, components, self._keep(self._partition(partners, components))
+
+    def _searched(self, leading: DataFrame, placement: DataFrame) -> DataFrame:
+        """Search the matrix for all links but those within one `class` of the placement. A null class spares none."""
         contacts = self._keep(self._contacts(leading.join(placement, "node")))
-        return components.toDF("source", "target").union(self._opened(contacts, self._matrix(placement, contacts)))
+        return self._opened(contacts, self._matrix(placement, contacts))
 
     def _leading_tokens(self) -> DataFrame:
         """(token, node, size, reach) for the tokens of a set that can be the rarest it shares with a partner.
@@ -270,7 +300,7 @@ class _Join:
         return self._keep(
             self._sets.join(placement.join(wanted, "group"), "node")
             .groupBy("group")
-            .agg(F.collect_list(F.struct("node", "tokens")).alias("members"), F.min("size").alias("smallest"))
+            .agg(F.collect_list(F.struct("node", "copies", "tokens")).alias("members"), F.min("size").alias("smallest"))
             .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
         )
 
@@ -288,7 +318,7 @@ class _Join:
             for queries, members, union in (tile for batch in batches for tile in zip(*batch.columns)):
                 yield _open_group(queries.values, members.values, union.values, percent)
 
-        return map_batches(tiles, open_groups, "source long, target long")
+        return map_batches(tiles, open_groups, "source long, target long, n_links long")
 
 
 def _open_group(queries: pa.StructArray, members: pa.StructArray, union: pa.Array, percent: int) -> pa.RecordBatch:
@@ -310,9 +340,13 @@ def _open_group(queries: pa.StructArray, members: pa.StructArray, union: pa.Arra
         overlaps += (left[:, :-1] @ right[:, :-1].T).astype(np.int64)
 
     a, b = np.nonzero(_suffices(overlaps, query_sizes[:, None] + sizes, percent))
-    nodes = np.concatenate([queries.field("node"), members.field("node")])
-    targets = anchors(nodes, a, len(queries) + b)
-    return pa.record_batch({"source": nodes, "target": targets}).filter(nodes != targets)
+    # A group that is opened for its own sets meets every pair twice, and every set with itself.
+    if queries.field("node").equals(members.field("node")):
+        a, b = a[a < b], b[a < b]
+    nodes, copies = (np.concatenate([queries.field(name), members.field(name)]) for name in ("node", "copies"))
+    n_links, b = np.zeros_like(copies), len(queries) + b
+    np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
+    return pa.record_batch({"source": nodes, "target": anchors(nodes, a, b), "n_links": n_links}).filter(n_links > 0)
 
 
 def _in_union(sets: pa.StructArray, union: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -39,16 +39,23 @@ def passages_by_brute_force(rows, window):
 
 
 def classes_by_brute_force(rows, percent=75, width=5):
+    return in_order(row[:3] for row in links_by_brute_force(rows, percent, width))
+
+
+def links_by_brute_force(rows, percent=75, width=5):
     sets = []
     for _, text in rows:
         words = words_of((text or "").translate(ASCII_LOWER))
         sets.append({tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))})
-    classes = [{index} for index in range(len(rows))]
+    classes, n_links = [{index} for index in range(len(rows))], [0] * len(rows)
     for a, b in itertools.combinations(range(len(rows)), 2):
         overlap = len(sets[a] & sets[b])
-        if overlap and 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap) and b not in classes[a]:
-            merged = classes[a] | classes[b]
-            for member in merged:
-                classes[member] = merged
+        if overlap and 100 * overlap >= percent * (len(sets[a]) + len(sets[b]) - overlap):
+            n_links[a] += 1
+            n_links[b] += 1
+            if b not in classes[a]:
+                merged = classes[a] | classes[b]
+                for member in merged:
+                    classes[member] = merged
     least = [min((rows[m][0] for m in members if rows[m][0] is not None), default=None) for members in classes]
-    return in_order((key, len(own), first) for (key, _), own, first in zip(rows, sets, least))
+    return in_order((key, len(own), first, n) for (key, _), own, first, n in zip(rows, sets, least, n_links))

@@ -12,7 +12,12 @@ from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.suffix_array import suffix_array
 from footfall.session import Scratch
-from tests.llm.brute_force import classes_by_brute_force, lines_by_brute_force, passages_by_brute_force
+from tests.llm.brute_force import (
+    classes_by_brute_force,
+    lines_by_brute_force,
+    links_by_brute_force,
+    passages_by_brute_force,
+)
 from tests.llm.support import ODD_TEXTS, documents, prose, rows_of, table, with_clashing
 
 
@@ -156,6 +161,22 @@ def test_a_crowd_just_below_the_threshold_loses_no_link(spark, monkeypatch, grou
     assert rows_of(similar_documents(documents(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("group_sets", [512, 25])
+def test_link_counts_equal_brute_force(spark, monkeypatch, group_sets):
+    monkeypatch.setattr("footfall.llm.jaccard_join._GROUP_SETS", group_sets)
+    rng = random.Random(group_sets)
+    base, passage = prose(rng, 150), prose(rng, 60)
+    crowd = [edited(rng, base, rng.randint(1, 5)) for _ in range(200)]
+    texts = [
+        *(*crowd, *rng.choices(crowd, k=60), *[prose(rng, 30)] * 40, *ODD_TEXTS, *ODD_TEXTS),
+        *(f"{prose(rng, rng.randint(4, 22))} {passage}" for _ in range(80)),
+    ]
+    rows = numbered(rng, texts)
+    docs = with_clashing(documents(spark, rows), "n_links", "copies")
+    assert rows_of(similar_documents(docs, count_links=True)) == links_by_brute_force(rows)
+
+
 def test_empty_tables(spark):
+    assert similar_documents(documents(spark, []), count_links=True).collect() == []
     for operator in (remove_repeated_lines, remove_repeated_passages, similar_documents):
         assert operator(documents(spark, [])).collect() == []
