@@ -30,6 +30,17 @@ def values_of(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists))
 
 
+def bytes_and_offsets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts end to end, without copying, and where each starts followed by where the last ends."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True for each row that differs from the row before it."""
     starts = np.ones(len(columns[0]), bool)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.ordering import fingerprint, hash_bucket, sum_before, with_total_before
-from footfall.llm.words import SPACES, WORD
+from footfall.llm.words import SPACE, WORD
 from footfall.session import Scratch, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -77,7 +77,7 @@ def _excerpts() -> Column:
         return F.transform(slices, lambda chosen: F.array_join(chosen, ""))
 
     # Passing the words through a one-element array splits the text once, not once per part.
-    return F.transform(F.array(F.regexp_extract_all("row.text", F.lit(WORD + SPACES), 0)), cut)[0]
+    return F.transform(F.array(F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)), cut)[0]
 
 
 def mix_sources(

@@ -14,6 +14,7 @@ from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.token_counts import count_tokens
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.vocabulary import tokenizer_path
+from footfall.llm.words import SPACE
 from footfall.session import scratch_folder
 
 CONTEXT_TOKENS = 512
@@ -80,7 +81,8 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat an earlier run of twenty, and a digest of those that are left."""
     cleaned = remove_repeated_passages(read_documents(spark, data_dir))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"{SPACE}+", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

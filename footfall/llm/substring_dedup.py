@@ -34,7 +34,7 @@ from footfall.llm.batches import (
     values_of,
 )
 from footfall.llm.ordering import document_order
-from footfall.llm.words import split_words, window_hashes, window_starts, word_hashes
+from footfall.llm.words import keep_words, split_words, window_hashes, window_starts, word_hashes
 
 # One odd multiplier per row of the sketch.
 _ROW_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -52,11 +52,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     """(doc_id, n_words, n_removed, text, removed): each document without the words that repeat earlier ones.
 
     A word goes if it lies in a run of `window` words that also starts earlier: in a document with a smaller id,
-    or further up in the same one. Runs are judged on the input. `text` is the kept words joined by one space,
-    and `removed` lists the spans of words that went. Windows are equal if their shard and 96 more hash bits are.
+    or further up in the same one. Runs are judged on the input. A word takes the white space after it along, and
+    the rest of the text stays as it is. `removed` lists the spans of words that went. Windows are equal if their
+    shard and 96 more hash bits are.
 
-    A null text has no words. Rows with the same id and text are one document and all get its result. Different
-    texts under one id are ordered by a hash, and null ids come last. Other columns are ignored.
+    A null text has no words and stays null. Rows with the same id and text are one document and all get its result.
+    Different texts under one id are ordered by a hash, and null ids come last. Other columns are ignored.
     Texts of any length are searched whole, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
@@ -158,7 +159,8 @@ class _Steps:
 
     def cut(self, block: pa.Table, later: pa.Table) -> pa.Table:
         block = _documents(block)
-        words, offsets = split_words(texts_of(block))
+        texts = texts_of(block)
+        words, offsets = split_words(texts)
         starts, reach = values_of(later["start"]), np.zeros(len(words), np.int64)
         reach[starts] = starts + self.window
         kept = np.maximum.accumulate(reach) <= np.arange(len(words))
@@ -173,7 +175,7 @@ class _Steps:
                 "doc_id": block["doc_id"],
                 "n_words": np.diff(offsets),
                 "n_removed": np.diff(offsets - kept_offsets),
-                "text": pc.binary_join(lists_of(words.filter(kept), kept_offsets), " "),
+                "text": pc.if_else(block["text"].is_valid(), keep_words(texts, kept), None),
                 "removed": lists_of(spans, np.searchsorted(firsts, offsets)),
                 "copies": block["copies"],
             }

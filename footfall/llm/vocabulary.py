@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from footfall.llm.batches import byte_ranges, lists_of, offsets_of
+from footfall.llm.batches import byte_ranges, bytes_and_offsets, lists_of, offsets_of, strings_of
 
 # Splitting rules after which a word never takes in the following space, as tokenizer files state them.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
@@ -61,12 +61,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-def _bytes_and_offsets(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def _safe_boundaries(data: np.ndarray) -> np.ndarray:
     """The positions of the spaces that follow a character other than white space or a control code."""
     spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
@@ -80,7 +74,7 @@ def split_safely(texts: pa.StringArray, part_bytes: int = 1, marks: str = "") ->
 
     Returns the parts, and the index of each text's first part followed by the number of parts.
     """
-    data, offsets = _bytes_and_offsets(texts)
+    data, offsets = bytes_and_offsets(texts)
     cuts = _safe_boundaries(data)
     if part_bytes > 1:
         cuts = cuts[np.diff(cuts // part_bytes, prepend=0) > 0]
@@ -89,9 +83,8 @@ def split_safely(texts: pa.StringArray, part_bytes: int = 1, marks: str = "") ->
     for mark in marks:
         before = np.flatnonzero(data[1:] == ord(mark))
         is_edge[before[(data[before] >= ord("a")) & (data[before] <= ord("z"))] + 1] = True
-    edges = np.flatnonzero(is_edge).astype(np.int32)
-    parts = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
-    return parts, np.searchsorted(edges, offsets)
+    edges = np.flatnonzero(is_edge)
+    return strings_of(data, edges), np.searchsorted(edges, offsets)
 
 
 class Encoder:

@@ -7,10 +7,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from footfall.llm.batches import lists_of, offsets_of, run_starts
+from footfall.llm.batches import bytes_and_offsets, lists_of, offsets_of, run_starts, strings_of
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACES = r"[\x20\x09-\x0D]*"
+SPACE = r"[\x20\x09-\x0D]"
 
 # Odd multipliers of the SplitMix64 generator.
 _GAMMA, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -23,6 +23,20 @@ def split_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     return pieces.values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
 
 
+def keep_words(texts: pa.StringArray, kept: np.ndarray) -> pa.StringArray:
+    """The texts with only the `kept` ones of their words. Any other goes with the white space that follows it."""
+    data, offsets = bytes_and_offsets(texts)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    is_edge = np.zeros(len(data) + 1, bool)
+    is_edge[1:-1] = in_word[1:] & ~in_word[:-1]
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    stays = np.ones(len(edges) - 1, bool)
+    stays[in_word[edges[:-1]]] = kept
+    parts = lists_of(strings_of(data, edges).filter(stays), offsets_of(stays)[np.searchsorted(edges, offsets)])
+    return pc.binary_join(parts, "")
+
+
 def word_hashes(words: pa.StringArray, lanes: int) -> np.ndarray:
     """One or two rows of independent 64-bit hashes, with a column per word."""
     distinct = words.cast(pa.binary()).dictionary_encode()

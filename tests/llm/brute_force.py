@@ -1,6 +1,7 @@
 """The text deduplications by their definitions, on lists of (doc_id, text)."""
 
 import itertools
+import re
 import string
 
 from tests.llm.support import in_order, words_of
@@ -33,8 +34,9 @@ def passages_by_brute_force(rows, window):
             if (run := tuple(words[start : start + window])) in seen:
                 gone.update(range(start, start + window))
             seen.add(run)
-        kept = " ".join(word for index, word in enumerate(words) if index not in gone)
-        results[key, text] = (key, len(words), len(gone), kept)
+        indent, *spaced_words = re.split(r"(?<!\S)(?=\S)", text or "", flags=re.ASCII)
+        kept = indent + "".join(word for index, word in enumerate(spaced_words) if index not in gone)
+        results[key, text] = (key, len(words), len(gone), None if text is None else kept)
     return in_order(results[row] for row in rows)
 
 

@@ -70,13 +70,13 @@ def test_line_dedup_equals_brute_force(spark, min_lines):
 
 
 def test_later_passages_go(spark):
-    rows = [(2, "x a b c y\n\nb  c d"), (1, "a b c d"), (3, "z z z z z"), (4, "A b c")]
+    rows = [(2, "x a b c y\n\nb  c d"), (1, "a b c d"), (3, "z z z z z"), (4, " A\tb\n\nc\n")]
     cleaned = remove_repeated_passages(with_clashing(documents(spark, rows), "address", "copies"), window=3)
     assert rows_of(cleaned) == [
         (1, 4, 0, "a b c d", []),
-        (2, 8, 6, "x y", [(1, 3), (5, 3)]),
-        (3, 5, 4, "z", [(1, 4)]),
-        (4, 3, 0, "A b c", []),
+        (2, 8, 6, "x y\n\n", [(1, 3), (5, 3)]),
+        (3, 5, 4, "z ", [(1, 4)]),
+        (4, 3, 0, " A\tb\n\nc\n", []),
     ]
 
 
@@ -101,7 +101,7 @@ def test_substring_dedup_shuffles_the_texts_once(spark):
 def test_repeated_rows_are_one_document(spark):
     docs = documents(spark, [(7, "a\nb\nc")] * 5)
     assert rows_of(remove_repeated_lines(docs), "text") == [("a\nb\nc",)] * 5
-    assert rows_of(remove_repeated_passages(docs, window=2), "text") == [("a b c",)] * 5
+    assert rows_of(remove_repeated_passages(docs, window=2), "text") == [("a\nb\nc",)] * 5
 
 
 def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark):
