@@ -78,18 +78,22 @@ def texts_of(batch: pa.RecordBatch | pa.Table) -> pa.StringArray:
     return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
 
 
-def map_batches(
-    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
-    """`mapInArrow` for functions that use this package.
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for Arrow functions that use this package.
 
     Unless the session has a setting of its own, it is told to send batches of `BATCH_BYTES`. Spark's default of
     64 MB would be held several times over outside the heap.
     """
-    spark = rows.sparkSession
     share_package(spark)
     if spark.conf.get(_SENT_BYTES_SETTING, None) is None:
         spark.conf.set(_SENT_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`mapInArrow` for functions that use this package."""
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 

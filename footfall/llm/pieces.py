@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from footfall.llm.batches import lists_of, with_text_columns
+from footfall.llm.batches import lists_of, prepare_workers, with_text_columns
 from footfall.llm.character_map import SPACE_MARK, Normaliser
 from footfall.llm.vocabulary import Encoder, Vocabulary
-from footfall.session import share_package
 
 # Alignment, ids and spans take about twenty times the memory of the text.
 _BATCH_BYTES = 1 << 20
@@ -51,7 +50,7 @@ def encode_pieces(docs: DataFrame, model: str | os.PathLike, round_trip: bool =
 def decode_pieces(rows: DataFrame, model: str | os.PathLike) -> DataFrame:
     """`rows` with `decoded`, the text of their `ids`. Null ids are skipped, and a null list gives the empty text."""
     vocabulary = Vocabulary.load(model)
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -1,21 +1,22 @@
 """How many tokens each document has, for sizing a corpus and finding texts that overflow a context window."""
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import BATCH_BYTES, byte_ranges, offsets_of, with_text_columns
-from footfall.llm.vocabulary import Vocabulary, encoder_for, split_safely
+from footfall.llm.batches import BATCH_BYTES, byte_ranges, offsets_of, prepare_workers
+from footfall.llm.vocabulary import Encoder, Vocabulary, encoder_for, split_safely
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """`docs` with `n_bytes` (UTF-8) and `n_tokens` of each whole text, as the tokenizer's library counts them.
 
-    Nothing is shuffled, and tasks return lengths, never ids. They encode about `batch_bytes` at a time,
-    however that is spread over rows: longer texts are split at safe boundaries and their parts' counts
+    Nothing is shuffled. Python is sent only texts and returns only lengths. It encodes about `batch_bytes` at a
+    time, however that is spread over rows: longer texts are split at safe boundaries and their parts' counts
     added up. A text without such a boundary, or for a tokenizer not known to have them, is encoded whole.
 
     No special tokens are added; their strings inside a text count as the library reads them by default.
@@ -23,16 +24,21 @@ def count_tokens(docs: DataFrame, tokenizer: str | os.PathLike, batch_bytes: int
     columns named like the two new ones are replaced. An empty table gives an empty one.
     """
     vocabulary = Vocabulary.load(tokenizer)
+    prepare_workers(docs.sparkSession)
 
-    def lengths(texts: pa.StringArray) -> list[np.ndarray]:
+    @F.arrow_udf("long")
+    def lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(vocabulary)
-        if not encoder.separable:
-            return [encoder.count(texts)]
-        parts, firsts = split_safely(texts, part_bytes=batch_bytes // 16)
-        counts = np.zeros(len(parts), np.int64)
-        for batch in byte_ranges(parts, batch_bytes):
-            counts[batch] = encoder.count(parts[batch])
-        return [np.diff(offsets_of(counts)[firsts])]
-
-    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    return with_text_columns(sized, lengths, "n_tokens long", batch_bytes)
+        return (pa.array(_count(encoder, texts.cast(pa.string()), batch_bytes)) for texts in batches)
+
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": lengths(text)})
+
+
+def _count(encoder: Encoder, texts: pa.StringArray, batch_bytes: int) -> np.ndarray:
+    parts, firsts = split_safely(texts, batch_bytes // 16) if encoder.separable else (texts, np.arange(len(texts) + 1))
+    counts = np.zeros(len(parts), np.int64)
+    for batch in byte_ranges(parts, batch_bytes):
+        counts[batch] = encoder.count(parts[batch])
+        pa.default_memory_pool().release_unused()
+    return np.diff(offsets_of(counts)[firsts])
