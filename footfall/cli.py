@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,8 +103,8 @@ def backfill(arguments: argparse.Namespace) -> None:
 
 
 def replay(arguments: argparse.Namespace) -> None:
-    """Archive the quarantined messages whose time can be repaired. The monitor then counts them as late scans."""
-    Deployment(build_session(), arguments.settings).ingest.replay()
+    """Archive the quarantined messages whose time can be repaired. All jobs take them as late scans arriving now."""
+    Deployment(build_session(), arguments.settings).ingest.replay(arriving_at=datetime.now(UTC).replace(tzinfo=None))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,11 +1,13 @@
 """From the topic to the event archive, which all other jobs then follow."""
 
 from collections.abc import Callable
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import moment
 from footfall.functions.scans import SCAN_IDENTITY, located
 from footfall.operators.decoding import accepted, decode, rejected, with_repaired_times
 from footfall.operators.quality import first_copies
@@ -49,12 +51,16 @@ class IngestJob(StreamJob):
             if self._on_bad_message is OnBadMessage.QUARANTINE:
                 self.quarantine.add(rejected(decoded))
 
-    def replay(self, repair: Callable[[DataFrame], DataFrame] = with_repaired_times) -> None:
+    def replay(
+        self, repair: Callable[[DataFrame], DataFrame] = with_repaired_times, arriving_at: datetime | None = None
+    ) -> None:
         """Archive the quarantined messages that are acceptable after `repair`. Run it while the job is stopped.
 
-        The other jobs see them as late scans. The quarantine keeps the originals, and a second replay adds nothing.
+        The live jobs see them as late scans. The nightly jobs go by time of arrival, so to reach those too, give the
+        present time as `arriving_at`. The quarantine keeps the originals, and a second replay adds nothing.
         """
-        with cached(accepted(decode(repair(self.quarantine.read())))) as recovered:
+        messages = self.quarantine.read().withColumn("arrived_at", F.greatest("arrived_at", moment(arriving_at)))
+        with cached(accepted(decode(repair(messages)))) as recovered:
             self.archive.add(recovered)
 
 

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 
 from footfall import schemas
 from footfall.jobs import control_room
+from footfall.jobs.logs import close_stays
+from footfall.jobs.restatement import STAY_LOG, restate_logs
 from footfall.jobs.setup import load_plans, load_thresholds
+from footfall.jobs.traffic import LOADED_TRAFFIC, load_traffic
 from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, EVENTS, MESSAGES, OCCUPANCY, STAYS, TRAFFIC, Layout
 from footfall.sinks.jdbc import JdbcStore
 from footfall.sinks.table import Label
@@ -329,6 +332,27 @@ def test_a_replay_archives_the_messages_with_a_clear_time_once(store, topic):
     assert job.quarantine.read().count() == len(clear) + len(unclear) + 1
 
 
+def test_the_nightly_jobs_take_in_scans_replayed_after_their_date_was_loaded(store, topic):
+    # A made-up sender fault: the exit's time has a space in place of the T.
+    faulty = json.dumps({"event_time": "2025-09-20 10:02:00", "area_id": "a", "action": "out", "user_id": "u"})
+    topic.deliver([message(1, 0, "a", "in", "u"), (2, 0, 2, at(120), faulty), message(3, 300, "b", "in", "v")])
+    job, reports = IngestJob(store), store.part("reports")
+    job.catch_up(topic.stream)
+
+    def nightly(through):
+        events = job.archive.read()
+        load_traffic(events, reports.table(LOADED_TRAFFIC), through)
+        close_stays(events, reports, through)
+        restate_logs(events, reports, through)
+        exits = reports.table(LOADED_TRAFFIC).read().where("out_count > 0")
+        return [rows.count() for rows in (exits, reports.table(STAYS).read(), reports.table(STAY_LOG.log).read())]
+
+    assert nightly(at(0).date()) == [0, 0, 0]
+    next_day = at(24 * 3600)
+    job.replay(arriving_at=next_day)
+    assert nightly(next_day.date()) == [1, 1, 1]
+
+
 def test_bad_messages_can_fail_the_job_or_be_dropped(store, topic):
     topic.deliver([message(1, 0, "a", "in", "u"), BROKEN])
     with pytest.raises(StreamingQueryException, match="message 99: not_json_object"):
