@@ -8,8 +8,8 @@ it grows with the corpus without being collected or broadcast.
 2. Only those windows are grouped by fingerprint, to find the first occurrence of each.
 3. Each block cuts the words that later occurrences cover.
 
-A window that occurs once costs four bytes of shuffle. However often one occurs, its shard hears of it at most
-twice per block.
+A window that occurs once costs four bytes of shuffle, in one row per block and shard. However often one occurs,
+its shard hears of it at most twice per block.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import (
@@ -42,8 +42,8 @@ _CELLS_PER_WINDOW = 4
 _BLOCKS_PER_SHARD = 3
 
 _CODES = "address long, code array<int>, sender long"
-_CANDIDATES = """address long, code array<int>, check array<long>, place array<long>, variant array<long>,
-    start array<int>, settled array<boolean>, sender long"""
+_CANDIDATES = """address long, code array<int>, check array<long>, place array<long>, start array<int>,
+    settled array<boolean>, sender long"""
 _CLEANED = """doc_id long, n_words long, n_removed long, text string,
     removed array<struct<first_word: long, n_words: long>>, copies long"""
 
@@ -68,7 +68,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     blocks = (
         map_batches(docs, _count_copies, "doc_id long, text string, copies long")
         .withColumns(document_order())
-        .withColumn("address", F.pmod(F.xxhash64("place", "variant"), F.lit(group_count(spark, n_bytes, block_bytes))))
+        .withColumn("variant", F.xxhash64("place", "variant"))
+        .withColumn("address", _block_of(F.col("variant"), group_count(spark, n_bytes, block_bytes)))
         .repartition("address")
     )
     sketches = _delivered(blocks).applyInArrow(lambda block: steps.sketch(block), _CODES)
@@ -87,6 +88,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int
     return cleaned.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies", "copy")
 
 
+def _block_of(variant: Column, n_blocks: int) -> Column:
+    """A block number that never falls along the hash, so it orders the texts under one id as the hash does."""
+    return F.shiftright((F.shiftright(variant, 32) + (1 << 31)) * n_blocks, 32)
+
+
 def _delivered(rows: DataFrame) -> GroupedData:
     # Renaming gives the columns new identities, without which Spark takes a cogroup for an ambiguous self-join.
     return rows.toDF(*rows.columns).groupBy("address")
@@ -150,8 +156,7 @@ class _Steps:
             np.where(settled, block["address"][0].as_py() % self.n_shards, keys >> 32),
             code=np.where(settled, 0, keys).astype(np.int32),
             check=np.where(settled, 0, checks),
-            place=block["place"].to_numpy()[document],
-            variant=block["variant"].to_numpy()[document],
+            place=np.where(settled, 0, block["place"].to_numpy()[document]),
             start=starts.astype(np.int32),
             settled=settled,
         )
@@ -197,9 +202,10 @@ def _merge_sketches(sketches: pa.Table) -> pa.Table:
 
 def _later_occurrences(candidates: pa.Table) -> pa.Table:
     """Send every occurrence of a window but the first back to its block."""
-    code, check, place, variant, start, settled = (
-        values_of(candidates[name]) for name in ("code", "check", "place", "variant", "start", "settled")
+    code, check, place, start, settled = (
+        values_of(candidates[name]) for name in ("code", "check", "place", "start", "settled")
     )
-    order = np.lexsort((variant, place, code, check))
+    sender = _senders(candidates)
+    order = np.lexsort((sender, place, code, check))
     later = np.sort(order[settled[order] | ~run_starts(check[order], code[order])])
-    return pa.table(parcels(_senders(candidates)[later], start=start[later]))
+    return pa.table(parcels(sender[later], start=start[later]))

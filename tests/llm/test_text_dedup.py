@@ -110,6 +110,14 @@ def test_of_two_texts_under_one_id_one_keeps_what_they_share(spark):
     assert rows_of(remove_repeated_passages(docs, window=2), "n_removed") == [(0,), (2,)]
 
 
+def test_texts_under_one_id_have_the_same_order_in_any_number_of_blocks(spark):
+    rng = random.Random(4)
+    passages = [prose(rng, 5) for _ in range(40)]
+    docs = documents(spark, [(7, f"own{index} {' '.join(rng.sample(passages, 3))}") for index in range(100)])
+    in_one, in_many = (rows_of(remove_repeated_passages(docs, 5, block_bytes)) for block_bytes in (1 << 30, 500))
+    assert in_one == in_many
+
+
 def test_similarity_threshold_is_inclusive_and_links_chain(spark):
     words = [f"w{index}" for index in range(200)]
     sizes = {1: 100, 2: 75, 3: 57, 4: 42}
