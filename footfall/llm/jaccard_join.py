@@ -193,6 +193,24 @@ def _within_reach() -> Column:
     return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
 
 
+def _crowds(cells: DataFrame) -> DataFrame:
+    """(token, crowd): the class that fills the most groups with the token, if any fills several."""
+    filled = cells.where("class IS NOT NULL").groupBy("token", "class").count().where("count > 1")
+    return filled.groupBy("token").agg(F.max(F.struct("count", "class"))["class"].alias("crowd"))
+
+
+def _meetings(cells: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs of `cells` (token, group, class, size, reach) with the same token, except those within its crowd.
+
+    A crowd is already connected. The join's key keeps its groups apart, so its cost is linear in its size.
+    """
+    cells = cells.join(crowds, "token", "left").withColumn("inside", F.expr("(class = crowd) IS TRUE"))
+    met_from = F.expr("if(inside OR crowd IS NULL, array(false), array(false, true))")
+    others = _as_other(cells.withColumn("inside", F.explode(met_from)), "token", "inside")
+    # The smaller set of a linked pair reaches at least its own size.
+    return cells.where("reach >= size").join(others, ["token", "inside"])
+
+
 class _Join:
     """Finds the links among `sets` (node, copies, size, tokens).
 
@@ -284,10 +302,8 @@ class _Join:
         one_class = F.when(F.min("class") == F.max("class"), F.min("class")).alias("class")
         extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
         cells = self._keep(leading.groupBy("token", "group").agg(one_class, *extremes))
-        # The smaller set of a linked pair reaches at least its own size.
         return (
-            cells.where("reach >= size")
-            .join(_as_other(cells, "token"), "token")
+            _meetings(cells, self._keep(_crowds(cells)))
             .where(F.expr("(class = other_class) IS NOT TRUE") & _within_reach())
             .select(F.least("group", "other_group"), F.greatest("group", "other_group"))
             .toDF("group", "other_group")

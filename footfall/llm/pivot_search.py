@@ -6,11 +6,12 @@ and the query's own distance from that pivot, and a least distance bounds the in
 
 A query first searches the annulus it lies in. Its k-th score there is a floor, and it then opens only the annuli
 whose bound reaches that floor. Tasks expand an annulus ring by ring and raise the floors as they go. Queries
-travel in waves of neighbours, so a task holds one annulus and one wave, and neither table is broadcast.
+travel in waves of neighbours, so a task holds one annulus and one wave, and neither table is broadcast. Bounds are
+tested for a whole wave before any of its queries, and a crowd of equal vectors opens at most three annuli.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,7 +33,11 @@ _INT64 = np.iinfo(np.int64)
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """`rows` has (vec_id, vector, square, pivot, distance, page); `annuli` has the extent of each pivot and page."""
+    """`rows` has (vec_id, vector, square, pivot, distance, page), and `annuli` a row for each pivot and page.
+
+    An annulus holds the distances from `inner` to `outer`, and is home to those in (`after`, `up_to`]. If it and the
+    one before it hold only copies of one vector, `outranked_by` is the number of different ids in the one before.
+    """
 
     pivots: np.ndarray
     rows: DataFrame
@@ -66,8 +71,7 @@ def build_index(
     pivots = _centres(_matrix(sample.toArrow()["vector"], dimension or 1).astype(float), n_pivots)
     with Scratch(vectors.sparkSession) as scratch:
         rows = materialize(_paged(vectors, pivots, page_rows, scratch).drop("serial"))
-    extent = F.min("distance").alias("inner"), F.max("distance").alias("outer"), F.max("square").alias("max_square")
-    return PivotIndex(pivots, rows, materialize(rows.groupBy(*_ANNULUS).agg(*extent)), page_rows)
+        return PivotIndex(pivots, rows, materialize(_annuli(rows, scratch)), page_rows)
 
 
 def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
@@ -80,24 +84,18 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
     with Scratch(queries.sparkSession) as scratch:
         placed = _paged(queries.select("vec_id", "vector").distinct(), index.pivots, index.page_rows, scratch)
         queries = scratch.keep(placed.withColumnsRenamed({"vec_id": "query_id", "serial": "query", "page": "wave"}))
-        gap = F.greatest(F.lit(0.0), F.col("inner") - F.col("distance"), F.col("distance") - F.col("outer"))
 
-        nearest = F.min(F.struct(gap, "page"))["page"].alias("page")
-        homes = scratch.keep(queries.join(index.annuli, "pivot").groupBy("query", "pivot", "distance").agg(nearest))
         no_floor = {"floor": F.lit(_INT64.min), "floor_id": F.lit(_INT64.max)}
+        homes = scratch.keep(_visits(queries.withColumns(no_floor), index.annuli, _is_home, scratch))
         first = scratch.keep(_best(_search(index, homes, queries.withColumns(no_floor), k), k))
 
         floors = first.where(F.col("rank") == k).selectExpr("query", "score AS floor", "vec_id AS floor_id")
         queries = queries.join(floors, "query", "left")
         queries = queries.withColumns({name: F.coalesce(name, default) for name, default in no_floor.items()})
-        promising = (
-            _pivot_distances(queries, index.pivots)
-            .join(index.annuli, "pivot")
-            .where(_score_bound(F.col("square"), F.col("max_square"), gap) >= F.col("floor"))
-            .select(*homes.columns)
-            .join(homes, ["query", *_ANNULUS], "left_anti")
-        )
-        further = _search(index, scratch.keep(promising), queries, k)
+        # One of the ids that outrank an annulus may be the query's own, so it takes k + 1 to rule it out.
+        contenders = index.annuli.where(F.col("outranked_by") <= k)
+        promising = _visits(_pivot_distances(queries, index.pivots), contenders, _may_reach_floor, scratch)
+        further = _search(index, scratch.keep(promising.join(homes, ["query", *_ANNULUS], "left_anti")), queries, k)
         return materialize(_best(first.drop("rank").union(further), k).select("query_id", "rank", "vec_id", "score"))
 
 
@@ -106,6 +104,62 @@ def _score_bound(query_square: Column | np.ndarray, square: Column | float, gap:
     return ((query_square + square) * (1 + 1e-8) - gap * gap) / 2 + 1
 
 
+def _is_home(near: Column, far: Column) -> Column:
+    return (far > F.col("after")) & (near <= F.col("up_to"))
+
+
+def _may_reach_floor(near: Column, far: Column) -> Column:
+    gap = F.greatest(F.lit(0.0), F.col("inner") - far, near - F.col("outer"))
+    return _score_bound(F.col("square"), F.col("max_square"), gap) >= F.col("floor")
+
+
+def _visits(
+    queries: DataFrame, annuli: DataFrame, qualifies: Callable[[Column, Column], Column], scratch: Scratch
+) -> DataFrame:
+    """(query, pivot, distance, page) for each annulus that `qualifies` for a query's distance from its pivot.
+
+    The test takes a range of distances. A query only meets the annuli that pass it for the extremes of its wave.
+    """
+    distance = F.col("distance")
+    waves = queries.groupBy("wave", "pivot").agg(
+        F.min(distance).alias("near"),
+        F.max(distance).alias("far"),
+        F.max("square").alias("square"),
+        F.min("floor").alias("floor"),
+    )
+    tiles = scratch.keep(waves).join(annuli, "pivot").where(qualifies(F.col("near"), F.col("far")))
+    return (
+        queries.join(scratch.keep(tiles.select("wave", *annuli.columns)), ["wave", "pivot"])
+        .where(qualifies(distance, distance))
+        .select("query", "pivot", "distance", "page")
+    )
+
+
+def _annuli(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    extents = scratch.keep(
+        rows.groupBy(*_ANNULUS).agg(
+            F.min("distance").alias("inner"),
+            F.max("distance").alias("outer"),
+            F.max("square").alias("max_square"),
+            F.when(F.min("vector") == F.max("vector"), F.min("vector")).alias("copied"),
+            F.size(F.collect_set("vec_id")).alias("n_ids"),
+        )
+    )
+    before = extents.selectExpr("pivot", "page + 1 AS page", "outer AS after", "copied AS copied_before", "n_ids")
+    beyond = extents.selectExpr("pivot", "page - 1 AS page", "true AS enclosed")
+    return (
+        extents.drop("n_ids")
+        .join(before, _ANNULUS, "left")
+        .join(beyond, _ANNULUS, "left")
+        .select(
+            *(*_ANNULUS, "inner", "outer", "max_square"),
+            F.coalesce("after", F.lit(-math.inf)).alias("after"),
+            F.when(F.col("enclosed"), F.col("outer")).otherwise(math.inf).alias("up_to"),
+            F.when(F.col("copied") == F.col("copied_before"), F.col("n_ids")).otherwise(0).alias("outranked_by"),
+        )
+    )
+
+
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
     lengths = np.asarray(pc.list_value_length(vectors))
     rows = np.zeros((len(lengths), lengths.max(initial=dimension)), np.int64)
@@ -139,14 +193,14 @@ def _paged(vectors: DataFrame, pivots: np.ndarray, page_rows: int, scratch: Scra
             yield pa.record_batch([*batch.columns, *key], ["vec_id", "vector", "square", "pivot", "distance"])
 
     columns = "vec_id long, vector array<long>, square double, pivot long, distance double"
-    order = ["pivot", "distance", "vec_id"]
+    order = ["pivot", "distance", "vector", "vec_id"]
     located = scratch.keep(map_batches(vectors.select("vec_id", "vector"), locate, columns))
     ranged = scratch.keep(in_ranges(located, *order), replacing=located)
     return with_total_before(ranged, "serial", F.lit(1), order).withColumn("page", F.expr(f"serial div {page_rows}"))
 
 
 def _pivot_distances(queries: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """(query, square, floor, pivot, distance) for every query and pivot."""
+    """(query, wave, square, floor, pivot, distance) for every query and pivot."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in pa.table(whole).to_batches(_ROWS_AT_ONCE)):
@@ -155,8 +209,8 @@ def _pivot_distances(queries: DataFrame, pivots: np.ndarray) -> DataFrame:
             lists = lists_of(distances.ravel(), np.arange(len(batch) + 1) * len(pivots))
             yield batch.drop_columns("vector").append_column("distances", lists)
 
-    carried = ["query", "square", "floor"]
-    columns = "query long, square double, floor long, distances array<double>"
+    carried = ["query", "wave", "square", "floor"]
+    columns = "query long, wave long, square double, floor long, distances array<double>"
     measured = map_batches(queries.select(*carried, "vector"), measure, columns)
     spread = measured.select(*carried, F.posexplode("distances").alias("pivot", "distance"))
     return spread.withColumn("pivot", F.col("pivot").cast("long"))

@@ -7,6 +7,7 @@ import string
 
 import pytest
 
+from footfall.llm import jaccard_join
 from footfall.llm.jaccard_join import drop_near_duplicates, similar_documents
 from footfall.llm.line_dedup import remove_repeated_lines
 from footfall.llm.substring_dedup import remove_repeated_passages
@@ -169,6 +170,16 @@ def test_a_crowd_just_below_the_threshold_loses_no_link(spark, monkeypatch, grou
     assert rows_of(similar_documents(documents(spark, rows))) == expected
 
 
+def test_the_groups_of_a_connected_crowd_never_meet(spark, monkeypatch):
+    met, meetings = [], jaccard_join._meetings
+    monkeypatch.setattr(jaccard_join, "_GROUP_SETS", 5)
+    monkeypatch.setattr(jaccard_join, "_meetings", lambda *of: met.append(meetings(*of).count()) or meetings(*of))
+    base = prose(random.Random(9), 100)
+    docs = documents(spark, [(key, f"{base} own{key}") for key in range(400)])
+    assert rows_of(similar_documents(docs), "component_id") == [(0,)] * 400
+    assert met == [0]
+
+
 @pytest.mark.parametrize("group_sets", [512, 25])
 def test_link_counts_equal_brute_force(spark, monkeypatch, group_sets):
     monkeypatch.setattr("footfall.llm.jaccard_join._GROUP_SETS", group_sets)

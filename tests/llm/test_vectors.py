@@ -105,9 +105,43 @@ def test_search_equals_brute_force_with_ties_and_copies(spark, many_partitions,
     assert rows_of(found) == top_by_brute_force(rows, every=7, k=5)
 
 
-def test_search_skips_most_annuli_of_clustered_vectors(spark, monkeypatch):
-    rng, visits, search = np.random.default_rng(3), [], pivot_search._search
-    monkeypatch.setattr(pivot_search, "_search", lambda *given: visits.append(given[1].count()) or search(*given))
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How often a query opens an annulus, in each pass of a search."""
+    counts, search = [], pivot_search._search
+    monkeypatch.setattr(pivot_search, "_search", lambda *given: counts.append(given[1].count()) or search(*given))
+    return counts
+
+
+def test_a_crowd_of_equal_vectors_opens_at_most_three_annuli(spark, visits):
+    rows = as_rows(np.ones((2010, 4)), [0] * 2010)
+    vectors = quantise(embeddings(spark, rows))
+    index = build_index(vectors, page_rows=16)
+    assert rows_of(top_k(index, vectors.where("vec_id % 20 = 0"), k=5)) == top_by_brute_force(rows, every=20, k=5)
+    assert index.rows.count() == 2010 and index.annuli.count() > 100 and sum(visits) <= 3 * 101
+
+
+def test_copies_under_the_querys_own_id_hide_no_other_copy(spark):
+    rows = [(0, [1.0], 0)] * 20 + [(key, [1.0], 0) for key in range(1, 30)]
+    vectors = quantise(embeddings(spark, rows))
+    found = top_k(build_index(vectors, page_rows=4), vectors.where("vec_id = 0"), k=3)
+    assert rows_of(found, "rank", "vec_id") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_queries_from_outside_the_index_each_start_in_one_annulus(spark, visits):
+    rng = np.random.default_rng(4)
+    points, asked = rng.integers(-9, 9, (300, 3)), rng.integers(-40, 40, (50, 3))
+    indexed, queries = (
+        table(spark, list(enumerate(side.tolist(), first_id)), "vec_id long, vector array<long>")
+        for side, first_id in ((points, 0), (asked, 1000))
+    )
+    best = np.argsort(-asked @ points.T, axis=1, kind="stable")[:, :12]
+    found = rows_of(top_k(build_index(indexed, page_rows=8, max_pivots=3), queries, k=12))
+    assert [vec_id for _, _, vec_id, _ in found] == best.ravel().tolist() and visits[0] == 50
+
+
+def test_search_skips_most_annuli_of_clustered_vectors(spark, visits):
+    rng = np.random.default_rng(3)
     rows = as_rows(at_cosine(rng, rng.normal(size=(10, 32)).repeat(200, axis=0), 0.99), [0] * 2000)
     vectors = quantise(embeddings(spark, rows))
     index = build_index(vectors, page_rows=64)
