@@ -3,11 +3,13 @@
 A *token* is the 64-bit hash of a shingle. Copies of a text are handled as one set throughout.
 
 1. Sets with too many tokens that nobody else has cannot link, and are set aside. Most of a corpus ends here.
-2. Each of the rest is compared with the most typical holders of its rarest tokens, which finds most links. Sets
-   that chose the same holders are similar, and are partitioned into groups of bounded size.
+2. Each of the rest chooses the most typical holders of its rarest tokens. Sets that choose the same one are
+   similar, and are partitioned into groups of bounded size.
 3. The matrix holds each group's union of tokens (Li, Yu and Koudas, 2021). A set overlaps no member of a group
-   by more than it overlaps the union, and only groups for which that bound reaches the threshold are opened.
-   A task opens one group for the sets of another and returns one link and a count per set, never all pairs.
+   by more than it overlaps the union, and a group is opened only for the sets whose bound reaches the threshold.
+   All links are found that way. A task returns one link and a count per set, never all pairs.
+4. Each group is first searched by its own sets and those that they chose, which connects most of every class.
+   The sets are then regrouped by class, and groups search each other wherever a link could still join two classes.
 
 Every step either proves that a pair cannot link or verifies it, so the classes equal those of comparing all pairs.
 """
@@ -41,7 +43,7 @@ from footfall.session import Scratch, materialize
 _SHARD_TEXT_BYTES = 16 << 20
 # Shingling takes about thirty times the memory of the text.
 _BATCH_BYTES = 2 << 20
-# Partners that a set tries when groups are formed. Links that they miss are found through the matrix.
+# Partners that a set chooses for the first search. The second search finds every link that this misses.
 _TYPICAL_PARTNERS = 2
 _GROUP_SETS, _GROUP_TOKENS = 512, 1 << 17
 _COLUMNS_AT_ONCE = 4096
@@ -233,7 +235,7 @@ class _Join:
     def _grouped(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         leading = self._keep(self._leading_tokens())
         partners = self._keep(self._typical_partners(leading))
-        components = connected_components(self._keep(self._verified(partners)))
+        components = connected_components(self._first_links(partners))
         return leading, components, self._keep(self._partition(partners, components))
 
     def _searched(self, leading: DataFrame, placement: DataFrame) -> DataFrame:
@@ -264,27 +266,35 @@ class _Join:
         votes = (
             leading.join(_as_other(self._keep(typical), "token"), "token")
             .where((F.col("node") != F.col("other_node")) & _within_reach())
-            .groupBy("node", "other_node")
+            .groupBy("node", "size", "other_node")
             .count()
         )
         preference = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "other_node"))
         return votes.withColumn("preference", preference).where(F.col("preference") <= _TYPICAL_PARTNERS)
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        ends, overlap = ("node", "other_node"), F.size(F.array_intersect("tokens", "other_tokens")).cast("long")
-        return (
-            pairs.select(F.least(*ends), F.greatest(*ends))
-            .toDF(*ends)
-            .distinct()
-            .join(self._sets, "node")
-            .join(_as_other(self._sets), "other_node")
-            .where(_suffices(overlap, F.col("size") + F.col("other_size"), self._percent))
-            .select(*ends)
-            .toDF("source", "target")
+    def _first_links(self, partners: DataFrame) -> DataFrame:
+        """Group the sets by their favourite partner, and search each group with its members and their partners."""
+        placement = self._in_groups(partners.where("preference = 1"), ["other_node"]).select("node", "group")
+        roles = (
+            partners.join(placement, "node")
+            .selectExpr("group", "stack(2, node, true, other_node, false) AS (node, is_member)")
+            .groupBy("group", "node")
+            .agg(F.bool_or("is_member").alias("is_member"))
         )
+        members, visitors = (F.collect_list(F.when(F.col("is_member") == role, _entry())) for role in (True, False))
+        groups = self._sets.join(self._keep(roles), "node").groupBy("group")
+        groups = groups.agg(members.alias("members"), visitors.alias("visitors"))
+        return _links_of(groups.select(F.concat("visitors", "members"), "members", _union()), self._percent)
+
+    def _in_groups(self, nodes: DataFrame, family: list[str]) -> DataFrame:
+        """Add `group`, which cuts each `family` of sets into parts of bounded size. Groups sort by their size."""
+        parts = F.ceil(F.greatest(F.count("*") / _GROUP_SETS, F.sum("size") / _GROUP_TOKENS))
+        families = nodes.groupBy(family).agg(parts.alias("parts"), F.ceil(F.sum("size") / parts).alias("bulk"))
+        group = F.struct("bulk", F.xxhash64(*family, F.pmod(F.hash("node"), "parts")).alias("name"))
+        return nodes.join(self._keep(families), family).withColumn("group", group)
 
     def _partition(self, partners: DataFrame, components: DataFrame) -> DataFrame:
-        """(node, class, group). `class` is what is known to be connected so far, and groups sort by their size.
+        """(node, class, group). `class` is what is known to be connected so far.
 
         Sets whose favourite partners are of one class go together, apart by whether they are of that class too.
         """
@@ -292,10 +302,7 @@ class _Join:
         chosen = with_component(favourites, components, "chosen").selectExpr("chooser AS node", "chosen")
         nodes = with_component(self._sets.drop("tokens"), components, "class").join(chosen, "node", "left")
         nodes = nodes.withColumn("chosen", F.coalesce("chosen", "class")).withColumn("own", F.expr("chosen = class"))
-        parts = F.ceil(F.greatest(F.count("*") / _GROUP_SETS, F.sum("size") / _GROUP_TOKENS))
-        families = nodes.groupBy("chosen", "own").agg(parts.alias("parts"), F.ceil(F.sum("size") / parts).alias("bulk"))
-        group = F.struct("bulk", F.xxhash64("chosen", "own", F.pmod(F.hash("node"), "parts")).alias("name"))
-        return nodes.join(self._keep(families), ["chosen", "own"]).select("node", "class", group.alias("group"))
+        return self._in_groups(nodes, ["chosen", "own"]).select("node", "class", "group")
 
     def _contacts(self, leading: DataFrame) -> DataFrame:
         """(group, other_group), the smaller first, if a leading token could link sets of different classes in them."""
@@ -316,8 +323,8 @@ class _Join:
         return self._keep(
             self._sets.join(placement.join(wanted, "group"), "node")
             .groupBy("group")
-            .agg(F.collect_list(F.struct("node", "copies", "tokens")).alias("members"), F.min("size").alias("smallest"))
-            .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
+            .agg(F.collect_list(_entry()).alias("members"), F.min("size").alias("smallest"))
+            .withColumn("union", _union())
         )
 
     def _opened(self, contacts: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -329,18 +336,38 @@ class _Join:
             .where(_suffices(overlap, F.col("smallest") + F.col("other_smallest"), percent))
             .select("members", "other_members", "other_union")
         )
+        return _links_of(tiles, percent)
+
+
+def _entry() -> Column:
+    return F.struct("node", "copies", "tokens")
 
-        def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for queries, members, union in (tile for batch in batches for tile in zip(*batch.columns)):
-                yield _open_group(queries.values, members.values, union.values, percent)
 
-        return map_batches(tiles, open_groups, "source long, target long, n_links long")
+def _union() -> Column:
+    return F.sort_array(F.array_distinct(F.flatten("members.tokens")))
+
+
+def _links_of(tiles: DataFrame, percent: int) -> DataFrame:
+    """(source, target, n_links) from rows of some queries, a group's members and its union."""
+
+    def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            found = [_open_group(*(cell.values for cell in tile), percent) for tile in zip(*batch.columns)]
+            yield pa.concat_batches(found)
+
+    return map_batches(tiles.toDF("queries", "members", "union"), open_groups, "source long, target long, n_links long")
 
 
 def _open_group(queries: pa.StructArray, members: pa.StructArray, union: pa.Array, percent: int) -> pa.RecordBatch:
     """Bound each query by the group's union, and count the overlaps of those that qualify with every member."""
     query_sizes, query, query_column = _in_union(queries, union)
     sizes, member, member_column = _in_union(members, union)
+    nodes, copies = (np.concatenate([queries.field(name), members.field(name)]) for name in ("node", "copies"))
+    # A query may be a member too. The tokens that only it brought to the union do not count for it.
+    holder = np.zeros(len(union), np.int64)
+    holder[member_column] = nodes[len(queries) + member]
+    is_shared = (np.bincount(member_column)[query_column] > 1) | (holder[query_column] != nodes[query])
+    query, query_column = query[is_shared], query_column[is_shared]
     bounds = np.bincount(query, minlength=len(queries))
     qualifies = _suffices(bounds, query_sizes + np.maximum(bounds, sizes.min()), percent)[query]
     query, query_column = query[qualifies], query_column[qualifies]
@@ -356,11 +383,10 @@ def _open_group(queries: pa.StructArray, members: pa.StructArray, union: pa.Arra
         overlaps += (left[:, :-1] @ right[:, :-1].T).astype(np.int64)
 
     a, b = np.nonzero(_suffices(overlaps, query_sizes[:, None] + sizes, percent))
-    # A group that is opened for its own sets meets every pair twice, and every set with itself.
-    if queries.field("node").equals(members.field("node")):
-        a, b = a[a < b], b[a < b]
-    nodes, copies = (np.concatenate([queries.field(name), members.field(name)]) for name in ("node", "copies"))
     n_links, b = np.zeros_like(copies), len(queries) + b
+    # A group that is opened for all its own sets meets every pair of them twice, and each with itself.
+    once = (nodes[a] < nodes[b]) | ~np.isin(nodes, nodes[len(queries) :])[a]
+    a, b = a[once], b[once]
     np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
     return pa.record_batch({"source": nodes, "target": anchors(nodes, a, b), "n_links": n_links}).filter(n_links > 0)
 
