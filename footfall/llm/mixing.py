@@ -3,22 +3,26 @@
 Each source's words are packed into blocks of a fixed length. The output is a row of slots, grouped into shards.
 Every shard draws how many slots each source gets, a source's slots are mapped through a pseudorandom permutation
 of its blocks, one permutation per epoch, and the blocks are joined by index. Only sizes are shuffled, not texts.
+No task holds all documents of a source, nor all sources, so a source can be as fine as a web site.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.ordering import fingerprint, hash_bucket, sum_before, with_total_before
+from footfall.llm.ordering import fingerprint, hash_bucket, in_ranges, with_total_before, with_totals_before
 from footfall.llm.words import SPACE, WORD
 from footfall.session import Scratch, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 _SHUFFLE_STEPS = 48
+_WEIGHT_BITS = 32
+# The order in which sources run out as the words per unit of weight rise.
+_RUNNING_OUT = ["full_level", "source_no"]
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,8 @@ def mix_sources(
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.keep(docs.select("doc_id", "source", _key(seed).alias("key"), size.alias("size")))
-        sources = scratch.keep(_quotas(_targets(_weighted_sources(sizes, weights), share, max_epochs), block_words))
+        targets = _targets(_weighted_sources(sizes, weights, scratch), share, max_epochs, scratch)
+        sources = scratch.keep(_quotas(targets, block_words))
         packed = materialize(_pack(sizes, sources))
         counts = scratch.keep(_draw_counts(sources, shard_blocks, seed))
         slots = _choose_blocks(counts, sources, block_words, seed)
@@ -128,48 +133,52 @@ def _key(seed: int) -> Column:
     return fingerprint(F.lit(seed), "doc_id", F.isnull("source"), "source", "text")
 
 
-def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
+def _weight(weights: Weights) -> Column:
+    """A source's weight, scaled to a whole number so that sums of weights do not depend on their order."""
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or not any(values):
         raise ValueError("weights must not be negative, and one must be positive")
+    shift = _WEIGHT_BITS - math.frexp(max(values))[1]
+    scaled = [F.lit(math.ceil(math.ldexp(value, shift))).cast("long") for value in values]
     if isinstance(weights, Mapping):
-        named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        weight = F.coalesce(*named, F.lit(0.0))
-    else:
-        weight = F.lit(list(map(float, values)))[F.col("source_no") % len(values)]
-    return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
-        .withColumn("weight", weight)
-    )
+        named = (F.when(F.col("source").eqNullSafe(name), weight) for name, weight in zip(weights, scaled))
+        return F.coalesce(*named, F.lit(0))
+    return F.array(*scaled)[(F.col("source_no") % len(values)).cast("int")]
+
 
+def _weighted_sources(sizes: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    order = ["unnamed", "source"]
+    ranged = scratch.keep(in_ranges(sources.withColumn("unnamed", F.isnull("source")), *order))
+    return with_total_before(ranged, "source_no", F.lit(1), order).withColumn("weight", _weight(weights))
 
-def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
+
+def _targets(sources: DataFrame, share: float, max_epochs: int, scratch: Scratch) -> DataFrame:
     """Share the words by weight in one pass over the sources, in the order in which they would run out.
 
     If all sources before one are exhausted, the rest get `level` words per unit of weight. That level rises
     for as long as the assumption holds and falls afterwards, so its maximum is the true one.
     """
-    everything, limit = Window.partitionBy(), max_epochs * F.col("source_size")
-    order = [F.try_divide(limit, "weight").asc_nulls_last(), "source_no"]
-    words_left = share * F.sum("source_size").over(everything) - sum_before(limit, [], order)
-    weight_left = F.sum("weight").over(everything) - sum_before("weight", [], order)
-    levelled = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
-    target = F.least(limit.cast("double"), F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight"))
-    return levelled.withColumn("target", target).drop("level")
+    limit = max_epochs * F.col("source_size")
+    full_level = F.coalesce(F.try_divide(limit, "weight"), F.lit(math.inf))
+    sources = scratch.keep(in_ranges(sources.withColumn("full_level", full_level), *_RUNNING_OUT))
+    all_words, all_weight = (total or 0 for total in sources.agg(F.sum("source_size"), F.sum("weight")).first())
+    spent = with_totals_before(sources, {"words_spent": limit, "weight_spent": "weight"}, _RUNNING_OUT)
+    levels = F.try_divide(share * all_words - F.col("words_spent"), all_weight - F.col("weight_spent"))
+    level = spent.agg(F.max(levels)).first()[0] or 0.0
+    return sources.withColumn("target", F.least(limit.cast("double"), level * F.col("weight")))
 
 
 def _quotas(sources: DataFrame, block_words: int) -> DataFrame:
     """Add each source's `n_blocks`, the `words` and `n_slots` that it fills, and its first ticket in the draw."""
     whole_epochs = "words div source_size * n_blocks"
     last_epoch = f"(words % source_size + {block_words - 1}) div {block_words}"
-    return (
+    quotas = (
         sources.withColumn("words", F.round("target").cast("long"))
         .withColumn("n_blocks", F.expr(f"(source_size + {block_words - 1}) div {block_words}"))
         .withColumn("n_slots", F.expr(f"if(words > 0, {whole_epochs} + {last_epoch}, 0)"))
-        .withColumn("first_ticket", sum_before("n_slots", [], ["source_no"]))
     )
+    return with_total_before(quotas, "first_ticket", "n_slots", _RUNNING_OUT)
 
 
 def _pack(sizes: DataFrame, sources: DataFrame) -> DataFrame:

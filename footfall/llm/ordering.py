@@ -1,6 +1,6 @@
 """Identity and order of rows, and running totals that need no window over a whole key. DataFrame functions only."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,8 +46,19 @@ def with_total_before(
     the rows of a bucket and another over the bucket totals of a key, so neither sees a whole key.
     Keys must not be null.
     """
+    return with_totals_before(rows, {name: amount}, order, keys)
+
+
+def with_totals_before(
+    rows: DataFrame, amounts: Mapping[str, Column | str], order: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Like `with_total_before`, for several amounts by the names of their totals."""
     cell = [*keys, "bucket"]
-    totals = rows.groupBy(*cell).agg(F.sum(amount).alias("bucket_total"))
-    bases = totals.select(*cell, sum_before("bucket_total", keys, ["bucket"]).alias("bucket_base"))
-    within = rows.withColumn(name, sum_before(amount, cell, order))
-    return within.join(bases, cell).withColumn(name, F.col(name) + F.col("bucket_base")).drop("bucket", "bucket_base")
+    totals = rows.groupBy(*cell).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    base = F.struct(*(sum_before(name, keys, ["bucket"]).alias(name) for name in amounts))
+    return (
+        rows.withColumns({name: sum_before(amount, cell, order) for name, amount in amounts.items()})
+        .join(totals.select(*cell, base.alias("bucket_base")), cell)
+        .withColumns({name: F.col(name) + F.col("bucket_base")[name] for name in amounts})
+        .drop("bucket", "bucket_base")
+    )

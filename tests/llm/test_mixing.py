@@ -1,3 +1,4 @@
+import itertools
 import random
 import statistics
 from collections import Counter
@@ -67,6 +68,18 @@ def test_sources_give_exactly_their_targets(spark, rows, many_partitions):
     assert delivered == sum((Counter({row.doc_id: row.taken}) for row in usage), Counter())
 
 
+def test_targets_of_more_sources_than_one_task_sees(spark, many_partitions):
+    rng = random.Random(7)
+    sizes = {f"site{number:04}": int(rng.paretovariate(0.9)) % 500 for number in range(1500)}
+    docs = table(spark, [(key, "w " * size, name) for key, (name, size) in enumerate(sizes.items())], COLUMNS)
+    weights = [0.7, 0.2, 0.1, 0]
+    targets = targets_by_resharing(sizes, dict(zip(sizes, itertools.cycle(weights))), sum(sizes.values()))
+    assert 100 < sum(targets[name] == 3 * size for name, size in sizes.items()) < 1125
+    usage = mix_sources(docs, weights, block_words=16).usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert all(abs(row.taken - row.target) <= 0.5 for row in usage)
+
+
 def test_slots_are_full_and_shards_vary_like_multinomial_draws(spark):
     texts = (" ".join(f"{key}.{word}" for word in range(100)) for key in range(400))
     docs = table(spark, [(key, text, "ab"[key % 2]) for key, text in enumerate(texts)], COLUMNS)
