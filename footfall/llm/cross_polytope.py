@@ -10,14 +10,14 @@ import numpy as np
 
 # Only so many rotated axes are looked at, which makes the collision rates the same for every dimension.
 AXES = 64
+_VECTORS_PER_BUCKET = 4
 
 
 @dataclass(frozen=True)
 class CrossPolytope:
     """`tables` independent tables, whose buckets join `hashes` axes and of which a vector visits `probes` each.
 
-    A table has 128 ** hashes buckets. The defaults suit up to some ten million vectors that may link with each
-    other; for every hundred times as many, add one hash and half as many tables again.
+    A table has 128 ** hashes buckets. The defaults suit some eight million vectors; see `for_size` for more.
     """
 
     tables: int = 8
@@ -29,6 +29,14 @@ class CrossPolytope:
         if not (1 <= self.hashes <= 7 and 1 <= self.tables <= 1024 and 1 <= self.probes <= AXES):
             raise ValueError("use 1 to 7 hashes, 1 to 1024 tables and 1 to 64 probes")
 
+    @classmethod
+    def for_size(cls, n_vectors: int) -> "CrossPolytope":
+        """Enough hashes that unrelated vectors seldom meet, and enough tables that close ones still do."""
+        hashing = cls()
+        while _VECTORS_PER_BUCKET * (2 * AXES) ** hashing.hashes < n_vectors:
+            hashing = cls(hashing.tables * 3 // 2, hashing.hashes + 1, hashing.probes + 1)
+        return hashing
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket numbers by vector, table and probe. Probe 0 is the vector's home; no two tables share a number.
 

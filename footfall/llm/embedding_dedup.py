@@ -30,15 +30,16 @@ def duplicate_vectors(
     """(vec_id, n_links, component_id, kept) for every row of `vectors` (vec_id, embedding, label).
 
     Vectors of equal label and length link if their cosine is at least `min_cosine`; none below it do. The default
-    hashing finds over 99.9 % of the pairs at 0.98, and more of closer ones. `n_links` counts the other rows linked
-    directly, `component_id` is the smallest id that links lead to, and `kept` says whether that is the row's own.
+    hashing grows with the table. At any size it finds over 99.9 % of the pairs at 0.98, and more of closer ones.
+    `n_links` counts the other rows linked directly, `component_id` is the smallest id that links lead to, and `kept`
+    says whether that is the row's own.
     A bucket is cut into parts of about `part_rows` vectors, and a tile compares two parts.
 
     A vector that is null, empty or zero, has a null or non-finite component, or has a null label, links with
     nothing. Every row counts as a vector, even if it repeats an id, and a null id names a class only if all its
     ids are null. Other columns are ignored.
     """
-    hashing = hashing or CrossPolytope()
+    hashing = hashing or CrossPolytope.for_size(vectors.count())
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     key = F.when(usable, fingerprint("label", "embedding")).alias("key")

@@ -64,6 +64,14 @@ def test_hashing_finds_pairs_at_the_threshold_and_few_others(dimension):
     assert (first_meeting(buckets, hashing.buckets(at_cosine(rng, vectors, 0.3))) >= 0).mean() < 0.01
 
 
+@pytest.mark.parametrize(("n_vectors", "hashes"), [(0, 3), (10**9, 4), (10**11, 5)])
+def test_hashing_for_more_vectors_has_more_buckets_and_the_same_recall(n_vectors, hashes):
+    rng, hashing = np.random.default_rng(hashes), CrossPolytope.for_size(n_vectors)
+    vectors = rng.normal(size=(4000, 64))
+    met = first_meeting(hashing.buckets(vectors), hashing.buckets(at_cosine(rng, vectors, 0.98))) >= 0
+    assert hashing.hashes == hashes and met.mean() > 0.999
+
+
 @pytest.mark.parametrize("part_rows", [128, 16])
 def test_duplicates_equal_brute_force_with_crowds(spark, many_partitions, part_rows):
     rng = np.random.default_rng(1)
