@@ -27,7 +27,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
     """`docs` with later copies cut from `text`, and with `n_lines`, `n_removed_lines` and `removed_runs`.
 
     A line goes if it lies in a run of `min_lines` lines that also starts earlier: in a document with a smaller
-    id, or further up in the same one. A line of `long_line` characters or more counts as a run by itself.
+    id, or further up in the same one. A shorter run, down to a single line, counts too and goes whole if it holds a
+    line of `long_line` characters or more.
     Lines end at a line feed and are compared by a 128-bit hash. Blank lines are passed over, and go only from
     the inside of a run. `removed_runs` lists the maximal runs that went, by their line numbers from 0.
 
@@ -40,22 +41,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
         raise ValueError("min_lines must be at least 1")
     keys = [column.alias(name) for name, column in document_order().items()]
     with Scratch(docs.sparkSession) as scratch:
-        lines = scratch.keep(_lines(docs.select(*keys, "text"), min_lines, long_line))
+        lines = scratch.keep(_lines(docs.select(*keys, "text"), long_line))
         suffixes = scratch.keep(_repeatable_suffixes(lines, min_lines, scratch))
         ranked = suffixes.drop("rank").join(suffix_array(suffixes, scratch), ["sequence", "remaining"])
-        runs = scratch.keep(ranked.where(F.col("remaining") >= F.col("needed")))
+        runs = scratch.keep(_runs(ranked))
         removals = materialize(_maximal_runs(_later_copies(runs, math.isqrt(suffixes.count()) + 1, scratch)))
     rows = docs.drop(*_ADDED).select(*keys, F.struct("*").alias("row"))
     # The removals grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
     return _without_runs(rows.join(removals.hint("shuffle_hash"), _DOCUMENT, "left"))
 
 
-def _lines(docs: DataFrame, min_lines: int, long_line: int) -> DataFrame:
-    """The lines that are not blank: `position` among those, `number` among all, and the lines `needed` for a run."""
+def _lines(docs: DataFrame, long_line: int) -> DataFrame:
+    """The lines that are not blank: `position` among those, `number` among all, and whether one is a run `alone`."""
 
     def describe(line: Column, number: Column) -> Column:
-        needed = F.when(F.length(line) >= long_line, 1).otherwise(min_lines)
-        fields = number.alias("number"), fingerprint(line).alias("line"), needed.alias("needed")
+        alone = F.length(line) >= long_line
+        fields = number.alias("number"), fingerprint(line).alias("line"), alone.alias("alone")
         return F.when(has_content(line), F.struct(*fields))
 
     return (
@@ -70,33 +71,51 @@ def _repeatable_suffixes(lines: DataFrame, min_lines: int, scratch: Scratch) ->
     """The lines that occur more than once, as suffixes ranked by their first line.
 
     No repeat reaches across a line that occurs once, so such lines end a sequence just as a document's end does.
+    `ahead` has the numbers of a suffix's first `min_lines` lines, and `needed` is how many of them make a run.
+    It has two at least, so that the blank lines inside a run are covered.
     """
     counts = lines.groupBy("line").count().where("count > 1")
     counts = counts.withColumn("bucket", hash_bucket(F.col("line.high"), lines.count()))
     line_ids = scratch.keep(with_total_before(counts, "rank", "count", order=["line"]).drop("count"))
     document = Window.partitionBy(*_DOCUMENT).orderBy("position")
     stretch = Window.partitionBy(*_DOCUMENT, "skipped")
-    last = F.when(F.col("needed") == 1, F.col("number")).otherwise(F.lead("number", min_lines - 1).over(document))
+    skipped = F.col("position") - F.row_number().over(document)
+
+    def upcoming(name: str) -> Column:
+        return F.array(name, *(F.lead(name, offset).over(document) for offset in range(1, max(min_lines, 2))))
+
+    needed = F.least(F.nullifzero(F.array_position("alone", True)), F.lit(min_lines))
     return (
         lines.join(line_ids, "line")
-        .withColumns({"skipped": F.col("position") - F.row_number().over(document), "last": last})
+        .withColumns({"skipped": skipped, "ahead": upcoming("number"), "alone": upcoming("alone")})
         .select(
             *_DOCUMENT,
-            *("number", "last", "needed", "rank"),
+            *("number", "ahead", needed.alias("needed"), "rank"),
             F.min("serial").over(stretch).alias("sequence"),
             (F.max("position").over(stretch) - F.col("position") + 1).alias("remaining"),
         )
     )
 
 
+def _runs(ranked: DataFrame) -> DataFrame:
+    """The runs that start each suffix, by `length` and `last` line. Longer runs are covered by overlapping ones."""
+    return (
+        ranked.select("*", F.posexplode("ahead").alias("offset", "last"))
+        .withColumn("length", F.col("offset") + 1)
+        .where(F.col("length").between(F.col("needed"), F.col("remaining")))
+        .select(*_DOCUMENT, "number", "last", "length", "rank", "lcp")
+    )
+
+
 def _later_copies(runs: DataFrame, bucket_ranks: int, scratch: Scratch) -> DataFrame:
     """The runs that are not the first of their interval. An interval ends where the common prefix is too short."""
-    ranks = runs.selectExpr("rank", "int(lcp < needed) AS opens", f"rank div {bucket_ranks} AS bucket").distinct()
-    numbered = with_total_before(ranks, "opened", "opens", order=["rank"])
-    runs = runs.join(scratch.keep(numbered.selectExpr("rank", "opened + opens AS run_id")), "rank")
+    ranks = runs.selectExpr("length", "rank", "int(lcp < length) AS opens", f"rank div {bucket_ranks} AS bucket")
+    numbered = with_total_before(ranks.distinct(), "opened", "opens", order=["rank"], keys=["length"])
+    intervals = scratch.keep(numbered.selectExpr("length", "rank", "opened + opens AS run_id"))
+    runs = runs.join(intervals, ["length", "rank"])
     start = F.struct(*_DOCUMENT, "number")
-    firsts = scratch.keep(runs.groupBy("run_id").agg(F.min(start).alias("first")))
-    return runs.join(firsts, "run_id").where(start > F.col("first"))
+    firsts = scratch.keep(runs.groupBy("length", "run_id").agg(F.min(start).alias("first")))
+    return runs.join(firsts, ["length", "run_id"]).where(start > F.col("first"))
 
 
 def _maximal_runs(copies: DataFrame) -> DataFrame:

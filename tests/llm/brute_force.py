@@ -1,8 +1,10 @@
 """The text deduplications by their definitions, on lists of (doc_id, text)."""
 
 import itertools
+import os
 import re
 import string
+from collections import defaultdict
 
 from tests.llm.support import in_order, words_of
 
@@ -10,17 +12,16 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def lines_by_brute_force(rows, min_lines, long_line):
-    seen, results = set(), {}
+    seen, results = defaultdict(list), {}
     for key, text in in_order(set(rows)):
         lines = [] if text is None else text.split("\n")
         filled, gone = [number for number, line in enumerate(lines) if words_of(line)], set()
         for index, number in enumerate(filled):
-            needed = 1 if len(lines[number]) >= long_line else min_lines
-            numbers = filled[index : index + needed]
-            run = tuple(lines[each] for each in numbers)
-            if len(run) == needed and run in seen:
-                gone.update(range(number, numbers[-1] + 1))
-            seen.add(run)
+            suffix = [lines[each] for each in filled[index:]]
+            run = max((os.path.commonprefix([suffix, earlier]) for earlier in seen[suffix[0]]), key=len, default=[])
+            if len(run) >= min_lines or any(len(line) >= long_line for line in run):
+                gone.update(range(number, filled[index + len(run) - 1] + 1))
+            seen[suffix[0]].append(suffix)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
         results[key, text] = (key, None if text is None else kept, len(lines), len(gone))
     return in_order(results[row] for row in rows)

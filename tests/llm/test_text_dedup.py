@@ -7,6 +7,7 @@ import string
 
 import pytest
 
+from corpus_pipeline import cut_repeated_lines
 from footfall.llm import jaccard_join
 from footfall.llm.jaccard_join import drop_near_duplicates, similar_documents
 from footfall.llm.line_dedup import remove_repeated_lines
@@ -60,6 +61,24 @@ def test_later_runs_of_lines_go(spark):
     ]
 
 
+@pytest.mark.parametrize("min_lines", [2, 5])
+def test_a_run_with_a_long_line_goes_whole(spark, min_lines):
+    long_line = "x" * 200
+    rows = [(1, f"top\n{long_line}\nend"), (2, f"top\n{long_line}\nend"), (3, f"end\n{long_line}\ntop")]
+    cut = remove_repeated_lines(documents(spark, rows), min_lines)
+    assert rows_of(cut, "doc_id", "text", "removed_runs") == [
+        (*rows[0], []),
+        (2, "", [(0, 2)]),
+        (3, "end\ntop", [(1, 1)]),
+    ]
+
+
+def test_a_copy_ending_in_a_long_and_a_short_line_leaves_the_pipeline(spark):
+    text = f"top\n{'x' * 200}\nend"
+    docs = documents(spark, [(1, text), (2, text)]).selectExpr("*", "'en' AS lang", "'web' AS source", "0L AS n_chars")
+    assert rows_of(cut_repeated_lines(spark, docs, ""), "doc_id", "text") == [(1, text)]
+
+
 @pytest.mark.parametrize("min_lines", [1, 2, 5])
 def test_line_dedup_equals_brute_force(spark, min_lines):
     rng = random.Random(min_lines)
