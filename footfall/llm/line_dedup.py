@@ -23,12 +23,15 @@ def has_content(text: Column) -> Column:
     return text.rlike(r"[^\x20\x09-\x0D]")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int = 200) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 2, long_line: int = 200, frequent_line: int = 10
+) -> DataFrame:
     """`docs` with later copies cut from `text`, and with `n_lines`, `n_removed_lines` and `removed_runs`.
 
     A line goes if it lies in a run of `min_lines` lines that also starts earlier: in a document with a smaller
     id, or further up in the same one. A shorter run, down to a single line, counts too and goes whole if it holds a
-    line of `long_line` characters or more.
+    line of `long_line` characters or more, or one that occurs at least `frequent_line` times in the corpus. So
+    headers and footers of any length go, while rare repeats of a short line are taken for chance and stay.
     Lines end at a line feed and are compared by a 128-bit hash. Blank lines are passed over, and go only from
     the inside of a run. `removed_runs` lists the maximal runs that went, by their line numbers from 0.
 
@@ -42,7 +45,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
     keys = [column.alias(name) for name, column in document_order().items()]
     with Scratch(docs.sparkSession) as scratch:
         lines = scratch.keep(_lines(docs.select(*keys, "text"), long_line))
-        suffixes = scratch.keep(_repeatable_suffixes(lines, min_lines, scratch))
+        suffixes = scratch.keep(_repeatable_suffixes(lines, min_lines, frequent_line, scratch))
         ranked = suffixes.drop("rank").join(suffix_array(suffixes, scratch), ["sequence", "remaining"])
         runs = scratch.keep(_runs(ranked))
         removals = materialize(_maximal_runs(_later_copies(runs, math.isqrt(suffixes.count()) + 1, scratch)))
@@ -52,11 +55,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, long_line: int =
 
 
 def _lines(docs: DataFrame, long_line: int) -> DataFrame:
-    """The lines that are not blank: `position` among those, `number` among all, and whether one is a run `alone`."""
+    """The lines that are not blank: `position` among those, `number` among all, and whether one is `long`."""
 
     def describe(line: Column, number: Column) -> Column:
-        alone = F.length(line) >= long_line
-        fields = number.alias("number"), fingerprint(line).alias("line"), alone.alias("alone")
+        long = F.length(line) >= long_line
+        fields = number.alias("number"), fingerprint(line).alias("line"), long.alias("long")
         return F.when(has_content(line), F.struct(*fields))
 
     return (
@@ -67,7 +70,7 @@ def _lines(docs: DataFrame, long_line: int) -> DataFrame:
     )
 
 
-def _repeatable_suffixes(lines: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
+def _repeatable_suffixes(lines: DataFrame, min_lines: int, frequent_line: int, scratch: Scratch) -> DataFrame:
     """The lines that occur more than once, as suffixes ranked by their first line.
 
     No repeat reaches across a line that occurs once, so such lines end a sequence just as a document's end does.
@@ -76,7 +79,7 @@ def _repeatable_suffixes(lines: DataFrame, min_lines: int, scratch: Scratch) ->
     """
     counts = lines.groupBy("line").count().where("count > 1")
     counts = counts.withColumn("bucket", hash_bucket(F.col("line.high"), lines.count()))
-    line_ids = scratch.keep(with_total_before(counts, "rank", "count", order=["line"]).drop("count"))
+    line_ids = scratch.keep(with_total_before(counts, "rank", "count", order=["line"]))
     document = Window.partitionBy(*_DOCUMENT).orderBy("position")
     stretch = Window.partitionBy(*_DOCUMENT, "skipped")
     skipped = F.col("position") - F.row_number().over(document)
@@ -87,6 +90,7 @@ def _repeatable_suffixes(lines: DataFrame, min_lines: int, scratch: Scratch) ->
     needed = F.least(F.nullifzero(F.array_position("alone", True)), F.lit(min_lines))
     return (
         lines.join(line_ids, "line")
+        .withColumn("alone", F.col("long") | (F.col("count") >= frequent_line))
         .withColumns({"skipped": skipped, "ahead": upcoming("number"), "alone": upcoming("alone")})
         .select(
             *_DOCUMENT,

@@ -59,7 +59,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines and long lines that have occurred before, and which ones went."""
+    """Each document without later copies of runs of lines and of long or frequent lines, and which ones went."""
     return remove_repeated_lines(read_documents(spark, data_dir).select("doc_id", "text"))
 
 

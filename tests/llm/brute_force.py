@@ -4,14 +4,15 @@ import itertools
 import os
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.llm.support import in_order, words_of
 
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
-def lines_by_brute_force(rows, min_lines, long_line):
+def lines_by_brute_force(rows, min_lines, long_line, frequent_line=10):
+    counts = Counter(line for _, text in set(rows) for line in (text or "").split("\n"))
     seen, results = defaultdict(list), {}
     for key, text in in_order(set(rows)):
         lines = [] if text is None else text.split("\n")
@@ -19,7 +20,7 @@ def lines_by_brute_force(rows, min_lines, long_line):
         for index, number in enumerate(filled):
             suffix = [lines[each] for each in filled[index:]]
             run = max((os.path.commonprefix([suffix, earlier]) for earlier in seen[suffix[0]]), key=len, default=[])
-            if len(run) >= min_lines or any(len(line) >= long_line for line in run):
+            if len(run) >= min_lines or any(len(line) >= long_line or counts[line] >= frequent_line for line in run):
                 gone.update(range(number, filled[index + len(run) - 1] + 1))
             seen[suffix[0]].append(suffix)
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)

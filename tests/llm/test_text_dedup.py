@@ -79,14 +79,23 @@ def test_a_copy_ending_in_a_long_and_a_short_line_leaves_the_pipeline(spark):
     assert rows_of(cut_repeated_lines(spark, docs, ""), "doc_id", "text") == [(1, text)]
 
 
-@pytest.mark.parametrize("min_lines", [1, 2, 5])
-def test_line_dedup_equals_brute_force(spark, min_lines):
+def test_later_copies_of_a_frequent_line_go_and_chance_repeats_stay(spark):
+    bodies = [f"first {key}\nYes.\nlast {key}" for key in range(9)] + ["own"]
+    rows = [(key, f"Home\n{body}") for key, body in enumerate(bodies)]
+    cut = remove_repeated_lines(documents(spark, [rows[0], *rows]))
+    assert rows_of(cut, "doc_id", "text") == [rows[0], rows[0], *enumerate(bodies[1:], 1)]
+
+
+# Of the stock lines, none occurs 10,000 times, only "a" 200 times, and all 10 times.
+@pytest.mark.parametrize(("min_lines", "frequent_line"), [(1, 10_000), (2, 10_000), (5, 10_000), (5, 200), (2, 10)])
+def test_line_dedup_equals_brute_force(spark, min_lines, frequent_line):
     rng = random.Random(min_lines)
     stock = ["a", "a", "a", "b", "b ", "c\r", "", " ", "a long line of its own"]
     texts = ["\n".join(rng.choices([*stock, prose(rng, 2)], k=rng.randint(1, 30))) for _ in range(60)]
     rows = numbered(rng, [*texts, *texts[:5], "\n".join("a" * 100), *ODD_TEXTS, *ODD_TEXTS])
-    cut = remove_repeated_lines(documents(spark, rows), min_lines, long_line=20)
-    assert rows_of(cut, "doc_id", "text", "n_lines", "n_removed_lines") == lines_by_brute_force(rows, min_lines, 20)
+    cut = remove_repeated_lines(documents(spark, rows), min_lines, long_line=20, frequent_line=frequent_line)
+    expected = lines_by_brute_force(rows, min_lines, 20, frequent_line)
+    assert rows_of(cut, "doc_id", "text", "n_lines", "n_removed_lines") == expected
 
 
 def test_later_passages_go(spark):
