@@ -29,6 +29,8 @@ _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 2048
 _ANNULUS = ["pivot", "page"]
 _INT64 = np.iinfo(np.int64)
+# Far from a pivot, the rounding of two distances can exceed the gap between them. The larger is shrunk to allow for it.
+_SHRINK = 1 - 1e-10
 
 
 @dataclass(frozen=True)
@@ -48,13 +50,14 @@ class PivotIndex:
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """(vec_id, vector) with each component x of `embedding` as floor(scale * x), so that scores are exact.
 
-    Rows with a null id or vector, or a null or non-finite component, are left out. So are vectors with a
-    scaled length of 2 ** 31 or more, whose scores would not fit 64 bits. Other columns are ignored.
+    Rows with a null id or vector, or a null or non-finite component, are left out. Components are whole numbers
+    held as doubles, since a large one would not fit a long. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (square < 2.0**62))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+    floored = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x).cast("double")).otherwise(x))
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = embeddings.where(F.col("vec_id").isNotNull() & finite)
+    return usable.select(F.col("vec_id").cast("long"), floored.alias("vector"))
 
 
 def build_index(
@@ -79,7 +82,8 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
 
     `queries` has (vec_id, vector). Rows with the query's own id are no candidates, and ties go to the smaller id.
     A repeated query row is answered once; a repeated indexed row can take several ranks.
-    Without queries or without indexed rows, the result is empty.
+    Without queries or without indexed rows, the result is empty. The search fails if a score that belongs in the
+    result reaches the limits of a long.
     """
     with Scratch(queries.sparkSession) as scratch:
         placed = _paged(queries.select("vec_id", "vector").distinct(), index.pivots, index.page_rows, scratch)
@@ -96,7 +100,10 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
         contenders = index.annuli.where(F.col("outranked_by") <= k)
         promising = _visits(_pivot_distances(queries, index.pivots), contenders, _may_reach_floor, scratch)
         further = _search(index, scratch.keep(promising.join(homes, ["query", *_ANNULUS], "left_anti")), queries, k)
-        return materialize(_best(first.drop("rank").union(further), k).select("query_id", "rank", "vec_id", "score"))
+        best, score = _best(first.drop("rank").union(further), k), F.col("score")
+        overflow = F.raise_error(F.format_string("the score of %d and %d overflows 64 bits", "query_id", "vec_id"))
+        checked = F.when(score.isin(_INT64.min, _INT64.max), overflow).otherwise(score)
+        return materialize(best.select("query_id", "rank", "vec_id", checked.alias("score")))
 
 
 def _score_bound(query_square: Column | np.ndarray, square: Column | float, gap: Column | np.ndarray):
@@ -109,8 +116,8 @@ def _is_home(near: Column, far: Column) -> Column:
 
 
 def _may_reach_floor(near: Column, far: Column) -> Column:
-    gap = F.greatest(F.lit(0.0), F.col("inner") - far, near - F.col("outer"))
-    return _score_bound(F.col("square"), F.col("max_square"), gap) >= F.col("floor")
+    gap = F.greatest(F.lit(0.0), F.col("inner") * _SHRINK - far, near * _SHRINK - F.col("outer"))
+    return (_score_bound(F.col("square"), F.col("max_square"), gap) >= F.col("floor")) | (F.col("floor") == _INT64.min)
 
 
 def _visits(
@@ -161,9 +168,9 @@ def _annuli(rows: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    lengths = np.asarray(pc.list_value_length(vectors))
-    rows = np.zeros((len(lengths), lengths.max(initial=dimension)), np.int64)
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = values_of(vectors)
+    lengths, values = np.asarray(pc.list_value_length(vectors)), values_of(vectors)
+    rows = np.zeros((len(lengths), lengths.max(initial=dimension)), values.dtype)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = values
     return rows[:, :dimension]
 
 
@@ -190,9 +197,12 @@ def _paged(vectors: DataFrame, pivots: np.ndarray, page_rows: int, scratch: Scra
             points = _matrix(batch["vector"], pivots.shape[1]).astype(float)
             pivot = _nearest(points, pivots)
             key = [(points**2).sum(axis=1), pivot, np.linalg.norm(points - pivots[pivot], axis=1)]
+            if (key[0] > 1e300).any():
+                raise OverflowError("a vector is too long for its distances to fit a double")
             yield pa.record_batch([*batch.columns, *key], ["vec_id", "vector", "square", "pivot", "distance"])
 
-    columns = "vec_id long, vector array<long>, square double, pivot long, distance double"
+    vector_type = vectors.schema["vector"].dataType.simpleString()
+    columns = f"vec_id long, vector {vector_type}, square double, pivot long, distance double"
     order = ["pivot", "distance", "vector", "vec_id"]
     located = scratch.keep(map_batches(vectors.select("vec_id", "vector"), locate, columns))
     ranged = scratch.keep(in_ranges(located, *order), replacing=located)
@@ -235,28 +245,39 @@ def _search(index: PivotIndex, visits: DataFrame, queries: DataFrame, k: int) ->
     return next(sides).cogroup(next(sides)).applyInArrow(expand, "query long, query_id long, vec_id long, score long")
 
 
+def _scores(points: np.ndarray, candidates: np.ndarray, own_squares: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """All inner products, exactly. One that does not fit a long becomes the nearest limit, which keeps the order."""
+    # Doubles multiply much faster, and are exact while no sum of products can exceed 2 ** 53.
+    if own_squares.max(initial=0) * squares.max() < 2.0**104:
+        return (np.asarray(points, float) @ np.asarray(candidates, float).T).astype(np.int64)
+    left, right = (side.clip(-(2**62), 2**62).astype(np.int64) for side in (points, candidates))
+    scores = left @ right.T
+    for row, column in np.argwhere(np.outer(own_squares, squares) >= 2.0**124):
+        score = sum(int(x) * int(y) for x, y in zip(points[row], candidates[column]))
+        scores[row, column] = min(max(score, _INT64.min), _INT64.max)
+    return scores
+
+
 def _expand(wave: pa.Table, annulus: pa.Table, dimension: int, ring_rows: int, k: int) -> pa.Table:
     annulus = annulus.sort_by([("distance", "ascending"), ("vec_id", "ascending")])
     ids, radius, squares = (annulus[name].to_numpy() for name in ("vec_id", "distance", "square"))
     own_id, distance, own_square, floor, floor_id = (
         wave[name].to_numpy().copy() for name in ("query_id", "distance", "square", "floor", "floor_id")
     )
-    # Doubles multiply much faster, and are exact while no sum of products can exceed 2 ** 53.
-    exact = np.float64 if own_square.max() * squares.max() < 2.0**104 else np.int64
-    points, candidates = (_matrix(side["vector"], dimension).astype(exact) for side in (wave, annulus))
+    points, candidates = (_matrix(side["vector"], dimension) for side in (wave, annulus))
 
     hits, middle = np.empty((3, 0), np.int64), np.median(distance)
     rings = [slice(start, start + ring_rows) for start in range(0, len(ids), ring_rows)]
     for ring in sorted(rings, key=lambda ring: abs(radius[ring.start] - middle)):
-        gap = np.abs(distance - distance.clip(radius[ring][0], radius[ring][-1]))
-        near = np.flatnonzero(_score_bound(own_square, squares[ring].max(), gap) >= floor)
-        scores = (points[near] @ candidates[ring].T).astype(np.int64)
+        gap = np.maximum(radius[ring][0] * _SHRINK - distance, distance * _SHRINK - radius[ring][-1]).clip(0)
+        near = np.flatnonzero((_score_bound(own_square, squares[ring].max(), gap) >= floor) | (floor == _INT64.min))
+        scores = _scores(points[near], candidates[ring], own_square[near], squares[ring])
         reaches = scores >= floor[near, None] + (ids[ring] > floor_id[near, None])
         row, column = np.nonzero(reaches & (ids[ring] != own_id[near, None]))
-        hits = np.concatenate([hits, [near[row], -scores[row, column], ids[ring][column]]], axis=1)
+        hits = np.concatenate([hits, [near[row], ~scores[row, column], ids[ring][column]]], axis=1)
         hits = hits[:, np.lexsort(hits[::-1])]
         rank = np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) + 1
-        filled, negated, last_id = hits[:, rank == k]
-        hits, floor[filled], floor_id[filled] = hits[:, rank <= k], -negated, last_id
+        filled, inverted, last_id = hits[:, rank == k]
+        hits, floor[filled], floor_id[filled] = hits[:, rank <= k], ~inverted, last_id
     found = wave.select(["query", "query_id"]).take(hits[0])
-    return found.append_column("vec_id", pa.array(hits[2])).append_column("score", pa.array(-hits[1]))
+    return found.append_column("vec_id", pa.array(hits[2])).append_column("score", pa.array(~hits[1]))

@@ -40,11 +40,11 @@ def duplicates_by_brute_force(rows):
 
 def top_by_brute_force(rows, every, k):
     ids = np.array([key for key, _, _ in rows])
-    vectors = np.floor(256 * np.array([vector for _, vector, _ in rows])).astype(np.int64)
+    vectors = np.array([[math.floor(256 * x) for x in vector] for _, vector, _ in rows], object)
     found = []
     for query in np.flatnonzero(ids % every == 0):
         scores = vectors @ vectors[query]
-        best = [row for row in np.lexsort((ids, -scores)) if row != query][:k]
+        best = [row for _, _, row in sorted(zip(-scores, ids, range(len(ids)))) if row != query][:k]
         found += [(ids[query], rank, ids[row], scores[row]) for rank, row in enumerate(best, 1)]
     return in_order(found)
 
@@ -161,10 +161,31 @@ def test_search_with_odd_rows_and_few_candidates(spark):
     rows = [(key, vector, None) for key, vector in enumerate([*UNUSABLE, [3e38, 1.0]], 10)]
     rows += [(0, [1.0, -0.001], 0)] * 2 + [(1, [0.5], 0), (2, [], 0), (3, [0.0, 1.0], 0), (None, [9.0], 0)]
     vectors = quantise(embeddings(spark, rows))
+    with pytest.raises(Exception, match="the score of 0 and 14 overflows 64 bits"):
+        top_k(build_index(vectors), vectors.where("vec_id % 10 = 0"), k=5)
+    vectors = vectors.where("vec_id <> 14")
     found = top_k(build_index(vectors), vectors.where("vec_id % 10 = 0"), k=5)
     assert rows_of(found) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
 
 
+@pytest.mark.parametrize("page_rows", [4096, 8])
+def test_very_long_vectors_are_queries_and_candidates(spark, page_rows):
+    points = np.random.default_rng(5).normal(size=(60, 4)) * [1, 1, 1, 0]
+    points[0, 0], points[1, 1], points[10, 3] = 1e8, -3e9, 3e38
+    rows = as_rows(points, [0] * 60)
+    vectors = quantise(embeddings(spark, rows))
+    found = top_k(build_index(vectors, page_rows), vectors.where("vec_id % 5 = 0"), k=5)
+    assert rows_of(found) == top_by_brute_force(rows, every=5, k=5)
+
+
+def test_a_score_too_low_for_a_long_fails_only_if_it_ranks(spark):
+    vectors = quantise(embeddings(spark, [(0, [1.0], 0), (1, [2.0], 0), (2, [-3e38], 0)]))
+    index, queries = build_index(vectors, page_rows=1), vectors.where("vec_id = 0")
+    assert rows_of(top_k(index, queries, k=1)) == [(0, 1, 1, 256 * 512)]
+    with pytest.raises(Exception, match="the score of 0 and 2 overflows 64 bits"):
+        top_k(index, queries, k=2)
+
+
 def test_empty_tables(spark):
     assert duplicate_vectors(embeddings(spark, [])).collect() == []
     vectors = quantise(embeddings(spark, []))
