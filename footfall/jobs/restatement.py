@@ -3,9 +3,12 @@
 Scans are loaded by their date of arrival. A late scan can complete a pair that is days old, or land between the
 two scans of a logged one and break it. A run reads the archive only from the oldest event date that its loads
 touch; what came before is summed up by the scans that were still waiting for their successor on that morning.
+
+One pass over the scans finds the pairs that stand after the last load. Any other pair was broken by a scan that
+arrived out of order, so only the few scans around such a one are looked at load by load.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
@@ -17,12 +20,12 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY, date_of, minutes_between, on_or_after
 from footfall.functions.scans import EVENT_ORDER, from_date, identified, is_entry, is_exit, tracked
 from footfall.jobs.logs import left_overnight, overnight_layout, waiting_on
-from footfall.operators.orderings import scan_after, scan_before
+from footfall.operators.orderings import by_visitor, scan_after, scan_before
 from footfall.operators.routes import ends_a_move
 from footfall.operators.stays import ends_a_stay
 from footfall.operators.timeline import Timeline
 from footfall.schemas import ROUTES, SCAN_COLUMNS, STAYS, Layout
-from footfall.session import Scratch
+from footfall.session import Scratch, materialize
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Label
 
@@ -53,6 +56,10 @@ class PairLog:
         columns = {**self.log.columns, "withdrawn": "boolean", "load_date": "date"}
         return Layout(f"restated_{self.name}_changes", columns, split_by="load_date")
 
+    @property
+    def overnight(self) -> Layout:
+        return overnight_layout(f"restated_{self.name}_overnight")
+
     def pairs(self, paired: DataFrame, withdrawn: bool) -> DataFrame:
         matches = paired.where(self.completes())
         timed = matches.withColumn("minutes", minutes_between("previous_event_time", "event_time"))
@@ -88,46 +95,90 @@ def restate_logs(events: DataFrame, store: ParquetStore, through: date | None =
     """
     if through:
         events = events.where(~on_or_after("arrived_at", through + DAY))
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(lambda kind: _restate(kind.usable(events), store, kind), LOGS))
+    # The logs share one pass, unless a stop has left one ahead of the other.
+    next_load = {kind.name: store.table(kind.overnight).note().get("next_load", date.min.isoformat()) for kind in LOGS}
+    for first_load in sorted({*next_load.values()}):
+        kinds = [kind for kind in LOGS if next_load[kind.name] == first_load]
+        _restate(tracked(events), store, kinds, date.fromisoformat(first_load))
 
 
 def lifetimes(store: ParquetStore) -> DataFrame:
     """Every pair that either log has held, with the loads that added and withdrew it."""
-    shared = [*_PAIR, "user_id", "withdrawn", "load_date"]
-    changes = (store.table(kind.changes).read().select(F.lit(kind.name).alias("log_name"), *shared) for kind in LOGS)
-    return (
-        reduce(DataFrame.union, changes)
-        .groupBy("log_name", *_PAIR, "user_id")
-        .agg(F.min("load_date").alias("added_on"), F.expr("max(load_date) FILTER (WHERE withdrawn) AS withdrawn_on"))
-    )
+    pair = ["log_name", *_PAIR, "user_id"]
+    records = (store.table(kind.changes).read().withColumn("log_name", F.lit(kind.name)) for kind in LOGS)
+    changes = reduce(DataFrame.union, (record.select(*pair, "withdrawn", "load_date") for record in records))
+    added = changes.where("NOT withdrawn").select(*pair, F.col("load_date").alias("added_on"))
+    withdrawn = changes.where("withdrawn").select(*pair, F.col("load_date").alias("withdrawn_on"))
+    return added.join(materialize(withdrawn.hint("rebalance")), pair, "left")
 
 
-def _restate(events: DataFrame, store: ParquetStore, kind: PairLog) -> None:
-    log, changes = store.table(kind.log), store.table(kind.changes)
-    overnight = store.table(overnight_layout(f"restated_{kind.name}_overnight"))
-    first_load = date.fromisoformat(overnight.note().get("next_load", date.min.isoformat()))
+def _restate(events: DataFrame, store: ParquetStore, kinds: Sequence[PairLog], first_load: date) -> None:
     load_date = date_of("arrived_at").alias("load_date")
     arrivals = events.where(on_or_after("arrived_at", first_load))
     oldest_scans = dict(arrivals.groupBy(load_date).agg(F.min(date_of("event_time"))).collect())
     if not oldest_scans:
         return
     since = min(oldest_scans.values())
-    known = from_date(events, since).select(*SCAN_COLUMNS, load_date.alias("arrived_on"))
-    scans = known.unionByName(waiting_on(overnight, since), allowMissingColumns=True)
+    scans = known = from_date(events, since).select(*SCAN_COLUMNS, load_date.alias("arrived_on"))
+    # A scan that waits in one log opens no pair of the other, and follows none that waits there.
+    for kind in kinds:
+        scans = scans.unionByName(waiting_on(store.table(kind.overnight), since), allowMissingColumns=True)
+
+    def load_all(kind: PairLog) -> None:
+        own = kind.usable(marked.where(F.col("log_name") == kind.name))
+        broken = _broken_pairs(own, kind, first_load, scratch)
+        due = broken.withColumn("load_date", _completed_on()).where(F.col("load_date") >= first_load.isoformat())
+        lasting, passing = kind.pairs(own, withdrawn=False), kind.pairs(due, withdrawn=False)
+        withdrawn = kind.pairs(broken, withdrawn=True)
+
+        # The changes of all loads are recorded first; the log then follows, one load at a time.
+        record = lasting.union(kind.changes.by_folder(passing.union(withdrawn)))
+        store.table(kind.changes).replace(record, since=first_load, rebalance=False)
+        log = store.table(kind.log)
+        for load in sorted(oldest_scans):
+            of_load = (rows.where(F.col("load_date") == load.isoformat()) for rows in (lasting, passing, withdrawn))
+            log.amend(*of_load, Label("load", load.toordinal()))
+
+        note = {"next_load": (max(oldest_scans) + DAY).isoformat()}
+        store.table(kind.overnight).replace(left_overnight(own.where("waits")), since=since, note=note)
+
+    with Scratch(store.spark) as scratch, ThreadPoolExecutor() as pool:
+        marked = scratch.keep(_marked(scans, by_visitor(known), kinds, first_load), split_by="load_date")
+        list(pool.map(load_all, kinds))
 
-    # The changes of all loads are worked out together and recorded first; the log then follows the record.
-    with Scratch(store.spark) as scratch:
-        context = scratch.keep(_seen_by_each_load(scans, kind.keys, first_load))
-        changes.replace(_changes(context, kind, scratch), since=first_load)
-    recorded = changes.read(since=first_load)
-    for load in sorted(oldest_scans):
-        due = recorded.where(F.col("load_date") == load.isoformat())
-        log.upsert(due, Label("load", load.toordinal()), delete=F.col("withdrawn"))
 
-    followed = Timeline(known, kind.keys, EVENT_ORDER).scan(scans, **scan_after("event_time"))
-    note = {"next_load": (max(oldest_scans) + DAY).isoformat()}
-    overnight.replace(left_overnight(followed.where(kind.opens())), since=since, note=note)
+def _completed_on() -> Column:
+    """The date by which a scan and the one before it had both arrived."""
+    return F.greatest("previous_arrived_on", "arrived_on")
+
+
+def _marked(scans: DataFrame, timeline: Timeline, kinds: Sequence[PairLog], first_load: date) -> DataFrame:
+    """Per log, the scans that matter to it, judged by their neighbours once all loads are in.
+
+    A scan that completes a due pair has the pair's `load_date` and first scan. It `borders` on a neighbour of
+    another load, `overtook` the scan before if that came with a later load, and `waits` if it is left overnight.
+    """
+    neighbours = {**scan_before(*_LOOKED_BACK_AT, "arrived_on"), **scan_after("event_time", "arrived_on")}
+    borders = F.expr(
+        "previous_event_time IS NOT NULL AND previous_arrived_on IS DISTINCT FROM arrived_on"
+        " OR next_event_time IS NOT NULL AND next_arrived_on IS DISTINCT FROM arrived_on"
+    )
+    is_due = _completed_on() >= first_load.isoformat()
+    for kind in kinds:
+        completes = kind.completes() & is_due
+        waits = kind.opens() & ~date_of("next_event_time").eqNullSafe(date_of("event_time"))
+        marks = F.struct(
+            F.lit(kind.name).alias("log_name"),
+            *(F.when(completes, F.col(name)).alias(name) for name in scan_before(*_LOOKED_BACK_AT)),
+            F.when(completes, _completed_on()).alias("load_date"),
+            borders.alias("borders"),
+            (is_due & (F.col("previous_arrived_on") > F.col("arrived_on"))).alias("overtook"),
+            waits.alias("waits"),
+            F.when(waits, F.col("next_event_time")).alias("next_event_time"),
+        )
+        scans = timeline.refined(kind.keys).scan(scans, **neighbours).withColumn(kind.name, marks).drop(*neighbours)
+    per_log = scans.select(*SCAN_COLUMNS, "arrived_on", F.inline(F.array(*(kind.name for kind in kinds))))
+    return per_log.where("load_date IS NOT NULL OR borders OR waits")
 
 
 def _seen_by_each_load(scans: DataFrame, keys: tuple[str, ...], first_load: date) -> DataFrame:
@@ -150,17 +201,23 @@ def _seen_by_each_load(scans: DataFrame, keys: tuple[str, ...], first_load: date
         scans.join(touched, [*keys, "scanned_on"])
         .unionByName(of_other_dates)
         .where("arrived_on IS NULL OR arrived_on <= load_date")
-        .selectExpr(*SCAN_COLUMNS, "load_date", "arrived_on <=> load_date AS is_new")
+        .selectExpr(*SCAN_COLUMNS, "arrived_on", "load_date", "arrived_on <=> load_date AS is_new")
     )
 
 
-def _changes(context: DataFrame, kind: PairLog, scratch: Scratch) -> DataFrame:
-    """A load adds the pairs that have a new scan, and withdraws those of two old scans with only new ones between."""
+def _broken_pairs(marked: DataFrame, kind: PairLog, first_load: date, scratch: Scratch) -> DataFrame:
+    """The pairs that the load of `load_date` withdraws: those of two old scans with only new ones between.
+
+    The second of them overtook its neighbour. Both border on other loads, and so do the ends of every run of one
+    load's scans that lies between them, so no other scan is needed.
+    """
+    disordered = scratch.keep(marked.where("overtook").select(*kind.keys).distinct())
+    borders = marked.where("borders").join(disordered, list(kind.keys), "left_semi")
+    borders = scratch.keep(borders.select(*SCAN_COLUMNS, "arrived_on"))
+    context = scratch.keep(_seen_by_each_load(borders, kind.keys, first_load))
+
     timeline = Timeline(context, [*kind.keys, "load_date"], EVENT_ORDER)
-    neighbours = {**scan_before(*_LOOKED_BACK_AT, "is_new"), **scan_after("is_new")}
-    paired = timeline.scan(context, **neighbours).select(*context.columns, *neighbours)
-    paired = scratch.keep(paired.where("is_new OR previous_is_new OR next_is_new"))
-    bordering = paired.where("NOT is_new").select(*context.columns, F.col("previous_is_new").alias("is_parted"))
-    parted = timeline.scan(bordering, **scan_before(*_LOOKED_BACK_AT)).where("is_parted")
-    added = kind.pairs(paired.where("is_new OR previous_is_new"), withdrawn=False)
-    return added.union(kind.pairs(parted, withdrawn=True))
+    old = timeline.scan(context, **scan_before("is_new")).where("NOT is_new")
+    looked_back_at = scan_before(*_LOOKED_BACK_AT, "arrived_on")
+    parted = timeline.scan(old, **looked_back_at).where(F.col("previous_is_new") & kind.completes())
+    return scratch.keep(parted.select(*context.columns, *looked_back_at).hint("rebalance"))

@@ -49,24 +49,42 @@ class ParquetTable:
         return self._scan(self._folders_of(scope)).join(scope, scope.columns, "left_semi").select(*self.layout.columns)
 
     def append(self, rows: DataFrame, label: Label | None = None, note: dict | None = None) -> None:
-        self._write(rows, [], label, note)
+        self._write([self._part(rows)], [], label, note)
 
     def upsert(
         self, rows: DataFrame, label: Label | None = None, delete: Column | None = None, note: dict | None = None
     ) -> None:
         changes = as_changes(self.layout, rows, delete)
         if not self._folders():
-            self._write(changes.where(~F.col(DELETED)), [], label, note)
+            self._write([self._part(changes.where(~F.col(DELETED)))], [], label, note)
             return
         with cached(changes):
             touched = self._folders_of(changes)
             others = self._scan(touched).join(changes, list(self.layout.keys), "left_anti")
-            self._write(others.unionByName(changes.where(~F.col(DELETED)).drop(DELETED)), touched, label, note)
+            merged = others.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+            self._write([self._part(merged)], touched, label, note)
+
+    def amend(self, lasting: DataFrame, passing: DataFrame, removed: DataFrame, label: Label | None = None) -> None:
+        """In one write to a split table, add rows whose keys are new and take out the keys of `removed`.
+
+        Only folders that hold a removed key are rewritten. `passing` rows, which the caller will remove again,
+        are therefore kept apart from the `lasting` ones. Those are written as they lie, without a shuffle.
+        """
+        keys, unsettled = list(self.layout.keys), self.layout.conform(passing)
+        with cached(self.layout.conform(removed).select(keys)) as gone:
+            touched = self._folders_holding(gone)
+            others = self._scan(touched).join(gone, keys, "left_anti").unionByName(unsettled)
+            self._write([self._part(lasting, rebalance=False), self._part(others)], touched, label, None)
 
     def replace(
-        self, rows: DataFrame, label: Label | None = None, since: date | None = None, note: dict | None = None
+        self,
+        rows: DataFrame,
+        label: Label | None = None,
+        since: date | None = None,
+        note: dict | None = None,
+        rebalance: bool = True,
     ) -> None:
-        self._write(rows, self._folders(since), label, note)
+        self._write([self._part(rows, rebalance)], self._folders(since), label, note)
 
     def _state(self) -> dict:
         declared = asdict(self.layout) | {"keys": list(self.layout.keys)}
@@ -87,24 +105,40 @@ class ParquetTable:
         wanted = {value for (value,) in values.collect()}
         return [name for name in folders if _partition(name) in wanted]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _folders_holding(self, keys: DataFrame) -> list[str]:
+        """The folders in which a row has one of these `keys`."""
+        if not (folders := self._folders_of(keys)):
+            return []
+        hits = self._scan(folders, "write").join(keys, keys.columns, "left_semi")
+        found = {*hits.selectExpr("write", f"CAST({self.layout.folder_value} AS string)").distinct().collect()}
+        return [name for name in folders if (_partition(name.partition("/")[0]), _partition(name)) in found]
+
+    def _scan(self, folders: list[str], *extra: str) -> DataFrame:
         if not folders:
             return self.layout.empty(self._spark)
         reader = self._spark.read.schema(self.layout.ddl).option("basePath", self._root.path)
-        return reader.parquet(*(f"{self._root.path}/{name}" for name in folders)).select(*self.layout.columns)
+        return reader.parquet(*(f"{self._root.path}/{name}" for name in folders)).select(*self.layout.columns, *extra)
+
+    def _part(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        return self.layout.by_folder(self.layout.conform(rows), rebalance)
 
-    def _write(self, rows: DataFrame, replaced: list[str], label: Label | None, note: dict | None) -> None:
+    def _write(self, parts: list[DataFrame], replaced: list[str], label: Label | None, note: dict | None) -> None:
+        """Write each part to folders of its own, then put them all in the place of the `replaced` ones at once."""
         if label and self.has(label):
             return
-        state, write = self._state(), f"write=w{uuid.uuid4().hex[:16]}"
-        path = f"{self._root.path}/{write}"
-        self.layout.by_folder(self.layout.conform(rows)).write.parquet(path, partitionBy=self.layout.folder_column)
-        added = [f"{write}/{name}" for name in Folder(self._spark, path).names()] if self.layout.split_by else [write]
+        state, added, empty = self._state(), [], []
+        for part in parts:
+            write = f"write=w{uuid.uuid4().hex[:16]}"
+            path = f"{self._root.path}/{write}"
+            part.write.parquet(path, partitionBy=self.layout.folder_column)
+            new = [f"{write}/{name}" for name in Folder(self._spark, path).names()] if self.layout.split_by else [write]
+            added += new
+            empty += [] if new else [write]
         labels = state["labels"] | ({label.writer: label.number} if label else {})
         folders = sorted({*state["folders"], *added} - {*replaced})
         self._contents.write(state | {"folders": folders, "labels": labels, "note": note or {}})
-        self._written_here.update(added or [write])
-        self._free_later(replaced if added else [*replaced, write])
+        self._written_here.update(added, empty)
+        self._free_later([*replaced, *empty])
 
     def _free_later(self, replaced: list[str]) -> None:
         """Remove what this very object wrote and has replaced, once readers have had a few writes' time to finish."""

@@ -1,5 +1,6 @@
 """Scheduled jobs can be repeated, interrupted and continued."""
 
+import random
 from datetime import date
 
 import pytest
@@ -92,6 +93,35 @@ def test_restated_logs_survive_stops_and_repeats(spark, store, events, odd_data)
         assert_matches_sql(kind.plain.conform(store.table(kind.log).read()), odd_data, one_pass)
 
 
+def test_late_scans_do_not_rewrite_the_logged_rows_that_stand(spark, store):
+    day = DAY.total_seconds()
+    # (seconds, action, user, days late): "u" is on time, late scans complete the stay of "v" and break that of "w".
+    scans = [(0, "in", "u", 0), (9, "out", "u", 0), (0, "in", "v", 0), (9, "out", "v", 1)]
+    scans += [(0, "in", "w", 0), (9, "out", "w", 0), (5, "odd", "w", 2)]
+    rows = [(n, at(time), "a", action, user, at(late * day)) for n, (time, action, user, late) in enumerate(scans)]
+    restatement.restate_logs(frame(spark, schemas.EVENTS, rows), store)
+    log = restatement.STAY_LOG.log
+    assert rows_of(store.table(log).read(), "user_id") == [("u",), ("v",)]
+    ever_written = spark.read.parquet(*map(str, files_in(f"{store.path}/{log.name}")))
+    assert rows_of(ever_written, "user_id") == [("u",), ("v",), ("w",)]
+
+
+def test_restated_logs_follow_any_order_of_arrival_of_shared_passes(spark, store, tmp_path, tiny_blocks):
+    chance, day = random.Random(5), DAY.total_seconds()
+    choices = ["a", "a", "b", "b", None], ["in", "in", "in", "out", "out", "out", None], "uuvw"
+    rows = [
+        (n, at(chance.randrange(30) * day / 10), *map(chance.choice, choices), at(chance.randrange(4) * day))
+        for n in range(240)
+    ]
+    events = frame(spark, schemas.EVENTS, rows)
+    events.write.parquet(str(tmp_path / "visitor_events.parquet"))
+    for through in (at(0).date(), None):
+        restatement.restate_logs(events, store, through)
+    assert_matches_sql(restatement.lifetimes(store), tmp_path, sql.LATE_SCAN_RESTATEMENT)
+    for kind, one_pass in zip(restatement.LOGS, (sql.STAY_DURATION_BACKFILL, sql.ROUTE_LOG_BACKFILL)):
+        assert_matches_sql(kind.plain.conform(store.table(kind.log).read()), tmp_path, one_pass)
+
+
 def test_traffic_loads_continue_after_a_stop_and_can_be_repeated(spark, store, events, odd_data):
     crashing = CrashingStore(spark, store.path).table(traffic.LOADED_TRAFFIC)
     assert until_it_succeeds(lambda: traffic.load_traffic(events, crashing, through=date(2025, 9, 13))) > 1
