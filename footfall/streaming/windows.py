@@ -22,7 +22,7 @@ from footfall.operators.thresholds import with_thresholds
 from footfall.operators.timeline import running_sum
 from footfall.operators.traffic import per_period, summed_counts
 from footfall.schemas import NET_PER_MINUTE, TIME, Layout
-from footfall.session import cached
+from footfall.session import cached, small_tasks
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Label, Table
 from footfall.sources.tables import stream_files
@@ -271,6 +271,12 @@ class VisitJob(ClosingWindowJob):
     ):
         super().__init__(workspace, log, gap, lateness)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        # To merge sessions, a task sorts all that it reads of the backlog. Files are dealt to tasks by the
+        # session that opened the stream, which `settings` do not reach.
+        with small_tasks(stream.sparkSession):
+            super().catch_up(stream)
+
     def usable(self, events: DataFrame) -> DataFrame:
         return identified(events)
 

@@ -121,3 +121,12 @@ def in_memory_database(spark: SparkSession) -> str:
     """The JDBC URL of a new database that lives inside the session's JVM: no server, no port, no files."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)
     return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
+def many_files_for_one_core(spark: SparkSession, folder: Path) -> SparkSession:
+    """Write 12 scans of one pass to a file each, and return a session that would read them all in one task."""
+    events = events_of(spark, *((second, "a", "in", "u") for second in range(12)))
+    events.write.option("maxRecordsPerFile", 1).parquet(str(folder / f"{EVENTS.name}.parquet"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    return session

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.jobs import control_room
@@ -18,8 +19,9 @@ from footfall.jobs.setup import load_plans, load_thresholds
 from footfall.jobs.traffic import LOADED_TRAFFIC, load_traffic
 from footfall.schemas import ALERT_LOG, CURRENT_ALERTS, EVENTS, MESSAGES, OCCUPANCY, STAYS, TRAFFIC, Layout
 from footfall.sinks.jdbc import JdbcStore
+from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.table import Label
-from footfall.sources.tables import stream_files
+from footfall.sources.tables import read_events, stream_files, stream_table
 from footfall.sources.topic import from_position, kafka_options
 from footfall.streaming import counts, rules, strict, windows
 from footfall.streaming.app import area_summary, monitoring_app
@@ -27,7 +29,17 @@ from footfall.streaming.ingest import IngestJob, ResendFilterJob
 from footfall.streaming.job import StreamJob
 from footfall.streaming.ordered import OrderedJob
 from tests.crashes import Crash, CrashingStore
-from tests.support import arrow_table, at, event_rows, files_in, frame, in_memory_database, rows_of, thresholds_of
+from tests.support import (
+    arrow_table,
+    at,
+    event_rows,
+    files_in,
+    frame,
+    in_memory_database,
+    many_files_for_one_core,
+    rows_of,
+    thresholds_of,
+)
 
 
 class Feed:
@@ -170,6 +182,18 @@ def test_a_late_scan_joins_two_visits_of_a_shared_pass_that_began_the_day_before
     ]
 
 
+def test_a_backlog_of_visits_is_sorted_in_several_small_tasks(spark, tmp_path):
+    session = many_files_for_one_core(spark, tmp_path)
+    store = ParquetStore(session, str(tmp_path / "store"))
+    log = store.table(windows.VISITS)
+    # Each task reports an area of its own, so the visit counts the tasks.
+    own_area = F.concat("area_id", F.spark_partition_id().cast("string"))
+    stream = stream_table(session, str(tmp_path), EVENTS).withColumn("area_id", own_area)
+    windows.VisitJob(store, log).run_to_end(stream, read_events(session, str(tmp_path)))
+    [(scans, tasks)] = rows_of(log.read(), "scans", "areas")
+    assert scans == 12 and tasks >= 3
+
+
 def test_a_scan_from_before_1970_is_counted_in_the_end(store, feed):
     table, sixty_years = store.table(TRAFFIC), 60 * 365 * 86_400
     job = windows.TrafficJob(store, table)
