@@ -11,7 +11,7 @@ from footfall.functions.scans import ARRIVAL_ORDER, SCAN_IDENTITY, having, is_en
 from footfall.operators.ranking import first_rows
 from footfall.operators.thresholds import MAX_ID_LENGTH
 from footfall.operators.timeline import Timeline, previous
-from footfall.session import materialize
+from footfall.session import materialize, small_tasks
 
 
 def first_copies(events: DataFrame) -> DataFrame:
@@ -42,7 +42,10 @@ def daily_faults(events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("originals"))
     )
     resends = F.col("total_rows") - F.coalesce("originals", F.lit(0))
-    return faults.join(originals, "arrival_date", "left").select(*faults.columns, resends.alias("resends"))
+    report = faults.join(originals, "arrival_date", "left").select(*faults.columns, resends.alias("resends"))
+    # Nearly every scan is an original, so the hash table of a task holds about as many rows as it reads.
+    with small_tasks(events.sparkSession):
+        return materialize(report)
 
 
 def _offset_words(messages: DataFrame) -> DataFrame:

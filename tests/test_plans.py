@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import plans
 from footfall.functions.scans import from_date
+from footfall.operators.quality import daily_faults
 from footfall.schemas import EVENTS
 from footfall.sinks.archive import Archive
-from tests.support import at, events_of
+from footfall.sources.tables import read_events
+from tests.support import at, events_of, many_files_for_one_core, rows_of
 
 QUERIES = plans.catalogue()
 BATCH_TOPICS = ("occupancy", "alerts", "traffic", "journeys", "quality")
@@ -62,6 +65,14 @@ def test_an_aggregate_that_is_needed_twice_is_stored_once(plan_of, name):
     assert "visitor_events" not in plan_of(name)
 
 
+def test_resends_are_looked_for_in_several_small_tasks(spark, tmp_path):
+    events = read_events(many_files_for_one_core(spark, tmp_path), str(tmp_path))
+    # Each task reports a date of its own, so the report counts the rows of each task.
+    own_date = F.date_add(F.lit(at(0).date()), F.spark_partition_id()).cast("timestamp_ntz")
+    sizes, resends = zip(*rows_of(daily_faults(events.withColumn("arrived_at", own_date)), "total_rows", "resends"))
+    assert sum(sizes) == 12 and max(sizes) <= 4 and not any(resends)
+
+
 def test_scans_are_not_compared_with_every_threshold_edit(plan_of):
     assert re.findall("Join condition: (.*)", plan_of("alert_log_changing_thresholds")) == ["None"]
 
