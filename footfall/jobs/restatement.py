@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import DAY, date_of, minutes_between, on_or_after
 from footfall.functions.scans import EVENT_ORDER, from_date, identified, is_entry, is_exit, tracked
 from footfall.jobs.logs import left_overnight, overnight_layout, waiting_on
-from footfall.operators.orderings import by_visitor, scan_after, scan_before
+from footfall.operators.orderings import scan_after, scan_before
 from footfall.operators.routes import ends_a_move
 from footfall.operators.stays import ends_a_stay
-from footfall.operators.timeline import Timeline
+from footfall.operators.timeline import TASK_ROWS, Timeline
 from footfall.schemas import ROUTES, SCAN_COLUMNS, STAYS, Layout
 from footfall.session import Scratch, materialize
 from footfall.sinks.parquet import ParquetStore
@@ -142,8 +142,9 @@ def _restate(events: DataFrame, store: ParquetStore, kinds: Sequence[PairLog], f
         note = {"next_load": (max(oldest_scans) + DAY).isoformat()}
         store.table(kind.overnight).replace(left_overnight(own.where("waits")), since=since, note=note)
 
+    visitors = Timeline(known, ["user_id"], EVENT_ORDER, key_limit=TASK_ROWS)
     with Scratch(store.spark) as scratch, ThreadPoolExecutor() as pool:
-        marked = scratch.keep(_marked(scans, by_visitor(known), kinds, first_load), split_by="load_date")
+        marked = scratch.keep(_marked(scans, visitors, kinds, first_load), split_by="load_date")
         list(pool.map(load_all, kinds))
 
 

@@ -66,9 +66,12 @@ def headcount_per_scan(
 def daily_peaks(events: DataFrame) -> DataFrame:
     """Per area and date: the highest headcount after any scan, when it was first reached, and the last one."""
     highest_then_earliest = F.struct((-F.col("current_visitors")).alias("depth"), "event_time")
+    # Spark sorts to take the least of a struct, so the scans are first folded to one row per headcount.
     return (
         headcount_per_scan(events)
-        .groupBy("area_id", date_of("event_time").alias("event_date"))
+        .groupBy("area_id", date_of("event_time").alias("event_date"), "current_visitors")
+        .agg(F.min("event_time").alias("event_time"), F.max("place").alias("place"))
+        .groupBy("area_id", "event_date")
         .agg(
             F.max("current_visitors").alias("peak_visitors"),
             F.min(highest_then_earliest)["event_time"].alias("peak_time"),

@@ -124,6 +124,16 @@ def test_a_key_with_all_rows_at_one_time_is_spread_over_tasks(spark):
     assert sum(task[2] for task in tasks) == 0
 
 
+def test_the_number_of_tasks_follows_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("footfall.operators.timeline.TASK_ROWS", 500, raising=False)
+    rows = spark.range(40_000).withColumn("key", F.col("id") % 4000)
+    numbered = Timeline(rows, ["key"], ["id"]).scan(rows, place=row_number())
+    misplaced = F.count_if(F.expr("place != id DIV 4000 + 1"))
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), misplaced).collect()
+    assert max(task[1] for task in tasks) < 1500
+    assert sum(task[2] for task in tasks) == 0
+
+
 def test_the_most_cuts_that_a_key_can_have_are_planned_quickly(spark):
     session = spark.newSession()
     session.conf.set(BLOCK_ROWS_SETTING, "1")
