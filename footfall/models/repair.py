@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import MICROSECOND, date_of, micros_between
 from footfall.functions.names import comparable_name
 from footfall.functions.scans import ENTRY, EXIT, floored, having, is_entry, is_exit, located, passages, step
-from footfall.operators.orderings import by_visitor_in_area, scan_after, scan_before
+from footfall.operators.orderings import scan_after, scan_before
 from footfall.operators.quality import first_copies
 from footfall.operators.sketches import QUANTILE_ACCURACY
 from footfall.operators.stays import ends_a_stay
-from footfall.operators.timeline import Timeline, following, previous
+from footfall.operators.timeline import TASK_ROWS, Timeline, following, previous
 from footfall.schemas import SCAN_COLUMNS
-from footfall.session import materialize
+from footfall.session import materialize, small_tasks
 
 # What readers send for an entry or an exit, once trimmed and in lower case.
 ENTRY_SPELLINGS = ("in",)
@@ -40,6 +40,12 @@ def clean_passages(events: DataFrame) -> DataFrame:
     return first_copies(passages(events.withColumn("action", action)))
 
 
+def _stored_passages(events: DataFrame) -> DataFrame:
+    """`clean_passages`, computed once. Their time of arrival only served to pick the first copy."""
+    with small_tasks(events.sparkSession):
+        return materialize(clean_passages(events).select(*SCAN_COLUMNS))
+
+
 def missed_scans(clean: DataFrame) -> DataFrame:
     """(user_id, area_id, action, event_time, evidence_id): the missing partner of each unpaired passage.
 
@@ -47,15 +53,19 @@ def missed_scans(clean: DataFrame) -> DataFrame:
     the pass's neighbouring scan anywhere in the park or the end of the data.
     """
     clean = clean.withColumn("step", step())
+    # Without copies a pass has few scans in an instant. Cuts between instants let both orders share one shuffle.
+    visitors = Timeline(clean, ["user_id"], ["event_time"], key_limit=TASK_ROWS)
     # Within an instant, leaving one area comes before entering the next.
-    anywhere = Timeline(clean, ["user_id"], ["event_time", "step", "event_id"])
+    anywhere = visitors.refined(order=["step", "event_id"])
     seen = {"seen_before": previous("event_time"), "seen_after": following("event_time")}
     here = {**scan_before("action"), **scan_after("action", "event_time")}
-    in_area = by_visitor_in_area(clean)
-    scanned = in_area.scan(in_area.prepared(anywhere.scan(clean, **seen), "action", *seen), **here)
+    in_area = visitors.refined(["area_id"], ["event_id"])
+    scanned = in_area.scan(anywhere.scan(clean, **seen), **here)
     length = F.when(is_entry() & is_exit("next_action"), micros_between("event_time", "next_event_time"))
     # What is left are the entries, with the length of their stay if they have one, and the exits without an entry.
-    judged = materialize(scanned.where(~ends_a_stay()).select(*SCAN_COLUMNS, *seen, length.alias("length")))
+    if_unpaired = (F.when(length.isNull(), F.col(name)).alias(name) for name in ("event_id", "user_id", *seen))
+    left = scanned.where(~ends_a_stay())
+    judged = materialize(left.select("area_id", "action", "event_time", *if_unpaired, length.alias("length")))
 
     quantiles = F.percentile_approx("length", [0.5, LONGEST_PLAUSIBLE_STAY], QUANTILE_ACCURACY)
     last_scan = F.max("event_time").alias("last_scan")
@@ -87,13 +97,13 @@ def _stay_length(areas: DataFrame, index: int) -> Column:
 
 def infer_scans(events: DataFrame) -> DataFrame:
     """`missed_scans` straight from raw events."""
-    return missed_scans(materialize(clean_passages(with_usual_spelling(events))))
+    return missed_scans(_stored_passages(with_usual_spelling(events)))
 
 
 def repaired_headcounts(events: DataFrame) -> DataFrame:
     """Per area and date: the scans inferred, and the closing headcount by the plain rule and after repair."""
     events = with_usual_spelling(events)
-    clean = materialize(clean_passages(events))
+    clean = _stored_passages(events)
     sources = {"raw": located(events), "clean": clean, "inferred": missed_scans(clean)}
     raw, *repaired = (
         rows.select("area_id", date_of("event_time").alias("event_date"), "action", F.lit(name).alias("source"))

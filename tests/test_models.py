@@ -1,6 +1,7 @@
 """Models on held-out days, against simple baselines."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,6 +14,7 @@ from footfall.models import alert_risk, behaviour, forecast, repair, segments
 from footfall.plans import predictions
 from footfall.plans import shared_sql as sql
 from footfall.plans.predictions import DEFAULT_START as START
+from footfall.session import materialize
 from footfall.sources.tables import read_area_thresholds, read_events
 from tests.support import assert_same_rows, at, events_of, rows_of, run_sql
 
@@ -200,3 +202,26 @@ def test_repair_puts_back_the_scans_that_were_taken_out(spark, tiny_blocks):
     closing = fetched(repair.repaired_headcounts(events))
     assert closing.repaired_visitors.sum() == 1 and closing.repaired_visitors.min() == 0
     assert closing.counted_visitors.sum() > 20
+
+
+@pytest.fixture
+def stored_steps(monkeypatch) -> list:
+    """The frames that the repair stores on its way."""
+    steps = []
+    monkeypatch.setattr(repair, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    return steps
+
+
+def test_missed_scans_are_found_with_one_shuffle_by_pass(spark, odd_data, stored_steps, capsys):
+    repair.infer_scans(read_events(spark, str(odd_data)))
+    for rows in stored_steps:
+        rows.explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(_block", capsys.readouterr().out)) == 1
+
+
+def test_dividing_a_shared_pass_changes_no_inferred_scan(spark, request):
+    chance, choices = random.Random(2), (range(0, 900, 30), "abcd", ("in", "out"), "uuv")
+    events = events_of(spark, *(tuple(map(chance.choice, choices)) for _ in range(200)))
+    whole = rows_of(repair.infer_scans(events))
+    request.getfixturevalue("tiny_blocks")
+    assert whole and rows_of(repair.infer_scans(events)) == whole
