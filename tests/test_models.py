@@ -225,3 +225,12 @@ def test_dividing_a_shared_pass_changes_no_inferred_scan(spark, request):
     whole = rows_of(repair.infer_scans(events))
     request.getfixturevalue("tiny_blocks")
     assert whole and rows_of(repair.infer_scans(events)) == whole
+
+
+def test_repaired_headcounts_store_only_what_is_read_again(spark, stored_steps):
+    events = events_of(spark, (0, "a", "in", "u"), (60, "a", "out", "u"), (90, "a", "out", "v"))
+    closing = rows_of(repair.repaired_headcounts(events), "inferred_entries", "inferred_exits", "repaired_visitors")
+    assert closing == [(1, 0, 0)]
+    assert not any("arrived_at" in rows.columns for rows in stored_steps)
+    [judged] = (rows for rows in stored_steps if "length" in rows.columns)
+    assert rows_of(judged, "user_id", "event_id") == [(None, None), ("v", 3)]
