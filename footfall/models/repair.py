@@ -15,7 +15,7 @@ from footfall.operators.quality import first_copies
 from footfall.operators.sketches import QUANTILE_ACCURACY
 from footfall.operators.stays import ends_a_stay
 from footfall.operators.timeline import TASK_ROWS, Timeline, following, previous
-from footfall.schemas import SCAN_COLUMNS
+from footfall.schemas import EVENT_COLUMNS
 from footfall.session import materialize, small_tasks
 
 # What readers send for an entry or an exit, once trimmed and in lower case.
@@ -33,28 +33,26 @@ def with_usual_spelling(events: DataFrame) -> DataFrame:
     return events.join(renaming, "area_id").withColumn("area_id", F.col("usual_id")).select(*events.columns)
 
 
-def clean_passages(events: DataFrame) -> DataFrame:
-    """Complete entries and exits, each once, with misspelt actions read as they were meant."""
+def clean_passages(events: DataFrame, visitors: Timeline | None = None) -> DataFrame:
+    """Complete entries and exits, each once, with misspelt actions read as they were meant.
+
+    Given a timeline of the `visitors`, they come in place for its scans.
+    """
     written = F.lower(F.trim("action"))
     action = F.when(written.isin(*ENTRY_SPELLINGS), ENTRY).when(written.isin(*EXIT_SPELLINGS), EXIT)
-    return first_copies(passages(events.withColumn("action", action)))
-
-
-def _stored_passages(events: DataFrame) -> DataFrame:
-    """`clean_passages`, computed once. Their time of arrival only served to pick the first copy."""
-    with small_tasks(events.sparkSession):
-        return materialize(clean_passages(events).select(*SCAN_COLUMNS))
+    sent = passages(events.withColumn("action", action))
+    return visitors.thinned(sent, first_copies) if visitors else first_copies(sent)
 
 
-def missed_scans(clean: DataFrame) -> DataFrame:
-    """(user_id, area_id, action, event_time, evidence_id): the missing partner of each unpaired passage.
+def judged_passages(events: DataFrame) -> DataFrame:
+    """`clean_passages`, paired up and stored. A stay is one row: its entry, with the `length` in microseconds.
 
-    It is placed one median stay of the area away from the scan that proves it, but never beyond
-    the pass's neighbouring scan anywhere in the park or the end of the data.
+    A passage without a partner has no length. Only such a row keeps its id, its pass, and the times
+    at which that pass was `seen_before` and `seen_after` anywhere in the park.
     """
-    clean = clean.withColumn("step", step())
-    # Without copies a pass has few scans in an instant. Cuts between instants let both orders share one shuffle.
-    visitors = Timeline(clean, ["user_id"], ["event_time"], key_limit=TASK_ROWS)
+    # Without copies a pass has few scans in an instant. Cuts between instants let all steps share one shuffle.
+    visitors = Timeline(having(events, "user_id", "event_time"), ["user_id"], ["event_time"], key_limit=TASK_ROWS)
+    clean = clean_passages(events.select(*EVENT_COLUMNS), visitors).withColumn("step", step())
     # Within an instant, leaving one area comes before entering the next.
     anywhere = visitors.refined(order=["step", "event_id"])
     seen = {"seen_before": previous("event_time"), "seen_after": following("event_time")}
@@ -65,8 +63,23 @@ def missed_scans(clean: DataFrame) -> DataFrame:
     # What is left are the entries, with the length of their stay if they have one, and the exits without an entry.
     if_unpaired = (F.when(length.isNull(), F.col(name)).alias(name) for name in ("event_id", "user_id", *seen))
     left = scanned.where(~ends_a_stay())
-    judged = materialize(left.select("area_id", "action", "event_time", *if_unpaired, length.alias("length")))
+    with small_tasks(events.sparkSession):
+        return materialize(left.select("area_id", "action", "event_time", *if_unpaired, length.alias("length")))
 
+
+def _unfolded(judged: DataFrame) -> DataFrame:
+    """(area_id, action, event_time) of every clean passage: the `judged_passages`, and the exit of each stay."""
+    exit_time = F.col("event_time") + F.lit(MICROSECOND) * F.col("length")
+    exits = having(judged, "length").select("area_id", F.lit(EXIT), exit_time)
+    return judged.select("area_id", "action", "event_time").union(exits)
+
+
+def missed_scans(judged: DataFrame) -> DataFrame:
+    """(user_id, area_id, action, event_time, evidence_id): the partner that each unpaired `judged_passages` row lacks.
+
+    It is placed one median stay of the area away from the scan that proves it, but never beyond
+    the pass's neighbouring scan anywhere in the park or the end of the data.
+    """
     quantiles = F.percentile_approx("length", [0.5, LONGEST_PLAUSIBLE_STAY], QUANTILE_ACCURACY)
     last_scan = F.max("event_time").alias("last_scan")
     areas = materialize(judged.groupBy("area_id").agg(quantiles.alias("lengths"), last_scan))
@@ -97,14 +110,14 @@ def _stay_length(areas: DataFrame, index: int) -> Column:
 
 def infer_scans(events: DataFrame) -> DataFrame:
     """`missed_scans` straight from raw events."""
-    return missed_scans(_stored_passages(with_usual_spelling(events)))
+    return missed_scans(judged_passages(with_usual_spelling(events)))
 
 
 def repaired_headcounts(events: DataFrame) -> DataFrame:
     """Per area and date: the scans inferred, and the closing headcount by the plain rule and after repair."""
     events = with_usual_spelling(events)
-    clean = _stored_passages(events)
-    sources = {"raw": located(events), "clean": clean, "inferred": missed_scans(clean)}
+    judged = judged_passages(events)
+    sources = {"raw": located(events), "clean": _unfolded(judged), "inferred": missed_scans(judged)}
     raw, *repaired = (
         rows.select("area_id", date_of("event_time").alias("event_date"), "action", F.lit(name).alias("source"))
         for name, rows in sources.items()

@@ -1,5 +1,6 @@
 """Faults of readers, senders and the collector."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,12 @@ from footfall.operators.timeline import Timeline, previous
 from footfall.session import materialize, small_tasks
 
 
-def first_copies(events: DataFrame) -> DataFrame:
-    """One row per scan: of all rows that report the same passage, the one that arrived first."""
-    return first_rows(events, SCAN_IDENTITY, ARRIVAL_ORDER)
+def first_copies(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row per scan: of all rows that report the same passage, the one that arrived first.
+
+    `within` names further columns in which copies agree. Rows that are partitioned by them are not shuffled again.
+    """
+    return first_rows(events, [*within, *SCAN_IDENTITY], ARRIVAL_ORDER)
 
 
 def daily_faults(events: DataFrame) -> DataFrame:

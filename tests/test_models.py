@@ -14,9 +14,10 @@ from footfall.models import alert_risk, behaviour, forecast, repair, segments
 from footfall.plans import predictions
 from footfall.plans import shared_sql as sql
 from footfall.plans.predictions import DEFAULT_START as START
+from footfall.schemas import EVENTS
 from footfall.session import materialize
 from footfall.sources.tables import read_area_thresholds, read_events
-from tests.support import assert_same_rows, at, events_of, rows_of, run_sql
+from tests.support import assert_same_rows, at, events_of, frame, rows_of, run_sql
 
 NEXT_ENTRIES = f"""
 WITH {sql.ARCHIVE}, {sql.ENTRIES}
@@ -234,3 +235,32 @@ def test_repaired_headcounts_store_only_what_is_read_again(spark, stored_steps):
     assert not any("arrived_at" in rows.columns for rows in stored_steps)
     [judged] = (rows for rows in stored_steps if "length" in rows.columns)
     assert rows_of(judged, "user_id", "event_id") == [(None, None), ("v", 3)]
+
+
+def test_repaired_headcounts_shuffle_and_store_the_scans_once(spark, odd_data, stored_steps, capsys):
+    repair.repaired_headcounts(read_events(spark, str(odd_data)))
+    with_scans = [rows for rows in stored_steps if "event_time" in rows.columns]
+    for rows in with_scans:
+        rows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert len(with_scans) == 1
+
+
+@pytest.mark.parametrize("divided", [False, True])
+def test_repair_counts_the_first_copy_of_each_passage_on_its_own_date(spark, request, divided):
+    if divided:
+        request.getfixturevalue("tiny_blocks")
+    midnight = 14 * 3600
+    sent = [(midnight - 600.000001, "in", "u"), (midnight, "out", "u"), (midnight + 60, "out", "v")]
+    # Of the copies of a passage, the one with the highest id arrives first.
+    copies = [
+        (100 * number + copy, at(time), "a", action, user, at(time + 100 - copy))
+        for number, (time, action, user) in enumerate(sent)
+        for copy in range(20)
+    ]
+    events = frame(spark, EVENTS, copies)
+    assert rows_of(repair.infer_scans(events)) == [("v", "a", "in", at(midnight - 540.000001), 219)]
+    assert rows_of(repair.repaired_headcounts(events)) == [
+        ("a", at(0).date(), 1, 0, 20, 2),
+        ("a", at(midnight).date(), 0, 0, 0, 0),
+    ]

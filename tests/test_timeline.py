@@ -161,3 +161,18 @@ def test_values_at_ranks(spark, tiny_blocks):
         times, size = [row[1] for row in group], len(group)
         expected.append((key, size, times[(size - 1) // 2], times[size // 2], times[-(-size * 9 // 10) - 1]))
     assert rows_of(found) == sorted(expected)
+
+
+def test_a_flood_of_equal_rows_is_thinned_before_it_reaches_its_block(spark, tiny_blocks):
+    flood = [("hot", 7, number, 1) for number in range(200)]
+    rows = frame(spark, ROWS, [*flood, ("hot", 8, 200, 2), (None, 7, 202, 3), (None, 7, 201, 4)])
+    offered = []
+
+    def pick(candidates, helpers):
+        offered.append(candidates)
+        return first_rows(candidates, [*helpers, "key", "time"], ["id"])
+
+    timeline = Timeline(rows, ["key"], ["time"])
+    scanned = timeline.scan(timeline.thinned(rows, pick), before=previous("value"))
+    assert rows_of(scanned, "id", "before") == [(0, None), (200, 1), (201, None)]
+    assert rows_of(offered[-1], "id") == [(0,), (200,), (201,), (202,)]
