stay_daily_increments: search the archive for late scans once

Symptom: Every daily run read the whole archive, so the rows read grew with the number of dates times the number of scans.
Evidence: On 6.0 million scans over 22 dates, 23 passes for dates and arrival times made up 137,339,739 of 155,701,544 rows read.
Fix: One pass finds each date's last arrival, and the daily runs share it through with_last_arrivals. Each date still has its own run, and close_stays still takes a plain frame.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1790 -> 1651 s, shuffle 5.73 -> 5.73 GB, spill 0.00 -> 0.00 GB, read 34.86 -> 13.68 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5953 -> 5186 s, shuffle 34.22 -> 34.22 GB, spill 0.00 -> 0.00 GB, read 212.51 -> 82.73 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2061 -> 1853 s, shuffle 7.99 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 40.65 -> 20.02 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,6 +1,7 @@
 """The stay and route logs in batch: rebuilt from the whole archive, or extended day by day."""
 
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,26 +58,43 @@ def waiting_on(overnight: Table, day: date) -> DataFrame:
     return overnight.read(since=day).where(~on_or_after("event_time", day)).drop("until")
 
 
-def close_stays(events: DataFrame, store: ParquetStore, through: date) -> None:
+class DatedScans(NamedTuple):
+    """Scans, with the time at which the last one of each event date arrived."""
+
+    events: DataFrame
+    last_arrivals: dict[date, datetime | None]
+
+
+def with_last_arrivals(events: DataFrame, after: datetime | None = None) -> DatedScans:
+    """Look once through the scans that can be part of a stay. With `after`, only later arrivals are listed."""
+    events = identified(events)
+    arrivals = events.where(F.col("arrived_at") > moment(after)) if after else events
+    return DatedScans(events, dict(arrivals.groupBy(date_of("event_time")).agg(F.max("arrived_at")).collect()))
+
+
+def close_stays(events: DataFrame | DatedScans, store: ParquetStore, through: date) -> None:
     """Process the event dates after the last run, up to and including `through`.
 
     Adds their stays to the stay log and their rows to the daily balance, and stores the entries that are
     still open for the next run. If scans have since arrived for dates already closed, those dates are
     reopened from the earliest on. Repeating a run does nothing, and one that failed is simply done again.
+
+    Finding late scans takes a pass over all `events`. Runs over the same scans can share it: give each of
+    them the result of `with_last_arrivals`.
     """
-    open_entries, events = store.table(OPEN_ENTRIES), identified(events)
+    open_entries = store.table(OPEN_ENTRIES)
     note = open_entries.note()
     next_date = date.fromisoformat(note.get("next_date", date.min.isoformat()))
     seen = datetime.fromisoformat(note.get("last_arrival", datetime.min.isoformat()))
-    arrivals = events.where(F.col("arrived_at") > moment(seen))
-    oldest, last_arrival = arrivals.agg(F.min(date_of("event_time")), F.max("arrived_at")).collect()[0]
-    first, next_date = min(next_date, oldest or next_date), max(next_date, through + DAY)
+    events, last_arrivals = events if isinstance(events, DatedScans) else with_last_arrivals(events, after=seen)
+    arrivals = {day: last for day, last in last_arrivals.items() if last and last > seen}
+    first, next_date = min([next_date, *arrivals]), max(next_date, through + DAY)
     if first == next_date:
         return
 
     new = from_date(events, first, next_date - DAY).select(*SCAN_COLUMNS)
     scans = new.unionByName(waiting_on(open_entries, first))
-    note = {"next_date": next_date.isoformat(), "last_arrival": (last_arrival or seen).isoformat()}
+    note = {"next_date": next_date.isoformat(), "last_arrival": max([seen, *arrivals.values()]).isoformat()}
     neighbours = {**scan_before("action", *EVENT_ORDER), **scan_after("event_time")}
     with cached(by_visitor_in_area(new).scan(scans, **neighbours).select(*SCAN_COLUMNS, *neighbours)) as paired:
         store.table(STAY_BALANCES).replace(_daily_balance(paired).where(on_or_after("event_date", first)), since=first)

@@ -57,8 +57,9 @@ def stay_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, f"{store.path}/{EVENTS.name}", EVENTS)
     archive.add(identified(read_events(spark, data_dir)))
     events = archive.read()
-    for (day,) in sorted(events.select("event_date").distinct().collect()):
-        logs.close_stays(events, store, through=day)
+    scans = logs.with_last_arrivals(events)
+    for day in sorted(scans.last_arrivals):
+        logs.close_stays(scans, store, through=day)
     return store.table(logs.STAY_BALANCES).read()
 
 

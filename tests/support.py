@@ -11,7 +11,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -117,6 +119,16 @@ def files_in(folder: Path | str, pattern: str = "**") -> set[Path]:
     return set(Path(folder).glob(f"{pattern}/*.parquet"))
 
 
+def counting_reads(rows: DataFrame, reads: Accumulator, column: str = "event_id") -> DataFrame:
+    """`rows`, each of which adds one to `reads` whenever it is read. Folders can still be skipped."""
+
+    def count(value) -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean", useArrow=False)(column))
+
+
 def in_memory_database(spark: SparkSession) -> str:
     """The JDBC URL of a new database that lives inside the session's JVM: no server, no port, no files."""
     spark._jvm.System.setProperty("derby.stream.error.file", os.devnull)

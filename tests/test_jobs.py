@@ -13,9 +13,10 @@ from footfall.operators.traffic import area_traffic
 from footfall.plans import maintenance
 from footfall.plans import maintenance_sql as sql
 from footfall.schemas import CHECKED_THRESHOLDS, OCCUPANCY, ROUTES, STAYS
+from footfall.sinks.archive import Archive
 from footfall.sources.tables import read_area_thresholds, read_events, read_threshold_changes
 from tests.crashes import Crash, CrashingStore, until_it_succeeds
-from tests.support import assert_matches_sql, at, events_of, files_in, frame, rows_of, thresholds_of
+from tests.support import assert_matches_sql, at, counting_reads, events_of, files_in, frame, rows_of, thresholds_of
 
 
 @pytest.fixture
@@ -72,6 +73,26 @@ def test_the_daily_stay_query_makes_one_run_per_date(spark, events, odd_data, mo
     assert runs == rows_of(dates.distinct())
 
 
+def test_daily_stay_runs_share_one_search_for_late_scans(spark, tmp_path, monkeypatch):
+    scans = [(86_400 * day, "a", action, "u") for day, action in enumerate(["in", "out"] * 2)]
+    events_of(spark, *scans).write.parquet(str(tmp_path / "visitor_events.parquet"))
+    reads, read = spark.sparkContext.accumulator(0), Archive.read
+    monkeypatch.setattr(Archive, "read", lambda archive: counting_reads(read(archive), reads))
+    assert_matches_sql(maintenance.stay_daily_increments(spark, str(tmp_path)), tmp_path, sql.STAY_DAILY_INCREMENTS)
+    # A scan is read for its arrival, to find oversized passes, and to be paired.
+    assert reads.value <= 3 * len(scans)
+
+
+def test_daily_stays_with_repeated_rows_and_missing_values(spark, tmp_path):
+    day = DAY.total_seconds()
+    # Made up for the test: a doubled entry, a date without any time of arrival, and incomplete scans.
+    rows = [(1, at(0), "a", "in", "u", at(0))] * 2 + [(2, at(day), "a", "out", "u", None)]
+    rows += [(3, None, "a", "in", "u", at(day)), (4, at(2 * day), None, "in", "u", at(2 * day))]
+    rows += [(5, at(2 * day), "a", "in", None, at(2 * day)), (6, at(3 * day), "a", None, "u", at(3 * day))]
+    frame(spark, schemas.EVENTS, rows).write.parquet(str(tmp_path / "visitor_events.parquet"))
+    assert_matches_sql(maintenance.stay_daily_increments(spark, str(tmp_path)), tmp_path, sql.STAY_DAILY_INCREMENTS)
+
+
 def test_late_scans_reopen_closed_dates(store, events, odd_data):
     for night in (date(2025, 9, 19), date(2025, 9, 20), date(2025, 9, 21), date(2025, 12, 31)):
         first_day = files_in(store.path, "**/exit_date=2025-03-09")
