late_scan_restatement: read only the stored rows that a load needs

Symptom: Applying the loads read millions of stored rows that could not affect them.
Evidence: On 6.0 million scans, 46,304,186 rows came from scratch tables, the largest of which mixed both logs in each file. Another 39 searches read 7.9 million rows to locate 3,091 withdrawals.
Fix: The scratch rows are filed by log as well as by load. ParquetTable.amend now takes the series of loads, still one write each, and searches only folders with rows from earlier runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2488 -> 2577 s, shuffle 2.22 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 19.27 -> 11.92 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 570 -> 554 MB; at 6 GB of input CPU 10126 -> 10344 s, shuffle 13.41 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 117.99 -> 72.54 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 2531 -> 2326 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 17.22 -> 10.96 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 621 MB.

@@ -26,7 +26,7 @@ from footfall.operators.stays import ends_a_stay
 from footfall.operators.timeline import TASK_ROWS, Timeline
 from footfall.schemas import ROUTES, SCAN_COLUMNS, STAYS, Layout
 from footfall.session import Scratch, materialize
-from footfall.sinks.parquet import ParquetStore
+from footfall.sinks.parquet import Amendment, ParquetStore
 from footfall.sinks.table import Label
 
 _PAIR = {"first_event_id": "bigint", "second_event_id": "bigint"}
@@ -131,20 +131,21 @@ def _restate(events: DataFrame, store: ParquetStore, kinds: Sequence[PairLog], f
         lasting, passing = kind.pairs(own, withdrawn=False), kind.pairs(due, withdrawn=False)
         withdrawn = kind.pairs(broken, withdrawn=True)
 
+        def amendment(load: date) -> Amendment:
+            of_load = (rows.where(F.col("load_date") == load.isoformat()) for rows in (lasting, passing, withdrawn))
+            return Amendment(*of_load, Label("load", load.toordinal()))
+
         # The changes of all loads are recorded first; the log then follows, one load at a time.
         record = lasting.union(kind.changes.by_folder(passing.union(withdrawn)))
         store.table(kind.changes).replace(record, since=first_load, rebalance=False)
-        log = store.table(kind.log)
-        for load in sorted(oldest_scans):
-            of_load = (rows.where(F.col("load_date") == load.isoformat()) for rows in (lasting, passing, withdrawn))
-            log.amend(*of_load, Label("load", load.toordinal()))
+        store.table(kind.log).amend(map(amendment, sorted(oldest_scans)))
 
         note = {"next_load": (max(oldest_scans) + DAY).isoformat()}
         store.table(kind.overnight).replace(left_overnight(own.where("waits")), since=since, note=note)
 
     visitors = Timeline(known, ["user_id"], EVENT_ORDER, key_limit=TASK_ROWS)
     with Scratch(store.spark) as scratch, ThreadPoolExecutor() as pool:
-        marked = scratch.keep(_marked(scans, visitors, kinds, first_load), split_by="load_date")
+        marked = scratch.keep(_marked(scans, visitors, kinds, first_load), split_by=["load_date", "log_name"])
         list(pool.map(load_all, kinds))
 
 

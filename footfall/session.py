@@ -111,7 +111,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
-def _write_and_read(rows: DataFrame, path: str, split_by: str | None = None) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, split_by: str | list[str] | None = None) -> DataFrame:
     with configured(rows.sparkSession, FREE_SHUFFLES):
         rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -139,10 +139,12 @@ class Scratch:
     def __exit__(self, *_) -> None:
         self._folder.remove(".")
 
-    def keep(self, rows: DataFrame, replacing: DataFrame | None = None, split_by: str | None = None) -> DataFrame:
+    def keep(
+        self, rows: DataFrame, replacing: DataFrame | None = None, split_by: str | list[str] | None = None
+    ) -> DataFrame:
         """Materialize `rows`. An iteration names its previous step as `replacing`, which frees it.
 
-        With `split_by`, each value of that column gets a folder and can be read alone.
+        With `split_by`, each value of those columns gets a folder and can be read alone.
         """
         name = uuid.uuid4().hex
         stored = _write_and_read(rows, f"{self._folder.path}/{name}", split_by)

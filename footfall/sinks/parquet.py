@@ -7,8 +7,10 @@ earlier run is ever removed. That file also holds the table's columns and key.
 
 import uuid
 from collections import deque
+from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,17 @@ from footfall.sinks.table import DELETED, Label, as_changes
 _CONTENTS = "_table"
 
 
+class Amendment(NamedTuple):
+    """One of a series of writes that add rows with new keys and take others out."""
+
+    lasting: DataFrame
+    """New rows that no write of the series removes."""
+    passing: DataFrame
+    """New rows that a later write of the series removes."""
+    removed: DataFrame
+    label: Label
+
+
 class ParquetTable:
     """A `Table` in a folder. A write can also leave a small `note`, such as a job's position."""
 
@@ -64,17 +77,25 @@ class ParquetTable:
             merged = others.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
             self._write([self._part(merged)], touched, label, note)
 
-    def amend(self, lasting: DataFrame, passing: DataFrame, removed: DataFrame, label: Label | None = None) -> None:
-        """In one write to a split table, add rows whose keys are new and take out the keys of `removed`.
+    def amend(self, series: Iterable[Amendment]) -> None:
+        """Apply each amendment to a split table, in a write of its own.
 
-        Only folders that hold a removed key are rewritten. `passing` rows, which the caller will remove again,
-        are therefore kept apart from the `lasting` ones. Those are written as they lie, without a shuffle.
+        `lasting` rows are written as they lie, without a shuffle, and are not read again. `passing` rows get
+        folders of their own, which are rewritten when their partition loses a key. Folders with rows from
+        before the series may be large, so they are searched first and rewritten only if they hold such a key.
         """
-        keys, unsettled = list(self.layout.keys), self.layout.conform(passing)
-        with cached(self.layout.conform(removed).select(keys)) as gone:
-            touched = self._folders_holding(gone)
-            others = self._scan(touched).join(gone, keys, "left_anti").unionByName(unsettled)
-            self._write([self._part(lasting, rebalance=False), self._part(others)], touched, label, None)
+        keys, with_older_rows, only_passing = list(self.layout.keys), {*self._folders()}, set()
+        for lasting, passing, removed, label in series:
+            if self.has(label):
+                continue
+            with cached(self.layout.conform(removed).select(keys)) as gone:
+                nearby = self._folders_of(gone)
+                holding = self._folders_holding(gone, [name for name in nearby if name in with_older_rows])
+                touched = holding + [name for name in nearby if name in only_passing]
+                others = self._scan(touched).join(gone, keys, "left_anti").unionByName(self.layout.conform(passing))
+                parts = [self._part(lasting, rebalance=False), self._part(others)]
+                _, rewritten = self._write(parts, touched, label, None)
+            (with_older_rows if holding else only_passing).update(rewritten)
 
     def replace(
         self,
@@ -105,9 +126,9 @@ class ParquetTable:
         wanted = {value for (value,) in values.collect()}
         return [name for name in folders if _partition(name) in wanted]
 
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
-        """The folders in which a row has one of these `keys`."""
-        if not (folders := self._folders_of(keys)):
+    def _folders_holding(self, keys: DataFrame, folders: list[str]) -> list[str]:
+        """Those of `folders` in which a row has one of these `keys`."""
+        if not folders:
             return []
         hits = self._scan(folders, "write").join(keys, keys.columns, "left_semi")
         found = {*hits.selectExpr("write", f"CAST({self.layout.folder_value} AS string)").distinct().collect()}
@@ -122,16 +143,22 @@ class ParquetTable:
     def _part(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         return self.layout.by_folder(self.layout.conform(rows), rebalance)
 
-    def _write(self, parts: list[DataFrame], replaced: list[str], label: Label | None, note: dict | None) -> None:
-        """Write each part to folders of its own, then put them all in the place of the `replaced` ones at once."""
+    def _write(
+        self, parts: list[DataFrame], replaced: list[str], label: Label | None, note: dict | None
+    ) -> list[list[str]]:
+        """Write each part to folders of its own, then put them all in the place of the `replaced` ones at once.
+
+        Returns the new folders of each part.
+        """
         if label and self.has(label):
-            return
-        state, added, empty = self._state(), [], []
+            return [[] for _ in parts]
+        state, per_part, added, empty = self._state(), [], [], []
         for part in parts:
             write = f"write=w{uuid.uuid4().hex[:16]}"
             path = f"{self._root.path}/{write}"
             part.write.parquet(path, partitionBy=self.layout.folder_column)
             new = [f"{write}/{name}" for name in Folder(self._spark, path).names()] if self.layout.split_by else [write]
+            per_part.append(new)
             added += new
             empty += [] if new else [write]
         labels = state["labels"] | ({label.writer: label.number} if label else {})
@@ -139,6 +166,7 @@ class ParquetTable:
         self._contents.write(state | {"folders": folders, "labels": labels, "note": note or {}})
         self._written_here.update(added, empty)
         self._free_later([*replaced, *empty])
+        return per_part
 
     def _free_later(self, replaced: list[str]) -> None:
         """Remove what this very object wrote and has replaced, once readers have had a few writes' time to finish."""

@@ -15,11 +15,12 @@ class Crash(Exception):
 
 
 class _CrashingTable(ParquetTable):
-    def _write(self, rows, replaced, label, note) -> None:
+    def _write(self, rows, replaced, label, note) -> list[list[str]]:
         is_new = label is not None and not self.has(label)
-        super()._write(rows, replaced, label, note)
+        folders = super()._write(rows, replaced, label, note)
         if is_new:
             raise Crash(MESSAGE)
+        return folders
 
 
 class CrashingStore(ParquetStore):

@@ -13,7 +13,9 @@ from footfall.operators.traffic import area_traffic
 from footfall.plans import maintenance
 from footfall.plans import maintenance_sql as sql
 from footfall.schemas import CHECKED_THRESHOLDS, OCCUPANCY, ROUTES, STAYS
+from footfall.session import Scratch
 from footfall.sinks.archive import Archive
+from footfall.sinks.parquet import ParquetTable
 from footfall.sources.tables import read_area_thresholds, read_events, read_threshold_changes
 from tests.crashes import Crash, CrashingStore, until_it_succeeds
 from tests.support import assert_matches_sql, at, counting_reads, events_of, files_in, frame, rows_of, thresholds_of
@@ -127,6 +129,50 @@ def test_late_scans_do_not_rewrite_the_logged_rows_that_stand(spark, store):
     assert rows_of(ever_written, "user_id") == [("u",), ("v",), ("w",)]
 
 
+def test_a_restatement_reads_neither_standing_rows_nor_those_of_the_other_log(spark, store, monkeypatch):
+    day = DAY.total_seconds()
+    # (seconds, area, action, user, days late): the stay and the move of "u" stand, and the stay of "w" is broken.
+    scans = [(0, "a", "in", "u", 0), (9, "a", "out", "u", 0), (20, "b", "in", "u", 0)]
+    scans += [(0, "a", "in", "w", 0), (9, "a", "out", "w", 0), (5, "a", "odd", "w", 1)]
+    rows = [(n, at(time), *scan, at(late * day)) for n, (time, *scan, late) in enumerate(scans)]
+    scan, keep, read_back, logs_per_file = ParquetTable._scan, Scratch.keep, [], set()
+
+    def watched_scan(table, *arguments):
+        found = scan(table, *arguments)
+        if table.layout == restatement.STAY_LOG.log:
+            read_back.extend(rows_of(found, "user_id"))
+        return found
+
+    def watched_keep(scratch, rows, **options):
+        kept = keep(scratch, rows, **options)
+        if "log_name" in kept.columns:
+            per_file = kept.groupBy("_metadata.file_path").agg(F.count_distinct("log_name").alias("logs"))
+            logs_per_file.update(rows_of(per_file, "logs"))
+        return kept
+
+    monkeypatch.setattr(ParquetTable, "_scan", watched_scan)
+    monkeypatch.setattr(Scratch, "keep", watched_keep)
+    restatement.restate_logs(frame(spark, schemas.EVENTS, rows), store)
+    assert (read_back, logs_per_file) == ([("w",)], {(1,)})
+
+
+def test_later_loads_withdraw_rows_of_an_earlier_run_among_odd_scans(spark, store, tmp_path):
+    day = DAY.total_seconds()
+    # Made up for the test: each of three loads breaks a stay; then come incomplete scans and a doubled row.
+    scans = [(time, "a", action, user, 0) for user in "uvw" for time, action in ((0, "in"), (9, "out"))]
+    scans += [(0, "a", "in", "x", 1), (9, "a", "out", "x", 1)]
+    scans += [(5, "a", None, "v", 1), (5, "a", None, "w", 2), (5, "a", None, "x", 3)]
+    scans += [(5, None, "in", "u", 2), (5, "a", "in", None, 2), (20, "b", "in", "u", 3)]
+    rows = [(n, at(time), *scan, at(late * day)) for n, (time, *scan, late) in enumerate(scans)]
+    events = frame(spark, schemas.EVENTS, [*rows, rows[-1]])
+    events.write.parquet(str(tmp_path / "visitor_events.parquet"))
+    for through in (at(0).date(), None):
+        restatement.restate_logs(events, store, through)
+    assert_matches_sql(restatement.lifetimes(store), tmp_path, sql.LATE_SCAN_RESTATEMENT)
+    for kind in restatement.LOGS:
+        assert rows_of(store.table(kind.log).read(), "user_id") == [("u",)]
+
+
 def test_restated_logs_follow_any_order_of_arrival_of_shared_passes(spark, store, tmp_path, tiny_blocks):
     chance, day = random.Random(5), DAY.total_seconds()
     choices = ["a", "a", "b", "b", None], ["in", "in", "in", "out", "out", "out", None], "uuvw"
