@@ -14,6 +14,7 @@ from datetime import date, datetime, time, timedelta
 from functools import reduce
 from typing import NamedTuple, Self
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,6 +49,8 @@ class Rule(ABC):
 
     carry: Layout
     """What is remembered per key between batches."""
+    has_few_keys = False
+    """If so, the rule is given its whole carry, which costs less than finding the keys of a batch."""
     subject: str
     """A column of the events, the findings and the carry whose values do not affect each other."""
     clock = "event_time"
@@ -132,6 +135,14 @@ class OrderedJob(StreamJob):
         if (label := self._position()[2]) and self._log.has(_finishing(label)):
             self.release_waiting()
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A step uses its batch many times, and each use would read all its columns from the source again.
+        # The copy is on disk, because a backlog can be of any size and the sorts need the memory.
+        try:
+            super()._on_batch(batch.persist(StorageLevel.DISK_ONLY), batch_id)
+        finally:
+            batch.unpersist()
+
     def _position(self) -> tuple[datetime | None, datetime | None, Label | None]:
         """The watermark, the newest time seen and the label, all as of the last completed step."""
         note = self._waiting.note()
@@ -149,7 +160,7 @@ class OrderedJob(StreamJob):
         if rule.thresholds:
             rule = rule.judging_by(self._thresholds.record(rule.thresholds(), before or datetime.min))
         # With patience, a key can expire without any event of its own; but then the carry is bounded, too.
-        carried = self.carry.current(None if rule.patience else events.where(is_due))
+        carried = self.carry.current(None if rule.patience or rule.has_few_keys else events.where(is_due))
         outcome = rule.advance(carried, events.where(is_due), min(watermark, newest), at_most)
         with _sharing(outcome):
             self._log.append(outcome.found, label)

@@ -159,6 +159,7 @@ class HeadcountRule(Rule):
     carry = Layout(
         "area_states", {"area_id": "string", "opening_balance": "bigint", "opening_level": "string"}, keys=("area_id",)
     )
+    has_few_keys = True
     carry_uses_findings = False
 
     def __init__(self, thresholds: Callable[[], DataFrame]):

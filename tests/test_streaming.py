@@ -32,6 +32,7 @@ from tests.crashes import Crash, CrashingStore
 from tests.support import (
     arrow_table,
     at,
+    counting_reads,
     event_rows,
     files_in,
     frame,
@@ -284,6 +285,35 @@ def test_a_finish_that_crashes_logs_nothing_twice(spark, store, feed):
     assert rows_of(store.table(STAYS).read(), "entry_time", "exit_time") == [(at(0), at(1)), (at(2), at(60))]
 
 
+@pytest.mark.parametrize("layout", [STAYS, ALERT_LOG], ids=lambda layout: layout.name)
+def test_an_ordered_job_reads_each_scan_from_its_source_once(spark, store, feed, layout):
+    rule = rules.StayRule() if layout is STAYS else rules.AlertLogRule(lambda: thresholds_of(spark, a=(0, 1, 3)))
+    job, reads = OrderedJob(store, rule, store.table(layout)), spark.sparkContext.accumulator(0)
+    held = set(spark.sparkContext._jsc.getPersistentRDDs())
+    for first_id, seconds in ((1, (0, 10, 100)), (4, (5, 200, 300))):
+        feed.deliver(event_rows([(second, "a", "in", "u") for second in seconds], first_id))
+        job.catch_up(counting_reads(feed.stream, reads))
+    assert reads.value == 6
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= held
+
+
+def test_an_area_keeps_its_count_through_batches_of_other_areas_and_odd_scans(spark, store, feed):
+    log = store.table(ALERT_LOG)
+    job = OrderedJob(store, rules.AlertLogRule(lambda: thresholds_of(spark, a=(0, 1, 3), b=(0, 1, 3))), log)
+    feed.run(job, (0, "a", "in", "u"), (10, "c", "in", "clock"))
+    # Made up for the test: a batch with nothing usable, then a row without a pass that comes twice.
+    feed.run(job, (None, "a", "in", "u"), (20, None, "in", "u"))
+    feed.deliver(event_rows([(30, "b", "in", None)], first_id=5) * 2)
+    job.catch_up(feed.stream)
+    feed.run(job, (40, "a", "in", "v"), (50, "a", None, "v"))
+    feed.finish(job)
+    assert rows_of(log.read(), "alert_time", "area_id", "current_visitors", "alert_level") == [
+        (at(30), "b", 2, "yellow"),
+        (at(40), "a", 2, "yellow"),
+        (at(50), "a", 1, "normal"),
+    ]
+
+
 def test_patience_bounds_the_carry(store, feed):
     log, rule = store.table(STAYS), rules.StayRule(patience=timedelta(seconds=100))
     job = OrderedJob(store, rule, log)
